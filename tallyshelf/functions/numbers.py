@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.text import ColumnOrName, as_column, extract_trimmed, is_blank
+from tallyshelf.functions.text import BLANK, ColumnOrName, as_column, extract_trimmed
 
 _UNSIGNED = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
@@ -31,7 +31,7 @@ def parse_plain_number(text: ColumnOrName) -> Column:
 
 def parse_number_or_zero(text: ColumnOrName) -> Column:
     """A number from a sheet that leaves zeros blank."""
-    return F.when(is_blank(text), 0.0).otherwise(parse_number(text))
+    return parse_number(F.regexp_replace(F.coalesce(text, F.lit("")), BLANK, "0"))
 
 
 def parse_money(text: ColumnOrName) -> Column:

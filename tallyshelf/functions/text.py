@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 type ColumnOrName = Column | str
 
-# The characters that have Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# White space is Unicode's, so tabs and no-break spaces count too.
 _PADDING = r"\p{IsWhite_Space}*+"
+_VISIBLE = r"\P{IsWhite_Space}"
+BLANK = rf"\A{_PADDING}\z"
 
 # The ampersand comes first, because the other replacements introduce one.
 _HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
@@ -22,7 +20,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for null, empty text and white space alone."""
-    return F.coalesce(as_column(text).rlike(rf"\A{_PADDING}\z"), F.lit(True))
+    return F.coalesce(as_column(text).rlike(BLANK), F.lit(True))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -31,7 +29,7 @@ def empty_to_null(text: ColumnOrName) -> Column:
 
 def normalize_id(text: ColumnOrName) -> Column:
     """Trimmed and lower-cased text; null if blank, so that missing ids never match each other."""
-    return empty_to_null(F.lower(F.btrim(text, F.lit(WHITE_SPACE))))
+    return F.lower(extract_trimmed(text, rf"(?s)(.*{_VISIBLE})"))
 
 
 def first_token(text: ColumnOrName, separator: str) -> Column:
@@ -41,7 +39,7 @@ def first_token(text: ColumnOrName, separator: str) -> Column:
 
 def extract_trimmed(text: ColumnOrName, pattern: str) -> Column:
     """The first group of ``pattern`` if it matches all of the trimmed text, else null."""
-    return empty_to_null(F.regexp_extract(text, rf"\A{_PADDING}{pattern}{_PADDING}\z", 1))
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{_PADDING}{pattern}{_PADDING}\z"), 1), 0)
 
 
 def mentions(text: ColumnOrName, token: str) -> Column:

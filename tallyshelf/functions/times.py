@@ -38,7 +38,8 @@ def truncate_to_second(time: ColumnOrName) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from ``start`` to ``end``, with the fractions of both dropped first."""
-    return (truncate_to_second(end) - truncate_to_second(start)).cast("bigint")
+    first, last = ((as_column(time) - wall_clock(date.min)).cast("bigint") for time in (start, end))
+    return last - first
 
 
 def period_start(time: ColumnOrName, hours: int) -> Column:

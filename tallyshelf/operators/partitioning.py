@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan whose rows are costly to parse.
 
-    A scan with more partitions than cores is left as it is, so large inputs are not shuffled.
+    A scan that keeps all cores busy as it is stays unchanged, so large inputs are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    is_spread = scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores
+    return scan if is_spread else scan.repartition(cores)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:

@@ -1,6 +1,6 @@
 """Daily campaign statistics as the video ad platform reports them, page by page and pull by pull."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import parse_plain_number
@@ -8,7 +8,7 @@ from tallyshelf.functions.text import parse_id_list
 from tallyshelf.functions.times import parse_day
 from tallyshelf.operators.grouping import first_per, last_per
 from tallyshelf.sources.pages import PagedResponses
-from tallyshelf.sources.sheets import cell_under, data_rows
+from tallyshelf.sources.sheets import SheetColumn, read_sheets
 from tallyshelf.sources.tables import read_responses, read_table
 
 # The numeric metrics that are requested with every report.
@@ -36,8 +36,10 @@ def advertiser_requests(spark: SparkSession, data_dir: str, *, look_back_days: i
 
     The list is in the first row under the header. One that is cut or malformed gives no requests.
     """
-    lists = data_rows(read_table(spark, data_dir, "sheet_rows"), "advertisers").where("row_no = 2")
-    ids = F.posexplode(parse_id_list(cell_under("data.advertiser_ids")))
+    columns = [SheetColumn("data.advertiser_ids", "ids")]
+    lists = read_sheets(read_table(spark, data_dir, "sheet_rows"), ["advertisers"], columns)
+    lists = lists.where("row_no = 2")
+    ids = F.posexplode(parse_id_list("ids"))
     return lists.select("export_id", "run_date", ids.alias("index", "advertiser_id")).select(
         "export_id",
         (F.col("index") + 1).alias("position"),
@@ -95,9 +97,12 @@ def campaign_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_records(pages: PagedResponses) -> DataFrame:
     """Typed report records. The advertiser is the one that was asked for, whatever a record says."""
-    records = pages.records("dimensions map<string,string>, metrics map<string,string>")
-    fields = ("campaign_id", "ad_type", "stat_time_day", "currency", *METRICS)
-    return records.withColumns({name: _field(name) for name in fields}).select(
+    names = ("campaign_id", "ad_type", "stat_time_day", "currency", *METRICS)
+    texts = ", ".join(f"{name} string" for name in names)
+    records = pages.records(f"dimensions struct<{texts}>, metrics struct<{texts}>")
+    # A field may come among the dimensions or among the metrics, which win a clash.
+    fields = {n: F.coalesce(f"record.metrics.{n}", f"record.dimensions.{n}") for n in names}
+    return records.withColumns(fields).select(
         *RECORD_ORDER,
         "pulled_at",
         F.col("account").alias("advertiser_id"),
@@ -114,9 +119,3 @@ def name_dictionary(responses: DataFrame) -> DataFrame:
     names = records.select("pulled_at", "record.*", "account", *RECORD_ORDER)
     names = names.where("campaign_id IS NOT NULL")
     return last_per(names, ["pulled_at", "campaign_id"], RECORD_ORDER).drop(*RECORD_ORDER)
-
-
-def _field(name: str) -> Column:
-    """A field from either of a record's two maps; the metrics win a clash."""
-    source = f"if(map_contains_key(record.metrics, '{name}'), record.metrics, record.dimensions)"
-    return F.expr(f"{source}['{name}']")

@@ -20,7 +20,7 @@ from tallyshelf.sources.mail import (
     list_attachments,
     read_csv_files,
 )
-from tallyshelf.sources.sheets import cell_under
+from tallyshelf.sources.sheets import header_positions, wanted_cell
 from tallyshelf.sources.tables import read_table
 
 SKIPPED_FILES = Table(
@@ -149,12 +149,17 @@ def _feed_rows(files: DataFrame) -> DataFrame:
     A file that has no column of event times is dated by its install times.
     """
     chosen = current_files(register_entries(files)).where("feed IS NOT NULL")
-    records = csv_records(files.join(chosen.select(*FILE_KEY, "feed"), list(FILE_KEY)))
-    dated_by = F.when(F.array_contains("header", "event_time_dt"), cell_under("event_time_dt"))
-    return records.select(
+    files = files.join(chosen.select(*FILE_KEY, "feed"), list(FILE_KEY)).withColumns(
+        {
+            "positions": header_positions("header", _FEED_FIELDS),
+            "has_event_times": F.array_contains("header", "event_time_dt"),
+        }
+    )
+    rows = files.select("*", F.posexplode("records").alias("index", "cells")).select(
         "feed",
         F.col("mail_date").alias("feed_date"),
-        F.struct(*FILE_ORDER, "row_no").alias("row_id"),
-        dated_by.otherwise(cell_under("install_time_dt")).alias("dated_by"),
-        *(cell_under(name).alias(name) for name in _FEED_FIELDS),
+        F.struct(*FILE_ORDER, "index").alias("row_id"),
+        "has_event_times",
+        *(empty_to_null(wanted_cell(index)).alias(name) for index, name in enumerate(_FEED_FIELDS)),
     )
+    return rows.withColumn("dated_by", F.expr("if(has_event_times, event_time_dt, install_time_dt)"))

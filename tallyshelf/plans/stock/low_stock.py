@@ -89,7 +89,8 @@ def replenishment_needs(
     needs = with_running_total(needs, "claimed", F.col("needed"), ["item_code"], ["cover", "barcode"])
     shortfall = F.least("needed", F.greatest(F.col("claimed") - F.col("own_stock"), F.lit(0)))
     allocated = F.col("needed") - shortfall
-    return needs.select(*shown, "needed", allocated.alias("allocated"), shortfall.alias("shortfall"))
+    needs = needs.withColumns({"allocated": allocated, "shortfall": shortfall})
+    return decimals_to_double(needs.drop("own_stock", "claimed"))
 
 
 def low_stock_goods(

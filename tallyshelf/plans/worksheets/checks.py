@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.labels import constant
+from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.keys import require_none
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
 from tallyshelf.session import output_folder
 from tallyshelf.sinks.reports import publish_table
-from tallyshelf.sources.sheets import data_rows, unreadable_cells
+from tallyshelf.sources.sheets import read_sheets
 from tallyshelf.sources.tables import read_table
 
 
@@ -31,15 +32,17 @@ def sheet_cell_rejects(
     With ``strict``, any such cell fails the run once the table has been written.
     """
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    rejects = cell_rejects(sheet_rows, "site", "shopping", "search", "social").drop("run_date")
+    typed = {sheet: columns for sheet, columns in LAYOUTS.items() if any(c.type for c in columns)}
+    sheets = (read_sheets(sheet_rows, [sheet], columns) for sheet, columns in typed.items())
+    rejects = union_all(*map(cell_rejects, sheets)).drop("run_date")
     rejects = publish_table(rejects, output_folder(spark, out_dir, "sheet_cell_rejects"))
     if strict:
         require_none(rejects, "Some cells cannot be read")
     return rejects
 
 
-def cell_rejects(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
-    rejects = unreadable_cells(data_rows(sheet_rows, *sheets), LAYOUTS)
+def cell_rejects(typed_rows: DataFrame) -> DataFrame:
+    rejects = typed_rows.select("*", F.inline_outer("unreadable")).where("cell IS NOT NULL")
     return rejects.select("export_id", "row_no", "column_name", "sheet", "cell", "expected", "run_date")
 
 

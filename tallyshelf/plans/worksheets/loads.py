@@ -17,7 +17,7 @@ from tallyshelf.plans.worksheets.checks import cell_rejects, header_drift
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
 from tallyshelf.session import checkpoint, concurrently
 from tallyshelf.sinks.warehouse import LOAD_LOG, Table, Warehouse
-from tallyshelf.sources.sheets import data_rows, typed_cells
+from tallyshelf.sources.sheets import read_sheets
 from tallyshelf.sources.tables import read_table
 
 SHOPPING_PLATFORM = "Google shopping"
@@ -43,9 +43,7 @@ class SheetLoad:
 
     def rows(self, sheet_rows: DataFrame) -> DataFrame:
         """The rows that each run appends."""
-        layout = LAYOUTS[self.sheets[0]]
-        typed = typed_cells(data_rows(sheet_rows, *self.sheets), layout)
-        return self.reshape(typed).select(*self.table.schema.names)
+        return self.reshape(self._typed(sheet_rows))
 
     def history(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         return replace_by_key_sets(rows, "run_date", self.keys, stored, self.is_missing)
@@ -58,18 +56,23 @@ class SheetLoad:
         sheet_rows = read_table(spark, data_dir, "sheet_rows")
         runs, sheet_rows = warehouse.pending(sheet_rows, "run_date", through)
         if runs:
-            rows = checkpoint(self.rows(sheet_rows))
+            typed = checkpoint(self._typed(sheet_rows))
+            rows = self.reshape(typed).select(*self.table.schema.names)
+            history = checkpoint(self.history(rows, warehouse.read(self.table, days_of=rows)))
             incomplete = header_drift(sheet_rows, *self.sheets).where("NOT strict_ok")
             with warehouse.load(runs) as load:
-                load.apply(self.table, self.history(rows, warehouse.read(self.table, days_of=rows)))
+                load.apply(self.table, history)
                 load.append(MISSING_COLUMNS, incomplete, "run_date")
-                load.append(CELL_REJECTS, cell_rejects(sheet_rows, *self.sheets), "run_date")
+                load.append(CELL_REJECTS, cell_rejects(typed), "run_date")
         return warehouse
 
+    def _typed(self, sheet_rows: DataFrame) -> DataFrame:
+        return read_sheets(sheet_rows, self.sheets, LAYOUTS[self.sheets[0]])
+
 
 def _main_over_test(rows: DataFrame) -> DataFrame:
     main, test = (
-        rows.where(F.col("sheet") == sheet).drop("export_id", "row_no", "sheet")
+        rows.where(F.col("sheet") == sheet).select("run_date", "id", "title", "asin", "link")
         for sheet in ("product_main", "product_test")
     )
     return merge_dictionaries(main, test, ["run_date", "id"])

@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from tallyshelf.functions.labels import constant
 from tallyshelf.operators.columns import empty_table
 from tallyshelf.operators.history import ADDED_BY, REMOVED_BY
 from tallyshelf.operators.keys import key_violations, require_none
-from tallyshelf.session import checkpoint, concurrently, output_folder
+from tallyshelf.session import concurrently, output_folder
 from tallyshelf.sinks.files import Folder
 
 log = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ class Table:
     """A table's name and columns.
 
     ``by_day`` names the column by whose date it is stored, so that a load rewrites only the days
-    it touches. ``unique`` is checked before every write. ``weight`` names a column that says how
+    it touches. ``unique`` is checked before publishing. ``weight`` names a column that says how
     many rows each stored row stands for.
     """
 
@@ -132,21 +133,12 @@ class Warehouse:
         load = Load(self, batches)
         yield load
         outputs = load.outputs()
-        concurrently(self.spark, [lambda out=out: self._write(out) for out in outputs])
+        writes = [partial(output.write, self.folder.path) for output in outputs]
+        checks = [output.check_key for output in outputs if output.table.unique]
+        concurrently(self.spark, writes + checks)
         for step in load.published_steps:
             self._publish(load, step, outputs)
 
-    def _write(self, output: "_Output") -> None:
-        table = output.table
-        rows = output.rows.select(*table.schema.names, _STEP, table.day.alias(_DAY))
-        if table.unique:
-            repeats = key_violations(rows, [*table.unique, _STEP])
-            require_none(repeats, f"A key of {table.name} is not unique")
-        rows = rows.to(table.schema.add(_STEP, "long").add(_DAY, "string"))
-        # Rebalancing gathers small days into few files and splits large ones over many tasks.
-        rows = rows.hint("rebalance", _STEP, _DAY) if table.by_day else rows
-        rows.write.partitionBy(_STEP, _DAY).parquet(f"{self.folder.path}/{output.folder}")
-
     def _publish(self, load: "Load", step: int, outputs: list["_Output"]) -> None:
         folders = dict(self._version["folders"])
         for output in outputs:
@@ -184,6 +176,17 @@ class _Output:
     def __post_init__(self) -> None:
         self.folder = f"{self.table.name}/{uuid.uuid4().hex}"
 
+    def write(self, root: str) -> None:
+        schema = self.table.schema.add(_STEP, "long").add(_DAY, "string")
+        rows = self.rows.withColumn(_DAY, self.table.day).select(*schema.names).to(schema)
+        # Rebalancing gathers small days into few files and splits large ones over many tasks.
+        rows = rows.hint("rebalance", _STEP, _DAY) if self.table.by_day else rows
+        rows.write.partitionBy(_STEP, _DAY).parquet(f"{root}/{self.folder}")
+
+    def check_key(self) -> None:
+        repeats = key_violations(self.rows, [*self.table.unique, _STEP])
+        require_none(repeats, f"A key of {self.table.name} is not unique")
+
     def superseded(self, step: int, written: list[str]) -> set[str]:
         """The stored days that a step drops; without ``rewrites``, those it has written anew."""
         if self.rewrites is not None:
@@ -212,10 +215,10 @@ class Load:
         self._outputs.append(_Output(table, rows.withColumn(_STEP, F.lit(len(self.batches))), None))
 
     def apply(self, table: Table, history: DataFrame) -> None:
-        """Carry out a history, which must hold all stored rows of the days that it changes."""
+        """Carry out a checkpointed history that holds all stored rows of the days it changes."""
         added = F.zeroifnull(self._step_of(history, ADDED_BY))
         removed = F.coalesce(self._step_of(history, REMOVED_BY), F.lit(len(self.batches) + 1))
-        history = checkpoint(history.withColumns({ADDED_BY: added, REMOVED_BY: removed}))
+        history = history.withColumns({ADDED_BY: added, REMOVED_BY: removed})
 
         size = F.sum(table.weight) if table.weight else F.count("*")
         appended, deleted, changed = Counter(), Counter(), defaultdict(set)

@@ -1,89 +1,93 @@
 """Worksheet exports, whose columns come in any order and may be missing, repeated or extra.
 
-A row travels as its ``cells`` beside its export's ``header``, and values are picked by name. So
-exports with different headers are conformed in one pass, with no schema per export.
+Each export's header is read once, into the ``positions`` of the wanted columns, and its rows pick
+their ``cells`` by those. So exports with different headers are conformed in one pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from enum import StrEnum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.labels import constant
 from tallyshelf.functions.numbers import parse_money, parse_number, parse_number_or_zero
-from tallyshelf.functions.text import as_column, is_blank
+from tallyshelf.functions.text import ColumnOrName, is_blank
 from tallyshelf.functions.times import parse_day
 from tallyshelf.operators.columns import with_costly_column
 from tallyshelf.operators.joins import lookup
 from tallyshelf.sources.unpack import csv_lines
 
 
-class CellType(StrEnum):
-    TEXT = auto()
-    DAY = auto()
-    NUMBER = auto()
-    NUMBER_OR_ZERO = auto()
-    MONEY = auto()
+@dataclass(frozen=True)
+class CellType:
+    """How a cell is parsed, and what was ``expected`` of one that gives no value."""
+
+    parse: Callable[[ColumnOrName], Column]
+    expected: str
 
 
-_PARSERS = {
-    CellType.TEXT: as_column,
-    CellType.DAY: parse_day,
-    CellType.NUMBER: parse_number,
-    CellType.NUMBER_OR_ZERO: parse_number_or_zero,
-    CellType.MONEY: parse_money,
-}
+DAY = CellType(parse_day, "day")
+NUMBER = CellType(parse_number, "number")
+NUMBER_OR_ZERO = CellType(parse_number_or_zero, "number")
+MONEY = CellType(parse_money, "number")
 
 
 @dataclass(frozen=True)
 class SheetColumn:
-    """A column's ``header`` in the sheet, its ``name`` in the table, and how its cells read."""
+    """A column's ``header`` in the sheet, its ``name`` in the table, and its type unless text."""
 
     header: str
     name: str
-    type: CellType = CellType.TEXT
+    type: CellType | None = None
 
 
-def cell_under(header: Column | str) -> Column:
-    """A row's cell under the first entry of its header with exactly this text, else null."""
-    return F.get("cells", F.array_position("header", header).cast("int") - 1)
+def header_positions(header: ColumnOrName, wanted: Sequence[str]) -> Column:
+    """Where each wanted name first stands in a header, counted from 0; -1 if it does not."""
+    names = constant(list(wanted), "array<string>")
+    return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
 
 
-def data_rows(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
-    """The rows of some sheets below the first, each with its export's ``header``."""
-    rows = sheet_rows.where(F.col("sheet").isin(*sheets))
-    headers = rows.where("row_no = 1").selectExpr("export_id", "cells AS header")
-    return lookup(rows.where("row_no > 1"), headers, ["export_id"])
+def wanted_cell(index: int) -> Column:
+    """A row's cell for the wanted column with this index. What is absent or null reads as ''."""
+    return F.expr(f"coalesce(get(cells, get(positions, {index})), '')")
 
 
-def typed_cells(rows: DataFrame, columns: Sequence[SheetColumn]) -> DataFrame:
-    """Replace ``header`` and ``cells`` by typed columns. What is absent reads as an empty cell."""
-    texts = {c.name: F.coalesce(cell_under(c.header), F.lit("")) for c in columns}
-    typed = {c.name: _PARSERS[c.type](c.name) for c in columns}
-    return rows.withColumns(texts).withColumns(typed).drop("header", "cells")
+def read_sheets(
+    sheet_rows: DataFrame, sheets: Sequence[str], columns: Sequence[SheetColumn]
+) -> DataFrame:
+    """The rows below the header of some sheets' exports, as :func:`typed_cells` gives them."""
+    rows = sheet_rows.where(F.col("sheet").isin(*sheets))
+    positions = header_positions("cells", [column.header for column in columns])
+    headers = rows.where("row_no = 1").select("export_id", positions.alias("positions"))
+    return typed_cells(lookup(rows.where("row_no > 1"), headers, ["export_id"]), columns)
 
 
-def unreadable_cells(rows: DataFrame, layouts: Mapping[str, Sequence[SheetColumn]]) -> DataFrame:
-    """Replace each row by those of its cells that are neither blank nor of their column's type.
+def typed_cells(rows: DataFrame, columns: Sequence[SheetColumn]) -> DataFrame:
+    """Replace ``positions`` and ``cells`` by the columns, and by a list of ``unreadable`` cells.
 
-    ``layouts`` gives the columns of each ``sheet``. The result has the ``column_name``, the
-    ``cell`` and what was ``expected``, a day or a number.
+    Those are neither blank nor of their column's type. Each has its ``column_name``, the ``cell``
+    and what was ``expected``.
     """
-    checked = {
-        sheet: {c.header: c.type for c in columns if c.type != CellType.TEXT}
-        for sheet, columns in layouts.items()
-    }
-    types = F.try_element_at(constant(checked, "map<string,map<string,string>>"), F.col("sheet"))
-    cells = rows.select("*", F.explode(types).alias("column_name", "_type"))
-    cells = cells.withColumn("cell", cell_under(F.col("column_name")))
-    untyped = F.coalesce(
-        *(F.when(F.col("_type") == t.value, parse("cell").isNull()) for t, parse in _PARSERS.items())
+    texts = {_text_of(column): wanted_cell(index) for index, column in enumerate(columns)}
+    typed = [column for column in columns if column.type]
+    none = F.array().cast("array<struct<column_name string, cell string, expected string>>")
+
+    def if_unreadable(column: SheetColumn) -> Column:
+        reject = F.struct(
+            F.lit(column.header).alias("column_name"),
+            F.col(_text_of(column)).alias("cell"),
+            F.lit(column.type.expected).alias("expected"),
+        )
+        failed = F.isnull(column.name) & ~is_blank(_text_of(column))
+        return F.when(failed, F.array(reject)).otherwise(none)
+
+    return (
+        rows.withColumns(texts)
+        .withColumns({column.name: column.type.parse(_text_of(column)) for column in typed})
+        .withColumn("unreadable", F.concat(none, *map(if_unreadable, typed)))
+        .drop("positions", "cells", *map(_text_of, typed))
     )
-    expected = F.when(F.col("_type") == CellType.DAY.value, "day").otherwise("number")
-    rejects = cells.where(untyped & ~is_blank("cell")).withColumn("expected", expected)
-    return rejects.drop("header", "cells", "_type")
 
 
 def read_sheet_folder(
@@ -98,7 +102,12 @@ def read_sheet_folder(
     files = with_costly_column(files, "_csv", csv_lines(F.col("content"), encoding))
     failure = F.raise_error(F.concat_ws(": ", "path", "_csv.problem"))
     lines = F.when(F.isnull("_csv.problem"), F.col("_csv.lines")).otherwise(failure)
-    files = files.withColumns({"header": F.get("_csv.lines", 0), "_lines": lines})
+    positions = header_positions(F.get("_csv.lines", 0), [column.header for column in columns])
+    files = files.withColumns({"positions": positions, "_lines": lines})
     rows = files.select("*", F.posexplode("_lines").alias("_index", "cells"))
     rows = rows.where("_index > 0 AND concat_ws('', cells) != ''")
     return typed_cells(rows.drop("content", "_csv", "_lines", "_index"), columns)
+
+
+def _text_of(column: SheetColumn) -> str:
+    return f"_text_of_{column.name}" if column.type else column.name
