@@ -21,8 +21,9 @@ def build_filter(rows: DataFrame, value: str) -> DataFrame:
     """The filter of a column's values: ``word``, ``bits`` and the filter's size in ``words``."""
     distinct = rows.agg(F.approx_count_distinct(value)).first()[0]
     words = distinct // _VALUES_PER_WORD + 1
-    filled = rows.groupBy(_word(value, words).alias("word"))
-    return filled.agg(F.bit_or(_mask(value)).alias("bits")).withColumn("words", F.lit(words))
+    by_word = rows.groupBy(_word(value, words).alias("word"))
+    filled = by_word.agg(F.bit_or(_mask(value)).alias("bits"))
+    return filled.withColumn("words", F.lit(words).cast("bigint"))
 
 
 def with_membership(rows: DataFrame, name: str, value: str, bloom: DataFrame) -> DataFrame:

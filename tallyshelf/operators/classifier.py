@@ -1,64 +1,67 @@
-"""A yes-or-no classifier for rows that are described by a list of tokens."""
+"""A yes-or-no classifier for rows that are described by a list of distinct tokens.
 
+It is naive Bayes in its weight-of-evidence form: every token adds to the log-odds of the base rate
+what it did to them in training. Learning is one aggregate instead of many passes, the same data
+always gives the same model, and the model is a table of counts that an analyst can read.
+"""
+
+from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyshelf.operators.joins import lookup
+
+# Scores are compared at this many decimals, which bounds the rows that the quality is read from.
+_SCORE_DECIMALS = 4
+
 
+@dataclass(frozen=True)
 class TokenClassifier:
-    """Logistic regression on hashed tokens, so the model's size does not grow with the data."""
+    """``counts`` has the ``positives`` and ``negatives`` per ``token``, and under null of all rows."""
 
-    def __init__(self, model: LogisticRegressionModel):
-        self._model = model
+    counts: DataFrame
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, tokens: Column, label: Column, prior: float, features: int = 1 << 15
-    ) -> Self:
-        """Learn a boolean ``label``.
-
-        ``prior`` pulls every weight towards 0 with the force of about four times as many rows. It
-        keeps rare tokens from being trusted, and fades as the data grows. One row without tokens
-        is added for each label, so that there is a model even before both have been seen.
-        """
-        examples = rows.select(tokens.alias("tokens"), label.cast("double").alias("label"))
-        neutral = rows.sparkSession.range(2, numPartitions=1).selectExpr("array()", "double(id)")
-        examples = examples.union(neutral)
-        learner = LogisticRegression(
-            regParam=prior / examples.count(), standardization=False, maxIter=30, tol=1e-4
+    def fit(cls, examples: DataFrame, tokens: str, label: str, path: str) -> Self:
+        """Learn a boolean ``label``, and save the model in the new folder ``path``."""
+        seen = examples.select(label, F.explode(F.array_append(tokens, None)).alias("token"))
+        counts = seen.groupBy("token").agg(
+            F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
         )
-        return cls(learner.fit(_with_features(examples, F.col("tokens"), features)))
+        counts.write.parquet(path)
+        return cls.load(examples.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(LogisticRegressionModel.read().session(spark).load(path))
+        return cls(spark.read.schema("token string, positives bigint, negatives bigint").parquet(path))
 
-    def save(self, path: str) -> None:
-        self._model.save(path)
+    def score(self, rows: DataFrame, tokens: str, smoothing: float = 30.0) -> DataFrame:
+        """Replace ``tokens`` by ``score``, the chance that the label is true.
 
-    def with_score(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add ``score``, the chance from 0 to 1 that a row's label is true."""
-        scored = self._model.transform(_with_features(rows, tokens, self._model.numFeatures))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+        The other columns must tell the rows apart. Every token starts out with ``smoothing``
+        imaginary rows at the base rate, so a rare one says little and an unknown one nothing.
+        """
+        _, positives, negatives = self.counts.where("token IS NULL").first() or (None, 0, 0)
+        rate = (positives + 1) / (positives + negatives + 2)
+        evidence = F.log(
+            (F.col("positives") / rate + smoothing) / (F.col("negatives") / (1 - rate) + smoothing)
+        )
+        # Decimals add up to the same in any order.
+        weights = self.counts.select("token", evidence.cast("decimal(8,6)").alias("evidence"))
+        seen = lookup(rows.withColumn("token", F.explode_outer(tokens)), weights, ["token"])
+        odds_against = (1 - rate) / rate * F.exp(-F.zeroifnull(F.sum("evidence")))
+        return seen.groupBy(*rows.drop(tokens).columns).agg((1 / (1 + odds_against)).alias("score"))
 
 
 def held_out_quality(scores: DataFrame, label: str) -> dict[str, float | None]:
     """How many scored rows have each label, and how often a true one outscores a false one."""
-    labelled = scores.where(F.isnotnull(label))
-    positives, negatives = labelled.agg(F.count_if(label), F.count_if(~F.col(label))).first()
-    quality = {"positives": positives, "negatives": negatives, "area_under_roc": None}
-    if positives and negatives:
-        pairs = labelled.select("score", F.col(label).cast("double").alias("label"))
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-        quality["area_under_roc"] = evaluator.evaluate(pairs)
-    return quality
-
-
-def _with_features(rows: DataFrame, tokens: Column, features: int) -> DataFrame:
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=features, binary=True)
-    return hasher.transform(rows.withColumn("_tokens", tokens))
+    levels = scores.groupBy(F.round("score", _SCORE_DECIMALS))
+    levels = levels.agg(F.count_if(label), F.count_if(~F.col(label)))
+    positives = negatives = wins = 0
+    for _, true_here, false_here in sorted(levels.collect()):
+        wins += true_here * (negatives + false_here / 2)
+        positives, negatives = positives + true_here, negatives + false_here
+    area = wins / (positives * negatives) if positives and negatives else None
+    return {"positives": positives, "negatives": negatives, "area_under_roc": area}

@@ -42,13 +42,12 @@ def fraud_risk_model(
 
     is_new = F.col("first_seen") >= score_from
     known_fraud = F.coalesce(F.col("reported_on") < score_from, F.lit(False))
-    classifier = TokenClassifier.fit(devices.where(~is_new), F.col("traits"), known_fraud, prior=10.0)
-    scores = classifier.with_score(devices.where(is_new), F.col("traits"))
-    scores = scores.select(DEVICE, "first_seen", F.isnotnull("reported_on").alias("reported"), "score")
+    known = devices.where(~is_new).withColumn("fraud", known_fraud)
+    new = devices.where(is_new).withColumn("reported", F.isnotnull("reported_on")).drop("reported_on")
 
     with new_edition(spark, output_folder(spark, out_dir, "fraud_risk_model")) as edition:
-        classifier.save(f"{edition}/model")
-        scores = write_table(scores, f"{edition}/scores")
+        classifier = TokenClassifier.fit(known, "traits", "fraud", f"{edition}/model")
+        scores = write_table(classifier.score(new, "traits"), f"{edition}/scores")
         write_metrics(spark, edition, held_out_quality(scores, "reported"))
     return scores
 

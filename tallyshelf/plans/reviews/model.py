@@ -39,11 +39,10 @@ def negative_review_model(
         )
     )
     rated = reviews.where("NOT is_new AND negative IS NOT NULL")
-    classifier = TokenClassifier.fit(rated, F.col("terms"), F.col("negative"), prior=2.0)
-    scores = classifier.with_score(reviews.where("is_new"), F.col("terms"))
+    new = reviews.where("is_new").drop("is_new")
 
     with new_edition(spark, output_folder(spark, out_dir, "negative_review_model")) as edition:
-        classifier.save(f"{edition}/model")
-        scores = write_table(scores.select("review_id", "negative", "score"), f"{edition}/scores")
+        classifier = TokenClassifier.fit(rated, "terms", "negative", f"{edition}/model")
+        scores = write_table(classifier.score(new, "terms"), f"{edition}/scores")
         write_metrics(spark, edition, held_out_quality(scores, "negative"))
     return scores

@@ -117,7 +117,7 @@ class Warehouse:
         """
         version = self._version
         if after is not None:
-            version = self._read_version(_version_file(version["batches"].index(str(after)) + 1))
+            version = self._read_version(_version_file(version["batches"][str(after)]))
         folders = version["folders"].get(table.name, [])
         if folders and table.by_day and days_of is not None:
             days = {row[0] for row in days_of.select(table.day).distinct().collect()}
@@ -148,19 +148,21 @@ class Warehouse:
             folders[output.table.name] = [f for f in stored if _day_of(f) not in superseded] + written
         new = [str(batch) for batch in load.batches[:step] if not self.has(batch)]
         entries = [entry for entry in load.log_entries if entry["batch"] in new]
+        number = self._version["number"] + 1
         version = {
-            "batches": self._version["batches"] + new,
+            "number": number,
+            "batches": self._version["batches"] | dict.fromkeys(new, number),
             "folders": folders,
             "rows": self._version["rows"] | {e["target"]: e["rows_after"] for e in entries},
         }
-        self.folder.create(_version_file(len(version["batches"])), json.dumps(version))
+        self.folder.create(_version_file(number), json.dumps(version))
         self._version = version
         for entry in entries:
             log.info("%(target)s, %(batch)s: %(appended)d added, %(deleted)d removed", entry)
 
     def _read_version(self, name: str | None) -> dict:
         if name is None:
-            return {"batches": [], "folders": {}, "rows": {}}
+            return {"number": 0, "batches": {}, "folders": {}, "rows": {}}
         return json.loads(self.folder.read(name))
 
 
@@ -264,8 +266,8 @@ class Load:
             )
 
 
-def _version_file(batches: int) -> str:
-    return f"_versions/{batches:010d}.json"
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _day_of(folder: str) -> str:

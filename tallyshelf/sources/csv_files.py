@@ -22,7 +22,8 @@ def read_csv(
 
     Types are inferred if there is no ``schema``. Empty values are null. A header or a value that
     does not fit the schema fails the read. Quoted line breaks keep a file from being split, so
-    the read is parallel over files.
+    the read is parallel over files. Encodings other than Unicode's and Latin-1 need the session
+    setting ``spark.sql.legacy.javaCharsets``.
     """
     return spark.read.options(**CSV_DIALECT).csv(
         path,

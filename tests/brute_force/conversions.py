@@ -30,11 +30,8 @@ def filter_day_by_day(feed_rows: list[dict]) -> Outcome:
     for day in sorted({row["feed_date"] for row in feed_rows}):
         rows = sorted((r for r in feed_rows if r["feed_date"] == day), key=lambda r: r["row_id"])
         received = [row for row in rows if row["feed"] == "conversions"]
-        fraud = [
-            {"appsflyer_id": tidy(row["appsflyer_id"]), "install_time": to_time(row["install_time"])}
-            for row in rows
-            if row["feed"] in ("postattr_fraud", "realtime_fraud") and tidy(row["appsflyer_id"])
-        ]
+        reports = (row for row in rows if row["feed"] in ("postattr_fraud", "realtime_fraud"))
+        fraud = [_blocklist_entry(row) for row in reports if tidy(row["appsflyer_id"])]
         activations = [row for row in map(_clean_row, received) if row]
         counts = {"feed_date": day, "received": len(received), "activations": len(activations)}
         counts |= _write(outcome, day, activations, fraud) | _block(outcome, day, fraud)
@@ -43,6 +40,14 @@ def filter_day_by_day(feed_rows: list[dict]) -> Outcome:
     return outcome
 
 
+def _blocklist_entry(row: dict) -> dict:
+    entry = row | {"appsflyer_id": tidy(row["appsflyer_id"])}
+    for reason in ("reason", "sub_reason"):
+        if row[f"blocked_{reason}"] is None:
+            entry[f"blocked_{reason}"] = row[f"fraud_{reason}"]
+    return entry | {"install_time": to_time(row["install_time"])}
+
+
 def _clean_row(row: dict) -> dict | None:
     dated_by = to_time(row.get("dated_by", row["event_time_dt"]))
     device, event = tidy(row["appsflyer_id"]), tidy(row["event_name"])
