@@ -1,12 +1,12 @@
 """The words that reports show in place of flags, codes and differences."""
 
-import json
 from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.literals import value_for
 from tallyshelf.functions.text import ColumnOrName, as_column
 
 # Report wording: yes and no; growth, decline and no change; not shipped yet.
@@ -15,11 +15,6 @@ RISING, FALLING, FLAT = "Рост", "Падение", "Нейтрально"
 NOT_SHIPPED = "Еще не отгружен"
 
 
-def constant(value: object, data_type: str) -> Column:
-    """A small list or mapping as one literal of ``data_type``."""
-    return F.from_json(F.lit(json.dumps(value, default=lambda day: day.isoformat())), data_type)
-
-
 def yes_no(flag: ColumnOrName) -> Column:
     """A flag in words; null stays null."""
     flag = as_column(flag)
@@ -28,7 +23,7 @@ def yes_no(flag: ColumnOrName) -> Column:
 
 def recode(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
     """A code's label, or the code itself if it has none."""
-    return F.coalesce(F.try_element_at(constant(dict(labels), "map<string,string>"), code), code)
+    return F.coalesce(value_for(code, labels, "string"), code)
 
 
 def trend_label(change: ColumnOrName) -> Column:

@@ -31,6 +31,7 @@ JOBS = {
         spend.product_ad_returns,
         sponsored.sponsored_ads_load,
         sponsored.sponsored_file_check,
+        sponsored.sponsored_withdrawals,
         analysis.activation_cohorts,
         analysis.conversion_key_violations,
         analysis.fraud_leaks,
@@ -80,6 +81,7 @@ JOBS = {
         prices.price_periods,
         prices.revenue_at_order_price,
         cover.item_supply,
+        cover.marketplace_stock,
         cover.stock_cover,
         digests.low_stock_cards,
         digests.manager_digest_pages,

@@ -19,7 +19,7 @@ _SCORE_DECIMALS = 4
 
 @dataclass(frozen=True)
 class TokenClassifier:
-    """``counts`` has the ``positives`` and ``negatives`` per ``token``, and under null of all rows."""
+    """``counts`` has ``positives`` and ``negatives`` per ``token``, and the totals under null."""
 
     counts: DataFrame
 
@@ -35,7 +35,9 @@ class TokenClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(spark.read.schema("token string, positives bigint, negatives bigint").parquet(path))
+        return cls(
+            spark.read.schema("token string, positives bigint, negatives bigint").parquet(path)
+        )
 
     def score(self, rows: DataFrame, tokens: str, smoothing: float = 30.0) -> DataFrame:
         """Replace ``tokens`` by ``score``, the chance that the label is true.

@@ -7,6 +7,7 @@ from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.operators.columns import with_costly_column
 
 _STRICT = {
+    "maxStringLen": str(2**31 - 1),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "suspect",
@@ -29,11 +30,12 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) ->
 
 
 def descendants(children: Column, fields: str, child_field: str) -> Column:
-    """All nodes under a JSON tree's root, each before its own children, to any depth.
+    """All nodes under a JSON tree's root, each before its own children.
 
     ``children`` holds the root's children as JSON texts. Every element of the result has the
     ``path`` of child indexes that leads to it and the ``node`` with its ``fields``. A schema
-    cannot be recursive, so the list is unfolded in place, one level of the tree per step.
+    cannot be recursive, so the list is unfolded in place, one level of the tree per step. The
+    only limit is that of Spark's JSON reader, 1,000 nested values or about 500 levels.
     """
     node_type = f"struct<{fields}, {child_field} array<string>>"
     list_type = f"array<struct<path array<int>, node {node_type}, folded boolean>>"

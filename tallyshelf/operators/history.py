@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import constant_array
 from tallyshelf.operators.joins import lookup
 
 ADDED_BY, REMOVED_BY = "added_by", "removed_by"
@@ -94,5 +94,5 @@ def append_with_retention(
     """
     batch_days: list[date] = [row[day] for row in batches.select(day).distinct().collect()]
     due = F.greatest(F.date_add(F.col(time).cast("date"), days + 1), ADDED_BY)
-    expiry = F.array_min(F.filter(constant(batch_days, "array<date>"), lambda later: later >= due))
+    expiry = F.array_min(F.filter(constant_array(batch_days, "date"), lambda later: later >= due))
     return stack(batches, day, stored).withColumn(REMOVED_BY, F.when(F.isnotnull(time), expiry))

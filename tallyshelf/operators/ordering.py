@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import constant_array
 from tallyshelf.operators.joins import lookup
 from tallyshelf.session import checkpoint
 
@@ -29,7 +29,7 @@ def with_ordinal(rows: DataFrame, name: str, order_by: Sequence[str]) -> DataFra
     )
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
-    start = F.get(constant(list(starts), "array<bigint>"), "_range")
+    start = F.get(constant_array(list(starts), "bigint"), "_range")
     return ranges.withColumn(name, start + F.col("_index")).drop("_range", "_index")
 
 

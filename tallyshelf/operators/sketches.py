@@ -27,7 +27,9 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], value: str, share: flo
     merged = _merge(rows, keys, value, sketch, F.expr(f"approx_top_k_combine(sketch, {tracked})"))
     found = merged.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {listed}))")
     found = found.where(F.col("count") >= F.col("total") * share * 0.75)
-    return found.select(*keys, F.col("item").alias(value), F.col("count").alias("estimate"), "total")
+    return found.select(
+        *keys, F.col("item").alias(value), F.col("count").alias("estimate"), "total"
+    )
 
 
 def quantiles(
@@ -47,5 +49,7 @@ def _merge(
     rows: DataFrame, keys: Sequence[str], value: str, sketch: Column, union: Column
 ) -> DataFrame:
     present = rows.where(F.isnotnull(value)).withColumn("_shard", F.spark_partition_id() % _SHARDS)
-    shards = present.groupBy(*keys, "_shard").agg(sketch.alias("sketch"), F.count("*").alias("total"))
+    shards = present.groupBy(*keys, "_shard").agg(
+        sketch.alias("sketch"), F.count("*").alias("total")
+    )
     return shards.groupBy(*keys).agg(union.alias("sketch"), F.sum("total").alias("total"))

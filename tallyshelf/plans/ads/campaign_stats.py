@@ -6,13 +6,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import constant_array
 from tallyshelf.operators.history import ADDED_BY, REMOVED_BY, replace_by_key
 from tallyshelf.operators.joins import lookup
 from tallyshelf.operators.ordering import with_ordinal
 from tallyshelf.plans.ads.campaigns import METRICS, RECORD_ORDER, name_dictionary, report_records
 from tallyshelf.session import checkpoint
-from tallyshelf.sinks.warehouse import Table, Warehouse
+from tallyshelf.sinks.tables import Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.pages import COMPLETE, PagedResponses
 from tallyshelf.sources.tables import read_responses
 
@@ -74,7 +75,9 @@ def refresh_campaign_stats(
     records = checkpoint(report_records(pages).where(in_window))
     records = with_ordinal(records, "id", ["pulled_at", *RECORD_ORDER])
     names = name_dictionary(responses.where("endpoint = 'campaigns'")).drop("account")
-    records = lookup(records, names, ["pulled_at", "campaign_id"]).withColumn("source", F.lit(SOURCE))
+    records = lookup(records, names, ["pulled_at", "campaign_id"]).withColumn(
+        "source", F.lit(SOURCE)
+    )
 
     def reaches(pull: Column) -> Column:
         return F.col("stat_day").between(F.to_date(pull - window), F.to_date(pull))
@@ -107,6 +110,6 @@ def _with_free_ids(history: DataFrame, highest_settled: int) -> DataFrame:
         first = min(lowest for added, _, lowest, _ in ranges if added == pull)
         shifts[pull] = max([highest_settled, *left]) + 1 - first
 
-    place = F.array_position(constant(pulls, "array<timestamp_ntz>"), F.col(ADDED_BY))
-    shift = F.get(constant(list(shifts.values()), "array<bigint>"), F.zeroifnull(place).cast("int"))
+    place = F.array_position(constant_array(pulls, "timestamp_ntz"), F.col(ADDED_BY))
+    shift = F.get(constant_array(list(shifts.values()), "bigint"), F.zeroifnull(place).cast("int"))
     return history.withColumn("id", F.col("id") + shift)

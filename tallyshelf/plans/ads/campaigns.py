@@ -1,4 +1,4 @@
-"""Daily campaign statistics as the video ad platform reports them, page by page and pull by pull."""
+"""Daily campaign statistics as the video ad platform reports them, pull by pull."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,9 @@ RECORD_ORDER = ("response_id", "position")
 _SERIES = ("campaign_id", "ad_type", "stat_day")
 
 
-def advertiser_requests(spark: SparkSession, data_dir: str, *, look_back_days: int = 14) -> DataFrame:
+def advertiser_requests(
+    spark: SparkSession, data_dir: str, *, look_back_days: int = 14
+) -> DataFrame:
     """One report request per advertiser listed in an accounts sheet, with the dates to ask for.
 
     The list is in the first row under the header. One that is cut or malformed gives no requests.
@@ -74,14 +76,18 @@ def campaign_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     shown += ["impressions", "spend", "clicks", "conversion"]
     records = report_page_rows(spark, data_dir).select(*shown, *RECORD_ORDER)
     newest_then_first = ["pulled_at", *map(F.bitwise_not, RECORD_ORDER)]
-    series = last_per(records, _SERIES, newest_then_first).dropna(subset=["campaign_id", "stat_day"])
+    series = last_per(records, _SERIES, newest_then_first).dropna(
+        subset=["campaign_id", "stat_day"]
+    )
     last_pull = F.max("pulled_at").over(Window.partitionBy("campaign_id", "stat_day"))
     return series.withColumn("last_pull", last_pull).where("pulled_at = last_pull").select(*shown)
 
 
 def campaign_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a later pull made to the spend of a campaign, ad type and day."""
-    records = report_page_rows(spark, data_dir).select(*_SERIES, "pulled_at", "spend", *RECORD_ORDER)
+    records = report_page_rows(spark, data_dir).select(
+        *_SERIES, "pulled_at", "spend", *RECORD_ORDER
+    )
     records = records.dropna(subset=["campaign_id", "stat_day", "spend"])
     values = first_per(records, [*_SERIES, "pulled_at"], RECORD_ORDER)
     pulls = Window.partitionBy(*_SERIES).orderBy("pulled_at")
@@ -96,7 +102,7 @@ def campaign_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_records(pages: PagedResponses) -> DataFrame:
-    """Typed report records. The advertiser is the one that was asked for, whatever a record says."""
+    """Typed report records. The advertiser is the one asked for, whatever a record says."""
     names = ("campaign_id", "ad_type", "stat_time_day", "currency", *METRICS)
     texts = ", ".join(f"{name} string" for name in names)
     records = pages.records(f"dimensions struct<{texts}>, metrics struct<{texts}>")
@@ -115,7 +121,9 @@ def report_records(pages: PagedResponses) -> DataFrame:
 
 
 def name_dictionary(responses: DataFrame) -> DataFrame:
-    records = PagedResponses(responses, counted=False).records("campaign_id string, campaign_name string")
+    records = PagedResponses(responses, counted=False).records(
+        "campaign_id string, campaign_name string"
+    )
     names = records.select("pulled_at", "record.*", "account", *RECORD_ORDER)
     names = names.where("campaign_id IS NOT NULL")
     return last_per(names, ["pulled_at", "campaign_id"], RECORD_ORDER).drop(*RECORD_ORDER)

@@ -27,12 +27,16 @@ def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     sheets = read_table(spark, data_dir, "sheet_rows")
     sponsored = ad_rows(open_reports(read_responses(spark, data_dir, "sponsored")))
     # These rows are each campaign's latest already, so they count as one delivery.
-    video = campaign_daily_latest(spark, data_dir).selectExpr("*", "stat_day AS ad_date", "0 AS run")
+    video = campaign_daily_latest(spark, data_dir).selectExpr(
+        "*", "stat_day AS ad_date", "0 AS run"
+    )
     days = union_all(
         _channel("sponsored", sponsored, "pulled_at", "spend", "clicks", "purchases30d"),
         _channel("shopping", SHOPPING.rows(sheets), "run_date", _COST, "clicks", "conversions"),
         _channel("search", SEARCH.rows(sheets), "run_date", _COST, "clicks", "conversions"),
-        _channel("social", SOCIAL.rows(sheets), "run_date", "amount_spent", "link_clicks", "purchases"),
+        _channel(
+            "social", SOCIAL.rows(sheets), "run_date", "amount_spent", "link_clicks", "purchases"
+        ),
         _channel("video", video, "run", "spend", "clicks", "conversion"),
     )
     site = SITE.rows(sheets).groupBy(F.col("site_date").alias("ad_date"))
@@ -66,10 +70,14 @@ def product_ad_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     products = current(PRODUCTS.history(products)).where(~is_blank("id"))
     products = products.groupBy("id").agg(F.min_by("asin", newest_then_smallest).alias("asin"))
     shopping = current(SHOPPING.history(shopping)).groupBy("item_id").sum("spend", "revenue")
-    sponsored = current(sponsored_history(sponsored)).groupBy("advertised_asin").sum("spend", "revenue")
+    sponsored = current(sponsored_history(sponsored)).groupBy("advertised_asin").sum(
+        "spend", "revenue"
+    )
 
     returns = products.join(shopping.toDF("id", "shopping_spend", "shopping_revenue"), "id", "left")
-    returns = lookup(returns, sponsored.toDF("asin", "sponsored_spend", "sponsored_revenue"), ["asin"])
+    returns = lookup(
+        returns, sponsored.toDF("asin", "sponsored_spend", "sponsored_revenue"), ["asin"]
+    )
     roas = "try_divide(shopping_revenue + sponsored_revenue, shopping_spend + sponsored_spend)"
     return returns.fillna(0.0).withColumn("roas", F.expr(roas))
 
@@ -80,4 +88,6 @@ def _channel(
     measures = {"spend": spend, "clicks": clicks, "conversions": conversions}
     sums = (F.expr(f"double(coalesce(sum({value}), 0)) AS {m}") for m, value in measures.items())
     latest = last_per(rows.groupBy("ad_date", delivery).agg(*sums), ["ad_date"], [delivery])
-    return latest.dropna(subset="ad_date").select(F.lit(name).alias("channel"), "ad_date", *measures)
+    return latest.dropna(subset="ad_date").select(
+        F.lit(name).alias("channel"), "ad_date", *measures
+    )

@@ -46,14 +46,18 @@ def late_fraud_retractions(
     )
 
 
-def fraud_leaks(spark: SparkSession, data_dir: str, *, retention_days: int = RETENTION_DAYS) -> DataFrame:
+def fraud_leaks(
+    spark: SparkSession, data_dir: str, *, retention_days: int = RETENTION_DAYS
+) -> DataFrame:
     """The conversions that count as clean although their device was reported at some time.
 
     The report came too long after the install, or had expired when the conversion arrived.
     """
     feeds = read_table(spark, data_dir, "attribution_rows")
     reported = fraud_reports(feeds).groupBy(DEVICE)
-    reported = reported.agg(F.min("feed_date").alias("first_reported"), F.count("*").alias("reports"))
+    reported = reported.agg(
+        F.min("feed_date").alias("first_reported"), F.count("*").alias("reports")
+    )
     clean = replay(feeds, retention_days).clean.select(*CONVERSION_KEY, "media_source", "partner")
     return clean.join(reported, DEVICE)
 
@@ -101,7 +105,9 @@ def activation_cohorts(
 ) -> DataFrame:
     """How many fraud-free devices first activate on each day after their install, per source."""
     clean = replay(read_table(spark, data_dir, "attribution_rows"), retention_days).clean
-    clean = clean.select(*CONVERSION_KEY, "media_source", F.to_date("install_time").alias("install_date"))
+    clean = clean.select(
+        *CONVERSION_KEY, "media_source", F.to_date("install_time").alias("install_date")
+    )
     firsts = first_per(clean, [DEVICE], ["event_date"]).where("install_date IS NOT NULL")
     cohort = ["install_date", "media_source"]
     ages = firsts.groupBy(*cohort, F.date_diff("event_date", "install_date").alias("age_days"))

@@ -13,7 +13,8 @@ from tallyshelf.operators.sketches import quantiles
 from tallyshelf.plans.attribution.feeds import CONVERSIONS, DEVICE, conversions, fraud_reports
 from tallyshelf.session import output_folder
 from tallyshelf.sinks.reports import publish_table
-from tallyshelf.sinks.warehouse import Table, Warehouse
+from tallyshelf.sinks.tables import Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import read_table
 
 DEVICE_SKETCHES = Table(
@@ -40,7 +41,9 @@ def approx_campaign_devices(
     if days:
         sketches = conversions(feeds).groupBy("feed_date", *keys)
         sketches = sketches.agg(
-            F.count("*").alias("conversions"), F.hll_sketch_agg(DEVICE, _HLL_LOG_SIZE).alias("sketch")
+            F.count("*").alias("conversions"), F.hll_sketch_agg(DEVICE, _HLL_LOG_SIZE).alias(
+                "sketch"
+            )
         )
         with warehouse.load(days) as load:
             load.append(DEVICE_SKETCHES, sketches, "feed_date")
@@ -61,7 +64,9 @@ def approx_install_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return waits.withColumnRenamed("total", "waits")
 
 
-def approx_fraud_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_fraud_screen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Flag the converting devices that were ever reported as fraud, and about 0.2% of the others.
 
     The screen is a Bloom filter. It is stored without the ids, at a few bytes per device, and so

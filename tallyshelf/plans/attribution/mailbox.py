@@ -12,7 +12,8 @@ from tallyshelf.plans.attribution.fraud_filter import RETENTION_DAYS
 from tallyshelf.plans.attribution.loads import CLEAN_CONVERSIONS, apply_fraud_filter
 from tallyshelf.session import checkpoint, output_folder
 from tallyshelf.sinks.reports import publish_table
-from tallyshelf.sinks.warehouse import Table, Warehouse
+from tallyshelf.sinks.tables import Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.mail import (
     FILE_KEY,
     FILE_ORDER,
@@ -50,7 +51,7 @@ def mail_conversions_load(
     """Load the mail up to ``mail_date`` into a table of fraud-free activations.
 
     Each day's current feed files go through the same filter as landed feeds do. Attachments that
-    cannot be read are recorded with the reason. A day is loaded once, so it should be over.
+    cannot be read are recorded with the reason. A day that gets more mail is loaded again.
     """
     warehouse = Warehouse(spark, out_dir, "mail_conversions", publish_each=False)
     messages = read_table(spark, data_dir, "mail_messages")
@@ -59,7 +60,7 @@ def mail_conversions_load(
     if days:
         files = checkpoint(mail_files(messages))
         with warehouse.load(days) as load:
-            apply_fraud_filter(load, checkpoint(_feed_rows(files)), retention_days)
+            apply_fraud_filter(warehouse, load, checkpoint(_feed_rows(files)), retention_days)
             load.append(SKIPPED_FILES, skipped(files), "mail_date")
     return warehouse.read(CLEAN_CONVERSIONS)
 
@@ -69,7 +70,9 @@ def newest_messages(spark: SparkSession, data_dir: str, *, count: int = 50) -> D
     newest_first = [F.desc("received_at"), "message_id"]
     attachments = F.zeroifnull(F.array_size("attachments.attachment_id")).alias("attachment_count")
     messages = read_table(spark, data_dir, "mail_messages")
-    newest = messages.select("message_id", "received_at", attachments).orderBy(newest_first).limit(count)
+    newest = messages.select(
+        "message_id", "received_at", attachments
+    ).orderBy(newest_first).limit(count)
     place = F.row_number().over(Window.orderBy(newest_first))
     return newest.select("message_id", place.alias("place"), "received_at", "attachment_count")
 
@@ -77,7 +80,7 @@ def newest_messages(spark: SparkSession, data_dir: str, *, count: int = 50) -> D
 def mail_attachment_list(
     spark: SparkSession, data_dir: str, *, name_filter: str | None = None
 ) -> DataFrame:
-    """The attachments of every message in reading order, or those with ``name_filter`` in the name."""
+    """Every attachment in reading order, or only those with ``name_filter`` in the name."""
     messages = read_table(spark, data_dir, "mail_messages").select("message_id", "payload")
     return list_attachments(messages, name_filter)
 
@@ -90,7 +93,7 @@ def mail_csv_rows(
     name_filter: str | None = None,
     encoding: str = "utf-8",
 ) -> DataFrame:
-    """Every record of the mailed CSV files, loose or zipped. Skipped files are written to a table."""
+    """Every record of the mailed CSV files, loose or zipped. Skipped files go to a table."""
     messages = read_table(spark, data_dir, "mail_messages")
     files = checkpoint(mail_files(messages, name_filter, encoding))
     publish_table(skipped(files), output_folder(spark, out_dir, "mail_skipped_files"))
@@ -112,9 +115,13 @@ def mail_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_files(register_entries(files)).select(*REGISTER_COLUMNS)
 
 
-def mail_files(messages: DataFrame, name_filter: str | None = None, encoding: str = "utf-8") -> DataFrame:
+def mail_files(
+    messages: DataFrame, name_filter: str | None = None, encoding: str = "utf-8"
+) -> DataFrame:
     files = read_csv_files(
-        messages.select("message_id", "received_at", "payload", "attachments"), name_filter, encoding
+        messages.select(
+            "message_id", "received_at", "payload", "attachments"
+        ), name_filter, encoding
     )
     return files.withColumn("mail_date", F.to_date("received_at"))
 
@@ -162,4 +169,6 @@ def _feed_rows(files: DataFrame) -> DataFrame:
         "has_event_times",
         *(empty_to_null(wanted_cell(index)).alias(name) for index, name in enumerate(_FEED_FIELDS)),
     )
-    return rows.withColumn("dated_by", F.expr("if(has_event_times, event_time_dt, install_time_dt)"))
+    return rows.withColumn(
+        "dated_by", F.expr("if(has_event_times, event_time_dt, install_time_dt)")
+    )

@@ -36,14 +36,18 @@ def fraud_risk_model(
     devices = first_per(sightings, [DEVICE], DELIVERY_ORDER).join(reports, DEVICE, "left")
     devices = checkpoint(
         devices.select(
-            DEVICE, F.col("feed_date").alias("first_seen"), "reported_on", device_traits().alias("traits")
+            DEVICE, F.col("feed_date").alias("first_seen"), "reported_on", device_traits().alias(
+                "traits"
+            )
         )
     )
 
     is_new = F.col("first_seen") >= score_from
     known_fraud = F.coalesce(F.col("reported_on") < score_from, F.lit(False))
     known = devices.where(~is_new).withColumn("fraud", known_fraud)
-    new = devices.where(is_new).withColumn("reported", F.isnotnull("reported_on")).drop("reported_on")
+    new = devices.where(is_new).withColumn(
+        "reported", F.isnotnull("reported_on")
+    ).drop("reported_on")
 
     with new_edition(spark, output_folder(spark, out_dir, "fraud_risk_model")) as edition:
         classifier = TokenClassifier.fit(known, "traits", "fraud", f"{edition}/model")
@@ -56,5 +60,7 @@ def device_traits() -> Column:
     """What the model knows of a conversion: its origin, and how long the install took."""
     wait = seconds_between(*map(parse_time, _TIMES))
     doublings = F.floor(F.log2(F.abs(wait) + 1)) * F.sign(wait)
-    traits = {name: F.col(name) for name in _TRAITS} | {"wait": doublings.cast("int").cast("string")}
+    traits = {name: F.col(name) for name in _TRAITS} | {
+        "wait": doublings.cast("int").cast("string")
+    }
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in traits.items()))

@@ -1,7 +1,6 @@
 """The lists inside OZON cards, one row per element."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyshelf.operators.ordering import with_ordinal
 from tallyshelf.operators.partitioning import spread
@@ -13,7 +12,9 @@ from tallyshelf.sources.tables import read_table
 def card_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload error of every OZON card, numbered within the card."""
     cards = read_table(spark, data_dir, "ozon_cards")
-    cards = parse_documents(spread(cards.select("card_id", "product_id", "fbo_sku", "status")), "status")
+    cards = parse_documents(
+        spread(cards.select("card_id", "product_id", "fbo_sku", "status")), "status"
+    )
     errors = cards.selectExpr("*", "posexplode(status.item_errors) AS (index, error)")
     return errors.selectExpr("card_id", "index + 1 AS position", "product_id", "fbo_sku", "error.*")
 
@@ -35,7 +36,9 @@ def card_errors_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     put together that way can be trusted.
     """
     cards = read_table(spark, data_dir, "ozon_cards").select("card_id")
-    errors = card_errors(spark, data_dir).selectExpr("card_id AS error_card_id", "position", "description")
+    errors = card_errors(spark, data_dir).selectExpr(
+        "card_id AS error_card_id", "position", "description"
+    )
     numbered_cards, numbered_errors = concurrently(
         spark,
         [
@@ -44,5 +47,9 @@ def card_errors_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     return numbered_cards.join(numbered_errors, "ordinal", "left").selectExpr(
-        "card_id", "ordinal", "error_card_id", "description", "error_card_id != card_id AS misplaced"
+        "card_id",
+        "ordinal",
+        "error_card_id",
+        "description",
+        "error_card_id != card_id AS misplaced",
     )

@@ -109,7 +109,9 @@ def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, and for each card the names of its ``unreadable`` JSON columns."""
     products = on_marketplace(read_table(spark, data_dir, "products"), OZON)
     catalog = listings(products, *_CATALOG_FIELDS).withColumnRenamed("sku", "fbo_sku")
-    cards = spread(read_table(spark, data_dir, "ozon_cards")).withColumn("sent", _filled_documents())
+    cards = spread(read_table(spark, data_dir, "ozon_cards")).withColumn(
+        "sent", _filled_documents()
+    )
     cards = lookup(parse_documents(cards, *DOCUMENT_TYPES), catalog, ["fbo_sku"])
 
     errors = F.array_compact("status.item_errors.description")

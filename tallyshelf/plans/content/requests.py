@@ -18,12 +18,15 @@ def sku_request_batches(
     SKUs are numbered from 1 in ascending order and divided by ``batch_size``, so batch 0 is one
     short. The table names accounts but holds none of their credentials.
     """
-    skus = read_table(spark, data_dir, "ozon_cards").where("fbo_sku != 0 AND entity_name IS NOT NULL")
+    skus = read_table(spark, data_dir, "ozon_cards").where(
+        "fbo_sku != 0 AND entity_name IS NOT NULL"
+    )
     skus = skus.select("entity_name", "fbo_sku", "card_id")
     skus = with_running_total(skus, "place", F.lit(1), ["entity_name"], ["fbo_sku", "card_id"])
 
     listed = F.sort_array(F.collect_list("fbo_sku")).cast("array<string>")
-    batches = skus.groupBy("entity_name", F.floor(F.col("place") / batch_size).alias("batch_no")).agg(
+    batch_no = F.floor(F.col("place") / batch_size).alias("batch_no")
+    batches = skus.groupBy("entity_name", batch_no).agg(
         F.count("*").alias("sku_count"), F.to_json(F.struct(listed.alias("skus"))).alias("payload")
     )
 

@@ -29,7 +29,9 @@ def negative_review_model(
     The model learns from the text of earlier reviews that have a rating. It is published with the
     scores and with their quality on the scored reviews that have one too.
     """
-    reviews = latest_versions(read_table(spark, data_dir, "reviews"), "created_at", "rating", "text")
+    reviews = latest_versions(
+        read_table(spark, data_dir, "reviews"), "created_at", "rating", "text"
+    )
     reviews = checkpoint(
         reviews.where(~is_blank("text")).select(
             "review_id",

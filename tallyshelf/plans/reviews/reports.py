@@ -55,13 +55,20 @@ def review_scores_by_manager(
     spark: SparkSession, data_dir: str, *, max_rating: int = MAX_NEGATIVE_RATING
 ) -> DataFrame:
     """Weekly number of reviews, negative share and mean rating for the goods of each manager."""
-    reviews = latest_versions(read_table(spark, data_dir, "reviews"), *LISTING, "created_at", "rating")
-    reviews = reviews.dropna(subset=["created_at", "rating"])
-    reviews = lookup(reviews, listings(read_table(spark, data_dir, "products"), "manager"), LISTING)
-    count, negative = F.count("*"), F.count_if(F.col("rating") <= max_rating)
-    return reviews.groupBy("manager", week_start("created_at").alias("week_start")).agg(
+    reviews = latest_versions(
+        read_table(spark, data_dir, "reviews"), *LISTING, "created_at", "rating"
+    )
+    rated = reviews.dropna(subset=["created_at", "rating"])
+    weeks = rated.groupBy(*LISTING, week_start("created_at").alias("week_start")).agg(
+        F.count("*").alias("reviews"),
+        F.count_if(F.col("rating") <= max_rating).alias("negative"),
+        F.sum("rating").alias("stars"),
+    )
+    weeks = lookup(weeks, listings(read_table(spark, data_dir, "products"), "manager"), LISTING)
+    count, negative = F.sum("reviews"), F.sum("negative")
+    return weeks.groupBy("manager", "week_start").agg(
         count.alias("reviews"),
         negative.alias("negative"),
         (negative / count).alias("negative_share"),
-        F.avg("rating").alias("mean_rating"),
+        (F.sum("stars") / count).alias("mean_rating"),
     )

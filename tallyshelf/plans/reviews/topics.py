@@ -75,7 +75,9 @@ def review_complaint_topics(
 
 def _vocabulary(reviews: DataFrame) -> DataFrame:
     """Each term with the number of reviews that use it, and its ``severity`` if it complains."""
-    used = reviews.select("negative", F.explode(F.array_distinct(F.flatten("clauses"))).alias("term"))
+    used = reviews.select(
+        "negative", F.explode(F.array_distinct(F.flatten("clauses"))).alias("term")
+    )
     counts = checkpoint(
         used.groupBy("term").agg(F.count("*").alias("uses"), F.count_if("negative").alias("bad"))
     )
@@ -91,7 +93,9 @@ def _vocabulary(reviews: DataFrame) -> DataFrame:
 def _complaints(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per review and topic, with the strongest ``complaint`` that it makes on it."""
     said = reviews.selectExpr("review_id", "posexplode(clauses) AS (clause_no, clause)")
-    said = lookup(said.selectExpr("review_id", "clause_no", "explode(clause) AS term"), vocabulary, ["term"])
+    said = lookup(
+        said.selectExpr("review_id", "clause_no", "explode(clause) AS term"), vocabulary, ["term"]
+    )
     severity = F.col("severity")
     by_clause = said.groupBy("review_id", "clause_no").agg(
         F.max(F.when(severity.isNotNull(), F.struct(severity, "term"))).alias("complaint"),

@@ -6,7 +6,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import constant_array
 from tallyshelf.plans.common import REPORT_DAY
 from tallyshelf.plans.sales.orders import daily_units
 from tallyshelf.plans.stock.cover import VELOCITY_DAYS
@@ -32,7 +32,9 @@ def demand_forecast(
     orders inform it. ``actual`` is what was then ordered, and ``baseline`` is the plain velocity.
     """
     lines = read_table(spark, data_dir, "order_lines").where("qty IS NOT NULL")
-    days = checkpoint(daily_units(lines).withColumn("age", F.date_diff(F.lit(first_day), "order_date")))
+    days = checkpoint(
+        daily_units(lines).withColumn("age", F.date_diff(F.lit(first_day), "order_date"))
+    )
     past = days.where("age > 0")
 
     totals = dict(past.groupBy("age").sum("units").collect())
@@ -45,7 +47,7 @@ def demand_forecast(
     velocity = F.sum(F.when(age <= VELOCITY_DAYS + 1, units).otherwise(0)) / VELOCITY_DAYS
     items = past.groupBy("item_code").agg(level.alias("level"), velocity.alias("baseline"))
     week = items.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(1 - HORIZON_DAYS))))
-    factor = F.get(constant(by_age, "array<double>"), F.pmod(age, F.lit(7)))
+    factor = F.get(constant_array(by_age, "double"), F.pmod(age, F.lit(7)))
     forecast = week.join(days.where("age <= 0"), ["item_code", "age"], "left").select(
         "item_code",
         F.date_sub(F.lit(first_day), age).alias("forecast_date"),

@@ -53,7 +53,7 @@ def unmatched_order_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item's ordered units per day, its total, and the change from its last day with orders."""
+    """Each item's ordered units per day and in all, and the change from its last such day."""
     item = Window.partitionBy("item_code")
     delta = F.col("units") - F.lag("units").over(item.orderBy("order_date"))
     days = daily_units(read_table(spark, data_dir, "order_lines"))

@@ -56,6 +56,19 @@ def cover_of(demand: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def marketplace_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's stock, how much of it is reserved, and how many warehouses hold some.
+
+    Only OZON reports reservations. Stock in few warehouses runs out regionally before cover
+    shows it.
+    """
+    rows = _stock_rows(read_table(spark, data_dir, "inventory_rows")).where("sku IS NOT NULL")
+    sums = [F.sum(name).alias(name) for name in ("stock", "reserved")]
+    by_warehouse = rows.groupBy(*LISTING, "warehouse").agg(*sums)
+    stocked = F.count_if(F.col("stock") > 0).alias("warehouses")
+    return decimals_to_double(by_warehouse.groupBy(*LISTING).agg(*sums, stocked))
+
+
 def item_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered item's catalogue name and manager, goods being received, and own stock."""
     items = read_table(spark, data_dir, "order_lines").select("item_code").dropna().distinct()
@@ -69,7 +82,9 @@ def supply_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inventory = read_table(spark, data_dir, "inventory_rows")
     entries = read_table(spark, data_dir, "products").select(
-        base_code("item_code").alias("item_code"), F.struct("row_id", "name", "manager").alias("entry")
+        base_code("item_code").alias("item_code"), F.struct(
+            "row_id", "name", "manager"
+        ).alias("entry")
     )
     receipts = (
         inventory.where("ledger = 'receipt' AND qty IS NOT NULL")
@@ -82,7 +97,11 @@ def supply_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         union_all(entries, receipts, own)
         .groupBy("item_code")
-        .agg(F.min("entry").alias("entry"), F.min("receipt").alias("receipt"), F.sum("qty").alias("own"))
+        .agg(
+            F.min("entry").alias("entry"),
+            F.min("receipt").alias("receipt"),
+            F.sum("qty").alias("own"),
+        )
         .select(
             "item_code",
             F.col("entry.name").alias("catalog_name"),
@@ -99,15 +118,18 @@ def _velocity_and_stock(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per listing. A line moves every SKU written on it, whichever marketplace it came from."""
     skus = F.create_map(F.lit(WB), parse_sku("wb_id"), F.lit(OZON), parse_sku("ozon_sku"))
     sold = demand.where("units IS NOT NULL").select(F.explode(skus).alias(*LISTING), "units")
-    stocked = inventory.where("ledger IN ('wb', 'ozon')").select(
-        F.when(F.col("ledger") == "wb", WB).otherwise(OZON).alias("marketplace"), "sku", "qty"
-    )
-    totals = union_all(sold, stocked).groupBy(*LISTING)
-    totals = totals.agg(F.sum("units").alias("units"), F.sum("qty").alias("stock"))
+    totals = union_all(sold, _stock_rows(inventory)).groupBy(*LISTING)
+    totals = totals.agg(F.sum("units").alias("units"), F.sum("stock").alias("stock"))
     velocity = rounded_ratio("units", F.lit(VELOCITY_DAYS))
     return totals.select(*LISTING, velocity.alias("velocity"), "stock")
 
 
+def _stock_rows(inventory: DataFrame) -> DataFrame:
+    marketplace = F.when(F.col("ledger") == "wb", WB).otherwise(OZON).alias("marketplace")
+    rows = inventory.where("ledger IN ('wb', 'ozon')")
+    return rows.select(marketplace, "sku", "warehouse", F.col("qty").alias("stock"), "reserved")
+
+
 def _incoming(inventory: DataFrame, as_of: date) -> DataFrame:
     """Extra supply and the shipments booked for the day, per barcode."""
     is_edp = F.col("ledger") == "edp"

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import value_for
 from tallyshelf.functions.numbers import plain_decimal
 from tallyshelf.functions.text import escape_html
 from tallyshelf.operators.grouping import first_per
@@ -90,10 +90,12 @@ def manager_digest_pages(
     sender: str = SENDER,
     cards_per_mail: int = 50,
 ) -> DataFrame:
-    """Like :func:`manager_digests`, but a long digest is cut into numbered mails of bounded size."""
+    """Replace the outbox with the digests cut into numbered mails of a bounded size."""
     recipients, cards = _recipients_and_cards(spark, data_dir, as_of, blocks, threshold)
     cards = with_running_total(checkpoint(cards), "place", F.lit(1), ["last_name"], ["ordinal"])
-    outbox = _mails(recipients, cards.withColumn("page", F.ceil(F.col("place") / cards_per_mail)), sender)
+    outbox = _mails(
+        recipients, cards.withColumn("page", F.ceil(F.col("place") / cards_per_mail)), sender
+    )
     return publish_table(outbox, output_folder(spark, out_dir, "manager_digest_pages"))
 
 
@@ -104,7 +106,7 @@ def _card() -> Column:
     }
     values = [plain_decimal(c) if c in _FRACTIONAL else F.col(c).cast("string") for c in CARD_LINES]
     lines = F.zip_with(
-        F.try_element_at(constant(labels, "map<string,array<string>>"), F.col("marketplace")),
+        value_for("marketplace", labels, "array<string>"),
         F.array(*values),
         lambda label, value: F.format_string("<b>%s: %s</b><br>", label, escape_html(value)),
     )

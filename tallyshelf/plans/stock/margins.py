@@ -52,7 +52,9 @@ def wb_offers(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     )
     cards = read_table(spark, data_dir, "wb_cards").select(
         F.col("wb_id").alias("sku"),
-        F.when(F.col("media").rlike(_MAIN_PHOTO), F.struct("card_id", "name", "media")).alias("card"),
+        F.when(
+            F.col("media").rlike(_MAIN_PHOTO), F.struct("card_id", "name", "media")
+        ).alias("card"),
     )
     known = union_all(prices, costs, cards).dropna(subset="sku").groupBy("sku")
     known = known.agg(
@@ -80,7 +82,9 @@ def ozon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     costs = listings(products, "a", "b", "base_price", "return_share", "buyout_share")
 
     offers = first_per(cards, ["sku"], ["card_id"]).join(costs, "sku", "left")
-    offers = lookup(offers, last_per(prices, ["product_id"], ["actual_date", "price_id"]), ["product_id"])
+    offers = lookup(
+        offers, last_per(prices, ["product_id"], ["actual_date", "price_id"]), ["product_id"]
+    )
     offers = offers.withColumns(
         {"fee": last_mile_fee(F.col("price")), "base_fee": last_mile_fee(F.col("base_price"))}
     )
@@ -93,5 +97,7 @@ def ozon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         buyouts=F.col("buyout_share"),
     )
     return offers.select(
-        "sku", "product_id", "card_name", "image", "price", "fee", "base_fee", margin.alias("margin")
+        "sku", "product_id", "card_name", "image", "price", "fee", "base_fee", margin.alias(
+            "margin"
+        )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import value_for
 from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.keys import require_none
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
@@ -43,7 +43,9 @@ def sheet_cell_rejects(
 
 def cell_rejects(typed_rows: DataFrame) -> DataFrame:
     rejects = typed_rows.select("*", F.inline_outer("unreadable")).where("cell IS NOT NULL")
-    return rejects.select("export_id", "row_no", "column_name", "sheet", "cell", "expected", "run_date")
+    return rejects.select(
+        "export_id", "row_no", "column_name", "sheet", "cell", "expected", "run_date"
+    )
 
 
 def header_drift(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
@@ -56,7 +58,7 @@ def header_drift(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
     usual = {sheet: [column.header for column in LAYOUTS[sheet]] for sheet in sheets}
     headers = rows.where("row_no = 1").withColumns(
         {
-            "usual": F.try_element_at(constant(usual, "map<string,array<string>>"), F.col("sheet")),
+            "usual": value_for("sheet", usual, "array<string>"),
             "names": F.expr("sort_array(transform(cells, cell -> coalesce(cell, '')))"),
         }
     )

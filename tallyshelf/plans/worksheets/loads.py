@@ -16,7 +16,8 @@ from tallyshelf.operators.partitioning import repeat_rows
 from tallyshelf.plans.worksheets.checks import cell_rejects, header_drift
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
 from tallyshelf.session import checkpoint, concurrently
-from tallyshelf.sinks.warehouse import LOAD_LOG, Table, Warehouse
+from tallyshelf.sinks.tables import LOAD_LOG, Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.sheets import read_sheets
 from tallyshelf.sources.tables import read_table
 
@@ -27,13 +28,14 @@ MISSING_COLUMNS = Table(
 )
 CELL_REJECTS = Table(
     "cell_rejects",
-    "export_id bigint, row_no bigint, run_date date, column_name string, cell string, expected string",
+    """export_id bigint, row_no bigint, run_date date, column_name string, cell string,
+    expected string""",
 )
 
 
 @dataclass(frozen=True)
 class SheetLoad:
-    """How some ``sheets`` with the same layout become rows of a ``table`` and replace stored ones."""
+    """How ``sheets`` of one layout become rows of a ``table`` and replace stored ones."""
 
     table: Table
     sheets: tuple[str, ...]
@@ -95,7 +97,10 @@ PRODUCTS = SheetLoad(
     is_missing=is_blank,
 )
 SITE = SheetLoad(
-    Table("site_daily", "site_date date, run_date date, revenue double, visitors double, orders double"),
+    Table(
+        "site_daily",
+        "site_date date, run_date date, revenue double, visitors double, orders double",
+    ),
     sheets=("site",),
     keys=("revenue", "site_date"),
     reshape=_daily_maxima,

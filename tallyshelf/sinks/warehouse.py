@@ -10,65 +10,33 @@ One run at a time may write a job's tables. Old folders are left in place.
 
 import json
 import logging
-import uuid
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyshelf.functions.labels import constant
 from tallyshelf.operators.columns import empty_table
-from tallyshelf.operators.history import ADDED_BY, REMOVED_BY
-from tallyshelf.operators.keys import key_violations, require_none
+from tallyshelf.operators.keys import DataError
 from tallyshelf.session import concurrently, output_folder
 from tallyshelf.sinks.files import Folder
+from tallyshelf.sinks.tables import Batch, Load, Output, Table, day_of_folder
 
 log = logging.getLogger(__name__)
 
-# A batch is named by its delivery day, its pull time or its number in a stream.
-type Batch = date | int
-
-_STEP, _DAY = "load_step", "load_day"
-_UNDATED = "undated"
-
 
 @dataclass(frozen=True)
-class Table:
-    """A table's name and columns.
-
-    ``by_day`` names the column by whose date it is stored, so that a load rewrites only the days
-    it touches. ``unique`` is checked before publishing. ``weight`` names a column that says how
-    many rows each stored row stands for.
-    """
-
-    name: str
-    columns: str
-    by_day: str | None = None
-    unique: Sequence[str] = ()
-    weight: str | None = None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
+class _Version:
+    """Per batch, the version that first had it and its landed rows; per table, folders and size."""
 
-    @property
-    def day(self) -> Column:
-        day = F.col(self.by_day) if self.by_day else F.lit(None)
-        return F.coalesce(day.cast("date").cast("string"), F.lit(_UNDATED))
-
-
-LOAD_LOG = Table(
-    "load_log",
-    """batch string, target string, rows_before bigint, deleted bigint, appended bigint,
-    rows_after bigint""",
-)
+    number: int = 0
+    published_in: dict[str, int] = field(default_factory=dict)
+    landed: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -82,30 +50,23 @@ class Warehouse:
         self, spark: SparkSession, out_dir: str | None, job: str, *, publish_each: bool = True
     ):
         self.spark = spark
-        self.publish_each = publish_each
         self.folder = Folder(spark, output_folder(spark, out_dir, job))
+        self._publish_each = publish_each
         self._version = self._read_version(self.folder.find_last("_versions/*.json"))
+        self._landed: dict[str, int] = {}
 
     def has(self, batch: Batch) -> bool:
-        return str(batch) in self._version["batches"]
+        return str(batch) in self._version.published_in
+
+    def precedes(self, rows: DataFrame, batch: str) -> bool:
+        """Whether everything that is loaded comes before all the batches among ``rows``."""
+        last = max(self._version.published_in, default=None)
+        first = last and rows.agg(F.min(batch)).first()[0]
+        return first is None or last < str(first)
 
     def size(self, table: Table) -> int:
         """The number of rows in a table that is loaded from histories."""
-        return self._version["rows"].get(table.name, 0)
-
-    def pending(
-        self, rows: DataFrame, batch: str, through: date | None = None
-    ) -> tuple[list[Batch], DataFrame]:
-        """The batches up to ``through`` that are still to be loaded, in order, and their rows."""
-        landed = sorted(row[batch] for row in rows.select(batch).distinct().collect())
-        due = [b for b in landed if not self.has(b) and (through is None or b <= through)]
-        if due == landed:
-            return due, rows
-        if not due:
-            return due, rows.limit(0)
-        wanted = [F.lit(str(b)).cast(rows.schema[batch].dataType) for b in due]
-        # The range reaches the scan even when the batch is derived from a timestamp.
-        return due, rows.where(F.col(batch).between(wanted[0], wanted[-1]) & F.col(batch).isin(wanted))
+        return self._version.sizes.get(table.name, 0)
 
     def read(
         self, table: Table, *, days_of: DataFrame | None = None, after: Batch | None = None
@@ -117,20 +78,44 @@ class Warehouse:
         """
         version = self._version
         if after is not None:
-            version = self._read_version(_version_file(version["batches"][str(after)]))
-        folders = version["folders"].get(table.name, [])
+            version = self._read_version(_version_file(version.published_in[str(after)]))
+        folders = version.folders.get(table.name, [])
         if folders and table.by_day and days_of is not None:
-            days = {row[0] for row in days_of.select(table.day).distinct().collect()}
-            folders = [folder for folder in folders if _day_of(folder) in days]
+            days = {day for (day,) in days_of.select(table.day).distinct().collect()}
+            folders = [folder for folder in folders if day_of_folder(folder) in days]
         if not folders:
             return empty_table(self.spark, table.schema)
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
         return self.spark.read.schema(table.columns).parquet(*paths)
 
+    def pending(
+        self, rows: DataFrame, batch: str, through: date | None = None
+    ) -> tuple[list[Batch], DataFrame]:
+        """The batches up to ``through`` that are still to be loaded, in order, and their rows.
+
+        If a batch lands out of order, or has grown since it was loaded, the next load starts over
+        from the version before it. The tables so always equal a replay of what has landed.
+        """
+        counts = sorted(rows.groupBy(batch).count().collect())
+        self._landed = {str(name): count for name, count in counts}
+        wanted = [b for b, _ in counts if through is None or b <= through or self.has(b)]
+        for name in map(str, wanted):
+            if self._landed[name] > self._version.landed.get(name, 0):
+                self._rewind(name)
+                break
+
+        due = [b for b in wanted if not self.has(b)]
+        if len(due) == len(counts):
+            return due, rows
+        if not due:
+            return due, rows.limit(0)
+        first, last = (F.lit(str(b)).cast(rows.schema[batch].dataType) for b in (due[0], due[-1]))
+        return due, rows.where(F.col(batch).between(first, last))
+
     @contextmanager
-    def load(self, batches: Sequence[Batch]) -> Iterator["Load"]:
+    def load(self, batches: Sequence[Batch]) -> Iterator[Load]:
         """Gather what ``batches`` change, and write and publish it when the block ends."""
-        load = Load(self, batches)
+        load = Load(self.spark, batches, self._version.sizes, self._publish_each)
         yield load
         outputs = load.outputs()
         writes = [partial(output.write, self.folder.path) for output in outputs]
@@ -139,136 +124,43 @@ class Warehouse:
         for step in load.published_steps:
             self._publish(load, step, outputs)
 
-    def _publish(self, load: "Load", step: int, outputs: list["_Output"]) -> None:
-        folders = dict(self._version["folders"])
+    def _publish(self, load: Load, step: int, outputs: list[Output]) -> None:
+        before = self._version
+        folders = dict(before.folders)
         for output in outputs:
-            written = self.folder.find(f"{output.folder}/*={step}/*=*")
-            superseded = output.superseded(step, written)
             stored = folders.get(output.table.name, [])
-            folders[output.table.name] = [f for f in stored if _day_of(f) not in superseded] + written
+            folders[output.table.name] = output.folders_after(step, stored, self.folder)
         new = [str(batch) for batch in load.batches[:step] if not self.has(batch)]
         entries = [entry for entry in load.log_entries if entry["batch"] in new]
-        number = self._version["number"] + 1
-        version = {
-            "number": number,
-            "batches": self._version["batches"] | dict.fromkeys(new, number),
-            "folders": folders,
-            "rows": self._version["rows"] | {e["target"]: e["rows_after"] for e in entries},
-        }
-        self.folder.create(_version_file(number), json.dumps(version))
+        version = _Version(
+            before.number + 1,
+            before.published_in | dict.fromkeys(new, before.number + 1),
+            before.landed | {name: self._landed[name] for name in new if name in self._landed},
+            folders,
+            before.sizes | {entry["target"]: entry["rows_after"] for entry in entries},
+        )
+        self.folder.create(_version_file(version.number), json.dumps(asdict(version)))
         self._version = version
         for entry in entries:
             log.info("%(target)s, %(batch)s: %(appended)d added, %(deleted)d removed", entry)
 
-    def _read_version(self, name: str | None) -> dict:
-        if name is None:
-            return {"number": 0, "batches": {}, "folders": {}, "rows": {}}
-        return json.loads(self.folder.read(name))
-
-
-@dataclass
-class _Output:
-    """Rows to write, each with its step. ``rewrites`` has the steps that supersede each day."""
-
-    table: Table
-    rows: DataFrame
-    rewrites: dict[str, list[int]] | None
-    folder: str = field(init=False)
-
-    def __post_init__(self) -> None:
-        self.folder = f"{self.table.name}/{uuid.uuid4().hex}"
-
-    def write(self, root: str) -> None:
-        schema = self.table.schema.add(_STEP, "long").add(_DAY, "string")
-        rows = self.rows.withColumn(_DAY, self.table.day).select(*schema.names).to(schema)
-        # Rebalancing gathers small days into few files and splits large ones over many tasks.
-        rows = rows.hint("rebalance", _STEP, _DAY) if self.table.by_day else rows
-        rows.write.partitionBy(_STEP, _DAY).parquet(f"{root}/{self.folder}")
-
-    def check_key(self) -> None:
-        repeats = key_violations(self.rows, [*self.table.unique, _STEP])
-        require_none(repeats, f"A key of {self.table.name} is not unique")
-
-    def superseded(self, step: int, written: list[str]) -> set[str]:
-        """The stored days that a step drops; without ``rewrites``, those it has written anew."""
-        if self.rewrites is not None:
-            return {day for day, steps in self.rewrites.items() if step in steps}
-        return set(map(_day_of, written)) if self.table.by_day else {_UNDATED}
-
+    def _rewind(self, first: str) -> None:
+        """Carry on from the last version that has neither batch ``first`` nor a later one."""
+        now = self._version
+        spoiled = [number for name, number in now.published_in.items() if name >= first]
+        if not spoiled:
+            return
+        sound = [number for number in now.published_in.values() if number < min(spoiled)]
+        base = self._read_version(_version_file(max(sound)) if sound else None)
+        for name in now.published_in.keys() - base.published_in.keys():
+            if self._landed.get(name, 0) < now.landed[name]:
+                raise DataError(f"{first} has late rows, but {name} is gone and cannot be reloaded")
+        log.warning("%s has late rows; reloading everything after version %d", first, base.number)
+        self._version = replace(base, number=now.number)
 
-class Load:
-    """The changes that some batches make to a job's tables. Batch number n is called step n."""
-
-    def __init__(self, warehouse: Warehouse, batches: Sequence[Batch]):
-        self.warehouse = warehouse
-        self.batches = list(batches)
-        self.published_steps = range(1 if warehouse.publish_each else len(batches), len(batches) + 1)
-        self.log_entries: list[dict] = []
-        self._outputs: list[_Output] = []
-
-    def append(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows, each with the batch in its column ``batch``, or else with the last one."""
-        step = self._step_of(rows, batch) if batch else F.lit(len(self.batches))
-        step = F.greatest(step, F.lit(self.published_steps.start))
-        self._outputs.append(_Output(table, rows.withColumn(_STEP, step), {}))
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, or all of a table that is not stored by day."""
-        self._outputs.append(_Output(table, rows.withColumn(_STEP, F.lit(len(self.batches))), None))
-
-    def apply(self, table: Table, history: DataFrame) -> None:
-        """Carry out a checkpointed history that holds all stored rows of the days it changes."""
-        added = F.zeroifnull(self._step_of(history, ADDED_BY))
-        removed = F.coalesce(self._step_of(history, REMOVED_BY), F.lit(len(self.batches) + 1))
-        history = history.withColumns({ADDED_BY: added, REMOVED_BY: removed})
-
-        size = F.sum(table.weight) if table.weight else F.count("*")
-        appended, deleted, changed = Counter(), Counter(), defaultdict(set)
-        for day, start, end, count in (
-            history.groupBy(table.day, ADDED_BY, REMOVED_BY).agg(size).collect()
-        ):
-            appended[start] += count
-            deleted[end] += count
-            steps = (step for step in (start, end) if 1 <= step <= len(self.batches))
-            changed[day].update(max(step, self.published_steps.start) for step in steps)
-        self._log(table, appended, deleted)
-
-        rewrites = {day: sorted(steps) for day, steps in changed.items()}
-        steps_of_day = F.try_element_at(constant(rewrites, "map<string,array<int>>"), table.day)
-        alive = F.filter(steps_of_day, lambda s: (s >= F.col(ADDED_BY)) & (s < F.col(REMOVED_BY)))
-        self._outputs.append(_Output(table, history.withColumn(_STEP, F.explode(alive)), rewrites))
-
-    def outputs(self) -> list[_Output]:
-        """Everything to write, the new lines of the load log included."""
-        if self.log_entries:
-            lines = self.warehouse.spark.createDataFrame(pa.Table.from_pylist(self.log_entries))
-            return [*self._outputs, _Output(LOAD_LOG, lines.coalesce(1), {})]
-        return self._outputs
-
-    def _step_of(self, rows: DataFrame, batch: str) -> Column:
-        batches = constant(self.batches, f"array<{rows.schema[batch].dataType.simpleString()}>")
-        return F.array_position(batches, F.col(batch))
-
-    def _log(self, table: Table, appended: Counter, deleted: Counter) -> None:
-        size = self.warehouse.size(table)
-        for step, batch in enumerate(self.batches, start=1):
-            before, size = size, size + appended[step] - deleted[step]
-            self.log_entries.append(
-                {
-                    "batch": str(batch),
-                    "target": table.name,
-                    "rows_before": before,
-                    "deleted": deleted[step],
-                    "appended": appended[step],
-                    "rows_after": size,
-                    _STEP: max(step, self.published_steps.start),
-                }
-            )
+    def _read_version(self, name: str | None) -> _Version:
+        return _Version(**json.loads(self.folder.read(name))) if name else _Version()
 
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
-
-
-def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]

@@ -17,7 +17,7 @@ FILE_ORDER = ("received_at", *FILE_KEY)
 def list_attachments(messages: DataFrame, name_filter: str | None = None) -> DataFrame:
     """One row per part of a message that has a file name and an attachment id.
 
-    Parts nest to any depth. ``position`` counts a message's attachments in reading order, and
+    Parts may be nested. ``position`` counts a message's attachments in reading order, and
     ``path`` holds the child indexes that lead to one. ``name_filter`` keeps the names that contain
     it in any case, without renumbering them. The message's other columns are carried along.
     """
@@ -87,7 +87,9 @@ def csv_records(files: DataFrame) -> DataFrame:
 def _open_archives(attachments: DataFrame) -> DataFrame:
     """One row per CSV member of an archive, and one for every other attachment."""
     is_csv, is_zip, content = F.col("is_csv"), F.col("is_zip"), F.col("content")
-    opened = with_costly_column(attachments, "members", zip_members(F.when(is_zip, content), ".csv"))
+    opened = with_costly_column(
+        attachments, "members", zip_members(F.when(is_zip, content), ".csv")
+    )
     problem = (
         F.when(~is_csv & ~is_zip, "other_type")
         .when(F.isnull("data"), "missing_data")

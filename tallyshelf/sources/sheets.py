@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.labels import constant
+from tallyshelf.functions.literals import constant_array
 from tallyshelf.functions.numbers import parse_money, parse_number, parse_number_or_zero
 from tallyshelf.functions.text import ColumnOrName, is_blank
 from tallyshelf.functions.times import parse_day
@@ -44,7 +44,7 @@ class SheetColumn:
 
 def header_positions(header: ColumnOrName, wanted: Sequence[str]) -> Column:
     """Where each wanted name first stands in a header, counted from 0; -1 if it does not."""
-    names = constant(list(wanted), "array<string>")
+    names = constant_array(wanted, "string")
     return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
 
 

@@ -1,4 +1,4 @@
-"""Advertising tables that follow the pulls as they land. A pull lands whole, and in time order."""
+"""Advertising tables that follow the pulls as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,27 +6,37 @@ from pyspark.sql import functions as F
 from tallyshelf.plans.ads.campaign_stats import CAMPAIGN_STATS, ENDPOINTS, refresh_campaign_stats
 from tallyshelf.plans.ads.sponsored import SPONSORED_ADS, refresh_sponsored_ads
 from tallyshelf.sinks.warehouse import Warehouse
-from tallyshelf.sources.tables import stream_table
+from tallyshelf.sources.tables import read_responses, stream_table
 from tallyshelf.streaming.runner import run_deliveries
 
 
 def stream_campaign_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold newly landed campaign pulls into the table of statistics, ids and all."""
     warehouse = Warehouse(spark, out_dir, "campaign_stats", publish_each=False)
-    responses = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    responses = responses.where(F.col("endpoint").isin(*ENDPOINTS)).drop("gz_body")
-    run_deliveries(responses, warehouse, refresh_campaign_stats)
+    stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
+    stream = stream.where(F.col("endpoint").isin(*ENDPOINTS)).drop("gz_body")
+    landed = read_responses(spark, data_dir, *ENDPOINTS)
+    run_deliveries(stream, landed, "pulled_at", warehouse, refresh_campaign_stats)
     return warehouse.read(CAMPAIGN_STATS)
 
 
 def stream_sponsored_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Fold newly landed sponsored-product reports into their table; bad files are only recorded."""
     warehouse = Warehouse(spark, out_dir, "sponsored_ads", publish_each=False)
-    responses = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    responses = responses.where("endpoint = 'sponsored'").drop("body")
-    run_deliveries(responses, warehouse, refresh_sponsored_ads)
+    stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
+    stream = stream.where("endpoint = 'sponsored'").drop("body")
+    landed = read_responses(spark, data_dir, "sponsored")
+    run_deliveries(stream, landed, "pulled_at", warehouse, refresh_sponsored_ads)
     return warehouse.read(SPONSORED_ADS)

@@ -14,9 +14,10 @@ from tallyshelf.plans.attribution.mailbox import (
     skipped,
 )
 from tallyshelf.session import checkpoint
-from tallyshelf.sinks.warehouse import Load, Table, Warehouse
+from tallyshelf.sinks.tables import Load, Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.mail import FILE_KEY, csv_records
-from tallyshelf.sources.tables import stream_table
+from tallyshelf.sources.tables import read_table, stream_table
 from tallyshelf.streaming.runner import run_deliveries, run_increments
 
 FILE_REGISTER = Table(
@@ -34,21 +35,30 @@ FILE_RECORDS = Table(
 
 
 def stream_fraud_filter(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Filter newly landed feed days, keeping the clean table and the blocklist in step.
 
-    A day lands whole, and in date order. Late conversions are still stored and late fraud still
-    retracts stored ones; expiry follows the feed's own dates.
+    Late conversions are still stored, and late fraud still retracts stored ones. Expiry follows
+    the feed's own dates and never the clock.
     """
     warehouse = Warehouse(spark, out_dir, "conversions", publish_each=False)
-    feeds = stream_table(spark, data_dir, "attribution_rows", files_per_batch)
-    run_deliveries(feeds, warehouse, filter_pending_days)
+    stream = stream_table(spark, data_dir, "attribution_rows", files_per_batch)
+    landed = read_table(spark, data_dir, "attribution_rows")
+    run_deliveries(stream, landed, "feed_date", warehouse, filter_pending_days)
     return warehouse.read(CLEAN_CONVERSIONS)
 
 
 def stream_mail_intake(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Decode newly landed mail, and keep each day's current file per dataset with its records.
 
@@ -60,12 +70,12 @@ def stream_mail_intake(
     return warehouse.read(FILE_REGISTER).select(*REGISTER_COLUMNS)
 
 
-def _take_in_mail(load: Load, messages: DataFrame) -> None:
+def _take_in_mail(warehouse: Warehouse, load: Load, messages: DataFrame) -> None:
     files = checkpoint(mail_files(messages))
     entries = register_entries(files)
-    known = load.warehouse.read(FILE_REGISTER, days_of=entries)
+    known = warehouse.read(FILE_REGISTER, days_of=entries)
     register = checkpoint(current_files(union_all(known, entries)))
-    records = union_all(load.warehouse.read(FILE_RECORDS, days_of=entries), csv_records(files))
+    records = union_all(warehouse.read(FILE_RECORDS, days_of=entries), csv_records(files))
     load.replace(FILE_REGISTER, register)
     load.replace(FILE_RECORDS, matching(records, register, FILE_KEY))
     load.append(SKIPPED_FILES, skipped(files))

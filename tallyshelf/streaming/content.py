@@ -13,7 +13,8 @@ from tallyshelf.plans.content.ratings import (
     parse_ratings,
 )
 from tallyshelf.session import checkpoint
-from tallyshelf.sinks.warehouse import Load, Table, Warehouse
+from tallyshelf.sinks.tables import Load, Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import stream_table
 from tallyshelf.streaming.runner import run_increments
 
@@ -26,7 +27,11 @@ CURRENT_CONDITIONS = Table(
 
 
 def stream_rating_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each SKU's content conditions as of the latest pull that rated it.
 
@@ -39,9 +44,9 @@ def stream_rating_refresh(
     return warehouse.read(CURRENT_CONDITIONS).drop(*ENTRY_ORDER)
 
 
-def _replace_skus(load: Load, responses: DataFrame) -> None:
+def _replace_skus(warehouse: Warehouse, load: Load, responses: DataFrame) -> None:
     landed = checkpoint(condition_entries(parse_ratings(responses)).drop("group_rating"))
-    entries = union_all(load.warehouse.read(CURRENT_CONDITIONS), landed)
+    entries = union_all(warehouse.read(CURRENT_CONDITIONS), landed)
     latest = entries.groupBy("sku").agg(F.max("pulled_at").alias("pulled_at"))
     entries = lookup(entries, latest, ["sku", "pulled_at"], "left_semi")
     load.replace(CURRENT_CONDITIONS, first_per(entries, CONDITION_KEY, ENTRY_ORDER))

@@ -17,7 +17,8 @@ from tallyshelf.plans.catalog.products import listings
 from tallyshelf.plans.common import LISTING
 from tallyshelf.plans.reviews.reports import MAX_NEGATIVE_RATING
 from tallyshelf.session import checkpoint
-from tallyshelf.sinks.warehouse import Load, Table, Warehouse
+from tallyshelf.sinks.tables import Load, Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import read_table, stream_table
 from tallyshelf.streaming.runner import run_increments
 
@@ -42,27 +43,37 @@ ALERT_OUTBOX = Table(
 
 
 def stream_negative_reviews(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count distinct negative reviews per marketplace and two-hour period of writing.
 
     A review counts however late it is parsed, and a better rating later does not take it back.
     """
     warehouse = Warehouse(spark, out_dir, "negative_review_counts")
-    sightings = _negative_sightings(spark, data_dir, files_per_batch).where("created_at IS NOT NULL")
+    sightings = _negative_sightings(spark, data_dir, files_per_batch).where(
+        "created_at IS NOT NULL"
+    )
     sightings = sightings.withColumn("window_start", period_start("created_at", PERIOD_HOURS))
     run_increments(sightings.select(*COUNTED_REVIEWS.schema.names), warehouse, _recount_days)
     return warehouse.read(PERIOD_COUNTS)
 
 
 def stream_review_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append one alert for the product's manager when a review is first seen to be negative."""
     warehouse = Warehouse(spark, out_dir, "review_alerts")
     owners = listings(read_table(spark, data_dir, "products"), "item_code", "manager")
 
-    def raise_alerts(load: Load, sightings: DataFrame) -> None:
+    def raise_alerts(warehouse: Warehouse, load: Load, sightings: DataFrame) -> None:
         earliest = first_per(sightings, ["review_id"], ["parsed_at"])
         new = earliest.join(warehouse.read(ALERT_OUTBOX), "review_id", "left_anti")
         load.append(ALERT_OUTBOX, lookup(new, owners, LISTING))
@@ -71,14 +82,16 @@ def stream_review_alerts(
     return warehouse.read(ALERT_OUTBOX)
 
 
-def _negative_sightings(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+def _negative_sightings(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None
+) -> DataFrame:
     sightings = stream_table(spark, data_dir, "reviews", files_per_batch)
     return sightings.where(F.col("rating") <= MAX_NEGATIVE_RATING)
 
 
-def _recount_days(load: Load, sightings: DataFrame) -> None:
+def _recount_days(warehouse: Warehouse, load: Load, sightings: DataFrame) -> None:
     period = ["window_start", "marketplace"]
-    counted = union_all(load.warehouse.read(COUNTED_REVIEWS, days_of=sightings), sightings)
+    counted = union_all(warehouse.read(COUNTED_REVIEWS, days_of=sightings), sightings)
     counted = checkpoint(counted.groupBy(*period, "review_id").agg(F.min("rating").alias("rating")))
     counts = counted.groupBy(*period).agg(
         F.count("*").alias("negative_reviews"), F.min("rating").alias("lowest_rating")

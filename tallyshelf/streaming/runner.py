@@ -10,22 +10,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyshelf.operators.columns import empty_table
-from tallyshelf.sinks.warehouse import Load, Warehouse
+from tallyshelf.sinks.tables import Load
+from tallyshelf.sinks.warehouse import Warehouse
 
 
 def run_deliveries(
-    stream: DataFrame, warehouse: Warehouse, load_pending: Callable[[Warehouse, DataFrame], None]
+    stream: DataFrame,
+    landed: DataFrame,
+    delivery: str,
+    warehouse: Warehouse,
+    load_pending: Callable[[Warehouse, DataFrame], None],
 ) -> None:
-    """Feed a batch job, for input that arrives in whole pulls or days.
+    """Feed a batch job with pulls or days, which are told apart by the column ``delivery``.
 
-    The job goes by the pulls or days in the rows, so it makes no difference how those are grouped
-    into micro-batches or how often one is delivered.
+    They normally arrive whole and in order, any number at once. A micro-batch that reaches back
+    into what is loaded may be a repeat or a late part, so the job then gets all ``landed`` rows
+    and works out from them what is missing.
     """
-    _run(stream, warehouse, lambda rows, _: load_pending(warehouse, rows))
+
+    def load(rows: DataFrame, _: int) -> None:
+        load_pending(warehouse, rows if warehouse.precedes(rows, delivery) else landed)
+
+    _run(stream, warehouse, load)
 
 
 def run_increments(
-    stream: DataFrame, warehouse: Warehouse, merge: Callable[[Load, DataFrame], None]
+    stream: DataFrame, warehouse: Warehouse, merge: Callable[[Warehouse, Load, DataFrame], None]
 ) -> None:
     """Merge each micro-batch into the tables as one load, for input that may be cut anywhere."""
 
@@ -35,7 +45,7 @@ def run_increments(
             rows.write.format("noop").mode("append").save()
         else:
             with warehouse.load([batch]) as load:
-                merge(load, rows)
+                merge(warehouse, load, rows)
 
     _run(stream, warehouse, load_once)
 

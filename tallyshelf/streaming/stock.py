@@ -10,7 +10,8 @@ from tallyshelf.plans.common import REPORT_DAY
 from tallyshelf.plans.stock.cover import DEMAND_KEY, cover_of, recent_demand
 from tallyshelf.plans.stock.low_stock import COVER_THRESHOLD
 from tallyshelf.session import checkpoint
-from tallyshelf.sinks.warehouse import Load, Table, Warehouse
+from tallyshelf.sinks.tables import Load, Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import read_table, stream_table
 from tallyshelf.streaming.runner import run_increments
 
@@ -41,12 +42,13 @@ def stream_low_stock(
     warehouse = Warehouse(spark, out_dir, f"low_stock/{as_of}")
     inventory = read_table(spark, data_dir, "inventory_rows")
 
-    def refresh(load: Load, changed: DataFrame) -> None:
-        changed = checkpoint(changed)
-        unchanged = lookup(warehouse.read(DEMAND), changed, DEMAND_KEY, "left_anti", nulls_match=True)
+    def refresh(warehouse: Warehouse, load: Load, changed: DataFrame) -> None:
+        stored, changed = warehouse.read(DEMAND), checkpoint(changed)
+        unchanged = lookup(stored, changed, DEMAND_KEY, "left_anti", nulls_match=True)
         demand = unchanged.unionByName(changed)
+        cover = cover_of(demand, inventory, as_of)
         load.replace(DEMAND, demand)
-        load.replace(LOW_STOCK, cover_of(demand, inventory, as_of).where(F.col("cover") < threshold))
+        load.replace(LOW_STOCK, cover.where(F.col("cover") < threshold))
 
     lines = stream_table(spark, data_dir, "order_lines", files_per_batch)
     run_increments(recent_demand(lines, as_of), warehouse, refresh)

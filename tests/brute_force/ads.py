@@ -48,6 +48,21 @@ def sponsored_table(data_dir: str) -> list[dict]:
     return table
 
 
+def sponsored_withdrawals(data_dir: str) -> list[dict]:
+    keys = ("advertised_asin", "ad_date", "pulled_at")
+    rows = [row for file in sponsored_files(data_dir) for row in file["rows"]]
+    table, lost = [], defaultdict(float)
+    for pull in sorted({row["pulled_at"] for row in rows}):
+        batch = [row for row in rows if row["pulled_at"] == pull]
+        left = survivors(table, batch, keys[:2]) + batch
+        present = {(row["advertised_asin"], row["ad_date"]) for row in left}
+        for row in table:
+            if (row["advertised_asin"], row["ad_date"]) not in present:
+                lost[*(row[key] for key in keys), pull] += row["spend"]
+        table = left
+    return [dict(zip((*keys, "withdrawn_at"), key), spend=spend) for key, spend in lost.items()]
+
+
 def campaign_table(data_dir: str, days=7, key=("campaign_id", "stat_day", "spend")) -> list[dict]:
     def key_of(row: dict) -> tuple:
         return tuple(row[name] for name in key)
@@ -87,7 +102,10 @@ def channel_days(data_dir: str) -> list[dict]:
             ("amount_spent", "link_clicks", "purchases"),
         ),
         "video": (
-            [row | {"ad_date": row["stat_day"]} for row in sql_rows(data_dir, "campaign_daily_latest")],
+            [
+                row | {"ad_date": row["stat_day"]}
+                for row in sql_rows(data_dir, "campaign_daily_latest")
+            ],
             "ad_date",
             ("spend", "clicks", "conversion"),
         ),
@@ -155,7 +173,9 @@ def _open_report(response: dict) -> dict:
     rows = []
     for record in records:
         row = defaultdict(lambda: None, platform="Amazon", pulled_at=response["pulled_at"])
-        row.update({re.sub("([A-Z])", r"_\1", name).lower(): value for name, value in record.items()})
+        row.update(
+            {re.sub("([A-Z])", r"_\1", name).lower(): value for name, value in record.items()}
+        )
         if re.fullmatch(r"\d{4}-\d\d-\d\d", row["date"] or ""):
             row["ad_date"] = date.fromisoformat(row["date"])
         rows.append(row)

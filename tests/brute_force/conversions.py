@@ -86,6 +86,8 @@ def _block(outcome: Outcome, day, fraud: list[dict]) -> dict:
     listed = {entry["appsflyer_id"] for entry in outcome.blocklist}
     purged = [outcome.clean.pop(key) for key in list(outcome.clean) if key[0] in listed]
     for row in purged:
-        outcome.retractions.append(row | {"purged_on": day, "days_counted": (day - row["stored_on"]).days})
+        outcome.retractions.append(
+            row | {"purged_on": day, "days_counted": (day - row["stored_on"]).days}
+        )
     expired = len(entries) - len(outcome.blocklist)
     return {"purged": len(purged), "fraud_added": len(fraud), "fraud_expired": expired}

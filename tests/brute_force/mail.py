@@ -68,7 +68,9 @@ def feed_rows(messages: list[dict]) -> list[dict]:
         row = defaultdict(lambda: None, reversed(list(zip(record["header"], record["cells"]))))
         row["dated_by"] = row["event_time_dt" if "event_time_dt" in row else "install_time_dt"]
         order = (*_arrival(record), record["row_no"])
-        rows.append(row | {"feed": record["feed"], "feed_date": record["mail_date"], "row_id": order})
+        rows.append(
+            row | {"feed": record["feed"], "feed_date": record["mail_date"], "row_id": order}
+        )
     return rows
 
 

@@ -64,6 +64,7 @@ _BRUTE_FORCE = {
     "product_ad_returns": ads.product_returns,
     "sponsored_ads_load": ads.sponsored_table,
     "sponsored_file_check": ads.sponsored_files,
+    "sponsored_withdrawals": ads.sponsored_withdrawals,
     "stream_campaign_refresh": ads.campaign_table,
     "stream_fraud_filter": _clean,
     "stream_mail_intake": lambda data: mail.current_files(_messages(data)),

@@ -50,7 +50,9 @@ def write_rough_copy(source: Path, target: Path, seed: int = 7) -> None:
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet"
+            )
 
 
 def _damage(table: str, row: dict, hot: dict, seed: int) -> dict:

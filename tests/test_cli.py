@@ -13,7 +13,11 @@ def parse(line: str) -> dict:
 
 def test_options_take_the_types_of_the_arguments():
     options = parse("low_stock_report in out --as-of 2025-04-01 --blocks a b --threshold 5")
-    assert (options["as_of"], options["blocks"], options["threshold"]) == (date(2025, 4, 1), ["a", "b"], 5)
+    assert (options["as_of"], options["blocks"], options["threshold"]) == (
+        date(2025, 4, 1),
+        ["a", "b"],
+        5,
+    )
     options = parse("campaign_stats_load in out --pulled-at 2025-04-01T09:00")
     assert (options["pulled_at"], options["window_days"]) == (datetime(2025, 4, 1, 9), 7)
     options = parse("content_rating_report in out --as-of 2025-04-01 --conditions clip=Видео")

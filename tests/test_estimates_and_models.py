@@ -28,19 +28,27 @@ def metrics(spark, folder: str) -> dict:
 
 def placed_orders(data_dir: str) -> list[dict]:
     lines = landed_rows(data_dir, "order_lines")
-    return [line for line in lines if line["operation"] == "Заказ" and line["item_code"] is not None]
+    return [
+        line for line in lines if line["operation"] == "Заказ" and line["item_code"] is not None
+    ]
 
 
 def test_best_sellers(spark, rough_dir):
     found = values(JOBS["approx_best_sellers"](spark, rough_dir))
     assert {row[0] for row in found} == {"WB", "OZON"}
     for marketplace in ("WB", "OZON"):
-        exact = Counter(o["item_code"] for o in placed_orders(rough_dir) if o["marketplace"] == marketplace)
+        exact = Counter(
+            o["item_code"] for o in placed_orders(rough_dir) if o["marketplace"] == marketplace
+        )
         slack = exact.total() * 0.005
-        listed = {item: (lines, total) for place, item, lines, total in found if place == marketplace}
+        listed = {
+            item: (lines, total) for place, item, lines, total in found if place == marketplace
+        }
         assert listed.keys() >= {item for item, lines in exact.items() if lines >= 2 * slack}
         for item, (lines, total) in listed.items():
-            assert exact[item] >= slack and abs(lines - exact[item]) <= slack and total == exact.total()
+            assert exact[item] >= slack and abs(
+                lines - exact[item]
+            ) <= slack and total == exact.total()
 
 
 def test_device_counts_from_sketches_stored_in_two_runs(spark, rough_dir, out_dir):
@@ -69,11 +77,15 @@ def test_install_delays(spark, rough_dir):
             waits[row["media_source"]].append(wait.total_seconds())
 
     found = values(JOBS["approx_install_delays"](spark, rough_dir))
-    assert {row[0]: row[1] for row in found} == {source: len(all_) for source, all_ in waits.items()}
+    assert {row[0]: row[1] for row in found} == {
+        source: len(all_) for source, all_ in waits.items()
+    }
     for source, count, *estimates in found:
         assert estimates == sorted(estimates)
         for rank, estimate in zip((0.05, 0.5, 0.95), estimates):
-            places = [n for n, wait in enumerate(sorted(waits[source]), start=1) if wait == estimate]
+            places = [
+                n for n, wait in enumerate(sorted(waits[source]), start=1) if wait == estimate
+            ]
             assert any(abs(place - rank * count) <= 0.01 * count + 1 for place in places)
 
 
@@ -91,11 +103,15 @@ def test_fraud_screen(spark, rough_dir, out_dir):
     assert stored.count() < len(reported) / 2
 
 
-def test_fraud_risk_ranks_new_devices_without_seeing_later_reports(spark, sample_dir, landing, out_dir):
+def test_fraud_risk_ranks_new_devices_without_seeing_later_reports(
+    spark, sample_dir, landing, out_dir
+):
     scores = JOBS["fraud_risk_model"](spark, sample_dir, out_dir)
     area = area_under_roc(values(scores, "reported", "score"))
     assert area > 0.78
-    assert metrics(spark, f"{out_dir}/fraud_risk_model")["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert metrics(spark, f"{out_dir}/fraud_risk_model")["area_under_roc"] == pytest.approx(
+        area, abs=0.005
+    )
 
     start, first_seen = date(2025, 3, 28), {}
     for row in sorted(sql_rows(sample_dir, "device_rows"), key=lambda row: row["feed_date"]):
@@ -105,7 +121,10 @@ def test_fraud_risk_ranks_new_devices_without_seeing_later_reports(spark, sample
     assert values(scores, "appsflyer_id", "first_seen") == new
 
     feeds = landed_rows(sample_dir, "attribution_rows")
-    landing.add("attribution_rows", [r for r in feeds if r["feed"] == "conversions" or r["feed_date"] < start])
+    landing.add(
+        "attribution_rows",
+        [r for r in feeds if r["feed"] == "conversions" or r["feed_date"] < start],
+    )
     blind = JOBS["fraud_risk_model"](spark, landing.dir)
     assert values(blind, "appsflyer_id", "score") == values(scores, "appsflyer_id", "score")
 
@@ -117,12 +136,20 @@ def test_saved_review_model_scores_new_text(spark, rough_dir, out_dir):
     assert values(scores, "review_id", "negative") == sorted(
         (row["review_id"], row["rating"] and row["rating"] <= 3)
         for row in sql_rows(rough_dir, "latest_reviews")
-        if (row["text"] or "").strip() and (row["created_at"] or datetime.min) >= datetime(2025, 3, 24)
+        if (row["text"] or "").strip() and (
+            row["created_at"] or datetime.min
+        ) >= datetime(2025, 3, 24)
     )
 
     edition = current_edition(spark, f"{out_dir}/negative_review_model")
     # Made-up reviews. The last has its complaint at the very end.
-    texts = ["Сборка не подвела", "👍", "Сборка подвела", " СБОРКА\tПОДВЕЛА\n", "сборка " * 9999 + "подвела"]
+    texts = [
+        "Сборка не подвела",
+        "👍",
+        "Сборка подвела",
+        " СБОРКА\tПОДВЕЛА\n",
+        "сборка " * 9999 + "подвела",
+    ]
     new = frame(spark, "n int, text string", enumerate(texts))
     new = new.select("n", F.array_distinct(terms("text")).alias("terms"))
     scored = TokenClassifier.load(spark, f"{edition}/model").score(new, "terms")
@@ -143,13 +170,19 @@ def test_forecast_beats_the_velocity_without_seeing_the_week(spark, sample_dir,
         recent = sum(sold[row["item_code"], date(2025, 3, day)] for day in (21, 22, 23, 24))
         assert row["actual"] == sold[row["item_code"], row["forecast_date"]]
         assert row["baseline"] == pytest.approx(recent / 3) and row["forecast"] >= 0
-    error, plain = (fmean(abs(r[name] - r["actual"]) for r in rows) for name in ("forecast", "baseline"))
+    error, plain = (
+        fmean(abs(r[name] - r["actual"]) for r in rows) for name in ("forecast", "baseline")
+    )
     assert error < 0.85 * plain
-    assert sum(r["forecast"] for r in rows) == pytest.approx(sum(r["actual"] for r in rows), rel=0.1)
+    assert sum(r["forecast"] for r in rows) == pytest.approx(
+        sum(r["actual"] for r in rows), rel=0.1
+    )
     reported = metrics(spark, f"{out_dir}/demand_forecast")
     assert reported["forecast_mean_absolute_error"] == pytest.approx(error)
 
-    earlier = [o for o in placed_orders(sample_dir) if o["ordered_at"] and o["ordered_at"].date() < start]
+    earlier = [
+        o for o in placed_orders(sample_dir) if o["ordered_at"] and o["ordered_at"].date() < start
+    ]
     landing.add("order_lines", earlier)
     blind = [row[-1] for row in values(JOBS["demand_forecast"](spark, landing.dir))]
     assert blind == pytest.approx([row[-1] for row in values(forecast)])

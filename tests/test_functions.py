@@ -53,7 +53,14 @@ TEXT_CASES = {
         "1.": 1.0,
         **dict.fromkeys(["-1", "1e3", "1.2.3", " 1", "1\n", "-", None]),
     },
-    numbers.parse_money: {"$1,234.50": 1234.5, "-$2": -2.0, "$": 0.0, " ": 0.0, None: 0.0, "#N/A": None},
+    numbers.parse_money: {
+        "$1,234.50": 1234.5,
+        "-$2": -2.0,
+        "$": 0.0,
+        " ": 0.0,
+        None: 0.0,
+        "#N/A": None,
+    },
     numbers.parse_number_or_zero: {"": 0.0, "\xa0": 0.0, None: 0.0, "3": 3.0, "$3": None},
     times.parse_day: {
         " 2024-02-29\n": date(2024, 2, 29),
@@ -64,9 +71,12 @@ TEXT_CASES = {
         " 2025-03-09 02:30:00.25Z": datetime(2025, 3, 9, 2, 30, 0, 250_000),
         **dict.fromkeys(["2025-03-01", "2025-03-01 24:00:00", "2025-03-01 10:00", "soon", None]),
     },
-    text.normalize_id: {"\t AB-1\xa0\n": "ab-1", "a \nB": "a \nb", " 　": None, None: None},
-    text.is_blank: {None: True, "": True, " \t\xa0": True, "​": False, " a ": False},
-    text.escape_html: {"<a href=\"x\">S&M's</a>": "&lt;a href=&quot;x&quot;&gt;S&amp;M's&lt;/a&gt;", None: ""},
+    text.normalize_id: {"\t AB-1\xa0\n": "ab-1", "a \nB": "a \nb", " \u3000": None, None: None},
+    text.is_blank: {None: True, "": True, " \t\xa0": True, "\u200b": False, " a ": False},
+    text.escape_html: {
+        "<a href=\"x\">S&M's</a>": "&lt;a href=&quot;x&quot;&gt;S&amp;M's&lt;/a&gt;",
+        None: "",
+    },
     text.decode_base64url: {"-_-_": b"\xfb\xff\xbf", "YQ": b"a", "*** removed ***": None},
     text.parse_id_list: {
         "['1', \"02\" ,9100000000000000001]": ["1", "02", "9100000000000000001"],
@@ -110,7 +120,9 @@ def test_margins_equal_exact_fractions(apply):
     chance = random.Random(1)
     rows = [decimals(1000, 20, "0.5", -100, "0.2", "0.8"), decimals(1000, 0, "0.3745", 0, 0, 1)]
     limits = (10**10, 999_999, 10**4, 10**8, 10**4, 10**4)
-    rows += [tuple(Decimal(chance.randint(1, top)).scaleb(-4) for top in limits) for _ in range(300)]
+    rows += [
+        tuple(Decimal(chance.randint(1, top)).scaleb(-4) for top in limits) for _ in range(300)
+    ]
 
     def on_wb(price, discount, a, b, *_):
         return pricing.linear_margin(pricing.discounted_price(price, discount), a, b)
@@ -154,5 +166,7 @@ def test_wall_clocks_ignore_the_hour_that_the_session_zone_skips(apply):
     ntz = "timestamp_ntz"
     assert apply(times.truncate_to_second, ntz, [skipped]) == [skipped.replace(microsecond=0)]
     assert apply(lambda t: times.period_start(t, 2), ntz, [skipped]) == [datetime(2025, 3, 9, 2)]
-    assert apply(times.seconds_between, ntz, [(earlier, skipped), (skipped, earlier)]) == [3601, -3601]
+    assert apply(
+        times.seconds_between, ntz, [(earlier, skipped), (skipped, earlier)]
+    ) == [3601, -3601]
     assert apply(times.week_start, ntz, [skipped]) == [date(2025, 3, 3)]

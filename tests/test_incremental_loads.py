@@ -16,9 +16,14 @@ from tallyshelf.plans.attribution.loads import (
 )
 from tallyshelf.plans.attribution.mailbox import SKIPPED_FILES, mail_skipped_files
 from tallyshelf.plans.content.ratings import UNREADABLE_RESPONSES
-from tallyshelf.plans.worksheets.loads import CELL_REJECTS, MISSING_COLUMNS, worksheets_warehouse_run
+from tallyshelf.plans.worksheets.loads import (
+    CELL_REJECTS,
+    MISSING_COLUMNS,
+    worksheets_warehouse_run,
+)
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sinks.warehouse import LOAD_LOG, Warehouse
+from tallyshelf.sinks.tables import LOAD_LOG
+from tallyshelf.sinks.warehouse import Warehouse
 from tests.brute_force import ads
 from tests.brute_force.conversions import filter_day_by_day
 from tests.expected import expected_rows
@@ -41,7 +46,7 @@ def in_two_runs(spark, sample_dir, out_dir):
 
 @pytest.fixture
 def stop_before(monkeypatch):
-    """Make the next attempt to publish a version whose path ends like this fail, as a crash would."""
+    """Crash once, instead of publishing the version whose path ends like this."""
     create = Folder.create
 
     def arrange(ending: str) -> None:
@@ -61,11 +66,15 @@ def test_rating_conditions(in_two_runs, sample_dir):
     warehouse = in_two_runs("rating_conditions_load", "rating_conditions", pulled_at=pull)
     unreadable = """FROM api_responses WHERE endpoint = 'rating' AND
         json_type(if(json_valid(body), body, NULL), '$.products') IS DISTINCT FROM 'ARRAY'"""
-    assert_same_rows(warehouse.read(UNREADABLE_RESPONSES), run_sql(sample_dir, unreadable).to_pylist())
+    assert_same_rows(
+        warehouse.read(UNREADABLE_RESPONSES), run_sql(sample_dir, unreadable).to_pylist()
+    )
 
 
 def test_campaign_statistics(in_two_runs, sample_dir):
-    warehouse = in_two_runs("campaign_stats_load", "campaign_stats", pulled_at=datetime(2025, 3, 30, 9))
+    warehouse = in_two_runs(
+        "campaign_stats_load", "campaign_stats", pulled_at=datetime(2025, 3, 30, 9)
+    )
     status = sql_rows(sample_dir, "report_pull_status")
     broken_off = [row for row in status if row["stop_reason"] != "complete"]
     assert_same_rows(warehouse.read(INCOMPLETE_PULLS), broken_off)
@@ -94,7 +103,9 @@ def test_blocklist(in_two_runs, sample_dir):
 
 
 def test_mailed_conversions(in_two_runs, spark, sample_dir):
-    warehouse = in_two_runs("mail_conversions_load", "mail_conversions", mail_date=date(2025, 3, 28))
+    warehouse = in_two_runs(
+        "mail_conversions_load", "mail_conversions", mail_date=date(2025, 3, 28)
+    )
     skipped = rows_of(mail_skipped_files(spark, sample_dir))
     assert skipped
     assert_same_rows(warehouse.read(SKIPPED_FILES), skipped)
@@ -120,12 +131,19 @@ def crowded_feeds(chance: Random) -> list[dict]:
     """Few devices over many days, so that each is blocked, purged and let back in several times."""
     rows = []
     for day in chance.sample([datetime(2025, 2, 1) + timedelta(days=n) for n in range(40)], 24):
-        feeds = ["conversions"] * chance.choice([0, 40]) + ["postattr_fraud"] * chance.choice([0, 5])
+        feeds = ["conversions"] * chance.choice([0, 40]) + ["postattr_fraud"] * chance.choice(
+            [0, 5]
+        )
         for feed in feeds:
             installed = day - timedelta(hours=chance.choice([0, 200, 239, 240, 241, 400]))
             event = day - timedelta(hours=chance.randrange(400))
             rows.append(
-                {"row_id": len(rows), "feed": feed, "feed_date": day.date(), "agency": str(len(rows))}
+                {
+                    "row_id": len(rows),
+                    "feed": feed,
+                    "feed_date": day.date(),
+                    "agency": str(len(rows)),
+                }
                 | {"appsflyer_id": f" Device-{chance.randrange(15)}", "event_time_dt": str(event)}
                 | {"event_name": "af_realtime_activation"}
                 | {"install_time": str(installed) if chance.random() < 0.97 else "unknown"}

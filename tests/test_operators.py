@@ -37,7 +37,9 @@ def minute(n: int) -> datetime:
 
 
 def test_first_and_last_rows_are_whole_and_nulls_sort_first(spark):
-    rows = frame(spark, "k string, o int, v string", [("a", 2, None), ("a", None, "x"), (None, 1, "y")])
+    rows = frame(
+        spark, "k string, o int, v string", [("a", 2, None), ("a", None, "x"), (None, 1, "y")]
+    )
     first = first_per(rows, ["k"], ["o"], n=F.count("*"))
     assert values(first) == [(None, 1, "y", 1), ("a", None, "x", 2)]
     assert values(last_per(rows, ["k"], ["o"])) == [(None, 1, "y"), ("a", 2, None)]
@@ -87,7 +89,9 @@ def test_running_totals_carry_across_the_ranges_of_a_hot_group(spark, chance):
         totals[key] += amount or 0
         expected.append((n, totals[key]))
     table = frame(spark, "k string, n int, v int", rows)
-    assert values(with_running_total(table, "sum", F.col("v"), ["k"], ["n"]), "n", "sum") == expected
+    assert values(
+        with_running_total(table, "sum", F.col("v"), ["k"], ["n"]), "n", "sum"
+    ) == expected
 
 
 @pytest.mark.parametrize("change_rate", [0.01, 0.5])
@@ -107,8 +111,12 @@ def test_periods_join_up_across_hours(spark, chance, change_rate):
 
 
 def test_asof_join_takes_the_latest_change_at_or_before(spark, chance):
-    changes = [(k, minute(n), n) for k in (1, 2) for n in chance.sample(range(100, 900), 90 // k**4)]
-    events = [(n, chance.choice([1, 1, 2, 3, None]), minute(chance.randrange(999))) for n in range(800)]
+    changes = [
+        (k, minute(n), n) for k in (1, 2) for n in chance.sample(range(100, 900), 90 // k**4)
+    ]
+    events = [
+        (n, chance.choice([1, 1, 2, 3, None]), minute(chance.randrange(999))) for n in range(800)
+    ]
     expected = [
         (n, max((v for key, since, v in changes if key == k and since <= t), default=None))
         for n, k, t in events
@@ -125,9 +133,13 @@ def test_asof_join_takes_the_latest_change_at_or_before(spark, chance):
 
 def test_key_sets_remove_pairs_that_the_batch_lacks(spark):
     columns = "run int, item string, day int"
-    stored = frame(spark, columns, [(0, "A", 1), (0, "A", 2), (0, "C", 1), (0, " ", 1), (0, "A", None)])
+    stored = frame(
+        spark, columns, [(0, "A", 1), (0, "A", 2), (0, "C", 1), (0, " ", 1), (0, "A", None)]
+    )
     batch = [(1, " ", 1), (1, "A", None), (1, "A", 1), (1, "B", 2)]
-    result = history.replace_by_key_sets(frame(spark, columns, batch), "run", ["item", "day"], stored)
+    result = history.replace_by_key_sets(
+        frame(spark, columns, batch), "run", ["item", "day"], stored
+    )
     assert values(history.current(result)) == [(0, " ", 1), (0, "A", None), (0, "C", 1), *batch]
 
 
@@ -147,7 +159,9 @@ def test_retention_keeps_midnight_and_null_times(spark):
 
 def test_upsert_overwrites_with_nulls_and_spares_other_columns(spark):
     stored = frame(spark, "k string, id int, x int, y int", [("both", 7, 1, 2), ("old", 8, 3, 4)])
-    batch = frame(spark, "k string, id int, x int, extra int", [("both", 0, None, 0), ("new", 0, 5, 0)])
+    batch = frame(
+        spark, "k string, id int, x int, extra int", [("both", 0, None, 0), ("new", 0, 5, 0)]
+    )
     once = upsert(stored, batch, ["k"])
     assert values(once) == [
         ("both", 7, None, 2, "updated"),
@@ -165,7 +179,16 @@ def test_keys_with_a_null_violate_nothing(spark):
 
 def test_only_whole_valid_json_is_read(spark):
     # Broken on purpose.
-    broken = ['{"a": 1, "b": [', '{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": NaN}', "[]", "", None]
+    broken = [
+        '{"a": 1, "b": [',
+        '{"a": 1} x',
+        '{"a": 1}}',
+        "{'a': 1}",
+        '{"a": NaN}',
+        "[]",
+        "",
+        None,
+    ]
     valid = [' {"a": 1, "b": [2]}\n', '{"b": {}, "a": 3}']
     rows = frame(spark, "n int, text string", enumerate(valid + broken))
     parsed = with_json(rows, "doc", "text", "struct<a bigint, b array<bigint>>")
@@ -173,15 +196,13 @@ def test_only_whole_valid_json_is_read(spark):
     assert documents == [{"a": 1, "b": [2]}, {"a": 3, "b": None}] + [None] * len(broken)
 
 
-def test_trees_are_walked_in_reading_order_to_any_depth(spark):
-    deep = {"name": "bottom"}
-    for _ in range(150):
-        deep = {"kids": [deep]}
-    kids = [{"name": "a", "kids": [{"name": "b"}, None, {"name": "c"}]}, deep, {"name": "z"}]
-    tree = frame(spark, "kids array<string>", [(list(map(json.dumps, kids)),)])
+def test_deep_trees_are_walked_in_reading_order(spark):
+    wide = json.dumps({"name": "a", "kids": [{"name": "b"}, None, {"name": "c"}]})
+    deep = '{"kids": [' * 490 + '{"name": "bottom"}' + "]}" * 490
+    tree = frame(spark, "kids array<string>", [([wide, deep, '{"name": "z"}'],)])
     nodes = tree.select(F.inline(descendants(F.col("kids"), "name string", "kids")))
     named = nodes.where("node.name IS NOT NULL").select("node.name", "path").collect()
-    paths = [("a", [0]), ("b", [0, 0]), ("c", [0, 2]), ("bottom", [1] + [0] * 150), ("z", [2])]
+    paths = [("a", [0]), ("b", [0, 0]), ("c", [0, 2]), ("bottom", [1] + [0] * 490), ("z", [2])]
     assert list(map(tuple, named)) == paths
 
 
@@ -191,7 +212,9 @@ def test_components_of_long_chains_hubs_and_cycles(spark, chance, shuffled):
     chain, hub, ring = nodes[:400], nodes[400:650], nodes[650:]
     links = [*zip(chain, chain[1:]), *((hub[-1], node) for node in hub)]
     links += [*zip(ring, ring[1:] + ring[:1])] * 2
-    expected = [(node, min(part)) for part in (chain, hub, ring) for node in part if node > min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, hub, ring) for node in part if node > min(part)
+    ]
     assert values(connected_components(frame(spark, "a int, b int", links))) == sorted(expected)
 
 

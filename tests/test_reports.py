@@ -1,5 +1,6 @@
 """What the reporting jobs publish, and their options, mostly on rows worked out by hand."""
 
+import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -49,7 +50,11 @@ def shop(landing):
     quote = {"wb_id": 11, "price": 1000, "discount": 20, "actual_date": datetime(2024, 1, 7)}
     landing.add("prices", [{"price_id": 1, "marketplace": "WB"} | quote])
     # Made-up staff. Petrov shares Orlova's address and has one of their own.
-    staff = [("Orlova", "o@shop.example"), ("Petrov", "o@shop.example"), ("Petrov", "p@shop.example")]
+    staff = [
+        ("Orlova", "o@shop.example"),
+        ("Petrov", "o@shop.example"),
+        ("Petrov", "p@shop.example"),
+    ]
     landing.add(
         "dictionaries",
         [
@@ -67,8 +72,12 @@ def test_low_stock_report_is_replaced_per_marketplace(spark, shop, out_dir):
 
     JOBS["low_stock_report"](spark, shop, out_dir, as_of=DAY, blocks=["kitchen"])
     columns = ("item_code", "stock", "velocity", "cover", "margin_label", "main_warehouse", "trend")
-    assert published("WB", *columns) == [("pot", "20.0", "4.0", "6.5", "37.5%", "ОСНОВНОЙ 2", "Нейтрально")]
-    assert published("OZON", *columns) == [("lid", "NaN", "0.3", "0.0", "%", "Отсутствует", "Падение")]
+    assert published("WB", *columns) == [
+        ("pot", "20.0", "4.0", "6.5", "37.5%", "ОСНОВНОЙ 2", "Нейтрально")
+    ]
+    assert published("OZON", *columns) == [
+        ("lid", "NaN", "0.3", "0.0", "%", "Отсутствует", "Падение")
+    ]
 
     JOBS["low_stock_report"](spark, shop, out_dir, as_of=DAY, blocks=["kitchen"], threshold=8)
     assert published("WB", "item_code") == [("pan",), ("pot",)]
@@ -76,7 +85,10 @@ def test_low_stock_report_is_replaced_per_marketplace(spark, shop, out_dir):
 
 def test_own_stock_covers_part_of_the_need(spark, shop):
     needs = JOBS["replenishment_needs"](spark, shop, as_of=DAY, blocks=["kitchen"])
-    assert values(needs, "item_code", "needed", "allocated", "shortfall") == [("lid", 3, 0, 3), ("pot", 2, 1, 1)]
+    assert values(needs, "item_code", "needed", "allocated", "shortfall") == [
+        ("lid", 3, 0, 3),
+        ("pot", 2, 1, 1),
+    ]
 
 
 def test_outbox_has_one_mail_per_address_or_page(spark, shop, out_dir):
@@ -95,27 +107,44 @@ def test_outbox_has_one_mail_per_address_or_page(spark, shop, out_dir):
 
 
 def test_request_batches_of_a_large_account(spark, landing, like_a_cluster):
-    cards = [{"card_id": n, "product_id": n, "fbo_sku": 200 - n, "entity_name": "Ltd"} for n in range(201)]
+    cards = [
+        {"card_id": n, "product_id": n, "fbo_sku": 200 - n, "entity_name": "Ltd"}
+        for n in range(201)
+    ]
     landing.add("ozon_cards", cards)
-    landing.add("dictionaries", [{"entry_id": 1, "kind": "account", "entity_name": "Ltd", "account_id": "7"}])
-    batches = values(JOBS["sku_request_batches"](spark, landing.dir), "batch_no", "sku_count", "payload")
+    landing.add(
+        "dictionaries",
+        [{"entry_id": 1, "kind": "account", "entity_name": "Ltd", "account_id": "7"}],
+    )
+    batches = values(
+        JOBS["sku_request_batches"](spark, landing.dir), "batch_no", "sku_count", "payload"
+    )
     assert [batch[:2] for batch in batches] == [(0, 99), (1, 100), (2, 1)]
     assert batches[0][2].startswith('{"skus":["1","2",') and batches[2][2] == '{"skus":["200"]}'
 
 
 def test_card_report_is_sorted_and_lists_unreadable_json(spark, landing, out_dir, like_a_cluster):
-    errors = '{"state": "declined", "item_errors": [{"description": "a"}, {}, {"description": "b"}]}'
+    listed = [{"description": "a"}, {}, {"description": "b"}]
+    errors = json.dumps({"state": "declined", "item_errors": listed})
     # The first card's JSON is broken on purpose.
     cards = [
-        {"updated_at": None, "status": errors[:-2], "stocks": '{"present": 3}', "commissions": "{}"},
+        {
+            "updated_at": None,
+            "status": errors[:-2],
+            "stocks": '{"present": 3}',
+            "commissions": "{}",
+        },
         {"updated_at": datetime(2025, 3, 1), "status": errors},
         {"updated_at": datetime(2025, 3, 2), "status": '{"state": "new", "item_errors": {}}'},
     ]
-    landing.add("ozon_cards", [card | {"card_id": n, "product_id": n} for n, card in enumerate(cards)])
+    landing.add(
+        "ozon_cards", [card | {"card_id": n, "product_id": n} for n, card in enumerate(cards)]
+    )
     JOBS["card_status_report"](spark, landing.dir, out_dir)
 
     folder = f"{out_dir}/card_status_report"
-    assert [(r["state"], r["errors"], r["stock_present"]) for r in report_rows(spark, folder, "cards")] == [
+    published = report_rows(spark, folder, "cards")
+    assert [(row["state"], row["errors"], row["stock_present"]) for row in published] == [
         ("new", "отсуствуют", "NaN"),
         ("отклонено", "a; b", "NaN"),
         ("NaN", "отсуствуют", "3"),
@@ -133,7 +162,10 @@ def test_only_reviews_that_are_still_negative_are_reported(spark, landing, out_d
         "reviews",
         [
             {"review_id": review, "marketplace": "WB", "rating": rating}
-            | {"created_at": noon + timedelta(hours=written), "parsed_at": noon + timedelta(hours=seen)}
+            | {
+                "created_at": noon + timedelta(hours=written),
+                "parsed_at": noon + timedelta(hours=seen),
+            }
             for review, written, seen, rating in sightings
         ],
     )
@@ -147,7 +179,9 @@ def test_checklist_for_chosen_conditions(spark, sample_dir, out_dir):
     report = JOBS["content_rating_report"](spark, sample_dir, out_dir, conditions=conditions)
     usual = sql_rows(sample_dir, "content_rating_report")
     assert "video" not in report.columns
-    assert_same_rows(report, [r | {"clip": r["video"], "hologram": r["video"] and "Нет"} for r in usual])
+    assert_same_rows(
+        report, [r | {"clip": r["video"], "hologram": r["video"] and "Нет"} for r in usual]
+    )
     assert len(report_rows(spark, f"{out_dir}/content_rating_report", "checklist")) == len(usual)
 
 
@@ -160,7 +194,9 @@ def test_watchlist_reports_cells_that_are_not_skus(spark, landing, out_dir):
     cells = [["", "", text] for text in ("1", "2", " 007.0", "n/a", " ")]
     landing.add("sheet_rows", sheet("watchlist", *cells, ["short"]))
     assert values(JOBS["watchlist_skus"](spark, landing.dir, out_dir), "sku") == [(7,)]
-    assert [row["cell"] for row in report_rows(spark, f"{out_dir}/watchlist_skus", "rejects")] == ["n/a"]
+    assert [
+        row["cell"] for row in report_rows(spark, f"{out_dir}/watchlist_skus", "rejects")
+    ] == ["n/a"]
 
 
 def test_strict_sheet_checks_fail_the_run(spark, landing, out_dir):

@@ -21,15 +21,19 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected jobs run a few at a time, because on small inputs most of the time is planning."""
+    """The selected jobs run a few at a time, as on small inputs they mostly plan."""
 
     def run(job: str, data_dir: str):
         return checkpoint(JOBS[job](spark, data_dir))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))
+            (case["job"], case["data"]): pool.submit(
+                run, case["job"], request.getfixturevalue(case["data"])
+            )
             for case in cases
         }
         pool.shutdown(cancel_futures=True)

@@ -26,7 +26,17 @@ NOON = datetime(2025, 3, 31, 12)
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, out_dir):
-    texts = ['say "hi", \\', " padded ", "a\nb\r\nc\rd", "😞", "#1", "text", "NaN", '""', "x" * 2**21]
+    texts = [
+        'say "hi", \\',
+        " padded ",
+        "a\nb\r\nc\rd",
+        "😞",
+        "#1",
+        "text",
+        "NaN",
+        '""',
+        "x" * 2**21,
+    ]
     moment = datetime(2025, 3, 9, 2, 30, 0, 1)
     rows = [(n, text, moment) for n, text in enumerate([*texts, None])] + [(None, None, None)]
     table = frame(spark, "n int, text string, t timestamp_ntz", rows).repartition(3)
@@ -50,7 +60,11 @@ def test_csv_with_other_columns_than_the_schema_fails(spark, tmp_path):
 def test_database_ranges_cover_every_row_once(spark):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    rows = [(None, "", None), (-(2**63), " Ковш\n", Decimal("0.0001")), (2**63 - 1, "я" * 70_000, None)]
+    rows = [
+        (None, "", None),
+        (-(2**63), " Ковш\n", Decimal("0.0001")),
+        (2**63 - 1, "я" * 70_000, None),
+    ]
     rows += [(n, None, Decimal(n)) for n in (0, 5, 5, 2**40)]
     table = frame(spark, "n bigint, text string, price decimal(18,4)", rows)
     append_to_database(table, f"{url};create=true", "goods")
@@ -86,7 +100,11 @@ def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text('name,Day,name\n"x,\n""y""",2025-03-31,late,extra\n,,\n z\n')
     (tmp_path / "b.csv").write_text('Cost,name\r\n"$1,200",b\r\n#N/A,c\r\n', encoding="utf-8-sig")
     (tmp_path / "c.csv").write_text("name\n")
-    columns = [SheetColumn("name", "name"), SheetColumn("Day", "day", DAY), SheetColumn("Cost", "cost", MONEY)]
+    columns = [
+        SheetColumn("name", "name"),
+        SheetColumn("Day", "day", DAY),
+        SheetColumn("Cost", "cost", MONEY),
+    ]
     reject = {"column_name": "Cost", "cell": "#N/A", "expected": "number"}
     assert values(read_sheet_folder(spark, str(tmp_path), columns).drop("path")) == [
         (" z", None, 0.0, []),

@@ -37,7 +37,9 @@ def three_deliveries(rows: list[dict], column: str | None) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_stream_survives_a_stop_and_a_redelivery(spark, sample_dir, landing, out_dir, monkeypatch, job):
+def test_stream_survives_a_stop_and_a_redelivery(
+    spark, sample_dir, landing, out_dir, monkeypatch, job
+):
     table, column = STREAMS[job]
     for still in ("products", "inventory_rows"):
         landing.add(still, landed_rows(sample_dir, still))
@@ -49,9 +51,12 @@ def test_stream_survives_a_stop_and_a_redelivery(spark, sample_dir, landing, out
         raise InterruptedError("stopped before Spark noted the batch as done")
 
     landing.add(table, first)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="stopped before"
+    ):
         patch.setattr(Folder, "create", publish_then_crash)
         JOBS[job](spark, landing.dir, out_dir)
+    JOBS[job](spark, landing.dir, out_dir)
     for rows in later:
         landing.add(table, rows)
     result = JOBS[job](spark, landing.dir, out_dir, files_per_batch=1)
@@ -63,5 +68,12 @@ def test_stream_survives_a_stop_and_a_redelivery(spark, sample_dir, landing, out
         assert_same_rows(Warehouse(spark, out_dir, "mail_intake").read(FILE_RECORDS), list(records))
 
 
+def test_days_that_land_in_pieces_are_not_lost(spark, sample_dir, landing, out_dir):
+    for rows in three_deliveries(landed_rows(sample_dir, "attribution_rows"), None):
+        landing.add("attribution_rows", rows)
+    result = JOBS["stream_fraud_filter"](spark, landing.dir, out_dir, files_per_batch=1)
+    assert_same_rows(result, expected_rows(sample_dir, "stream_fraud_filter"))
+
+
 def test_a_stream_without_files_has_an_empty_table(spark, landing, out_dir):
     assert JOBS["stream_review_alerts"](spark, landing.dir, out_dir).isEmpty()

@@ -10,7 +10,8 @@ from tallyshelf.operators.history import append_with_retention, replace_by_key
 from tallyshelf.operators.keys import DataError
 from tallyshelf.session import checkpoint
 from tallyshelf.sinks.reports import current_edition, publish_report
-from tallyshelf.sinks.warehouse import LOAD_LOG, Table, Warehouse
+from tallyshelf.sinks.tables import LOAD_LOG, Table
+from tallyshelf.sinks.warehouse import Warehouse
 from tests.helpers import frame, report_rows, values
 
 MON, TUE, WED = (date(2025, 3, day) for day in (24, 25, 26))
@@ -39,7 +40,9 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, out_dir):
 
 def test_every_batch_of_a_backfill_is_published_and_logged(spark, out_dir):
     warehouse = Warehouse(spark, out_dir, "job")
-    load_facts(warehouse, [(1, MON, "a"), (1, TUE, "b"), (2, MON, "a"), (3, TUE, "b"), (3, WED, "c")])
+    load_facts(
+        warehouse, [(1, MON, "a"), (1, TUE, "b"), (2, MON, "a"), (3, TUE, "b"), (3, WED, "c")]
+    )
     assert values(warehouse.read(FACTS, after=1), "run", "k") == [(1, "a"), (1, "b")]
     assert values(warehouse.read(FACTS, after=2), "run", "k") == [(1, "b"), (2, "a")]
     assert values(warehouse.read(LOAD_LOG).drop("target")) == [
@@ -67,6 +70,24 @@ def test_a_repeated_batch_writes_nothing(spark, out_dir):
     assert set(Path(out_dir).rglob("*")) == files
 
 
+@pytest.mark.parametrize("publish_each", [True, False])
+def test_late_rows_reload_from_their_batch_on(spark, out_dir, publish_each):
+    def after_loading(rows: list[tuple]) -> list[tuple]:
+        warehouse = Warehouse(spark, out_dir, "job", publish_each=publish_each)
+        load_facts(warehouse, rows)
+        assert warehouse.read(LOAD_LOG).count() == len({run for run, *_ in rows})
+        return values(warehouse.read(FACTS), "run", "k")
+
+    landed = [(1, MON, "a"), (3, MON, "b")]
+    assert after_loading(landed) == [(1, "a"), (3, "b")]
+    landed += [(2, MON, "a"), (2, MON, "b")]
+    assert after_loading(landed) == [(2, "a"), (3, "b")]
+    landed += [(2, TUE, "c")]
+    assert after_loading(landed) == [(2, "a"), (2, "c"), (3, "b")]
+    with pytest.raises(DataError, match="cannot be reloaded"):
+        after_loading([(1, MON, "a"), (1, WED, "d")])
+
+
 def test_no_table_changes_if_one_of_them_fails(spark, out_dir):
     warehouse = Warehouse(spark, out_dir, "job")
     doomed = spark.range(1).select(F.lit(1).alias("run"), F.raise_error("disk full").alias("note"))
@@ -104,6 +125,8 @@ def test_a_failed_report_leaves_the_previous_one_whole(spark, out_dir):
     with pytest.raises(Exception, match="disk full"):
         publish_report(spark, out_dir, {"one": rows.limit(0), "two": doomed})
 
-    assert report_rows(spark, out_dir, "one") == [{"text": ' a,"b"\nc', "n": "NaN", "tags": '["x"]'}]
+    assert report_rows(spark, out_dir, "one") == [
+        {"text": ' a,"b"\nc', "n": "NaN", "tags": '["x"]'}
+    ]
     [header_only] = Path(current_edition(spark, out_dir), "two").glob("*.csv")
     assert header_only.read_text() == '"text","n","tags"\n'
