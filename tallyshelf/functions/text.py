@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 # White space is Unicode's, so tabs and no-break spaces count too.
 _PADDING = r"\p{IsWhite_Space}*+"

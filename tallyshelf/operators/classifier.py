@@ -6,7 +6,6 @@ always gives the same model, and the model is a table of counts that an analyst
 """
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ class TokenClassifier:
     counts: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, tokens: str, label: str, path: str) -> Self:
+    def fit(cls, examples: DataFrame, tokens: str, label: str, path: str) -> "TokenClassifier":
         """Learn a boolean ``label``, and save the model in the new folder ``path``."""
         seen = examples.select(label, F.explode(F.array_append(tokens, None)).alias("token"))
         counts = seen.groupBy("token").agg(
@@ -34,7 +33,7 @@ class TokenClassifier:
         return cls.load(examples.sparkSession, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> "TokenClassifier":
         return cls(
             spark.read.schema("token string, positives bigint, negatives bigint").parquet(path)
         )

@@ -1,16 +1,18 @@
 """Operators on a key's rows in time order.
 
-One key may hold much of a table, so no window spans all its rows. Each operator works hour by
-hour and then joins up the hours, through a window that sees at most two rows per key and hour.
+One key may hold much of a table, so no window spans all its rows. Each operator works within
+slices of time, and joins those up through at most two rows per key and slice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.functions.times import period_start
+from tallyshelf.operators.columns import union_all
+from tallyshelf.operators.joins import lookup
 
 
 def value_periods(readings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -26,7 +28,7 @@ def value_periods(readings: DataFrame, keys: Sequence[str], time: str, value: st
         value,
         F.lit(1).alias("readings"),
     )
-    hour = _hour("valid_from")
+    hour = period_start("valid_from", hours=1)
     hourly = _merge_runs(single, [*keys, hour], value)
     # Only an hour's first and last run can reach into another hour. The others stay apart.
     return _merge_runs(hourly, [*keys, F.when(~F.col("_edge"), hour)], value).drop("_edge")
@@ -38,33 +40,24 @@ def asof_join(
     """Give each event the ``value`` of its key's latest change at or before its ``time``.
 
     Both tables have the keys and ``time``. Changes hold no nulls and at most one row per key and
-    time. The two are sorted into one line, so no event is paired with more than one change.
+    time. Within a day the two are sorted into one line, so nothing is paired up. An event before
+    the day's first change takes its value from a calendar of each earlier day's closing value.
     """
-    changes = changes.select(*keys, time, value)
-    line = events.withColumn("_is_event", F.lit(True))
-    line = line.unionByName(changes, allowMissingColumns=True).withColumn("_hour", _hour(time))
-
-    closing = F.max_by(value, F.when(F.isnotnull(value), F.col(time)))
-    before = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        line.groupBy(*keys, "_hour")
-        .agg(closing.alias(value))
-        .withColumn(value, F.last(value, ignorenulls=True).over(before))
-    )
-
-    # An opening has no time and a change no event flag, so both sort before what they apply to.
-    so_far = Window.partitionBy(*keys, "_hour").orderBy(time, "_is_event")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        line.unionByName(openings, allowMissingColumns=True)
-        .withColumn(value, F.last(value, ignorenulls=True).over(so_far))
-        .where("_is_event")
-        .drop("_is_event", "_hour")
-    )
-
-
-def _hour(time: str) -> Column:
-    return period_start(time, hours=1)
+    changes = changes.select(*keys, time, value, F.to_date(time).alias("_day"))
+    closings = changes.groupBy(*keys, "_day").agg(F.max_by(value, time).alias(value))
+    calendars = closings.groupBy(*keys).agg(F.collect_list(F.struct("_day", value)).alias("_days"))
+
+    earlier = F.filter("_days", lambda closing: closing["_day"] < F.col("_day"))
+    events = lookup(events.withColumn("_day", F.to_date(time)), calendars, keys)
+    events = events.withColumns({"_opening": F.array_max(earlier)[value], "_is_event": F.lit(True)})
+    # Events whose key is null or never changes have no reason to meet in one task.
+    events = events.withColumn("_apart", F.when(F.isnull("_days"), F.col(time))).drop("_days")
+
+    # A change has no event flag, so it sorts before the events of the same moment.
+    day = Window.partitionBy(*keys, "_day", "_apart").orderBy(time, "_is_event")
+    latest = F.last(value, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, 0))
+    line = union_all(events, changes).withColumn(value, F.coalesce(latest, "_opening"))
+    return line.where("_is_event").drop("_day", "_apart", "_opening", "_is_event")
 
 
 def _merge_runs(runs: DataFrame, within: Sequence[ColumnOrName], value: str) -> DataFrame:

@@ -10,7 +10,7 @@ from tallyshelf.functions.literals import constant_array
 from tallyshelf.operators.history import ADDED_BY, REMOVED_BY, replace_by_key
 from tallyshelf.operators.joins import lookup
 from tallyshelf.operators.ordering import with_ordinal
-from tallyshelf.plans.ads.campaigns import METRICS, RECORD_ORDER, name_dictionary, report_records
+from tallyshelf.plans.ads.campaigns import RECORD_ORDER, name_dictionary, report_records
 from tallyshelf.session import checkpoint
 from tallyshelf.sinks.tables import Table
 from tallyshelf.sinks.warehouse import Warehouse
@@ -24,9 +24,11 @@ DELETE_KEY = ("campaign_id", "stat_day", "spend")
 
 CAMPAIGN_STATS = Table(
     "campaign_stats",
-    f"""id bigint, campaign_id string, advertiser_id string, ad_type string, campaign_name string,
-    stat_day date, currency string, {", ".join(f"{name} double" for name in METRICS)},
-    source string, pulled_at timestamp_ntz""",
+    """id bigint, campaign_id string, advertiser_id string, ad_type string, campaign_name string,
+    stat_day date, currency string, impressions double, spend double, clicks double,
+    conversion double, cost_per_conversion double, conversion_rate double, result double,
+    cost_per_result double, result_rate double, video_views_p100 double, source string,
+    pulled_at timestamp_ntz""",
     by_day="stat_day",
 )
 INCOMPLETE_PULLS = Table(

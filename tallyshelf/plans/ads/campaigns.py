@@ -1,5 +1,7 @@
 """Daily campaign statistics as the video ad platform reports them, pull by pull."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,11 @@ def advertiser_requests(
     )
 
 
-def report_page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_page_rows(
+    spark: SparkSession, data_dir: str, *, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """The typed records of all campaign reports, up to where each account's paging stopped."""
-    return report_records(PagedResponses(read_responses(spark, data_dir, "report")))
+    return report_records(PagedResponses(read_responses(spark, data_dir, "report")), metrics)
 
 
 def report_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +76,9 @@ def campaign_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     The last pull that mentions a campaign's day speaks for all of it, so restated spend replaces
     the old value and an ad type that is no longer listed disappears.
     """
-    shown = ["campaign_id", "stat_day", "ad_type", "advertiser_id", "pulled_at"]
-    shown += ["impressions", "spend", "clicks", "conversion"]
-    records = report_page_rows(spark, data_dir).select(*shown, *RECORD_ORDER)
+    metrics = ["impressions", "spend", "clicks", "conversion"]
+    shown = ["campaign_id", "stat_day", "ad_type", "advertiser_id", "pulled_at", *metrics]
+    records = report_page_rows(spark, data_dir, metrics=metrics).select(*shown, *RECORD_ORDER)
     newest_then_first = ["pulled_at", *map(F.bitwise_not, RECORD_ORDER)]
     series = last_per(records, _SERIES, newest_then_first).dropna(
         subset=["campaign_id", "stat_day"]
@@ -85,9 +89,7 @@ def campaign_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a later pull made to the spend of a campaign, ad type and day."""
-    records = report_page_rows(spark, data_dir).select(
-        *_SERIES, "pulled_at", "spend", *RECORD_ORDER
-    )
+    records = report_page_rows(spark, data_dir, metrics=["spend"]).drop("advertiser_id", "currency")
     records = records.dropna(subset=["campaign_id", "stat_day", "spend"])
     values = first_per(records, [*_SERIES, "pulled_at"], RECORD_ORDER)
     pulls = Window.partitionBy(*_SERIES).orderBy("pulled_at")
@@ -101,9 +103,9 @@ def campaign_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("spend != previous_spend")
 
 
-def report_records(pages: PagedResponses) -> DataFrame:
+def report_records(pages: PagedResponses, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Typed report records. The advertiser is the one asked for, whatever a record says."""
-    names = ("campaign_id", "ad_type", "stat_time_day", "currency", *METRICS)
+    names = ("campaign_id", "ad_type", "stat_time_day", "currency", *metrics)
     texts = ", ".join(f"{name} string" for name in names)
     records = pages.records(f"dimensions struct<{texts}>, metrics struct<{texts}>")
     # A field may come among the dimensions or among the metrics, which win a clash.
@@ -116,7 +118,7 @@ def report_records(pages: PagedResponses) -> DataFrame:
         "ad_type",
         parse_day(F.substring("stat_time_day", 1, len("YYYY-MM-DD"))).alias("stat_day"),
         "currency",
-        *(parse_plain_number(name).alias(name) for name in METRICS),
+        *(parse_plain_number(name).alias(name) for name in metrics),
     )
 
 

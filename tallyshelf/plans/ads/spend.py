@@ -26,17 +26,15 @@ def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sheets = read_table(spark, data_dir, "sheet_rows")
     sponsored = ad_rows(open_reports(read_responses(spark, data_dir, "sponsored")))
+    shopping, search, social = (load.rows(sheets) for load in (SHOPPING, SEARCH, SOCIAL))
     # These rows are each campaign's latest already, so they count as one delivery.
-    video = campaign_daily_latest(spark, data_dir).selectExpr(
-        "*", "stat_day AS ad_date", "0 AS run"
-    )
+    video = campaign_daily_latest(spark, data_dir).withColumn("run", F.lit(0))
+    video = video.withColumnRenamed("stat_day", "ad_date")
     days = union_all(
         _channel("sponsored", sponsored, "pulled_at", "spend", "clicks", "purchases30d"),
-        _channel("shopping", SHOPPING.rows(sheets), "run_date", _COST, "clicks", "conversions"),
-        _channel("search", SEARCH.rows(sheets), "run_date", _COST, "clicks", "conversions"),
-        _channel(
-            "social", SOCIAL.rows(sheets), "run_date", "amount_spent", "link_clicks", "purchases"
-        ),
+        _channel("shopping", shopping, "run_date", _COST, "clicks", "conversions"),
+        _channel("search", search, "run_date", _COST, "clicks", "conversions"),
+        _channel("social", social, "run_date", "amount_spent", "link_clicks", "purchases"),
         _channel("video", video, "run", "spend", "clicks", "conversion"),
     )
     site = SITE.rows(sheets).groupBy(F.col("site_date").alias("ad_date"))
@@ -69,25 +67,26 @@ def product_ad_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     newest_then_smallest = F.when(~is_blank("asin"), F.struct(-F.unix_date("run_date"), "asin"))
     products = current(PRODUCTS.history(products)).where(~is_blank("id"))
     products = products.groupBy("id").agg(F.min_by("asin", newest_then_smallest).alias("asin"))
-    shopping = current(SHOPPING.history(shopping)).groupBy("item_id").sum("spend", "revenue")
-    sponsored = current(sponsored_history(sponsored)).groupBy("advertised_asin").sum(
-        "spend", "revenue"
-    )
+    shopping = _totals("shopping", current(SHOPPING.history(shopping)), "item_id AS id")
+    sponsored = current(sponsored_history(sponsored))
+    sponsored = _totals("sponsored", sponsored, "advertised_asin AS asin")
 
-    returns = products.join(shopping.toDF("id", "shopping_spend", "shopping_revenue"), "id", "left")
-    returns = lookup(
-        returns, sponsored.toDF("asin", "sponsored_spend", "sponsored_revenue"), ["asin"]
-    )
+    returns = lookup(products.join(shopping, "id", "left"), sponsored, ["asin"])
     roas = "try_divide(shopping_revenue + sponsored_revenue, shopping_spend + sponsored_spend)"
     return returns.fillna(0.0).withColumn("roas", F.expr(roas))
 
 
+def _totals(channel: str, ads: DataFrame, product: str) -> DataFrame:
+    sums = (F.sum(name).alias(f"{channel}_{name}") for name in ("spend", "revenue"))
+    return ads.groupBy(F.expr(product)).agg(*sums)
+
+
 def _channel(
     name: str, rows: DataFrame, delivery: str, spend: str, clicks: str, conversions: str
 ) -> DataFrame:
+    """A channel's daily sums, each from the last ``delivery`` that has rows for the day."""
     measures = {"spend": spend, "clicks": clicks, "conversions": conversions}
     sums = (F.expr(f"double(coalesce(sum({value}), 0)) AS {m}") for m, value in measures.items())
-    latest = last_per(rows.groupBy("ad_date", delivery).agg(*sums), ["ad_date"], [delivery])
-    return latest.dropna(subset="ad_date").select(
-        F.lit(name).alias("channel"), "ad_date", *measures
-    )
+    deliveries = rows.groupBy("ad_date", delivery).agg(*sums).dropna(subset="ad_date")
+    latest = last_per(deliveries, ["ad_date"], [delivery])
+    return latest.select(F.lit(name).alias("channel"), "ad_date", *measures)

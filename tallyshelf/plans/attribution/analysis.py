@@ -34,16 +34,11 @@ def late_fraud_retractions(
     spark: SparkSession, data_dir: str, *, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
     """The conversions that were stored as clean and later purged, whose payouts can be reversed."""
-    screening = replay(read_table(spark, data_dir, "attribution_rows"), retention_days)
-    return screening.history.where("purge").select(
-        *CONVERSION_KEY,
-        "purged_on",
-        "stored_on",
-        F.date_diff("purged_on", "stored_on").alias("days_counted"),
-        "media_source",
-        "campaign_id",
-        "partner",
-    )
+    feeds = read_table(spark, data_dir, "attribution_rows")
+    payee = ["media_source", "campaign_id", "partner"]
+    purged = replay(feeds, retention_days, *payee).history.where("purge")
+    days_counted = F.date_diff("purged_on", "stored_on").alias("days_counted")
+    return purged.select(*CONVERSION_KEY, "purged_on", "stored_on", days_counted, *payee)
 
 
 def fraud_leaks(
@@ -58,7 +53,8 @@ def fraud_leaks(
     reported = reported.agg(
         F.min("feed_date").alias("first_reported"), F.count("*").alias("reports")
     )
-    clean = replay(feeds, retention_days).clean.select(*CONVERSION_KEY, "media_source", "partner")
+    payee = ["media_source", "partner"]
+    clean = replay(feeds, retention_days, *payee).clean.select(*CONVERSION_KEY, *payee)
     return clean.join(reported, DEVICE)
 
 
@@ -104,10 +100,9 @@ def activation_cohorts(
     spark: SparkSession, data_dir: str, *, retention_days: int = RETENTION_DAYS
 ) -> DataFrame:
     """How many fraud-free devices first activate on each day after their install, per source."""
-    clean = replay(read_table(spark, data_dir, "attribution_rows"), retention_days).clean
-    clean = clean.select(
-        *CONVERSION_KEY, "media_source", F.to_date("install_time").alias("install_date")
-    )
+    feeds = read_table(spark, data_dir, "attribution_rows")
+    clean = replay(feeds, retention_days, "media_source", "install_time").clean
+    clean = clean.selectExpr(*CONVERSION_KEY, "media_source", "date(install_time) AS install_date")
     firsts = first_per(clean, [DEVICE], ["event_date"]).where("install_date IS NOT NULL")
     cohort = ["install_date", "media_source"]
     ages = firsts.groupBy(*cohort, F.date_diff("event_date", "install_date").alias("age_days"))

@@ -70,9 +70,8 @@ def newest_messages(spark: SparkSession, data_dir: str, *, count: int = 50) -> D
     newest_first = [F.desc("received_at"), "message_id"]
     attachments = F.zeroifnull(F.array_size("attachments.attachment_id")).alias("attachment_count")
     messages = read_table(spark, data_dir, "mail_messages")
-    newest = messages.select(
-        "message_id", "received_at", attachments
-    ).orderBy(newest_first).limit(count)
+    messages = messages.select("message_id", "received_at", attachments)
+    newest = messages.orderBy(newest_first).limit(count)
     place = F.row_number().over(Window.orderBy(newest_first))
     return newest.select("message_id", place.alias("place"), "received_at", "attachment_count")
 
@@ -118,11 +117,8 @@ def mail_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def mail_files(
     messages: DataFrame, name_filter: str | None = None, encoding: str = "utf-8"
 ) -> DataFrame:
-    files = read_csv_files(
-        messages.select(
-            "message_id", "received_at", "payload", "attachments"
-        ), name_filter, encoding
-    )
+    messages = messages.select("message_id", "received_at", "payload", "attachments")
+    files = read_csv_files(messages, name_filter, encoding)
     return files.withColumn("mail_date", F.to_date("received_at"))
 
 

@@ -34,20 +34,13 @@ def fraud_risk_model(
     sightings = conversions(feeds).select(DEVICE, *DELIVERY_ORDER, *_TRAITS, *_TIMES)
     reports = fraud_reports(feeds).groupBy(DEVICE).agg(F.min("feed_date").alias("reported_on"))
     devices = first_per(sightings, [DEVICE], DELIVERY_ORDER).join(reports, DEVICE, "left")
-    devices = checkpoint(
-        devices.select(
-            DEVICE, F.col("feed_date").alias("first_seen"), "reported_on", device_traits().alias(
-                "traits"
-            )
-        )
-    )
+    first_seen, traits = F.col("feed_date").alias("first_seen"), device_traits().alias("traits")
+    devices = checkpoint(devices.select(DEVICE, first_seen, "reported_on", traits))
 
-    is_new = F.col("first_seen") >= score_from
-    known_fraud = F.coalesce(F.col("reported_on") < score_from, F.lit(False))
+    is_new, reported_on = F.col("first_seen") >= score_from, F.col("reported_on")
+    known_fraud = F.coalesce(reported_on < score_from, F.lit(False))
     known = devices.where(~is_new).withColumn("fraud", known_fraud)
-    new = devices.where(is_new).withColumn(
-        "reported", F.isnotnull("reported_on")
-    ).drop("reported_on")
+    new = devices.where(is_new).withColumn("reported", reported_on.isNotNull()).drop("reported_on")
 
     with new_edition(spark, output_folder(spark, out_dir, "fraud_risk_model")) as edition:
         classifier = TokenClassifier.fit(known, "traits", "fraud", f"{edition}/model")

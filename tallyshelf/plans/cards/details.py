@@ -12,9 +12,8 @@ from tallyshelf.sources.tables import read_table
 def card_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every upload error of every OZON card, numbered within the card."""
     cards = read_table(spark, data_dir, "ozon_cards")
-    cards = parse_documents(
-        spread(cards.select("card_id", "product_id", "fbo_sku", "status")), "status"
-    )
+    cards = spread(cards.select("card_id", "product_id", "fbo_sku", "status"))
+    cards = parse_documents(cards, "status")
     errors = cards.selectExpr("*", "posexplode(status.item_errors) AS (index, error)")
     return errors.selectExpr("card_id", "index + 1 AS position", "product_id", "fbo_sku", "error.*")
 

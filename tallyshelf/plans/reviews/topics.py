@@ -93,9 +93,8 @@ def _vocabulary(reviews: DataFrame) -> DataFrame:
 def _complaints(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per review and topic, with the strongest ``complaint`` that it makes on it."""
     said = reviews.selectExpr("review_id", "posexplode(clauses) AS (clause_no, clause)")
-    said = lookup(
-        said.selectExpr("review_id", "clause_no", "explode(clause) AS term"), vocabulary, ["term"]
-    )
+    said = said.selectExpr("review_id", "clause_no", "explode(clause) AS term")
+    said = lookup(said, vocabulary, ["term"])
     severity = F.col("severity")
     by_clause = said.groupBy("review_id", "clause_no").agg(
         F.max(F.when(severity.isNotNull(), F.struct(severity, "term"))).alias("complaint"),

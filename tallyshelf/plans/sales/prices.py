@@ -42,7 +42,7 @@ def revenue_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
     listing_id = by_marketplace(F.col("sku"), F.col("product_id"))
     moments = lookup(moments, cards, ["sku"]).withColumn("listing_id", listing_id)
 
-    prices = selling_prices(read_table(spark, data_dir, "prices"))
+    prices = decimals_to_double(selling_prices(read_table(spark, data_dir, "prices")))
     prices = prices.withColumnRenamed("actual_date", "ordered_at")
     priced = asof_join(moments, prices, _PRICED, "ordered_at", "selling_price")
 
@@ -50,7 +50,7 @@ def revenue_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
     days = priced.groupBy(*LISTING, F.to_date("ordered_at").alias("order_date")).agg(
         F.sum(qty).alias("units"),
         F.sum(F.when(price.isNotNull(), qty).otherwise(0)).alias("priced_units"),
-        F.zeroifnull(F.sum(price * qty.cast("decimal(13,0)"))).cast("double").alias("revenue"),
+        F.zeroifnull(F.sum(price * qty)).alias("revenue"),
     )
     days = lookup(days, listings(read_table(spark, data_dir, "products"), "a", "b"), LISTING)
     return days.withColumn("gross_profit", F.expr("a * revenue + b * priced_units")).drop("a", "b")

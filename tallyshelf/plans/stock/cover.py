@@ -82,9 +82,8 @@ def supply_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inventory = read_table(spark, data_dir, "inventory_rows")
     entries = read_table(spark, data_dir, "products").select(
-        base_code("item_code").alias("item_code"), F.struct(
-            "row_id", "name", "manager"
-        ).alias("entry")
+        base_code("item_code").alias("item_code"),
+        F.struct("row_id", "name", "manager").alias("entry"),
     )
     receipts = (
         inventory.where("ledger = 'receipt' AND qty IS NOT NULL")

@@ -93,9 +93,8 @@ def manager_digest_pages(
     """Replace the outbox with the digests cut into numbered mails of a bounded size."""
     recipients, cards = _recipients_and_cards(spark, data_dir, as_of, blocks, threshold)
     cards = with_running_total(checkpoint(cards), "place", F.lit(1), ["last_name"], ["ordinal"])
-    outbox = _mails(
-        recipients, cards.withColumn("page", F.ceil(F.col("place") / cards_per_mail)), sender
-    )
+    page = F.ceil(F.col("place") / cards_per_mail)
+    outbox = _mails(recipients, cards.withColumn("page", page), sender)
     return publish_table(outbox, output_folder(spark, out_dir, "manager_digest_pages"))
 
 

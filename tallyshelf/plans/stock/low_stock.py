@@ -86,9 +86,8 @@ def replenishment_needs(
     shown = ["item_code", "barcode", *LISTING, "cover"]
     needs = checkpoint(goods.select(*shown, needed.alias("needed"), "own_stock"))
 
-    needs = with_running_total(
-        needs, "claimed", F.col("needed"), ["item_code"], ["cover", "barcode"]
-    )
+    urgency = ["cover", "barcode"]
+    needs = with_running_total(needs, "claimed", F.col("needed"), ["item_code"], urgency)
     shortfall = F.least("needed", F.greatest(F.col("claimed") - F.col("own_stock"), F.lit(0)))
     allocated = F.col("needed") - shortfall
     needs = needs.withColumns({"allocated": allocated, "shortfall": shortfall})

@@ -50,11 +50,10 @@ def wb_offers(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     costs = on_marketplace(read_table(spark, data_dir, "products"), WB).select(
         F.col("fbo_sku").alias("sku"), F.struct("row_id", "a", "b").alias("costs")
     )
+    has_photo = F.col("media").rlike(_MAIN_PHOTO)
     cards = read_table(spark, data_dir, "wb_cards").select(
         F.col("wb_id").alias("sku"),
-        F.when(
-            F.col("media").rlike(_MAIN_PHOTO), F.struct("card_id", "name", "media")
-        ).alias("card"),
+        F.when(has_photo, F.struct("card_id", "name", "media")).alias("card"),
     )
     known = union_all(prices, costs, cards).dropna(subset="sku").groupBy("sku")
     known = known.agg(

@@ -6,10 +6,13 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # No job's result depends on these settings. They make jobs faster, keep the shared folder tidy
 # and let CSV files come in encodings such as windows-1251.
 RECOMMENDED_SETTINGS = {
@@ -65,7 +68,7 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, (partial(checkpoint, rows) for rows in tables))
 
 
-def concurrently[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:

@@ -9,7 +9,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +31,7 @@ _COMPLETE = "_COMPLETE"
 @contextmanager
 def new_edition(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield a fresh folder, which becomes the current edition if the block ends without error."""
-    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    edition = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     yield f"{folder}/{edition}"
     Folder(spark, folder).create(f"{edition}/{_COMPLETE}")
 

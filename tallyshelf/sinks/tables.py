@@ -17,7 +17,7 @@ from tallyshelf.operators.keys import key_violations, require_none
 from tallyshelf.sinks.files import Folder
 
 # A batch is named by its delivery day, its pull time or its number in a stream.
-type Batch = date | int
+Batch = date | int
 
 _STEP, _DAY = "load_step", "load_day"
 _UNDATED = "undated"

@@ -58,7 +58,7 @@ def sponsored_withdrawals(data_dir: str) -> list[dict]:
         present = {(row["advertised_asin"], row["ad_date"]) for row in left}
         for row in table:
             if (row["advertised_asin"], row["ad_date"]) not in present:
-                lost[*(row[key] for key in keys), pull] += row["spend"]
+                lost[(*(row[key] for key in keys), pull)] += row["spend"]
         table = left
     return [dict(zip((*keys, "withdrawn_at"), key), spend=spend) for key, spend in lost.items()]
 

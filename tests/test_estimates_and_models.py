@@ -46,9 +46,8 @@ def test_best_sellers(spark, rough_dir):
         }
         assert listed.keys() >= {item for item, lines in exact.items() if lines >= 2 * slack}
         for item, (lines, total) in listed.items():
-            assert exact[item] >= slack and abs(
-                lines - exact[item]
-            ) <= slack and total == exact.total()
+            assert exact[item] >= slack
+            assert (lines, total) == (pytest.approx(exact[item], abs=slack), exact.total())
 
 
 def test_device_counts_from_sketches_stored_in_two_runs(spark, rough_dir, out_dir):
@@ -136,9 +135,8 @@ def test_saved_review_model_scores_new_text(spark, rough_dir, out_dir):
     assert values(scores, "review_id", "negative") == sorted(
         (row["review_id"], row["rating"] and row["rating"] <= 3)
         for row in sql_rows(rough_dir, "latest_reviews")
-        if (row["text"] or "").strip() and (
-            row["created_at"] or datetime.min
-        ) >= datetime(2025, 3, 24)
+        if (row["text"] or "").strip()
+        and (row["created_at"] or datetime.min) >= datetime(2025, 3, 24)
     )
 
     edition = current_edition(spark, f"{out_dir}/negative_review_model")

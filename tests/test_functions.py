@@ -166,7 +166,6 @@ def test_wall_clocks_ignore_the_hour_that_the_session_zone_skips(apply):
     ntz = "timestamp_ntz"
     assert apply(times.truncate_to_second, ntz, [skipped]) == [skipped.replace(microsecond=0)]
     assert apply(lambda t: times.period_start(t, 2), ntz, [skipped]) == [datetime(2025, 3, 9, 2)]
-    assert apply(
-        times.seconds_between, ntz, [(earlier, skipped), (skipped, earlier)]
-    ) == [3601, -3601]
+    both_ways = [(earlier, skipped), (skipped, earlier)]
+    assert apply(times.seconds_between, ntz, both_ways) == [3601, -3601]
     assert apply(times.week_start, ntz, [skipped]) == [date(2025, 3, 3)]

@@ -89,9 +89,8 @@ def test_running_totals_carry_across_the_ranges_of_a_hot_group(spark, chance):
         totals[key] += amount or 0
         expected.append((n, totals[key]))
     table = frame(spark, "k string, n int, v int", rows)
-    assert values(
-        with_running_total(table, "sum", F.col("v"), ["k"], ["n"]), "n", "sum"
-    ) == expected
+    summed = with_running_total(table, "sum", F.col("v"), ["k"], ["n"])
+    assert values(summed, "n", "sum") == expected
 
 
 @pytest.mark.parametrize("change_rate", [0.01, 0.5])

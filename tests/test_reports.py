@@ -1,8 +1,10 @@
 """What the reporting jobs publish, and their options, mostly on rows worked out by hand."""
 
+import gzip
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -194,9 +196,8 @@ def test_watchlist_reports_cells_that_are_not_skus(spark, landing, out_dir):
     cells = [["", "", text] for text in ("1", "2", " 007.0", "n/a", " ")]
     landing.add("sheet_rows", sheet("watchlist", *cells, ["short"]))
     assert values(JOBS["watchlist_skus"](spark, landing.dir, out_dir), "sku") == [(7,)]
-    assert [
-        row["cell"] for row in report_rows(spark, f"{out_dir}/watchlist_skus", "rejects")
-    ] == ["n/a"]
+    rejects = report_rows(spark, f"{out_dir}/watchlist_skus", "rejects")
+    assert [row["cell"] for row in rejects] == ["n/a"]
 
 
 def test_strict_sheet_checks_fail_the_run(spark, landing, out_dir):
@@ -206,3 +207,18 @@ def test_strict_sheet_checks_fail_the_run(spark, landing, out_dir):
     with pytest.raises(DataError, match="31.03.2025"):
         JOBS["sheet_cell_rejects"](spark, landing.dir, out_dir, strict=True)
     assert spark.read.parquet(current_edition(spark, f"{out_dir}/sheet_cell_rejects")).count() == 1
+
+
+def test_sponsored_reports_can_be_checked_in_a_folder(spark, tmp_path):
+    records = [{"date": "2025-03-02", "spend": 1.5}, {"date": "2025-03-01"}, {"date": "soon"}]
+    report = gzip.compress(json.dumps(records).encode())
+    (tmp_path / "whole.json.gz").write_bytes(report)
+    check = partial(
+        JOBS["sponsored_file_check"], spark, "unused", folder=str(tmp_path), strict=True
+    )
+    assert values(check().drop("path")) == [("ok", 3, date(2025, 3, 1), date(2025, 3, 2), 1.5)]
+
+    # Cut short on purpose.
+    (tmp_path / "cut.json.gz").write_bytes(report[:-9])
+    with pytest.raises(DataError, match="cut.json.gz"):
+        check()
