@@ -12,9 +12,17 @@ from tallyshelf.jobs import JOBS
 from tallyshelf.session import build_session
 from tallyshelf.sinks.reports import publish_table
 
+# These jobs store only a by-product, such as rejects or a summary, and merely return their result.
+_BY_PRODUCT_ONLY = {
+    "approx_campaign_devices",
+    "approx_fraud_screen",
+    "mail_csv_rows",
+    "watchlist_skus",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. If it does not publish anything itself, its result becomes a Parquet table."""
+    """Run one job. Unless it stores its result itself, that is published as a Parquet table."""
     options = vars(build_parser().parse_args(argv))
     name, data_dir, out_dir = (options.pop(key) for key in ("job", "data_dir", "out_dir"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -22,9 +30,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark, job = build_session(), JOBS[name]
     if "out_dir" in inspect.signature(job).parameters:
-        job(spark, data_dir, out_dir, **options)
-    else:
-        publish_table(job(spark, data_dir, **options), f"{out_dir}/{name}")
+        options["out_dir"] = out_dir
+    result = job(spark, data_dir, **options)
+    if "out_dir" not in options or name in _BY_PRODUCT_ONLY:
+        publish_table(result, f"{out_dir}/{name}")
 
 
 def build_parser() -> argparse.ArgumentParser:

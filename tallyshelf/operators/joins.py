@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A million keys of fixed width make a hash table of a few dozen megabytes.
-BROADCAST_ROWS = 1_000_000
+from tallyshelf.session import checkpoint
+
+# A million ids make a hash table of under a hundred megabytes.
+BROADCAST_KEYS = 1_000_000
 
 
 def lookup(
@@ -51,13 +53,18 @@ def enrich(rows: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, dimension, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count checkpointed rows of fixed width, and mark them for broadcast if they are few.
+def matching_few(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], max_keys: int = BROADCAST_KEYS
+) -> DataFrame:
+    """:func:`matching` for when ``rows`` are costly to shuffle and the keys are often few.
 
-    Adaptive execution learns the size only after the other side has been shuffled; counting first
-    spares that shuffle. Beyond ``max_rows`` the join is an ordinary shuffled one.
+    Adaptive execution learns a size only after both sides are shuffled, so the keys are counted
+    first. Up to ``max_keys`` are broadcast; beyond that the join is an ordinary shuffled one.
     """
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+    wanted = checkpoint(others.select(*keys).distinct())
+    if wanted.count() <= max_keys:
+        wanted = F.broadcast(wanted)
+    return lookup(rows, wanted, keys, "left_semi")
 
 
 def merge_dictionaries(primary: DataFrame, secondary: DataFrame, keys: Sequence[str]) -> DataFrame:

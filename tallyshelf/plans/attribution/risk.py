@@ -27,7 +27,7 @@ def fraud_risk_model(
 ) -> DataFrame:
     """Score the devices first seen from ``score_from`` on, by what was delivered before that day.
 
-    A device is judged by its first conversion alone. The model, the scores and their quality
+    A device is scored by its first conversion alone. The model, the scores and their quality
     against the reports known by now are published together.
     """
     feeds = read_table(spark, data_dir, "attribution_rows")

@@ -70,7 +70,7 @@ def content_rating_report(
 def watchlist_skus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The SKUs on the watchlist sheets, repeats included. Cells that hold no SKU are reported."""
     watched, rejects = read_watchlist(read_table(spark, data_dir, "sheet_rows"))
-    publish_report(spark, output_folder(spark, out_dir, "watchlist_skus"), {"rejects": rejects})
+    publish_report(spark, output_folder(spark, out_dir, "watchlist_rejects"), {"cells": rejects})
     return watched
 
 

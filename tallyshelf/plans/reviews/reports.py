@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.times import wall_clock, week_start
 from tallyshelf.operators.grouping import last_per
-from tallyshelf.operators.joins import lookup, matching
+from tallyshelf.operators.joins import lookup, matching_few
 from tallyshelf.plans.catalog.products import listings
 from tallyshelf.plans.common import LISTING, REPORT_DAY
 from tallyshelf.session import checkpoint, output_folder
@@ -42,7 +42,7 @@ def negative_reviews_report(
         & (F.col("rating") <= max_rating)
     )
     # Only reviews that qualified at some sighting need their latest version looked up.
-    candidates = matching(reviews, reviews.where(qualifies), ["review_id"])
+    candidates = matching_few(reviews, reviews.where(qualifies), ["review_id"])
     last_seen = candidates.groupBy("review_id").agg(F.max("parsed_at").alias("parsed_at"))
     report = reviews.where(qualifies).distinct().join(last_seen, ["review_id", "parsed_at"])
     report = checkpoint(report.drop("parsed_at"))

@@ -46,7 +46,7 @@ def review_complaint_topics(
     )
     negative = reviews.where("negative")
     brands = listings(read_table(spark, data_dir, "products"), "brand")
-    branded = lookup(negative.drop("clauses"), brands, LISTING)
+    branded = checkpoint(lookup(negative.drop("clauses"), brands, LISTING))
 
     raised = branded.join(_complaints(negative, _vocabulary(reviews)), "review_id", "left")
     wordings = raised.groupBy("brand", "topic", "complaint").agg(

@@ -9,7 +9,7 @@ from tallyshelf.operators.keys import require_none
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
 from tallyshelf.session import output_folder
 from tallyshelf.sinks.reports import publish_table
-from tallyshelf.sources.sheets import read_sheets
+from tallyshelf.sources.sheets import read_sheets, unreadable_cells
 from tallyshelf.sources.tables import read_table
 
 
@@ -32,22 +32,20 @@ def sheet_cell_rejects(
     With ``strict``, any such cell fails the run once the table has been written.
     """
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    typed = {sheet: columns for sheet, columns in LAYOUTS.items() if any(c.type for c in columns)}
-    sheets = (read_sheets(sheet_rows, [sheet], columns) for sheet, columns in typed.items())
-    rejects = union_all(*map(cell_rejects, sheets)).drop("run_date")
+    by_sheet = (
+        unreadable_cells(read_sheets(sheet_rows, [sheet], columns), columns).select(
+            "export_id", "row_no", "column_name", "sheet", "cell", "expected"
+        )
+        for sheet, columns in LAYOUTS.items()
+        if any(column.type for column in columns)
+    )
+    rejects = union_all(*by_sheet)
     rejects = publish_table(rejects, output_folder(spark, out_dir, "sheet_cell_rejects"))
     if strict:
         require_none(rejects, "Some cells cannot be read")
     return rejects
 
 
-def cell_rejects(typed_rows: DataFrame) -> DataFrame:
-    rejects = typed_rows.select("*", F.inline_outer("unreadable")).where("cell IS NOT NULL")
-    return rejects.select(
-        "export_id", "row_no", "column_name", "sheet", "cell", "expected", "run_date"
-    )
-
-
 def header_drift(sheet_rows: DataFrame, *sheets: str) -> DataFrame:
     rows = sheet_rows.where(F.col("sheet").isin(*sheets))
     widths = rows.where("row_no > 1").groupBy("export_id", F.size("cells").alias("width")).count()

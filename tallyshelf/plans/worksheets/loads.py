@@ -13,12 +13,12 @@ from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.history import is_placeholder, replace_by_key_sets
 from tallyshelf.operators.joins import merge_dictionaries
 from tallyshelf.operators.partitioning import repeat_rows
-from tallyshelf.plans.worksheets.checks import cell_rejects, header_drift
+from tallyshelf.plans.worksheets.checks import header_drift
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
 from tallyshelf.session import checkpoint, concurrently
 from tallyshelf.sinks.tables import LOAD_LOG, Table
 from tallyshelf.sinks.warehouse import Warehouse
-from tallyshelf.sources.sheets import read_sheets
+from tallyshelf.sources.sheets import SheetColumn, read_sheets, unreadable_cells
 from tallyshelf.sources.tables import read_table
 
 SHOPPING_PLATFORM = "Google shopping"
@@ -43,9 +43,13 @@ class SheetLoad:
     reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows
     is_missing: Callable[[Column], Column] = is_placeholder
 
+    @property
+    def layout(self) -> tuple[SheetColumn, ...]:
+        return LAYOUTS[self.sheets[0]]
+
     def rows(self, sheet_rows: DataFrame) -> DataFrame:
         """The rows that each run appends."""
-        return self.reshape(self._typed(sheet_rows))
+        return self.reshape(read_sheets(sheet_rows, self.sheets, self.layout))
 
     def history(self, rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         return replace_by_key_sets(rows, "run_date", self.keys, stored, self.is_missing)
@@ -58,19 +62,16 @@ class SheetLoad:
         sheet_rows = read_table(spark, data_dir, "sheet_rows")
         runs, sheet_rows = warehouse.pending(sheet_rows, "run_date", through)
         if runs:
-            typed = checkpoint(self._typed(sheet_rows))
+            typed = checkpoint(read_sheets(sheet_rows, self.sheets, self.layout))
             rows = self.reshape(typed).select(*self.table.schema.names)
             history = checkpoint(self.history(rows, warehouse.read(self.table, days_of=rows)))
             incomplete = header_drift(sheet_rows, *self.sheets).where("NOT strict_ok")
             with warehouse.load(runs) as load:
                 load.apply(self.table, history)
                 load.append(MISSING_COLUMNS, incomplete, "run_date")
-                load.append(CELL_REJECTS, cell_rejects(typed), "run_date")
+                load.append(CELL_REJECTS, unreadable_cells(typed, self.layout), "run_date")
         return warehouse
 
-    def _typed(self, sheet_rows: DataFrame) -> DataFrame:
-        return read_sheets(sheet_rows, self.sheets, LAYOUTS[self.sheets[0]])
-
 
 def _main_over_test(rows: DataFrame) -> DataFrame:
     main, test = (

@@ -22,6 +22,9 @@ Batch = date | int
 _STEP, _DAY = "load_step", "load_day"
 _UNDATED = "undated"
 
+# An append supersedes no stored day.
+_APPEND: Mapping[str, list[int]] = {}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -75,8 +78,9 @@ class Output:
     def write(self, root: str) -> None:
         schema = self.table.schema.add(_STEP, "long").add(_DAY, "string")
         rows = self._rows.withColumn(_DAY, self.table.day).select(*schema.names).to(schema)
-        # Rebalancing gathers small days into few files and splits large ones over many tasks.
-        rows = rows.hint("rebalance", _STEP, _DAY) if self.table.by_day else rows
+        # Rebalancing gathers small days and logs into few files, and splits large ones over tasks.
+        if self.table.by_day or self._rewrites == _APPEND:
+            rows = rows.hint("rebalance", _STEP, _DAY)
         rows.write.partitionBy(_STEP, _DAY).parquet(f"{root}/{self._folder}")
 
     def check_key(self) -> None:
@@ -114,7 +118,7 @@ class Load:
         """Add rows, each with the batch in its column ``batch``, or else with the last one."""
         step = self._step_of(rows, batch) if batch else F.lit(len(self.batches))
         step = F.greatest(step, F.lit(self.published_steps.start))
-        self._outputs.append(Output(table, rows.withColumn(_STEP, step), {}))
+        self._outputs.append(Output(table, rows.withColumn(_STEP, step), _APPEND))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, or all of a table that is not stored by day."""
@@ -150,7 +154,7 @@ class Load:
         if not self.log_entries:
             return self._outputs
         lines = self._spark.createDataFrame(pa.Table.from_pylist(self.log_entries))
-        return [*self._outputs, Output(LOAD_LOG, lines, {})]
+        return [*self._outputs, Output(LOAD_LOG, lines, _APPEND)]
 
     def _step_of(self, rows: DataFrame, batch: str) -> Column:
         batches = constant_array(self.batches, rows.schema[batch].dataType.simpleString())

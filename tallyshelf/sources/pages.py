@@ -1,6 +1,6 @@
 """Paged API responses, read as far as a client that asks for page 1, 2, 3 would have got.
 
-Pages are judged independently and in parallel. Where an account's paging ends is then the
+Pages are checked independently and in parallel. Where an account's paging ends is then the
 smallest page number with a reason to stop, which is an aggregate however many pages it has.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.operators.documents import with_json
 from tallyshelf.operators.grouping import first_per
-from tallyshelf.operators.joins import broadcast_if_small, lookup
+from tallyshelf.operators.joins import lookup, matching_few
 from tallyshelf.operators.partitioning import spread
 from tallyshelf.session import checkpoint
 
@@ -33,7 +33,7 @@ class PagedResponses:
         self._responses = spread(
             responses.select("response_id", *_ACCOUNT_PULL, "page", "page_size", "body")
         )
-        pages = checkpoint(_with_gaps(_judge(self._responses, counted)))
+        pages = checkpoint(_with_gaps(_outline(self._responses, counted)))
         stops = pages.where("page >= 1 AND stop IS NOT NULL")
         stops = stops.selectExpr(*_ACCOUNT_PULL, "page AS stop_page", "stop AS stop_reason")
         last_read = F.col("stop_page") - (F.col("stop_reason") != COMPLETE).cast("int")
@@ -50,8 +50,7 @@ class PagedResponses:
 
     def records(self, fields: str) -> DataFrame:
         """Every ``record`` of the pages read, with its response and ``position`` from 1."""
-        read = broadcast_if_small(self._pages.where("read").select("response_id"))
-        pages = self._responses.join(read, "response_id", "left_semi")
+        pages = matching_few(self._responses, self._pages.where("read"), ["response_id"])
         body_type = f"struct<data struct<list array<struct<{fields}>>>>"
         records = with_json(pages, "body", "body", body_type).select(
             "response_id", *_ACCOUNT_PULL, F.posexplode("body.data.list").alias("index", "record")
@@ -59,7 +58,7 @@ class PagedResponses:
         return records.withColumn("position", F.col("index") + 1).drop("index")
 
 
-def _judge(responses: DataFrame, counted: bool) -> DataFrame:
+def _outline(responses: DataFrame, counted: bool) -> DataFrame:
     """Each page's number of records and its reason to ``stop``, without reading the records."""
     outline = """struct<code bigint, data struct<
         list array<struct<unread boolean>>, page_info struct<total_page bigint>>>"""

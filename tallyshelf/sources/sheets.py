@@ -64,32 +64,32 @@ def read_sheets(
 
 
 def typed_cells(rows: DataFrame, columns: Sequence[SheetColumn]) -> DataFrame:
-    """Replace ``positions`` and ``cells`` by the columns, and by a list of ``unreadable`` cells.
+    """Replace ``positions`` and ``cells`` by the columns.
 
-    Those are neither blank nor of their column's type. Each has its ``column_name``, the ``cell``
-    and what was ``expected``.
+    A row in which some cells gave no value keeps their text in ``untyped``, for
+    :func:`unreadable_cells` to report.
     """
     texts = {_text_of(column): wanted_cell(index) for index, column in enumerate(columns)}
     typed = [column for column in columns if column.type]
-    none = F.array().cast("array<struct<column_name string, cell string, expected string>>")
-
-    def if_unreadable(column: SheetColumn) -> Column:
-        reject = F.struct(
-            F.lit(column.header).alias("column_name"),
-            F.col(_text_of(column)).alias("cell"),
-            F.lit(column.type.expected).alias("expected"),
-        )
-        failed = F.isnull(column.name) & ~is_blank(_text_of(column))
-        return F.when(failed, F.array(reject)).otherwise(none)
-
+    any_null = " OR ".join(["false", *(f"`{c.name}` IS NULL" for c in typed)])
+    left_over = ", ".join(f"if(`{c.name}` IS NULL, `{_text_of(c)}`, NULL)" for c in typed)
     return (
         rows.withColumns(texts)
         .withColumns({column.name: column.type.parse(_text_of(column)) for column in typed})
-        .withColumn("unreadable", F.concat(none, *map(if_unreadable, typed)))
+        .withColumn("untyped", F.expr(f"if({any_null}, array({left_over}), NULL::array<string>)"))
         .drop("positions", "cells", *map(_text_of, typed))
     )
 
 
+def unreadable_cells(typed_rows: DataFrame, columns: Sequence[SheetColumn]) -> DataFrame:
+    """A row for each ``cell`` that is neither blank nor what its ``column_name`` ``expected``."""
+    checks = [{"column_name": c.header, "expected": c.type.expected} for c in columns if c.type]
+    check = F.get(constant_array(checks, "struct<column_name string, expected string>"), "_index")
+    cells = typed_rows.select("*", F.posexplode_outer("untyped").alias("_index", "cell"))
+    rejects = cells.where(~is_blank("cell")).withColumn("_check", check)
+    return rejects.select("*", "_check.*").drop("untyped", "_index", "_check")
+
+
 def read_sheet_folder(
     spark: SparkSession, folder: str, columns: Sequence[SheetColumn], encoding: str = "utf-8"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.times import period_start
 from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.grouping import first_per
-from tallyshelf.operators.joins import lookup
+from tallyshelf.operators.joins import lookup, matching_few
 from tallyshelf.plans.catalog.products import listings
 from tallyshelf.plans.common import LISTING
 from tallyshelf.plans.reviews.reports import MAX_NEGATIVE_RATING
@@ -75,7 +75,8 @@ def stream_review_alerts(
 
     def raise_alerts(warehouse: Warehouse, load: Load, sightings: DataFrame) -> None:
         earliest = first_per(sightings, ["review_id"], ["parsed_at"])
-        new = earliest.join(warehouse.read(ALERT_OUTBOX), "review_id", "left_anti")
+        alerted = matching_few(warehouse.read(ALERT_OUTBOX), sightings, ["review_id"])
+        new = earliest.join(alerted, "review_id", "left_anti")
         load.append(ALERT_OUTBOX, lookup(new, owners, LISTING))
 
     run_increments(_negative_sightings(spark, data_dir, files_per_batch), warehouse, raise_alerts)

@@ -94,7 +94,7 @@ def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
 
     def in_order(rows: list[dict]) -> list[list]:
         cells = [[row[name] for name in result.columns] for row in rows]
-        return sorted(cells, key=lambda row: repr([_coarse(value) for value in row]))
+        return sorted(cells, key=_sort_key)
 
     actual = rows_of(result)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -114,8 +114,11 @@ def settings(spark, changed: dict[str, str]):
             spark.conf.set(name, value)
 
 
-def _coarse(value):
-    return round(value, 3) + 0.0 if isinstance(value, float) else value
+def _sort_key(row: list) -> tuple:
+    """Doubles decide the order last, and by their last digits only if nothing else does."""
+    doubles = [value for value in row if isinstance(value, float)]
+    others = [0.0 if isinstance(value, float) else value for value in row]
+    return repr(others), [round(value, 3) for value in doubles], doubles
 
 
 def _same(got, wanted) -> bool:

@@ -42,6 +42,10 @@ def test_jobs_publish_under_the_output_folder(spark, sample_dir, out_dir):
     cli.main(["newest_messages", sample_dir, out_dir, "--count", "3"])
     assert spark.read.parquet(current_edition(spark, f"{out_dir}/newest_messages")).count() == 3
 
+    cli.main(["watchlist_skus", sample_dir, out_dir])
+    watched = spark.read.parquet(current_edition(spark, f"{out_dir}/watchlist_skus"))
+    assert watched.count() == len(sql_rows(sample_dir, "watchlist_skus"))
+
     cli.main(["negative_reviews_report", sample_dir, out_dir, "--as-of", "2025-03-31T14:00"])
     published = report_rows(spark, f"{out_dir}/negative_reviews_report", "reviews")
     assert len(published) == len(sql_rows(sample_dir, "negative_reviews_report"))

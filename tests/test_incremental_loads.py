@@ -9,6 +9,7 @@ from tallyshelf.jobs import JOBS
 from tallyshelf.plans.ads.campaign_stats import INCOMPLETE_PULLS, campaign_stats_load
 from tallyshelf.plans.ads.sponsored import BAD_FILES
 from tallyshelf.plans.attribution.loads import (
+    ATTRIBUTIONS,
     AUDIT,
     BLOCKLIST,
     CLEAN_CONVERSIONS,
@@ -102,6 +103,14 @@ def test_blocklist(in_two_runs, sample_dir):
     assert_same_rows(log, expected_rows(sample_dir, "conversion_load_audit"))
 
 
+def test_a_repeated_upsert_changes_no_stored_value(spark, sample_dir, out_dir):
+    JOBS["conversions_upsert"](spark, sample_dir, out_dir)
+    again = JOBS["conversions_upsert"](spark, sample_dir, out_dir)
+    assert again.where("action = 'inserted'").isEmpty()
+    stored = Warehouse(spark, out_dir, "attributions").read(ATTRIBUTIONS)
+    assert_same_rows(stored, expected_rows(sample_dir, "conversions_upsert"))
+
+
 def test_mailed_conversions(in_two_runs, spark, sample_dir):
     warehouse = in_two_runs(
         "mail_conversions_load", "mail_conversions", mail_date=date(2025, 3, 28)

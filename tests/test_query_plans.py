@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.jobs import JOBS
-from tallyshelf.operators.joins import broadcast_if_small, enrich, excluding, lookup, matching
+from tallyshelf.operators.joins import enrich, excluding, lookup, matching, matching_few
 from tallyshelf.session import shared_folder
 from tests.helpers import settings
 
@@ -50,8 +50,10 @@ def test_a_hot_key_in_the_dimension_is_split(spark, hot_rows, small_thresholds):
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark, hot_rows, small_thresholds):
     keys = spark.range(10).withColumnRenamed("id", "k")
-    assert "Broadcast" in final_plan(hot_rows.join(broadcast_if_small(keys, 10), "k"))
-    assert "Broadcast" not in final_plan(hot_rows.join(broadcast_if_small(keys, 9), "k"))
+    within, beyond = (matching_few(hot_rows, keys, ["k"], max_keys=limit) for limit in (10, 9))
+    assert "Broadcast" in final_plan(within)
+    assert "Broadcast" not in final_plan(beyond)
+    assert within.count() == beyond.count() == 10_006
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):

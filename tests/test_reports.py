@@ -196,7 +196,7 @@ def test_watchlist_reports_cells_that_are_not_skus(spark, landing, out_dir):
     cells = [["", "", text] for text in ("1", "2", " 007.0", "n/a", " ")]
     landing.add("sheet_rows", sheet("watchlist", *cells, ["short"]))
     assert values(JOBS["watchlist_skus"](spark, landing.dir, out_dir), "sku") == [(7,)]
-    rejects = report_rows(spark, f"{out_dir}/watchlist_skus", "rejects")
+    rejects = report_rows(spark, f"{out_dir}/watchlist_rejects", "cells")
     assert [row["cell"] for row in rejects] == ["n/a"]
 
 

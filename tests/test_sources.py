@@ -18,7 +18,7 @@ from tallyshelf.sources.database import read_database
 from tallyshelf.sources.gzip_json import read_gzip_json
 from tallyshelf.sources.mail import csv_records, list_attachments, read_csv_files
 from tallyshelf.sources.pages import PagedResponses
-from tallyshelf.sources.sheets import DAY, MONEY, SheetColumn, read_sheet_folder
+from tallyshelf.sources.sheets import DAY, MONEY, SheetColumn, read_sheet_folder, unreadable_cells
 from tallyshelf.sources.tables import SCHEMAS
 from tests.helpers import frame, values
 
@@ -105,13 +105,15 @@ def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
         SheetColumn("Day", "day", DAY),
         SheetColumn("Cost", "cost", MONEY),
     ]
-    reject = {"column_name": "Cost", "cell": "#N/A", "expected": "number"}
-    assert values(read_sheet_folder(spark, str(tmp_path), columns).drop("path")) == [
-        (" z", None, 0.0, []),
-        ("b", None, 1200.0, []),
-        ("c", None, None, [reject]),
-        ('x,\n"y"', date(2025, 3, 31), 0.0, []),
+    rows = read_sheet_folder(spark, str(tmp_path), columns)
+    assert values(rows, "name", "day", "cost") == [
+        (" z", None, 0.0),
+        ("b", None, 1200.0),
+        ("c", None, None),
+        ('x,\n"y"', date(2025, 3, 31), 0.0),
     ]
+    rejects = values(unreadable_cells(rows, columns), "name", "column_name", "cell", "expected")
+    assert rejects == [("c", "Cost", "#N/A", "number")]
     (tmp_path / "d.csv").write_text('name\n"never closed')
     with pytest.raises(Exception, match="d.csv: bad_quoting"):
         read_sheet_folder(spark, str(tmp_path), columns).collect()
