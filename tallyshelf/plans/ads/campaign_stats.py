@@ -11,7 +11,7 @@ from tallyshelf.operators.history import ADDED_BY, REMOVED_BY, replace_by_key
 from tallyshelf.operators.joins import lookup
 from tallyshelf.operators.ordering import with_ordinal
 from tallyshelf.plans.ads.campaigns import RECORD_ORDER, name_dictionary, report_records
-from tallyshelf.session import checkpoint
+from tallyshelf.session import checkpoint, concurrently
 from tallyshelf.sinks.tables import Table
 from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.pages import COMPLETE, PagedResponses
@@ -72,14 +72,18 @@ def refresh_campaign_stats(
     if not pulls:
         return
     window = timedelta(days=window_days)
-    pages = PagedResponses(responses.where("endpoint = 'report'"))
+    pages, names = concurrently(
+        warehouse.spark,
+        [
+            lambda: PagedResponses(responses.where("endpoint = 'report'")),
+            lambda: name_dictionary(responses.where("endpoint = 'campaigns'")).drop("account"),
+        ],
+    )
     in_window = F.col("stat_day").cast("timestamp_ntz") >= F.col("pulled_at") - window
     records = checkpoint(report_records(pages).where(in_window))
     records = with_ordinal(records, "id", ["pulled_at", *RECORD_ORDER])
-    names = name_dictionary(responses.where("endpoint = 'campaigns'")).drop("account")
-    records = lookup(records, names, ["pulled_at", "campaign_id"]).withColumn(
-        "source", F.lit(SOURCE)
-    )
+    records = lookup(records, names, ["pulled_at", "campaign_id"])
+    records = records.withColumn("source", F.lit(SOURCE))
 
     def reaches(pull: Column) -> Column:
         return F.col("stat_day").between(F.to_date(pull - window), F.to_date(pull))

@@ -98,7 +98,8 @@ class Warehouse:
         """
         counts = sorted(rows.groupBy(batch).count().collect())
         self._landed = {str(name): count for name, count in counts}
-        wanted = [b for b, _ in counts if through is None or b <= through or self.has(b)]
+        newest = max(self._version.published_in, default="")
+        wanted = [b for b, _ in counts if through is None or b <= through or str(b) <= newest]
         for name in map(str, wanted):
             if self._landed[name] > self._version.landed.get(name, 0):
                 self._rewind(name)

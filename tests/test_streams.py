@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tallyshelf.jobs import JOBS
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.warehouse import Warehouse
+from tallyshelf.sources.tables import read_table
 from tallyshelf.streaming.attribution import FILE_RECORDS
 from tests.brute_force import mail
 from tests.expected import expected_rows
@@ -75,5 +76,12 @@ def test_days_that_land_in_pieces_are_not_lost(spark, sample_dir, landing, out_d
     assert_same_rows(result, expected_rows(sample_dir, "stream_fraud_filter"))
 
 
+def test_a_table_may_be_partitioned_by_a_column(spark, sample_dir, tmp_path):
+    reviews = read_table(spark, sample_dir, "reviews")
+    reviews.write.partitionBy("marketplace").parquet(f"{tmp_path}/reviews.parquet")
+    result = JOBS["stream_negative_reviews"](spark, str(tmp_path), files_per_batch=1)
+    assert_same_rows(result, expected_rows(sample_dir, "stream_negative_reviews"))
+
+
 def test_a_stream_without_files_has_an_empty_table(spark, landing, out_dir):
     assert JOBS["stream_review_alerts"](spark, landing.dir, out_dir).isEmpty()

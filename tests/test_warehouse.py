@@ -19,8 +19,8 @@ FACTS = Table("facts", "run int, day date, k string", by_day="day", unique=["day
 NOTES = Table("notes", "run int, note string")
 
 
-def load_facts(warehouse: Warehouse, rows: list[tuple]) -> None:
-    runs, rows = warehouse.pending(frame(warehouse.spark, FACTS.columns, rows), "run")
+def load_facts(warehouse: Warehouse, rows: list[tuple], through: int | None = None) -> None:
+    runs, rows = warehouse.pending(frame(warehouse.spark, FACTS.columns, rows), "run", through)
     if runs:
         history = replace_by_key(rows, "run", ["day", "k"], warehouse.read(FACTS, days_of=rows))
         with warehouse.load(runs) as load:
@@ -88,6 +88,14 @@ def test_late_rows_reload_from_their_batch_on(spark, out_dir, publish_each):
         after_loading([(1, MON, "a"), (1, WED, "d")])
 
 
+def test_reloading_an_early_batch_brings_the_later_ones_back(spark, out_dir):
+    landed = [(1, MON, "a"), (3, WED, "a")]
+    load_facts(Warehouse(spark, out_dir, "job"), landed)
+    landed += [(1, MON, "b"), (2, TUE, "a")]
+    load_facts(Warehouse(spark, out_dir, "job"), [*landed, (4, WED, "a")], through=1)
+    assert values(Warehouse(spark, out_dir, "job").read(FACTS)) == sorted(landed)
+
+
 def test_no_table_changes_if_one_of_them_fails(spark, out_dir):
     warehouse = Warehouse(spark, out_dir, "job")
     doomed = spark.range(1).select(F.lit(1).alias("run"), F.raise_error("disk full").alias("note"))
