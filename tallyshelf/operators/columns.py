@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty."""
-    return spark.range(0).drop("id").to(schema).limit(0)
+    return spark.sql("VALUES (0)").limit(0).select().to(schema.toNullable())
 
 
 def union_all(*tables: DataFrame) -> DataFrame:

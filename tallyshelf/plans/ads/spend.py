@@ -37,8 +37,8 @@ def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
         _channel("social", social, "run_date", "amount_spent", "link_clicks", "purchases"),
         _channel("video", video, "run", "spend", "clicks", "conversion"),
     )
-    site = SITE.rows(sheets).groupBy(F.col("site_date").alias("ad_date"))
-    site = site.agg(F.max_by("revenue", "run_date").alias("site_revenue"))
+    site = SITE.rows(sheets).withColumnRenamed("site_date", "ad_date")
+    site = site.groupBy("ad_date").agg(F.max_by("revenue", "run_date").alias("site_revenue"))
     days = lookup(days, site, ["ad_date"])
     return days.withColumn("spend_share", F.try_divide("spend", "site_revenue"))
 

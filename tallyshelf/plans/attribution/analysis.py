@@ -9,11 +9,10 @@ from tallyshelf.plans.attribution.feeds import (
     CONVERSION_KEY,
     DELIVERY_ORDER,
     DEVICE,
-    POSTATTR_FRAUD,
-    REALTIME_FRAUD,
     activation_events,
     activations,
     fraud_reports,
+    reported_devices,
 )
 from tallyshelf.plans.attribution.fraud_filter import RETENTION_DAYS, replay
 from tallyshelf.sources.tables import read_table
@@ -49,25 +48,17 @@ def fraud_leaks(
     The report came too long after the install, or had expired when the conversion arrived.
     """
     feeds = read_table(spark, data_dir, "attribution_rows")
-    reported = fraud_reports(feeds).groupBy(DEVICE)
-    reported = reported.agg(
-        F.min("feed_date").alias("first_reported"), F.count("*").alias("reports")
-    )
     payee = ["media_source", "partner"]
     clean = replay(feeds, retention_days, *payee).clean.select(*CONVERSION_KEY, *payee)
-    return clean.join(reported, DEVICE)
+    return clean.join(reported_devices(feeds), DEVICE).drop("realtime", "postattr")
 
 
 def fraud_rate_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of activated devices ever reported as fraud, by their first source and site."""
     feeds = read_table(spark, data_dir, "attribution_rows")
     origins = activation_events(feeds).select(DEVICE, *DELIVERY_ORDER, "media_source", "site_id")
-    reported = fraud_reports(feeds).groupBy(DEVICE)
-    reported = reported.agg(
-        F.bool_or(F.col("feed") == REALTIME_FRAUD).alias("realtime"),
-        F.bool_or(F.col("feed") == POSTATTR_FRAUD).alias("postattr"),
-    )
-    devices = first_per(origins, [DEVICE], DELIVERY_ORDER).join(reported, DEVICE, "left")
+    origins = first_per(origins, [DEVICE], DELIVERY_ORDER)
+    devices = origins.join(reported_devices(feeds), DEVICE, "left")
     sources = devices.groupBy("media_source", "site_id").agg(
         F.count("*").alias("devices"),
         F.count_if("realtime").alias("realtime_devices"),
@@ -89,8 +80,8 @@ def fraud_report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("blocked_reason").alias("reason"),
         F.date_diff("feed_date", F.to_date("install_time")).alias("delay_days"),
     )
-    delays = first_per(reports, [DEVICE], DELIVERY_ORDER).groupBy("reason", "delay_days")
-    delays = delays.agg(F.count("*").alias("devices"))
+    firsts = first_per(reports, [DEVICE], DELIVERY_ORDER)
+    delays = firsts.groupBy("reason", "delay_days").agg(F.count("*").alias("devices"))
     reason, devices = Window.partitionBy("reason"), F.sum("devices")
     share = devices.over(reason.orderBy("delay_days")) / devices.over(reason)
     return delays.withColumn("share_so_far", share)

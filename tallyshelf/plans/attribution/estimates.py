@@ -39,11 +39,11 @@ def approx_campaign_devices(
     feeds = read_table(spark, data_dir, "attribution_rows")
     days, feeds = warehouse.pending(feeds, "feed_date", feed_date)
     if days:
-        sketches = conversions(feeds).groupBy("feed_date", *keys)
-        sketches = sketches.agg(
-            F.count("*").alias("conversions"), F.hll_sketch_agg(DEVICE, _HLL_LOG_SIZE).alias(
-                "sketch"
-            )
+        sketch = F.hll_sketch_agg(DEVICE, _HLL_LOG_SIZE)
+        sketches = (
+            conversions(feeds)
+            .groupBy("feed_date", *keys)
+            .agg(F.count("*").alias("conversions"), sketch.alias("sketch"))
         )
         with warehouse.load(days) as load:
             load.append(DEVICE_SKETCHES, sketches, "feed_date")

@@ -76,6 +76,17 @@ def fraud_reports(feeds: DataFrame) -> DataFrame:
     )
 
 
+def reported_devices(feeds: DataFrame) -> DataFrame:
+    """Every device ever reported as fraud: when first, how often, and by which feeds."""
+    reports = fraud_reports(feeds)
+    return reports.groupBy(DEVICE).agg(
+        F.min("feed_date").alias("first_reported"),
+        F.count("*").alias("reports"),
+        F.bool_or(F.col("feed") == REALTIME_FRAUD).alias("realtime"),
+        F.bool_or(F.col("feed") == POSTATTR_FRAUD).alias("postattr"),
+    )
+
+
 def _of_devices(feeds: DataFrame, *names: str) -> DataFrame:
     rows = feeds.where(F.col("feed").isin(*names) & ~is_blank(DEVICE))
     return rows.withColumn(DEVICE, normalize_id(DEVICE))

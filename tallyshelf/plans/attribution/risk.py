@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.times import parse_time, seconds_between
 from tallyshelf.operators.classifier import TokenClassifier, held_out_quality
 from tallyshelf.operators.grouping import first_per
-from tallyshelf.plans.attribution.feeds import DELIVERY_ORDER, DEVICE, conversions, fraud_reports
+from tallyshelf.plans.attribution.feeds import DELIVERY_ORDER, DEVICE, conversions, reported_devices
 from tallyshelf.plans.common import REPORT_DAY
 from tallyshelf.session import checkpoint, output_folder
 from tallyshelf.sinks.reports import new_edition, write_metrics, write_table
@@ -32,7 +32,7 @@ def fraud_risk_model(
     """
     feeds = read_table(spark, data_dir, "attribution_rows")
     sightings = conversions(feeds).select(DEVICE, *DELIVERY_ORDER, *_TRAITS, *_TIMES)
-    reports = fraud_reports(feeds).groupBy(DEVICE).agg(F.min("feed_date").alias("reported_on"))
+    reports = reported_devices(feeds).withColumnRenamed("first_reported", "reported_on")
     devices = first_per(sightings, [DEVICE], DELIVERY_ORDER).join(reports, DEVICE, "left")
     first_seen, traits = F.col("feed_date").alias("first_seen"), device_traits().alias("traits")
     devices = checkpoint(devices.select(DEVICE, first_seen, "reported_on", traits))

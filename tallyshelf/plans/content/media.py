@@ -28,8 +28,8 @@ def media_gaps(has_video: Column, has_photo: Column, as_of: date) -> list[Column
 
 def media_gap_report(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """Whether each shipped WB card has photos and video, and for how long it has lacked them."""
-    cards = read_table(spark, data_dir, "wb_cards").groupBy(F.col("wb_id").alias("sku"))
-    cards = cards.agg(
+    cards = read_table(spark, data_dir, "wb_cards")
+    cards = cards.groupBy(F.col("wb_id").alias("sku")).agg(
         F.min_by(mentions("media", "jpg"), "card_id").alias("photo"),
         F.min_by(mentions("media", "mp4"), "card_id").alias("video"),
     )

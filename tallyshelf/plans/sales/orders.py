@@ -70,11 +70,11 @@ def daily_units(order_lines: DataFrame) -> DataFrame:
 
 def order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered and returned units by marketplace, block and brand, with subtotals and a total."""
+    lines = read_table(spark, data_dir, "order_lines")
     keys = ["marketplace", "block", "brand"]
     operation, qty = F.col("operation"), F.col("qty")
     # A rollup copies its input once per level, so it gets one row per item instead of every line.
-    items = read_table(spark, data_dir, "order_lines").groupBy(*keys, "item_code")
-    items = items.agg(
+    items = lines.groupBy(*keys, "item_code").agg(
         F.count("*").alias("lines"),
         F.sum(F.when(operation == ORDER, qty)).alias("ordered"),
         F.sum(F.when(operation == RETURN, F.abs(qty))).alias("returned"),

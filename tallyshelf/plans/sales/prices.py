@@ -37,8 +37,11 @@ def revenue_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines.select("marketplace", parse_sku(sku_text()).alias("sku"), "ordered_at", "qty")
     moments = lines.groupBy(*LISTING, "ordered_at").agg(F.sum("qty").alias("qty")).dropna()
 
-    cards = read_table(spark, data_dir, "ozon_cards").groupBy(F.col("fbo_sku").alias("sku"))
-    cards = cards.agg(F.min_by("product_id", "card_id").alias("product_id"))
+    cards = (
+        read_table(spark, data_dir, "ozon_cards")
+        .groupBy(F.col("fbo_sku").alias("sku"))
+        .agg(F.min_by("product_id", "card_id").alias("product_id"))
+    )
     listing_id = by_marketplace(F.col("sku"), F.col("product_id"))
     moments = lookup(moments, cards, ["sku"]).withColumn("listing_id", listing_id)
 

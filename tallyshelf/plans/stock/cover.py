@@ -117,8 +117,11 @@ def _velocity_and_stock(demand: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per listing. A line moves every SKU written on it, whichever marketplace it came from."""
     skus = F.create_map(F.lit(WB), parse_sku("wb_id"), F.lit(OZON), parse_sku("ozon_sku"))
     sold = demand.where("units IS NOT NULL").select(F.explode(skus).alias(*LISTING), "units")
-    totals = union_all(sold, _stock_rows(inventory)).groupBy(*LISTING)
-    totals = totals.agg(F.sum("units").alias("units"), F.sum("stock").alias("stock"))
+    totals = (
+        union_all(sold, _stock_rows(inventory))
+        .groupBy(*LISTING)
+        .agg(F.sum("units").alias("units"), F.sum("stock").alias("stock"))
+    )
     velocity = rounded_ratio("units", F.lit(VELOCITY_DAYS))
     return totals.select(*LISTING, velocity.alias("velocity"), "stock")
 

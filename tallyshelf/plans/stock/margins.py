@@ -55,8 +55,8 @@ def wb_offers(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
         F.col("wb_id").alias("sku"),
         F.when(has_photo, F.struct("card_id", "name", "media")).alias("card"),
     )
-    known = union_all(prices, costs, cards).dropna(subset="sku").groupBy("sku")
-    known = known.agg(
+    mentions = union_all(prices, costs, cards).dropna(subset="sku")
+    known = mentions.groupBy("sku").agg(
         F.max("quote").alias("quote"), F.min("costs").alias("costs"), F.min("card").alias("card")
     )
     price = discounted_price(F.col("quote.price"), F.col("quote.discount"))
@@ -95,8 +95,5 @@ def ozon_offers(spark: SparkSession, data_dir: str) -> DataFrame:
         returns=F.col("return_share"),
         buyouts=F.col("buyout_share"),
     )
-    return offers.select(
-        "sku", "product_id", "card_name", "image", "price", "fee", "base_fee", margin.alias(
-            "margin"
-        )
-    )
+    shown = ["sku", "product_id", "card_name", "image", "price", "fee", "base_fee"]
+    return offers.select(*shown, margin.alias("margin"))

@@ -18,6 +18,8 @@ SHEET_KEYS = {
 def survivors(table: list[dict], batch: list[dict], keys) -> list[dict]:
     """The rows that a batch which replaces by key sets leaves in the table."""
     sets = {key: {row[key] for row in batch} - {None, "", " "} for key in keys}
+    if keys == SHEET_KEYS["product_dictionary"]:
+        sets = {key: set(filter(str.strip, texts)) for key, texts in sets.items()}
     return [row for row in table if not all(row[key] in sets[key] for key in keys)]
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.jobs import JOBS
+from tallyshelf.operators.columns import empty_table
 from tallyshelf.operators.joins import enrich, excluding, lookup, matching, matching_few
 from tallyshelf.session import shared_folder
 from tests.helpers import settings
@@ -56,6 +57,11 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, hot_rows, small_threshol
     assert within.count() == beyond.count() == 10_006
 
 
+def test_joins_with_a_table_that_was_never_written_are_planned_away(spark, hot_rows):
+    stored = empty_table(spark, hot_rows.schema)
+    assert "Join" not in str(excluding(stored, hot_rows, ["k"])._jdf.queryExecution().sparkPlan())
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(JOBS["daily_sales_trend"](spark, sample_dir))
