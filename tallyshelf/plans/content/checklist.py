@@ -45,9 +45,9 @@ def content_rating_report(
     """
     details = ["mp_article", "legal_entity", "line"]
     shipped = first_shipments(spark, data_dir).drop("row_id", "barcode").dropna(subset=details)
-    ratings = _latest_ratings(
-        read_responses(spark, data_dir, "rating"), {**CONDITIONS, **conditions}
-    )
+    # The days without media rest on two of the usual conditions, whichever are shown.
+    flagged = {**CONDITIONS, **conditions}
+    ratings = _latest_ratings(read_responses(spark, data_dir, "rating"), flagged)
     checklists = lookup(first_per(shipped, ["sku", "brand"], details), ratings, ["sku"], "inner")
     checklists = checklists.select(
         "sku",

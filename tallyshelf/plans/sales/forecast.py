@@ -1,7 +1,8 @@
 """A week's demand per item, forecast better than the velocity that stock cover uses."""
 
+import math
 from datetime import date, timedelta
-from statistics import fmean
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from tallyshelf.sources.tables import read_table
 
 HORIZON_DAYS = 7
 
+# A weekday's usual volume is its median over this many weeks, which a one-off sale cannot move.
+_USUAL_WEEKS = 5
+
 
 def demand_forecast(
     spark: SparkSession,
@@ -27,33 +31,20 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast each item's ordered units for the week from ``first_day``, and report the error.
 
-    The forecast is the item's level, an average in which a day's weight halves every
-    ``half_life_days``, times a weekday factor learned from all items together. Only earlier
-    orders inform it. ``actual`` is what was then ordered, and ``baseline`` is the plain velocity.
+    The forecast is the weekday's usual volume times the item's share of all orders, in which a
+    day's weight halves every ``half_life_days``. Only earlier orders inform it. ``actual`` is what
+    was then ordered, and ``baseline`` is the plain velocity.
     """
     lines = read_table(spark, data_dir, "order_lines").where("qty IS NOT NULL")
-    days = checkpoint(
-        daily_units(lines).withColumn("age", F.date_diff(F.lit(first_day), "order_date"))
-    )
-    past = days.where("age > 0")
-
-    totals = dict(past.groupBy("age").sum("units").collect())
-    by_age = _weekly_pattern(totals)
-    decay = 0.5 ** (1 / half_life_days)
-    exposure = sum(decay**age * by_age[age % 7] for age in totals)
-
-    age, units = F.col("age"), F.col("units")
-    level = F.try_divide(F.sum(F.pow(decay, age) * units), F.lit(exposure))
-    velocity = F.sum(F.when(age <= VELOCITY_DAYS + 1, units).otherwise(0)) / VELOCITY_DAYS
-    items = past.groupBy("item_code").agg(level.alias("level"), velocity.alias("baseline"))
-    week = items.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(1 - HORIZON_DAYS))))
-    factor = F.get(constant_array(by_age, "double"), F.pmod(age, F.lit(7)))
+    age = F.date_diff(F.lit(first_day), "order_date")
+    days = checkpoint(daily_units(lines).withColumn("age", age))
+    week = _next_week(days.where("age > 0"), decay=0.5 ** (1 / half_life_days))
     forecast = week.join(days.where("age <= 0"), ["item_code", "age"], "left").select(
         "item_code",
-        F.date_sub(F.lit(first_day), age).alias("forecast_date"),
-        F.zeroifnull(units).alias("actual"),
+        F.date_sub(F.lit(first_day), "age").alias("forecast_date"),
+        F.zeroifnull("units").alias("actual"),
         "baseline",
-        F.greatest(F.col("level") * factor, F.lit(0.0)).alias("forecast"),
+        "forecast",
     )
 
     with new_edition(spark, output_folder(spark, out_dir, "demand_forecast")) as edition:
@@ -68,8 +59,23 @@ def demand_forecast(
     return forecast
 
 
-def _weekly_pattern(totals: dict[int, int]) -> list[float]:
-    """How each of the seven weekdays compares with an average day, indexed by age modulo 7."""
-    average = fmean(totals.values()) if totals else 0
-    weekdays = ([units for age, units in totals.items() if age % 7 == day] for day in range(7))
-    return [max(fmean(seen) / average, 0.0) if seen and average > 0 else 1.0 for seen in weekdays]
+def _next_week(past: DataFrame, decay: float) -> DataFrame:
+    """Each item's two predictions for the days of ``age`` 0 and below, from those above."""
+    totals = dict(past.groupBy("age").sum("units").collect())
+    weighted_total = math.fsum(decay**age * total for age, total in totals.items())
+
+    age, units = F.col("age"), F.col("units")
+    share = F.try_divide(F.sum(F.pow(decay, age) * units), F.lit(weighted_total))
+    velocity = F.sum(F.when(age <= VELOCITY_DAYS + 1, units).otherwise(0)) / VELOCITY_DAYS
+    items = past.groupBy("item_code").agg(share.alias("share"), velocity.alias("baseline"))
+
+    week = items.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(1 - HORIZON_DAYS))))
+    volume = F.get(constant_array(_usual_volumes(totals), "double"), F.pmod(age, F.lit(7)))
+    return week.withColumn("forecast", F.greatest(F.col("share") * volume, F.lit(0.0)))
+
+
+def _usual_volumes(totals: dict[int, int]) -> list[float]:
+    """The units of each weekday, by age modulo 7. One not yet seen is taken to be like the rest."""
+    ages = range(1, min(max(totals, default=1), 7 * _USUAL_WEEKS) + 1)
+    weekdays = ([age for age in ages if age % 7 == day] or ages for day in range(7))
+    return [median(totals.get(age, 0) for age in weekday) for weekday in weekdays]

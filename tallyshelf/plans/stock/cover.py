@@ -18,8 +18,8 @@ from tallyshelf.sources.tables import read_table
 # Velocity divides by this many days, though it also counts the report day so far.
 VELOCITY_DAYS = 3
 
-# Main warehouses are those whose name starts with the word for "main".
-MAIN_WAREHOUSE_PATTERN = "Основной%"
+# Main warehouses are those whose name starts with the word for "main", in any case.
+MAIN_WAREHOUSE_PATTERN = r"(?iu)\AОсновной"
 
 DEMAND_KEY = ("marketplace", "wb_id", "ozon_sku", "barcode")
 
@@ -87,7 +87,7 @@ def supply_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     receipts = (
         inventory.where("ledger = 'receipt' AND qty IS NOT NULL")
-        .where(F.col("warehouse").ilike(MAIN_WAREHOUSE_PATTERN))
+        .where(F.col("warehouse").rlike(MAIN_WAREHOUSE_PATTERN))
         .groupBy(F.col("article").alias("item_code"), "warehouse")
         .agg(F.sum("qty").alias("qty"))
         .select("item_code", F.struct("warehouse", "qty").alias("receipt"))

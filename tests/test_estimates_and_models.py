@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from statistics import fmean
 
@@ -186,6 +186,20 @@ def test_forecast_beats_the_velocity_without_seeing_the_week(spark, sample_dir,
     assert blind == pytest.approx([row[-1] for row in values(forecast)])
 
 
+def test_forecast_follows_the_weekdays_and_ignores_a_one_off_sale(spark, landing):
+    days = [datetime(2025, 3, 24) - timedelta(days=n) for n in range(35)]
+    volume = {day: 8 if day.weekday() == 5 else 4 for day in days} | {datetime(2025, 3, 19): 400}
+    sold = [
+        (item, day, volume[day] * part // 4) for day in days for item, part in zip("ab", (1, 3))
+    ]
+    landing.add(
+        "order_lines",
+        [{"operation": "Заказ", "item_code": i, "ordered_at": t, "qty": n} for i, t, n in sold],
+    )
+    forecast = [row[-1] for row in values(JOBS["demand_forecast"](spark, landing.dir))]
+    assert forecast == pytest.approx([1, 1, 1, 1, 2, 1, 1, 3, 3, 3, 3, 6, 3, 3])
+
+
 def test_complaint_topics_are_found_per_brand(spark, landing):
     # Made-up reviews: the SKU, its rating, the text, and how many people wrote that.
     written = [

@@ -1,4 +1,4 @@
-"""Column expressions on hand-picked values."""
+"""Column expressions on hand-picked values. The malformed ones are made up for the tests."""
 
 import random
 from datetime import date, datetime

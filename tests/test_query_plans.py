@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyshelf.jobs import JOBS
 from tallyshelf.operators.columns import empty_table
 from tallyshelf.operators.joins import enrich, excluding, lookup, matching, matching_few
+from tallyshelf.operators.ordering import with_ordinal
 from tallyshelf.session import shared_folder
-from tests.helpers import settings
+from tests.helpers import settings, values
 
 
 def final_plan(result: DataFrame) -> str:
@@ -87,6 +88,13 @@ def test_costly_steps_are_not_repeated(spark, sample_dir, job, step, times):
     assert final_plan(JOBS[job](spark, sample_dir)).count(step) == times
 
 
+def test_ordinals_survive_the_loss_of_all_shuffle_output(spark, hot_rows, like_a_cluster):
+    numbered = with_ordinal(hot_rows.distinct(), "place", ["k", "v"])
+    jvm = spark._jvm.org.apache.spark.SparkEnv.get()
+    jvm.mapOutputTracker().removeOutputsOnExecutor(jvm.executorId())
+    assert [place for *_, place in values(numbered)] == list(range(1, 30_001))
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
 

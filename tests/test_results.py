@@ -6,9 +6,11 @@ import pytest
 
 from tallyshelf.jobs import JOBS
 from tallyshelf.session import checkpoint
+from tallyshelf.sources.mail import FILE_KEY
 from tallyshelf.sources.tables import SCHEMAS
+from tests.brute_force import mail
 from tests.expected import EXACT_JOBS, expected_rows
-from tests.helpers import Landing, assert_same_rows
+from tests.helpers import Landing, assert_same_rows, landed_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -26,15 +28,11 @@ def results(spark, request):
     def run(job: str, data_dir: str):
         return checkpoint(JOBS[job](spark, data_dir))
 
-    cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(item.callspec.params["job"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
-            (case["job"], case["data"]): pool.submit(
-                run, case["job"], request.getfixturevalue(case["data"])
-            )
-            for case in cases
+            (job, data): pool.submit(run, job, request.getfixturevalue(data)) for job, data in cases
         }
         pool.shutdown(cancel_futures=True)
 
@@ -55,3 +53,12 @@ def test_runs_on_empty_tables(results, empty_dir, job, data):
         assert_same_rows(result, expected_rows(empty_dir, job))
     else:
         assert result.count() == (1 if "level" in result.columns else 0)
+
+
+def test_every_attachment_is_either_read_or_skipped(spark, rough_dir):
+    messages = landed_rows(rough_dir, "mail_messages")
+    read = {tuple(file[name] for name in FILE_KEY) for file in mail.readable_files(messages)}
+    skipped = set(values(JOBS["mail_skipped_files"](spark, rough_dir), *FILE_KEY))
+    attached = {(part["message_id"], part["position"]) for part in mail.attachments(messages)}
+    assert not read & skipped
+    assert {key[:2] for key in read | skipped} == attached
