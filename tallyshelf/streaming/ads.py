@@ -1,5 +1,7 @@
 """Advertising tables that follow the pulls as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ def stream_campaign_refresh(
     warehouse = Warehouse(spark, out_dir, "campaign_stats", publish_each=False)
     stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
     stream = stream.where(F.col("endpoint").isin(*ENDPOINTS)).drop("gz_body")
-    landed = read_responses(spark, data_dir, *ENDPOINTS)
-    run_deliveries(stream, landed, "pulled_at", warehouse, refresh_campaign_stats)
+    read_landed = partial(read_responses, spark, data_dir, *ENDPOINTS)
+    run_deliveries(stream, read_landed, "pulled_at", warehouse, refresh_campaign_stats)
     return warehouse.read(CAMPAIGN_STATS)
 
 
@@ -37,6 +39,6 @@ def stream_sponsored_refresh(
     warehouse = Warehouse(spark, out_dir, "sponsored_ads", publish_each=False)
     stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
     stream = stream.where("endpoint = 'sponsored'").drop("body")
-    landed = read_responses(spark, data_dir, "sponsored")
-    run_deliveries(stream, landed, "pulled_at", warehouse, refresh_sponsored_ads)
+    read_landed = partial(read_responses, spark, data_dir, "sponsored")
+    run_deliveries(stream, read_landed, "pulled_at", warehouse, refresh_sponsored_ads)
     return warehouse.read(SPONSORED_ADS)

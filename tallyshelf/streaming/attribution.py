@@ -1,5 +1,7 @@
 """Conversions, fraud and report mail as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.operators.columns import union_all
@@ -48,8 +50,8 @@ def stream_fraud_filter(
     """
     warehouse = Warehouse(spark, out_dir, "conversions", publish_each=False)
     stream = stream_table(spark, data_dir, "attribution_rows", files_per_batch)
-    landed = read_table(spark, data_dir, "attribution_rows")
-    run_deliveries(stream, landed, "feed_date", warehouse, filter_pending_days)
+    read_landed = partial(read_table, spark, data_dir, "attribution_rows")
+    run_deliveries(stream, read_landed, "feed_date", warehouse, filter_pending_days)
     return warehouse.read(CLEAN_CONVERSIONS)
 
 

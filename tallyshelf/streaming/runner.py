@@ -16,7 +16,7 @@ from tallyshelf.sinks.warehouse import Warehouse
 
 def run_deliveries(
     stream: DataFrame,
-    landed: DataFrame,
+    read_landed: Callable[[], DataFrame],
     delivery: str,
     warehouse: Warehouse,
     load_pending: Callable[[Warehouse, DataFrame], None],
@@ -24,12 +24,12 @@ def run_deliveries(
     """Feed a batch job with pulls or days, which are told apart by the column ``delivery``.
 
     They normally arrive whole and in order, any number at once. A micro-batch that reaches back
-    into what is loaded may be a repeat or a late part, so the job then gets all ``landed`` rows
-    and works out from them what is missing.
+    into what is loaded may be a repeat or a late part, so the job then gets all the rows that have
+    landed by now, and works out from them what is missing.
     """
 
     def load(rows: DataFrame, _: int) -> None:
-        load_pending(warehouse, rows if warehouse.precedes(rows, delivery) else landed)
+        load_pending(warehouse, rows if warehouse.precedes(rows, delivery) else read_landed())
 
     _run(stream, warehouse, load)
 
