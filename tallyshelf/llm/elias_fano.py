@@ -10,7 +10,8 @@ import struct
 import numpy as np
 
 # The number of values, the low bits of each, and the bytes of the bit vector.
-_HEADER = struct.Struct("<IBI")
+_HEADER = "<IBI"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _SAMPLE_EVERY = 64
 
 # For every byte, the positions of its set bits in ascending order, then those of the others.
@@ -31,16 +32,16 @@ def encode_ascending(values: np.ndarray) -> bytes:
     highs = np.packbits(bits, bitorder="little")
     samples = ones[::_SAMPLE_EVERY].astype("<u4")
     lows = np.packbits(lows.astype(bool), bitorder="little")
-    return b"".join([_HEADER.pack(count, low_bits, len(highs)), samples, highs, lows])
+    return b"".join([struct.pack(_HEADER, count, low_bits, len(highs)), samples, highs, lows])
 
 
 class EliasFano:
     """A view of coded values that decodes only those it is asked for."""
 
     def __init__(self, code: bytes | memoryview):
-        self._count, self._low_bits, high_bytes = _HEADER.unpack_from(code)
-        self._samples = np.frombuffer(code, "<u4", -(-self._count // _SAMPLE_EVERY), _HEADER.size)
-        rest = np.frombuffer(code, np.uint8)[_HEADER.size + self._samples.nbytes :]
+        self._count, self._low_bits, high_bytes = struct.unpack_from(_HEADER, code)
+        self._samples = np.frombuffer(code, "<u4", -(-self._count // _SAMPLE_EVERY), _HEADER_BYTES)
+        rest = np.frombuffer(code, np.uint8)[_HEADER_BYTES + self._samples.nbytes :]
         self._highs, self._lows = rest[:high_bytes], rest[high_bytes:]
 
     def __len__(self) -> int:

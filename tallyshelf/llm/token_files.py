@@ -35,7 +35,8 @@ FILE_BYTES = 8 << 20
 _MAGIC = b"TOKENS01"
 # The magic word, the range, the file's ids, the ids of its range before it, its first doc id,
 # the bytes per id and the bytes of the boundaries.
-_HEADER = struct.Struct(">8sQQQqII")
+_HEADER = ">8sQQQqII"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _RANGE_AT, _TOKENS_AT = 8, 16
 _INDEX = "_index.json"
 _RANGE_BYTES = 96 << 20
@@ -47,13 +48,12 @@ class TokenFile:
     """The documents of one file, given as bytes or as a memory map."""
 
     def __init__(self, content: bytes | memoryview):
-        magic, self.range, tokens, self.start, self._first_id, width, coded = _HEADER.unpack_from(
-            content
-        )
+        header = struct.unpack_from(_HEADER, content)
+        magic, self.range, tokens, self.start, self._first_id, width, coded = header
         if magic != _MAGIC:
             raise ValueError("This is not a token file.")
-        self.ids = np.frombuffer(content, f"<u{width}", tokens, _HEADER.size)
-        rest = memoryview(content)[_HEADER.size + self.ids.nbytes :]
+        self.ids = np.frombuffer(content, f"<u{width}", tokens, _HEADER_BYTES)
+        rest = memoryview(content)[_HEADER_BYTES + self.ids.nbytes :]
         self.boundaries, self._doc_ids = EliasFano(rest[:coded]), EliasFano(rest[coded:])
 
     def __len__(self) -> int:
@@ -158,7 +158,7 @@ def _render(
     bounds = offsets_of([len(own) // width for own in ids])
     boundaries, first = encode_ascending(bounds), doc_ids[0] or 0
     steps = np.array([doc_id - first for doc_id in doc_ids if doc_id is not None], np.uint64)
-    header = _HEADER.pack(_MAGIC, number, bounds[-1], start, first, width, len(boundaries))
+    header = struct.pack(_HEADER, _MAGIC, number, bounds[-1], start, first, width, len(boundaries))
     return b"".join([header, *ids, boundaries, encode_ascending(steps)])
 
 
