@@ -55,10 +55,10 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
-def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the maximal runs of true values."""
-    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def eight_bytes(data: np.ndarray, byte_order: str) -> np.ndarray:
+    """The eight bytes from each position on as one number, with zeros beyond the end."""
+    overlapping = np.ndarray(len(data), f"{byte_order}u8", np.pad(data, (0, 8)), strides=1)
+    return overlapping.astype(np.uint64)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.bpe import decode_documents, encode_documents
 from tallyshelf.llm.frames import spread_small
+from tallyshelf.llm.licenses import fit_license_model, scan_licenses
 from tallyshelf.llm.main_text import main_text
+from tallyshelf.llm.near_duplicates import near_duplicate_components
 from tallyshelf.llm.packing import pack_documents
-from tallyshelf.llm.tables import read_documents, read_pages
+from tallyshelf.llm.quality import assess_quality
+from tallyshelf.llm.repeats import find_repeats
+from tallyshelf.llm.tables import read_documents, read_labels, read_pages
 from tallyshelf.llm.token_files import read_token_files, write_token_files
-from tallyshelf.llm.tokenizer import tokenizer_path
+from tallyshelf.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from tallyshelf.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 from tallyshelf.session import output_folder
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-
 
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
@@ -64,3 +66,44 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread_small(read_pages(spark, data_dir).select("page_id", "url", "html"))
     texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component among those that share 80% of their four-word shingles."""
+    components = near_duplicate_components(read_documents(spark, data_dir), shingle_words=4)
+    return components.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, its distance from what is usual, and whether it is kept."""
+    return assess_quality(read_documents(spark, data_dir)).drop("text_key", "origin")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out quarter."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
+    model = fit_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
+    scores = spread_small(documents).select(
+        "doc_id", held_out.alias("held_out"), toxicity_score(model).alias("score")
+    )
+    return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a checksum of what is left."""
+    found = find_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    rest = F.array_join(F.col("kept").cast("array<string>"), "").cast("binary")
+    return found.withColumn("rest", rest).select(
+        "document.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("rest")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document names, and the paragraphs that name them."""
+    documents = read_documents(spark, data_dir)
+    return scan_licenses(documents, fit_license_model(documents))
