@@ -10,6 +10,8 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyshelf.llm.arrays import binary_array, concatenated, offsets_of, run_starts
 from tallyshelf.llm.hashing import mix
@@ -70,8 +72,9 @@ def with_repeated_keys(
     bundled = rows.groupBy("bundle")
     questions = bundled.applyInArrow(ask, "owner bigint, bundle bigint, records binary")
     answers = questions.groupBy("owner").applyInArrow(answer, "bundle bigint, records binary")
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
     return bundled.cogroup(answers.groupBy("bundle")).applyInArrow(
-        lambda bundle, own: use(bundle, RepeatedKeys(own)), schema
+        lambda bundle, own: use(bundle, RepeatedKeys(own)) if len(own) else nothing, schema
     )
 
 
