@@ -34,9 +34,9 @@ COUNTS = (
     "n_echoes",
 )
 
-# Each transformed statistic, and the deviation in it that is unremarkable in any group.
+# Each transformed statistic, and the deviation in it that is unremarkable in any group. Length
+# is not among them: a good text may be of any length.
 _STATISTICS = {
-    "ln(n_words)": 1.0,
     "ln(word_chars / n_words)": 0.1,
     "log1p(n_symbols / n_words)": 0.03,
     "log1p(n_marks / n_words)": 0.06,
