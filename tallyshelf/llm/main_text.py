@@ -11,6 +11,7 @@ itself marks as such are taken out first.
 
 import math
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -32,6 +33,9 @@ _FURNITURE_NAMES = frozenset(
 _DESCRIBING_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+# A page full of links has a low threshold, so further content also needs this share of the top sum.
+_LEAST_SHARE = 0.2
+
 # These hold the parts of a text, never the text as a whole.
 _TEXT_PARTS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
 
@@ -55,9 +59,9 @@ def extract_main_text(html: str) -> str:
     page = parse_page(html)
     nodes = _without_furniture(page.nodes)
     add_up(nodes)
-    content = _content_roots(nodes)
+    content = _whole_articles(_content_roots(nodes), nodes)
     for node in nodes:
-        if node.parent in content:
+        if node.parent in content and not _is_link_list(node):
             content.add(node)
     return " ".join(text for leaf, text in page.runs if leaf in content)
 
@@ -86,24 +90,38 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
     if not sums[best[body]]:
         return set()
 
-    path = [best[body]]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    # A page that wraps the heart in an article says itself where the content ends.
-    if article := next((node for node in path if node.tag == "article"), None):
-        return {article}
-
-    threshold = min(density[node] for node in path)
+    path = _path_to_body(best[body])
+    threshold, least_sum = min(density[node] for node in path), _LEAST_SHARE * sums[path[0]]
     roots = {path[0]}
-    for inner, outer in zip(path, path[1:]):
+    for inner, outer in pairwise(path):
         for branch in outer.children:
+            part = best.get(branch, branch)
             if branch.tag == "h1" and not branch.links:
                 roots.add(branch)
-            elif branch is not inner and density[branch] >= threshold:
-                roots.add(best.get(branch, branch))
+            elif branch is not inner and density[branch] >= threshold and sums[part] >= least_sum:
+                roots.add(part)
     return roots
 
 
+def _whole_articles(roots: set[Node], nodes: list[Node]) -> set[Node]:
+    """A page that wraps content in ``article`` says itself where that begins and ends."""
+    around = {None: None}
+    for node in nodes:
+        around[node] = around[node.parent] or (node if node.tag == "article" else None)
+    return {around[root] for root in roots} - {None} or roots
+
+
+def _path_to_body(node: Node) -> list[Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
+def _is_link_list(node: Node) -> bool:
+    return node.links >= 3 and node.link_chars >= 0.8 * node.chars
+
+
 def _without_furniture(nodes: list[Node]) -> list[Node]:
     wrappers = _content_wrappers(nodes)
     in_article = {nodes[0]: False}

@@ -33,6 +33,8 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Eight digits already lie beyond Unicode, and thousands would make the parser fail.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -61,9 +63,8 @@ class Page:
 
 def parse_page(html: str) -> Page:
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
-    builder.end_run()
     return builder.page
 
 
@@ -93,10 +94,11 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = {name: value or "" for name, value in attrs}
         if tag in _VOID or tag in ("html", "head", "body"):
-            if tag in ("br", "hr"):
-                self.handle_data(" ")
+            if tag in ("br", "hr") and not self._open.is_unread:
+                self._end_run()
+                self._open.tags += 1
         elif tag in _BLOCKS:
-            self.end_run()
+            self._end_run()
             while self._open.tag == "p" or self._open.tag in _CLOSES.get(tag, ()):
                 self._close()
             self._start(tag, values, _is_hidden(values))
@@ -108,13 +110,19 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_run()
+            self._end_run()
         if tag == "a" or tag in ("li", "p", "td", "ul", "nav"):
             self._in_link = False
         if self._open_tags[tag]:
             while self._close() != tag:
                 pass
 
+    def close(self) -> None:
+        super().close()
+        while self._open.parent:
+            self._close()
+        self._end_run()
+
     def handle_data(self, data: str) -> None:
         if not self._open.is_unread:
             self._pieces.append(data)
@@ -124,7 +132,9 @@ class _TreeBuilder(HTMLParser):
         """Browsers read ``<![...>`` as a comment, whereas the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def end_run(self) -> None:
+    def _end_run(self) -> None:
+        if self._open.is_unread:
+            return
         if text := " ".join("".join(self._pieces).split()):
             leaf = Node("", self._open, chars=len(text), tags=self._links, links=self._links)
             leaf.link_chars = min(self._link_chars, len(text))
@@ -140,6 +150,7 @@ class _TreeBuilder(HTMLParser):
         self.page.nodes.append(self._open)
 
     def _close(self) -> str:
+        self._end_run()
         closed, self._open = self._open, self._open.parent
         self._open_tags[closed.tag] -= 1
         return closed.tag
