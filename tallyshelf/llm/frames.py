@@ -6,7 +6,7 @@ the id together with a hash of the text.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName, as_column
@@ -17,6 +17,7 @@ from tallyshelf.session import output_folder
 DOCUMENT_KEY = ("doc_id", "text_key")
 
 _SMALL_BYTES_PER_CORE = 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def text_of(column: ColumnOrName = "text") -> Column:
@@ -29,8 +30,8 @@ def document_key() -> list[Column]:
 
 
 def keyed_texts(documents: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text_key``, ``text`` and any ``more`` columns, spread over all cores."""
-    return spread_small(documents.select(*document_key(), text_of().alias("text"), *more))
+    """``doc_id``, ``text_key``, ``text`` and any ``more`` columns, ready for Python tasks."""
+    return for_python(documents.select(*document_key(), text_of().alias("text"), *more))
 
 
 def wrapped(documents: DataFrame, *more: Column) -> DataFrame:
@@ -38,6 +39,22 @@ def wrapped(documents: DataFrame, *more: Column) -> DataFrame:
     return documents.select(*document_key(), *more, F.struct("*").alias("document"))
 
 
+def for_python(rows: DataFrame) -> DataFrame:
+    """``rows`` on all cores, in a session that hands Python batches of bounded size."""
+    bound_batches(rows.sparkSession)
+    return spread_small(rows)
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep Arrow batches small; no result depends on it.
+
+    The default suits narrow rows. With texts, every task would hold hundreds of megabytes outside
+    the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def spread_small(rows: DataFrame) -> DataFrame:
     """Deal an input of a few small files out to all cores; larger inputs are not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

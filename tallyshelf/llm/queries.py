@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.bpe import decode_documents, encode_documents
-from tallyshelf.llm.frames import spread_small
+from tallyshelf.llm.frames import for_python
 from tallyshelf.llm.licenses import fit_license_model, scan_licenses
 from tallyshelf.llm.main_text import main_text
 from tallyshelf.llm.near_duplicates import near_duplicate_components
@@ -63,7 +63,7 @@ def packed_pieces(
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = spread_small(read_pages(spark, data_dir).select("page_id", "url", "html"))
+    pages = for_python(read_pages(spark, data_dir).select("page_id", "url", "html"))
     texts = pages.select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     documents = read_documents(spark, data_dir).select("doc_id", "text")
     model = fit_toxicity(documents, read_labels(spark, data_dir).where(~held_out))
-    scores = spread_small(documents).select(
+    scores = for_python(documents).select(
         "doc_id", held_out.alias("held_out"), toxicity_score(model).alias("score")
     )
     return scores.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import SLICE_BYTES, binary_array, bounded_runs, offsets_of, text_slices
 from tallyshelf.llm.elias_fano import EliasFano, encode_ascending
-from tallyshelf.llm.frames import document_key, text_of, total_weight
+from tallyshelf.llm.frames import bound_batches, document_key, text_of, total_weight
 from tallyshelf.llm.tokenizer import Encoder, broadcast_tokenizer
 from tallyshelf.sinks.files import Folder
 
@@ -83,6 +83,7 @@ def write_token_files(
     one makes its file larger than ``file_bytes``, and no documents give an index without ranges.
     """
     spark = documents.sparkSession
+    bound_batches(spark)
     definition = broadcast_tokenizer(spark, tokenizer_file)
     wanted = -(-total_weight(documents, "text") // _RANGE_BYTES)
     cores = spark.sparkContext.defaultParallelism
@@ -112,6 +113,7 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids`` as little-endian 32-bit bytes."""
+    bound_batches(spark)
     index = json.loads(Folder(spark, path).read(_INDEX))
     range_starts = spark.sparkContext.broadcast(dict(index["range_starts"]))
 

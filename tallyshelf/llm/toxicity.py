@@ -22,9 +22,9 @@ from tallyshelf.llm.arrays import SLICE_BYTES, bounded_runs, offsets_of, ranges,
 from tallyshelf.llm.frames import (
     DOCUMENT_KEY,
     document_key,
+    for_python,
     hash_fraction,
     join_keys,
-    spread_small,
     store,
     text_of,
 )
@@ -155,7 +155,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below ``threshold``, each judged alone and with all its columns."""
-    return spread_small(documents).where(toxicity_score(model) < threshold)
+    return for_python(documents).where(toxicity_score(model) < threshold)
 
 
 class _Embedder:
