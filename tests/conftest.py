@@ -1,10 +1,9 @@
-import os
 from pathlib import Path
 
 import pytest
 
 from tallyshelf.session import build_session
-from tests.helpers import Landing, settings
+from tests.helpers import Landing, samples_folder, settings
 from tests.rough_data import write_rough_copy
 
 
@@ -29,7 +28,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(samples_folder() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -21,6 +21,12 @@ from tallyshelf.sources.tables import SCHEMAS
 EXPECTED_SQL = expected_sql()
 
 
+def samples_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 class Landing:
     """A data folder in which every call to :meth:`add` lands one more file."""
 

@@ -28,7 +28,8 @@ def results(spark, request):
     def run(job: str, data_dir: str):
         return checkpoint(JOBS[job](spark, data_dir))
 
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = [item for item in own if "results" in item.fixturenames]
     cases = [(item.callspec.params["job"], item.callspec.params["data"]) for item in selected]
     with ThreadPoolExecutor(6) as pool:
         yield {
@@ -61,4 +62,6 @@ def test_every_attachment_is_either_read_or_skipped(spark, rough_dir):
     skipped = set(values(JOBS["mail_skipped_files"](spark, rough_dir), *FILE_KEY))
     attached = {(part["message_id"], part["position"]) for part in mail.attachments(messages)}
     assert not read & skipped
-    assert {key[:2] for key in read | skipped} == attached
+    unreadable = {(message["message_id"], 0) for message in messages if not mail.tree_of(message)}
+    assert unreadable
+    assert {key[:2] for key in read | skipped} == attached | unreadable
