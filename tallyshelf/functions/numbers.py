@@ -9,9 +9,6 @@ from tallyshelf.functions.text import BLANK, ColumnOrName, as_column, extract_tr
 
 _UNSIGNED = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
-# Leaves six of Spark's 38 digits free, so that scaling by 10,000 drops no decimal place.
-_OPERAND = "decimal(32,14)"
-
 
 def parse_sku(text: ColumnOrName) -> Column:
     """A SKU from its spellings in exports: ``' 007'`` and ``'7.0'`` are both 7."""
@@ -39,15 +36,30 @@ def parse_money(text: ColumnOrName) -> Column:
     return parse_number_or_zero(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
 
 
-def rounded_ratio(top: ColumnOrName, bottom: ColumnOrName, *, percent: bool = False) -> Column:
-    """``top / bottom`` to one decimal, halves away from zero; null if ``bottom`` is 0.
+def rounded_ratio(top: ColumnOrName, bottom: ColumnOrName) -> Column:
+    """``top / bottom`` to one decimal, halves away from zero; null if ``bottom`` is 0."""
+    return rounded_hundredths(as_column(top), as_column(bottom) * Decimal("0.01"))
+
+
+def rounded_hundredths(top: Column, unit: Column, plus: Column | int = 0) -> Column:
+    """``top / unit`` hundredths ``plus`` a whole number of them, rounded like :func:`rounded_ratio`.
 
-    Decimal division rounds its own result, which can push a value just below a half onto it.
-    Whole-number division only cuts off digits, so the single rounding that follows is exact.
+    Decimal division rounds its own result, which can push a value just below a half onto it. So
+    only the whole part of the quotient is taken from it, and any remainder counts as half a
+    hundredth, which rounds just as it does. A result beyond 30 digits raises an error.
     """
-    top = as_column(top).try_cast(_OPERAND) * (10_000 if percent else 100)
-    bottom = F.nullifzero(as_column(bottom).try_cast(_OPERAND))
-    return F.round(F.call_function("div", top, bottom) * Decimal("0.01"), 1)
+    unit = F.nullifzero(unit)
+    rest = top % unit
+    whole = F.round(F.try_divide(top, unit) - rest / unit)
+    whole = F.when(rest.isNotNull(), F.coalesce(whole, F.raise_error("A ratio is too large.")))
+    half = (F.signum(rest) * F.signum(unit)).cast("int") * Decimal("0.5")
+    return F.round((whole + half + plus) * Decimal("0.01"), 1)
+
+
+def narrowed(number: Column, data_type: str) -> Column:
+    """A number in a type with fewer whole digits. If it does not fit, that is an error."""
+    failure = F.raise_error(F.format_string(f"%s is too large for {data_type}.", number))
+    return F.when(number.isNotNull(), F.coalesce(number.try_cast(data_type), failure))
 
 
 def plain_decimal(number: ColumnOrName) -> Column:

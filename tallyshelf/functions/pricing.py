@@ -1,7 +1,8 @@
 """Prices, fees, margins and stock cover in exact decimal arithmetic.
 
-Spark drops decimal places from a product that needs more than 38 digits. Factors are narrowed
-first, so that every product keeps all its places and only the final figure is rounded.
+Spark drops decimal places from a product that needs more than 38 digits. The formulas are arranged
+so that none does for any ``decimal(18,4)`` input, and only the final figure is rounded. Where even
+that cannot hold, they raise an error; no value becomes null for being large.
 """
 
 from decimal import Decimal
@@ -9,18 +10,15 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyshelf.functions.numbers import rounded_ratio
+from tallyshelf.functions.numbers import narrowed, rounded_hundredths, rounded_ratio
 
 # The marketplace's last-mile delivery fee: a share of the price, held between two amounts.
 LAST_MILE_RATE, LAST_MILE_MIN, LAST_MILE_MAX = Decimal("0.055"), 20, 500
 
-_AMOUNT = "decimal(24,10)"
-_FACTOR = "decimal(12,4)"
-
 
 def discounted_price(price: Column, percent: Column) -> Column:
     """A price less a percentage, unrounded."""
-    return (price * (100 - percent).try_cast(_FACTOR) * Decimal("0.01")).try_cast(_AMOUNT)
+    return price * ((100 - percent) * Decimal("0.01")).cast("decimal(19,6)")
 
 
 def last_mile_fee(price: Column) -> Column:
@@ -31,7 +29,7 @@ def last_mile_fee(price: Column) -> Column:
 
 def linear_margin(price: Column, a: Column, b: Column) -> Column:
     """Gross margin in percent, where the profit on a unit is ``price * a + b``."""
-    return rounded_ratio(_times(price, a) + b, price, percent=True)
+    return rounded_hundredths(_basis_points(b), price, plus=_basis_points(a))
 
 
 def fee_adjusted_margin(
@@ -42,8 +40,10 @@ def fee_adjusted_margin(
     Returned units are delivered too, so each unit sold saves ``1 + returns / buyouts`` fees.
     Both sides of the ratio are multiplied by ``buyouts`` to leave a single division.
     """
-    profit = _times(_times(price, a) + b, buyouts) + _times(fee_saved, buyouts + returns)
-    return rounded_ratio(profit, _times(price, buyouts), percent=True)
+    fees = narrowed(fee_saved, "decimal(14,7)") * (buyouts + returns)
+    profit = narrowed(b * buyouts, "decimal(34,8)") + fees
+    basis_point = (price * Decimal("0.0001")).cast("decimal(18,8)") * buyouts
+    return rounded_hundredths(profit, basis_point, plus=_basis_points(a))
 
 
 def days_of_cover(velocity: Column, *stocks: Column) -> Column:
@@ -51,5 +51,6 @@ def days_of_cover(velocity: Column, *stocks: Column) -> Column:
     return rounded_ratio(sum(F.zeroifnull(stock) for stock in stocks), velocity)
 
 
-def _times(amount: Column, factor: Column) -> Column:
-    return amount.try_cast(_AMOUNT) * factor.try_cast(_FACTOR)
+def _basis_points(share: Column) -> Column:
+    """Hundredths of a percent, which four decimals make a whole number of."""
+    return (share * 10_000).cast("decimal(18,0)")

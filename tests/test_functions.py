@@ -124,6 +124,11 @@ def test_margins_equal_exact_fractions(apply):
         tuple(Decimal(chance.randint(1, top)).scaleb(-4) for top in limits) for _ in range(300)
     ]
 
+    huge = (10**18 - 1, 999_999, 10**18 - 1, 10**18 - 1, 10**18 - 1, 10**15)
+    rows += [decimals(100, 0, 100_000_000, 0, 0, 1)]
+    rows += [tuple(Decimal(chance.randint(-top, top)).scaleb(-4) for top in huge) for _ in range(99)]
+    rows += [tuple(Decimal(chance.choice([-8, -3, 1, 5])) / 400 for _ in huge) for _ in range(200)]
+
     def on_wb(price, discount, a, b, *_):
         return pricing.linear_margin(pricing.discounted_price(price, discount), a, b)
 
@@ -138,6 +143,14 @@ def test_margins_equal_exact_fractions(apply):
     assert apply(on_ozon, DEC, rows) == ozon
 
 
+def test_large_figures_are_exact_or_fail_loudly(apply):
+    most = Decimal("99999999999999.9999")
+    (price,) = apply(pricing.discounted_price, DEC, [(most, -most)])
+    assert price == Fraction(most) * (1 + Fraction(most) / 100)
+    with pytest.raises(Exception, match="too large"):
+        apply(pricing.fee_adjusted_margin, DEC, [decimals(1, 1, most, 1, 1, most)])
+
+
 def test_numbers_as_text(apply):
     rows = [decimals(value) for value in ("4.0000", "6.5000", "1200", "0", "-0.0001", None)]
     assert apply(numbers.plain_decimal, DEC, rows) == ["4", "6.5", "1200", "0", "-0.0001", None]
