@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.functions.times import period_start
 from tallyshelf.operators.columns import union_all
-from tallyshelf.operators.joins import lookup
+from tallyshelf.session import checkpoint_all
 
 
 def value_periods(readings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -40,24 +40,27 @@ def asof_join(
     """Give each event the ``value`` of its key's latest change at or before its ``time``.
 
     Both tables have the keys and ``time``. Changes hold no nulls and at most one row per key and
-    time. Within a day the two are sorted into one line, so nothing is paired up. An event before
-    the day's first change takes its value from a calendar of each earlier day's closing value.
+    time. Within a day the two are sorted into one line, so nothing is paired up. Each day with
+    events opens with the value in force by then, found in a window over one row per key and day.
     """
-    changes = changes.select(*keys, time, value, F.to_date(time).alias("_day"))
-    closings = changes.groupBy(*keys, "_day").agg(F.max_by(value, time).alias(value))
-    calendars = closings.groupBy(*keys).agg(F.collect_list(F.struct("_day", value)).alias("_days"))
-
-    earlier = F.filter("_days", lambda closing: closing["_day"] < F.col("_day"))
-    events = lookup(events.withColumn("_day", F.to_date(time)), calendars, keys)
-    events = events.withColumns({"_opening": F.array_max(earlier)[value], "_is_event": F.lit(True)})
-    # Events whose key is null or never changes have no reason to meet in one task.
-    events = events.withColumn("_apart", F.when(F.isnull("_days"), F.col(time))).drop("_days")
+    day = F.to_date(time).alias("_day")
+    events, changes = checkpoint_all(events.select("*", day), changes.select(*keys, time, value, day))
+    line = union_all(events.withColumn("_is_event", F.lit(True)), changes)
+    days = line.groupBy(*keys, "_day").agg(
+        F.max_by(value, F.when(F.isnull("_is_event"), F.col(time))).alias(value),
+        F.max("_is_event").alias("_is_event"),
+    )
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    openings = days.withColumn(value, F.last(value, ignorenulls=True).over(before))
+    line = union_all(line, openings.where("_is_event").drop("_is_event"))
 
-    # A change has no event flag, so it sorts before the events of the same moment.
-    day = Window.partitionBy(*keys, "_day", "_apart").orderBy(time, "_is_event")
-    latest = F.last(value, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, 0))
-    line = union_all(events, changes).withColumn(value, F.coalesce(latest, "_opening"))
-    return line.where("_is_event").drop("_day", "_apart", "_opening", "_is_event")
+    # Events whose key is null have no reason to meet in one task.
+    apart = F.coalesce(*(F.when(F.isnull(key), F.col(time)) for key in keys))
+    # An opening has no time and a change no event flag, so both sort before the events they affect.
+    in_order = Window.partitionBy(*keys, "_day", apart).orderBy(time, "_is_event")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    line = line.withColumn(value, F.last(value, ignorenulls=True).over(so_far))
+    return line.where("_is_event").drop("_day", "_is_event")
 
 
 def _merge_runs(runs: DataFrame, within: Sequence[ColumnOrName], value: str) -> DataFrame:
