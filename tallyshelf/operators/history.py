@@ -82,9 +82,6 @@ def replace_by_key_sets(
         holders = batches.groupBy(key).agg(F.collect_set(batch).alias(name))
         if types[key] == "string":
             holders = holders.where(~is_missing(F.col(key)))
-        elif types[key] == "date":
-            # One row per day of the calendar, whatever the size of the batches.
-            holders = F.broadcast(holders)
         rows = lookup(rows, holders, [key])
     hold_all = reduce(F.array_intersect, map(F.col, holder_columns))
     return rows.withColumn(REMOVED_BY, first_later(hold_all)).drop(*holder_columns)

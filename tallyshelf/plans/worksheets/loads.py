@@ -1,7 +1,7 @@
-"""Loading the worksheets. Each run restates some recent days, and replaces rows by two key sets."""
+"""Loading the worksheets. Each run restates some recent days, and replaces rows by key sets."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -39,7 +39,7 @@ class SheetLoad:
 
     table: Table
     sheets: tuple[str, ...]
-    keys: tuple[str, str]
+    keys: Sequence[str]
     reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows
     is_missing: Callable[[Column], Column] = is_placeholder
 
@@ -59,12 +59,14 @@ class SheetLoad:
     ) -> Warehouse:
         """Load the runs that the table lacks, noting missing columns and unreadable cells."""
         warehouse = Warehouse(spark, out_dir, self.table.name)
+        warehouse.hold_to(delete_key=self.keys)
         sheet_rows = read_table(spark, data_dir, "sheet_rows")
-        runs, sheet_rows = warehouse.pending(sheet_rows, "run_date", through)
+        is_own = F.col("sheet").isin(*self.sheets)
+        runs, sheet_rows = warehouse.pending(sheet_rows, "run_date", through, is_own)
         if runs:
             typed = checkpoint(read_sheets(sheet_rows, self.sheets, self.layout))
             rows = self.reshape(typed).select(*self.table.schema.names)
-            history = checkpoint(self.history(rows, warehouse.read(self.table, days_of=rows)))
+            history = checkpoint(self.history(rows, warehouse.read(self.table, parts_of=rows)))
             incomplete = header_drift(sheet_rows, *self.sheets).where("NOT strict_ok")
             with warehouse.load(runs) as load:
                 load.apply(self.table, history)
@@ -179,14 +181,20 @@ def product_dictionary_load(
 
 
 def site_daily_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    delete_key: Sequence[str] = SITE.keys,
 ) -> DataFrame:
     """Load the site's daily revenue, visitors and orders by revenue set and day set.
 
     The sheet holds running totals, so a day's figure is its highest reading. Revenue is part of
-    the key, so a day whose revenue is restated keeps its older row too.
+    the default ``delete_key``, so a day whose revenue is restated keeps its older row too.
     """
-    return SITE.run(spark, data_dir, out_dir, run_date).read(SITE.table)
+    load = replace(SITE, keys=delete_key)
+    return load.run(spark, data_dir, out_dir, run_date).read(load.table)
 
 
 def shopping_ads_load(
@@ -204,7 +212,13 @@ def search_ads_load(
 
 
 def social_ads_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    delete_key: Sequence[str] = SOCIAL.keys,
 ) -> DataFrame:
     """Clean the money-formatted social-ads sheet, and load it by purchase-value set and day set."""
-    return SOCIAL.run(spark, data_dir, out_dir, run_date).read(SOCIAL.table)
+    load = replace(SOCIAL, keys=delete_key)
+    return load.run(spark, data_dir, out_dir, run_date).read(load.table)

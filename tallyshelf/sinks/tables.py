@@ -19,10 +19,10 @@ from tallyshelf.sinks.files import Folder
 # A batch is named by its delivery day, its pull time or its number in a stream.
 Batch = date | int
 
-_STEP, _DAY = "load_step", "load_day"
+_STEP, _PART = "load_step", "load_part"
 _UNDATED = "undated"
 
-# An append supersedes no stored day.
+# An append supersedes no stored part.
 _APPEND: Mapping[str, list[int]] = {}
 
 
@@ -30,14 +30,16 @@ _APPEND: Mapping[str, list[int]] = {}
 class Table:
     """A table's name and columns.
 
-    ``by_day`` names the column by whose date it is stored, so that a load rewrites only the days
-    it touches. ``unique`` is checked before publishing. ``weight`` names a column that says how
-    many rows each stored row stands for.
+    A load rewrites only the parts that it touches. Those are the dates of the column ``by_day``,
+    or so many ``buckets`` of the column ``by_hash``. ``unique`` is checked before publishing.
+    ``weight`` names a column that says how many rows each stored row stands for.
     """
 
     name: str
     columns: str
     by_day: str | None = None
+    by_hash: str | None = None
+    buckets: int = 1
     unique: Sequence[str] = ()
     weight: str | None = None
 
@@ -46,10 +48,19 @@ class Table:
         return StructType.fromDDL(self.columns)
 
     @property
-    def day(self) -> Column:
+    def is_split(self) -> bool:
+        return bool(self.by_day or self.by_hash)
+
+    @property
+    def part(self) -> Column:
+        if self.by_hash:
+            return F.pmod(F.xxhash64(self.by_hash), self.buckets).cast("string")
         day = F.col(self.by_day) if self.by_day else F.lit(None)
         return F.coalesce(day.cast("date").cast("string"), F.lit(_UNDATED))
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
 
 LOAD_LOG = Table(
     "load_log",
@@ -58,15 +69,15 @@ LOAD_LOG = Table(
 )
 
 
-def day_of_folder(folder: str) -> str:
+def part_of_folder(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
 class Output:
     """Rows to write, each marked with the step that publishes it.
 
-    ``rewrites`` has, for each stored day, the steps that supersede it. Without it, a step
-    supersedes the days that it writes.
+    ``rewrites`` has, for each stored part, the steps that supersede it. Without it, a step
+    supersedes the parts that it writes.
     """
 
     def __init__(self, table: Table, rows: DataFrame, rewrites: Mapping[str, list[int]] | None):
@@ -76,12 +87,12 @@ class Output:
         self._folder = f"{table.name}/{uuid.uuid4().hex}"
 
     def write(self, root: str) -> None:
-        schema = self.table.schema.add(_STEP, "long").add(_DAY, "string")
-        rows = self._rows.withColumn(_DAY, self.table.day).select(*schema.names).to(schema)
-        # Rebalancing gathers small days and logs into few files, and splits large ones over tasks.
-        if self.table.by_day or self._rewrites == _APPEND:
-            rows = rows.hint("rebalance", _STEP, _DAY)
-        rows.write.partitionBy(_STEP, _DAY).parquet(f"{root}/{self._folder}")
+        schema = self.table.schema.add(_STEP, "long").add(_PART, "string")
+        rows = self._rows.withColumn(_PART, self.table.part).select(*schema.names).to(schema)
+        # Rebalancing gathers small parts and logs into few files, and splits large ones up.
+        if self.table.is_split or self._rewrites == _APPEND:
+            rows = rows.hint("rebalance", _STEP, _PART)
+        rows.write.partitionBy(_STEP, _PART).parquet(f"{root}/{self._folder}")
 
     def check_key(self) -> None:
         repeats = key_violations(self._rows, [*self.table.unique, _STEP])
@@ -89,12 +100,12 @@ class Output:
 
     def folders_after(self, step: int, stored: list[str], root: Folder) -> list[str]:
         """The table's folders once a step is published, given those that it had before."""
-        written = root.find(f"{self._folder}/{_STEP}={step}/{_DAY}=*")
+        written = root.find(f"{self._folder}/{_STEP}={step}/{_PART}=*")
         if self._rewrites is not None:
-            superseded = {day for day, steps in self._rewrites.items() if step in steps}
+            superseded = {part for part, steps in self._rewrites.items() if step in steps}
         else:
-            superseded = set(map(day_of_folder, written)) if self.table.by_day else {_UNDATED}
-        return [folder for folder in stored if day_of_folder(folder) not in superseded] + written
+            superseded = set(map(part_of_folder, written)) if self.table.is_split else {_UNDATED}
+        return [folder for folder in stored if part_of_folder(folder) not in superseded] + written
 
 
 class Load:
@@ -120,32 +131,37 @@ class Load:
         step = F.greatest(step, F.lit(self.published_steps.start))
         self._outputs.append(Output(table, rows.withColumn(_STEP, step), _APPEND))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, or all of a table that is not stored by day."""
-        self._outputs.append(Output(table, rows.withColumn(_STEP, F.lit(len(self.batches))), None))
+    def replace(self, table: Table, rows: DataFrame, parts_of: DataFrame | None = None) -> None:
+        """Replace the parts that occur in ``rows``, or all of a table that is not split.
+
+        Where a part may lose all its rows, ``parts_of`` must have a row in every part to replace.
+        """
+        step = len(self.batches)
+        rewrites = None if parts_of is None else dict.fromkeys(table.parts_of(parts_of), [step])
+        self._outputs.append(Output(table, rows.withColumn(_STEP, F.lit(step)), rewrites))
 
     def apply(self, table: Table, history: DataFrame) -> None:
-        """Carry out a checkpointed history that holds all stored rows of the days it changes.
+        """Carry out a checkpointed history that holds all stored rows of the parts it changes.
 
-        Each step rewrites the days on which it adds or removes a row. One job writes all steps.
+        Each step rewrites the parts in which it adds or removes a row. One job writes all steps.
         """
         added = F.zeroifnull(self._step_of(history, ADDED_BY))
         removed = F.coalesce(self._step_of(history, REMOVED_BY), F.lit(len(self.batches) + 1))
         history = history.withColumns({ADDED_BY: added, REMOVED_BY: removed})
 
         size = F.sum(table.weight) if table.weight else F.count("*")
-        lifespans = history.groupBy(table.day, ADDED_BY, REMOVED_BY).agg(size)
+        lifespans = history.groupBy(table.part, ADDED_BY, REMOVED_BY).agg(size)
         appended, deleted, changed = Counter(), Counter(), defaultdict(set)
-        for day, start, end, count in lifespans.collect():
+        for part, start, end, count in lifespans.collect():
             appended[start] += count
             deleted[end] += count
             steps = (step for step in (start, end) if 1 <= step <= len(self.batches))
-            changed[day].update(max(step, self.published_steps.start) for step in steps)
+            changed[part].update(max(step, self.published_steps.start) for step in steps)
         self._log(table, appended, deleted)
 
-        rewrites = {day: sorted(steps) for day, steps in changed.items()}
-        steps_of_day = value_for(table.day, rewrites, "array<int>")
-        versions = history.withColumn(_STEP, F.explode(steps_of_day))
+        rewrites = {part: sorted(steps) for part, steps in changed.items()}
+        steps_of_part = value_for(table.part, rewrites, "array<int>")
+        versions = history.withColumn(_STEP, F.explode(steps_of_part))
         alive = versions.where(f"{ADDED_BY} <= {_STEP} AND {_STEP} < {REMOVED_BY}")
         self._outputs.append(Output(table, alive, rewrites))
 

@@ -1,6 +1,6 @@
 """Parquet tables that a job keeps between runs.
 
-Parquet cannot delete rows or swap files in one step. So a load writes the days that it changes
+Parquet cannot delete rows or swap files in one step. So a load writes the parts that it changes
 into new folders, and then a small version file that lists the folders of each table and the
 batches loaded so far. Until that file exists nothing has changed; once it does, all of the job's
 tables have. A stopped run thus loses nothing, and a repeated one finds its batch already listed.
@@ -15,28 +15,38 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.columns import empty_table
 from tallyshelf.operators.keys import DataError
 from tallyshelf.session import concurrently, output_folder
 from tallyshelf.sinks.files import Folder
-from tallyshelf.sinks.tables import Batch, Load, Output, Table, day_of_folder
+from tallyshelf.sinks.tables import Batch, Load, Output, Table, part_of_folder
 
 log = logging.getLogger(__name__)
 
 
+class _Landed(NamedTuple):
+    """A batch's number of rows, and checksums of their values and of the files that hold them."""
+
+    rows: int
+    content: str
+    files: str | None
+
+
 @dataclass(frozen=True)
 class _Version:
     """Per batch, the version that first had it and its landed rows; per table, folders and size."""
 
     number: int = 0
     published_in: dict[str, int] = field(default_factory=dict)
-    landed: dict[str, int] = field(default_factory=dict)
+    landed: dict[str, _Landed] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     sizes: dict[str, int] = field(default_factory=dict)
+    settings: dict[str, object] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -53,7 +63,17 @@ class Warehouse:
         self.folder = Folder(spark, output_folder(spark, out_dir, job))
         self._publish_each = publish_each
         self._version = self._read_version(self.folder.find_last("_versions/*.json"))
-        self._landed: dict[str, int] = {}
+        self._landed: dict[str, _Landed] = {}
+        self._settings = self._version.settings
+
+    def hold_to(self, **settings: object) -> None:
+        """Name the arguments that shape the tables. Stored ones must have been loaded with them."""
+        self._settings = json.loads(json.dumps(settings))
+        if self._version.number and self._settings != self._version.settings:
+            raise DataError(
+                f"{self.folder.path} was loaded with {self._version.settings}; "
+                f"use another folder for {self._settings}"
+            )
 
     def has(self, batch: Batch) -> bool:
         return str(batch) in self._version.published_in
@@ -69,49 +89,53 @@ class Warehouse:
         return self._version.sizes.get(table.name, 0)
 
     def read(
-        self, table: Table, *, days_of: DataFrame | None = None, after: Batch | None = None
+        self, table: Table, *, parts_of: DataFrame | None = None, after: Batch | None = None
     ) -> DataFrame:
         """A table, which is empty until it is first written.
 
-        ``days_of`` limits it to the days that occur in those rows. ``after`` reads it as it stood
-        when that batch was published.
+        ``parts_of`` limits it to the parts that those rows fall in. ``after`` reads it as it stood
+        after that batch, which is an error if the batch was only published together with later ones.
         """
         version = self._version
         if after is not None:
-            version = self._read_version(_version_file(version.published_in[str(after)]))
+            number = version.published_in.get(str(after))
+            together = (name for name, own in version.published_in.items() if own == number)
+            if max(together, default=None) != str(after):
+                raise DataError(f"No version holds the tables as they stood after {after}")
+            version = self._read_version(_version_file(number))
         folders = version.folders.get(table.name, [])
-        if folders and table.by_day and days_of is not None:
-            days = {day for (day,) in days_of.select(table.day).distinct().collect()}
-            folders = [folder for folder in folders if day_of_folder(folder) in days]
+        if folders and table.is_split and parts_of is not None:
+            parts = table.parts_of(parts_of)
+            folders = [folder for folder in folders if part_of_folder(folder) in parts]
         if not folders:
             return empty_table(self.spark, table.schema)
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
         return self.spark.read.schema(table.columns).parquet(*paths)
 
     def pending(
-        self, rows: DataFrame, batch: str, through: date | None = None
+        self, rows: DataFrame, batch: str, through: date | None = None, used: Column | None = None
     ) -> tuple[list[Batch], DataFrame]:
         """The batches up to ``through`` that are still to be loaded, in order, and their rows.
 
-        If a batch lands out of order, or has grown since it was loaded, the next load starts over
-        from the version before it. The tables so always equal a replay of what has landed.
+        If a batch lands out of order, or its ``used`` rows have changed since it was loaded, the
+        next load starts over from the version before it. A loaded batch may expire as a whole, but
+        one that has lost only some of its rows is an error.
         """
-        counts = sorted(rows.groupBy(batch).count().collect())
-        self._landed = {str(name): count for name, count in counts}
+        batches = self._survey(rows, batch, F.lit(True) if used is None else used)
         newest = max(self._version.published_in, default="")
-        wanted = [b for b, _ in counts if through is None or b <= through or str(b) <= newest]
+        wanted = [b for b in batches if through is None or b <= through or str(b) <= newest]
         for name in map(str, wanted):
-            if self._landed[name] > self._version.landed.get(name, 0):
+            loaded = self._version.landed.get(name)
+            if not loaded or loaded.content != self._landed[name].content:
                 self._rewind(name)
                 break
 
         due = [b for b in wanted if not self.has(b)]
-        if len(due) == len(counts):
+        if len(due) == len(batches):
             return due, rows
         if not due:
             return due, rows.limit(0)
-        first, last = (F.lit(str(b)).cast(rows.schema[batch].dataType) for b in (due[0], due[-1]))
-        return due, rows.where(F.col(batch).between(first, last))
+        return due, rows.where(F.col(batch).between(*_literals(rows, batch, [due[0], due[-1]])))
 
     @contextmanager
     def load(self, batches: Sequence[Batch]) -> Iterator[Load]:
@@ -125,6 +149,20 @@ class Warehouse:
         for step in load.published_steps:
             self._publish(load, step, outputs)
 
+    def _survey(self, rows: DataFrame, batch: str, used: Column) -> list[Batch]:
+        """Note what has landed. Values are read only for batches whose files are new or changed."""
+        origin = [f"_metadata.file_{field}" for field in ("path", "size", "modification_time")]
+        files = _checksum(used, origin) if rows.inputFiles() else F.max(F.lit(None))
+        loaded, unchanged = self._version.landed, []
+        for name, now in rows.groupBy(batch).agg(files).collect() if loaded else []:
+            if now and str(name) in loaded and loaded[str(name)].files == now:
+                unchanged.append(name)
+        others = rows.where(~F.col(batch).isin(_literals(rows, batch, unchanged))).groupBy(batch)
+        read = others.agg(F.count_if(used), _checksum(used, rows.columns), files).collect()
+        self._landed = {str(name): loaded[str(name)] for name in unchanged}
+        self._landed |= {str(name): _Landed(*figures) for name, *figures in read}
+        return sorted([*unchanged, *(name for name, *_ in read)])
+
     def _publish(self, load: Load, step: int, outputs: list[Output]) -> None:
         before = self._version
         folders = dict(before.folders)
@@ -133,12 +171,14 @@ class Warehouse:
             folders[output.table.name] = output.folders_after(step, stored, self.folder)
         new = [str(batch) for batch in load.batches[:step] if not self.has(batch)]
         entries = [entry for entry in load.log_entries if entry["batch"] in new]
+        published_in = before.published_in | dict.fromkeys(new, before.number + 1)
         version = _Version(
             before.number + 1,
-            before.published_in | dict.fromkeys(new, before.number + 1),
-            before.landed | {name: self._landed[name] for name in new if name in self._landed},
+            published_in,
+            before.landed | {name: now for name, now in self._landed.items() if name in published_in},
             folders,
             before.sizes | {entry["target"]: entry["rows_after"] for entry in entries},
+            self._settings,
         )
         self.folder.create(_version_file(version.number), json.dumps(asdict(version)))
         self._version = version
@@ -154,13 +194,25 @@ class Warehouse:
         sound = [number for number in now.published_in.values() if number < min(spoiled)]
         base = self._read_version(_version_file(max(sound)) if sound else None)
         for name in now.published_in.keys() - base.published_in.keys():
-            if self._landed.get(name, 0) < now.landed[name]:
-                raise DataError(f"{first} has late rows, but {name} is gone and cannot be reloaded")
-        log.warning("%s has late rows; reloading everything after version %d", first, base.number)
+            if name not in self._landed or self._landed[name].rows < now.landed[name].rows:
+                raise DataError(f"{first} has changed, but {name} lost rows and cannot be reloaded")
+        log.warning("%s has changed; reloading everything after version %d", first, base.number)
         self._version = replace(base, number=now.number)
 
     def _read_version(self, name: str | None) -> _Version:
-        return _Version(**json.loads(self.folder.read(name))) if name else _Version()
+        stored = json.loads(self.folder.read(name)) if name else {}
+        landed = {batch: _Landed(*figures) for batch, figures in stored.pop("landed", {}).items()}
+        return _Version(landed=landed, **stored)
+
+
+def _checksum(used: Column, columns: Sequence[str]) -> Column:
+    """The same for the same rows in any order. Hashing skips nulls, so their places are added."""
+    row_hash = F.when(used, F.xxhash64(*columns, *map(F.isnull, columns)))
+    return F.zeroifnull(F.sum(row_hash.cast("decimal(20)"))).cast("string")
+
+
+def _literals(rows: DataFrame, batch: str, batches: Sequence[Batch]) -> list[Column]:
+    return [F.lit(str(name)).cast(rows.schema[batch].dataType) for name in batches]
 
 
 def _version_file(number: int) -> str:

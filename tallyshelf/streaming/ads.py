@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyshelf.plans.ads.campaign_stats import CAMPAIGN_STATS, ENDPOINTS, refresh_campaign_stats
+from tallyshelf.plans.ads.campaign_stats import (
+    CAMPAIGN_STATS,
+    DELETE_KEY,
+    ENDPOINTS,
+    WINDOW_DAYS,
+    refresh_campaign_stats,
+)
 from tallyshelf.plans.ads.sponsored import SPONSORED_ADS, refresh_sponsored_ads
 from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import read_responses, stream_table
@@ -21,8 +27,9 @@ def stream_campaign_refresh(
 ) -> DataFrame:
     """Fold newly landed campaign pulls into the table of statistics, ids and all."""
     warehouse = Warehouse(spark, out_dir, "campaign_stats", publish_each=False)
+    warehouse.hold_to(window_days=WINDOW_DAYS, delete_key=DELETE_KEY)
     stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    stream = stream.where(F.col("endpoint").isin(*ENDPOINTS)).drop("gz_body")
+    stream = stream.where(F.col("endpoint").isin(*ENDPOINTS))
     read_landed = partial(read_responses, spark, data_dir, *ENDPOINTS)
     run_deliveries(stream, read_landed, "pulled_at", warehouse, refresh_campaign_stats)
     return warehouse.read(CAMPAIGN_STATS)
@@ -38,7 +45,7 @@ def stream_sponsored_refresh(
     """Fold newly landed sponsored-product reports into their table; bad files are only recorded."""
     warehouse = Warehouse(spark, out_dir, "sponsored_ads", publish_each=False)
     stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    stream = stream.where("endpoint = 'sponsored'").drop("body")
+    stream = stream.where("endpoint = 'sponsored'")
     read_landed = partial(read_responses, spark, data_dir, "sponsored")
     run_deliveries(stream, read_landed, "pulled_at", warehouse, refresh_sponsored_ads)
     return warehouse.read(SPONSORED_ADS)

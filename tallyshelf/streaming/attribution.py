@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.joins import matching
+from tallyshelf.plans.attribution.fraud_filter import RETENTION_DAYS
 from tallyshelf.plans.attribution.loads import CLEAN_CONVERSIONS, filter_pending_days
 from tallyshelf.plans.attribution.mailbox import (
     REGISTER_COLUMNS,
@@ -41,6 +42,7 @@ def stream_fraud_filter(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    retention_days: int = RETENTION_DAYS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Filter newly landed feed days, keeping the clean table and the blocklist in step.
@@ -49,9 +51,11 @@ def stream_fraud_filter(
     the feed's own dates and never the clock.
     """
     warehouse = Warehouse(spark, out_dir, "conversions", publish_each=False)
+    warehouse.hold_to(retention_days=retention_days)
     stream = stream_table(spark, data_dir, "attribution_rows", files_per_batch)
     read_landed = partial(read_table, spark, data_dir, "attribution_rows")
-    run_deliveries(stream, read_landed, "feed_date", warehouse, filter_pending_days)
+    load_days = partial(filter_pending_days, retention_days=retention_days)
+    run_deliveries(stream, read_landed, "feed_date", warehouse, load_days)
     return warehouse.read(CLEAN_CONVERSIONS)
 
 
@@ -75,9 +79,9 @@ def stream_mail_intake(
 def _take_in_mail(warehouse: Warehouse, load: Load, messages: DataFrame) -> None:
     files = checkpoint(mail_files(messages))
     entries = register_entries(files)
-    known = warehouse.read(FILE_REGISTER, days_of=entries)
+    known = warehouse.read(FILE_REGISTER, parts_of=entries)
     register = checkpoint(current_files(union_all(known, entries)))
-    records = union_all(warehouse.read(FILE_RECORDS, days_of=entries), csv_records(files))
+    records = union_all(warehouse.read(FILE_RECORDS, parts_of=entries), csv_records(files))
     load.replace(FILE_REGISTER, register)
-    load.replace(FILE_RECORDS, matching(records, register, FILE_KEY))
+    load.replace(FILE_RECORDS, matching(records, register, FILE_KEY), parts_of=register)
     load.append(SKIPPED_FILES, skipped(files))

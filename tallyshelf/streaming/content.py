@@ -1,14 +1,18 @@
 """Content ratings as they land."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.grouping import first_per
-from tallyshelf.operators.joins import lookup
+from tallyshelf.operators.joins import excluding, lookup, matching
 from tallyshelf.plans.content.ratings import (
     CONDITION_KEY,
     ENTRY_ORDER,
+    SKU_BUCKETS,
     condition_entries,
     parse_ratings,
 )
@@ -23,6 +27,8 @@ CURRENT_CONDITIONS = Table(
     """sku bigint, group_key string, group_name string, condition_key string, description string,
     fulfilled boolean, rating double, pulled_at timestamp_ntz, response_id bigint, product_no int,
     group_no int, condition_no int""",
+    by_hash="sku",
+    buckets=SKU_BUCKETS,
 )
 
 
@@ -31,22 +37,29 @@ def stream_rating_refresh(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    buckets: int = SKU_BUCKETS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each SKU's content conditions as of the latest pull that rated it.
 
     Responses may land in any order. Stored rows remember their pull and their place in it, so an
-    old response changes nothing and a late part of the current pull joins the rest.
+    old response changes nothing and a late part of the current pull joins the rest. Only the
+    ``buckets`` that hold a newly rated SKU are rewritten, so a large catalogue wants thousands.
     """
     warehouse = Warehouse(spark, out_dir, "current_conditions")
+    warehouse.hold_to(buckets=buckets)
+    table = replace(CURRENT_CONDITIONS, buckets=buckets)
     responses = stream_table(spark, data_dir, "api_responses", files_per_batch)
-    run_increments(responses.where("endpoint = 'rating'").drop("gz_body"), warehouse, _replace_skus)
-    return warehouse.read(CURRENT_CONDITIONS).drop(*ENTRY_ORDER)
+    responses = responses.where("endpoint = 'rating'").drop("gz_body")
+    run_increments(responses, warehouse, partial(_replace_skus, table))
+    return warehouse.read(table).drop(*ENTRY_ORDER)
 
 
-def _replace_skus(warehouse: Warehouse, load: Load, responses: DataFrame) -> None:
+def _replace_skus(table: Table, warehouse: Warehouse, load: Load, responses: DataFrame) -> None:
     landed = checkpoint(condition_entries(parse_ratings(responses)).drop("group_rating"))
-    entries = union_all(warehouse.read(CURRENT_CONDITIONS), landed)
+    stored = warehouse.read(table, parts_of=landed)
+    entries = union_all(matching(stored, landed, ["sku"]), landed)
     latest = entries.groupBy("sku").agg(F.max("pulled_at").alias("pulled_at"))
     entries = lookup(entries, latest, ["sku", "pulled_at"], "left_semi")
-    load.replace(CURRENT_CONDITIONS, first_per(entries, CONDITION_KEY, ENTRY_ORDER))
+    rated = first_per(entries, CONDITION_KEY, ENTRY_ORDER)
+    load.replace(table, union_all(excluding(stored, landed, ["sku"]), rated))

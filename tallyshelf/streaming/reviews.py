@@ -92,7 +92,7 @@ def _negative_sightings(
 
 def _recount_days(warehouse: Warehouse, load: Load, sightings: DataFrame) -> None:
     period = ["window_start", "marketplace"]
-    counted = union_all(warehouse.read(COUNTED_REVIEWS, days_of=sightings), sightings)
+    counted = union_all(warehouse.read(COUNTED_REVIEWS, parts_of=sightings), sightings)
     counted = checkpoint(counted.groupBy(*period, "review_id").agg(F.min("rating").alias("rating")))
     counts = counted.groupBy(*period).agg(
         F.count("*").alias("negative_reviews"), F.min("rating").alias("lowest_rating")

@@ -40,6 +40,7 @@ def stream_low_stock(
     sums belong to one ``as_of`` day, so each day has tables and a checkpoint of its own.
     """
     warehouse = Warehouse(spark, out_dir, f"low_stock/{as_of}")
+    warehouse.hold_to(threshold=threshold)
     inventory = read_table(spark, data_dir, "inventory_rows")
 
     def refresh(warehouse: Warehouse, load: Load, changed: DataFrame) -> None:

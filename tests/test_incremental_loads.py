@@ -1,6 +1,7 @@
 """A load gives the same tables whether it runs night by night or catches up, and after a stop."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -78,7 +79,8 @@ def test_campaign_statistics(in_two_runs, sample_dir):
     )
     status = sql_rows(sample_dir, "report_pull_status")
     broken_off = [row for row in status if row["stop_reason"] != "complete"]
-    assert_same_rows(warehouse.read(INCOMPLETE_PULLS), broken_off)
+    recorded = warehouse.read(INCOMPLETE_PULLS).where("endpoint = 'report'")
+    assert_same_rows(recorded.drop("endpoint", "code", "message"), broken_off)
 
 
 def test_campaign_statistics_with_another_window_and_key(spark, sample_dir, out_dir):
@@ -180,3 +182,27 @@ def test_conversions_are_right_after_every_day(spark, landing, out_dir, stop_bef
     outcome = filter_day_by_day(rows)
     assert_same_rows(warehouse.read(AUDIT), outcome.audit)
     assert_same_rows(JOBS["late_fraud_retractions"](spark, landing.dir), outcome.retractions)
+
+
+def test_a_late_export_reloads_only_the_table_that_reads_it(spark, landing, out_dir):
+    def versions_after(export_id: int, sheet: str) -> list[str]:
+        export = {"export_id": export_id, "sheet": sheet, "run_date": date(2025, 3, 31)}
+        lines = enumerate([["Day", "Revenue"], ["2025-03-30", str(export_id)]], start=1)
+        landing.add("sheet_rows", [export | {"row_no": n, "cells": cells} for n, cells in lines])
+        worksheets_warehouse_run(spark, landing.dir, out_dir)
+        return sorted(file.parts[-3] for file in Path(out_dir).glob("*/_versions/*.json"))
+
+    loaded = versions_after(1, "site")
+    assert versions_after(2, "watchlist") == loaded
+    assert versions_after(3, "site") == sorted([*loaded, "site_daily"])
+
+
+def test_a_file_that_is_corrected_in_place_is_loaded_again(spark, landing, out_dir):
+    report = {"row_id": 1, "feed": "realtime_fraud", "feed_date": date(2025, 3, 31)}
+    landing.add("attribution_rows", [report | {"appsflyer_id": "a"}])
+    JOBS["fraud_blocklist_load"](spark, landing.dir, out_dir)
+    landing.add("attribution_rows", [report | {"appsflyer_id": "b"}])
+    first, corrected = sorted(Path(landing.dir, "attribution_rows.parquet").iterdir())
+    corrected.replace(first)
+    blocked = rows_of(JOBS["fraud_blocklist_load"](spark, landing.dir, out_dir))
+    assert [row["appsflyer_id"] for row in blocked] == ["b"]

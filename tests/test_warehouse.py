@@ -22,7 +22,7 @@ NOTES = Table("notes", "run int, note string")
 def load_facts(warehouse: Warehouse, rows: list[tuple], through: int | None = None) -> None:
     runs, rows = warehouse.pending(frame(warehouse.spark, FACTS.columns, rows), "run", through)
     if runs:
-        history = replace_by_key(rows, "run", ["day", "k"], warehouse.read(FACTS, days_of=rows))
+        history = replace_by_key(rows, "run", ["day", "k"], warehouse.read(FACTS, parts_of=rows))
         with warehouse.load(runs) as load:
             load.apply(FACTS, checkpoint(history))
 
@@ -96,6 +96,30 @@ def test_reloading_an_early_batch_brings_the_later_ones_back(spark, out_dir):
     assert values(Warehouse(spark, out_dir, "job").read(FACTS)) == sorted(landed)
 
 
+def test_a_batch_that_lands_again_with_other_rows_is_reloaded(spark, out_dir):
+    load_facts(Warehouse(spark, out_dir, "job"), [(1, MON, "a"), (2, TUE, "a")])
+    load_facts(Warehouse(spark, out_dir, "job"), [(1, MON, "b"), (2, TUE, "a")])
+    assert values(Warehouse(spark, out_dir, "job").read(FACTS)) == [(1, MON, "b"), (2, TUE, "a")]
+
+
+def test_tables_refuse_other_settings_than_they_were_loaded_with(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir, "job")
+    warehouse.hold_to(key=("day", "k"))
+    load_facts(warehouse, [(1, MON, "a")])
+    Warehouse(spark, out_dir, "job").hold_to(key=["day", "k"])
+    with pytest.raises(DataError, match="use another folder"):
+        Warehouse(spark, out_dir, "job").hold_to(key=["k"])
+
+
+def test_only_published_states_can_be_read(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir, "job", publish_each=False)
+    load_facts(warehouse, [(1, MON, "a"), (2, MON, "b")])
+    assert warehouse.read(FACTS, after=2).count() == 2
+    for batch in (1, 3):
+        with pytest.raises(DataError, match="No version"):
+            warehouse.read(FACTS, after=batch)
+
+
 def test_no_table_changes_if_one_of_them_fails(spark, out_dir):
     warehouse = Warehouse(spark, out_dir, "job")
     doomed = spark.range(1).select(F.lit(1).alias("run"), F.raise_error("disk full").alias("note"))
