@@ -1,6 +1,6 @@
 """JSON held in text columns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
@@ -19,45 +19,14 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) ->
 
     ``from_json`` alone keeps the beginning of a cut document, overlooks trailing text and takes
     an object for an array of one. So the text is parsed inside an envelope whose last field is
-    reached only after one whole value. A valid document with a field of the wrong type loses just
-    that field; only such suspect documents are read a second time, to tell them from broken ones.
+    reached only after a whole value. Trailing text could pass for more fields of the envelope, but
+    not also for the only element of a list, which is quickly counted. A valid document with a field
+    of the wrong type loses just that field; only such suspect documents are parsed a second time,
+    to tell them from broken ones.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
+    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    envelope = F.when(is_single, F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')))
     schema = f"value {data_type}, whole boolean, suspect string"
     parsed = with_costly_column(rows, "_json", F.from_json(envelope, schema, _STRICT))
     valid = "_json.whole AND (_json.suspect IS NULL OR try_parse_json(_json.suspect) IS NOT NULL)"
     return parsed.withColumn(name, F.expr(f"if({valid}, _json.value, NULL)")).drop("_json")
-
-
-def descendants(children: Column, fields: str, child_field: str) -> Column:
-    """All nodes under a JSON tree's root, each before its own children.
-
-    ``children`` holds the root's children as JSON texts. Every element of the result has the
-    ``path`` of child indexes that leads to it and the ``node`` with its ``fields``. A schema
-    cannot be recursive, so the list is unfolded in place, one level of the tree per step. The
-    only limit is that of Spark's JSON reader, 1,000 nested values or about 500 levels.
-    """
-    node_type = f"struct<{fields}, {child_field} array<string>>"
-    list_type = f"array<struct<path array<int>, node {node_type}, folded boolean>>"
-
-    def entries(path: Column, texts: Column) -> Column:
-        return F.transform(
-            F.coalesce(texts, F.array()),
-            lambda text, index: F.struct(
-                F.array_append(path, index), F.from_json(text, node_type), F.lit(True)
-            ),
-        ).cast(list_type)
-
-    def unfold(entry: Column) -> Column:
-        opened = F.array(entry.withField("folded", F.lit(False)))
-        below = F.when(entry["folded"], entry["node"][child_field])
-        return F.concat(opened, entries(entry["path"], below))
-
-    def unfold_level(nodes: Column, _: Column) -> Column:
-        unfinished = F.exists(nodes, lambda entry: entry["folded"])
-        return F.when(unfinished, F.flatten(F.transform(nodes, unfold))).otherwise(nodes)
-
-    # Every level opens a list, so the opening brackets bound the depth.
-    levels = F.regexp_count(F.concat_ws("", children), F.lit(r"\["))
-    top = entries(F.array().cast("array<int>"), children)
-    return F.aggregate(F.array_repeat(F.lit(0), levels), top, unfold_level)

@@ -1,15 +1,19 @@
 """Attribution feeds that arrive as mail attachments."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.literals import constant_array
 from tallyshelf.functions.text import empty_to_null
+from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.grouping import last_per
-from tallyshelf.plans.attribution.feeds import FEEDS
+from tallyshelf.operators.joins import lookup
 from tallyshelf.plans.attribution.fraud_filter import RETENTION_DAYS
 from tallyshelf.plans.attribution.loads import CLEAN_CONVERSIONS, apply_fraud_filter
+from tallyshelf.plans.attribution.routes import LOOSE_ROUTES, STRICT_ROUTES, route
 from tallyshelf.session import checkpoint, output_folder
 from tallyshelf.sinks.reports import publish_table
 from tallyshelf.sinks.tables import Table
@@ -47,20 +51,24 @@ def mail_conversions_load(
     *,
     mail_date: date | None = None,
     retention_days: int = RETENTION_DAYS,
+    routes: Mapping[str, str] = STRICT_ROUTES,
 ) -> DataFrame:
     """Load the mail up to ``mail_date`` into a table of fraud-free activations.
 
-    Each day's current feed files go through the same filter as landed feeds do. Attachments that
-    cannot be read are recorded with the reason. A day that gets more mail is loaded again.
+    ``routes`` map file names, in which ``*`` is any text, to feeds. Each day's current feed files
+    go through the same filter as landed feeds do. Messages and attachments that cannot be read are
+    recorded with the reason. A day that gets more mail is loaded again.
     """
     warehouse = Warehouse(spark, out_dir, "mail_conversions", publish_each=False)
+    warehouse.hold_to(retention_days=retention_days, routes=dict(routes))
     messages = read_table(spark, data_dir, "mail_messages")
     messages = messages.withColumn("mail_date", F.to_date("received_at"))
     days, messages = warehouse.pending(messages, "mail_date", mail_date)
     if days:
         files = checkpoint(mail_files(messages))
         with warehouse.load(days) as load:
-            apply_fraud_filter(warehouse, load, checkpoint(_feed_rows(files)), retention_days)
+            feeds = checkpoint(_feed_rows(files, routes))
+            apply_fraud_filter(warehouse, load, feeds, retention_days)
             load.append(SKIPPED_FILES, skipped(files), "mail_date")
     return warehouse.read(CLEAN_CONVERSIONS)
 
@@ -94,14 +102,14 @@ def mail_csv_rows(
 ) -> DataFrame:
     """Every record of the mailed CSV files, loose or zipped. Skipped files go to a table."""
     messages = read_table(spark, data_dir, "mail_messages")
-    files = checkpoint(mail_files(messages, name_filter, encoding))
+    files = checkpoint(mail_files(messages, name_filter=name_filter, encoding=encoding))
     publish_table(skipped(files), output_folder(spark, out_dir, "mail_skipped_files"))
     return csv_records(files).select(*FILE_KEY, "row_no", "file_name", "header", "cells")
 
 
 def mail_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attachments and archive members that cannot be read and why, to ask for them again."""
-    return skipped(mail_files(read_table(spark, data_dir, "mail_messages")))
+    """The messages, attachments and archive members that cannot be read, to ask for them again."""
+    return skipped(mail_files(read_table(spark, data_dir, "mail_messages"), with_records=False))
 
 
 def mail_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,32 +118,69 @@ def mail_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     A file that is sent again under the same name replaces the earlier one whole, provided that it
     can be read.
     """
-    files = mail_files(read_table(spark, data_dir, "mail_messages"))
+    files = mail_files(read_table(spark, data_dir, "mail_messages"), with_records=False)
     return current_files(register_entries(files)).select(*REGISTER_COLUMNS)
 
 
-def mail_files(
-    messages: DataFrame, name_filter: str | None = None, encoding: str = "utf-8"
+def mail_feed_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    routes: Mapping[str, str] = LOOSE_ROUTES,
 ) -> DataFrame:
+    """For every mail day and app, which feeds came, came empty or are missing.
+
+    ``routes`` map file names to feeds; their first ``*`` is the app. ``unloaded_records`` are those
+    that the mail load misses with its default routes. Files that no route takes go to a table.
+    """
+    messages = read_table(spark, data_dir, "mail_messages")
+    files = current_files(register_entries(mail_files(messages, with_records=False)))
+    files = checkpoint(files.withColumn("route", route(F.col("dataset"), routes)))
+    unrouted = files.where("route IS NULL").select(*REGISTER_COLUMNS).drop("feed")
+    publish_table(unrouted, output_folder(spark, out_dir, "mail_unrouted_files"))
+
+    arrived = files.where("route IS NOT NULL").selectExpr(
+        "mail_date", "route.app", "route.feed", "records", "if(feed IS NULL, records, 0) AS unloaded"
+    )
+    days = [day for (day,) in messages.select(F.to_date("received_at")).distinct().collect()]
+    feeds = sorted(set(routes.values()))
+    awaited = arrived.select("app").distinct()
+    awaited = awaited.withColumn("mail_date", F.explode(constant_array(days, "date")))
+    awaited = awaited.withColumn("feed", F.explode(constant_array(feeds, "string")))
+    count, records = F.count("records"), F.zeroifnull(F.sum("records"))
+    status = F.when(count == 0, "missing").when(records == 0, "empty").otherwise("ok")
+    return (
+        union_all(awaited, arrived)
+        .groupBy("mail_date", "app", "feed")
+        .agg(
+            status.alias("status"),
+            count.alias("files"),
+            records.alias("records"),
+            F.zeroifnull(F.sum("unloaded")).alias("unloaded_records"),
+        )
+    )
+
+
+def mail_files(messages: DataFrame, **options) -> DataFrame:
+    """What :func:`read_csv_files` finds with these options, and the day on which it came."""
     messages = messages.select("message_id", "received_at", "payload", "attachments")
-    files = read_csv_files(messages, name_filter, encoding)
-    return files.withColumn("mail_date", F.to_date("received_at"))
+    return read_csv_files(messages, **options).withColumn("mail_date", F.to_date("received_at"))
 
 
 def skipped(files: DataFrame) -> DataFrame:
     return files.where("problem IS NOT NULL").select(*SKIPPED_FILES.schema.names)
 
 
-def register_entries(files: DataFrame) -> DataFrame:
+def register_entries(files: DataFrame, routes: Mapping[str, str] = STRICT_ROUTES) -> DataFrame:
     """Each readable file's dataset, which is its name without ``.csv``, and the feed it holds."""
     dataset = F.expr("left(file_name, length(file_name) - length('.csv'))")
-    feed = empty_to_null(F.regexp_extract(dataset, rf"\A[^/]*-({'|'.join(FEEDS)})\z", 1))
-    return files.where("problem IS NULL").select(
+    return files.where("records_before = 0").select(
         "mail_date",
         dataset.alias("dataset"),
-        feed.alias("feed"),
+        route(dataset, routes).feed.alias("feed"),
         *FILE_ORDER,
-        F.array_size("records").cast("bigint").alias("records"),
+        F.col("record_count").alias("records"),
         F.lit(0).cast("bigint").alias("replaced"),
     )
 
@@ -146,13 +191,13 @@ def current_files(entries: DataFrame) -> DataFrame:
     return last_per(entries, ["mail_date", "dataset"], FILE_ORDER, replaced=replaced)
 
 
-def _feed_rows(files: DataFrame) -> DataFrame:
+def _feed_rows(files: DataFrame, routes: Mapping[str, str]) -> DataFrame:
     """The records of each day's current feed files, whatever their headers, as feed rows.
 
     A file that has no column of event times is dated by its install times.
     """
-    chosen = current_files(register_entries(files)).where("feed IS NOT NULL")
-    files = files.join(chosen.select(*FILE_KEY, "feed"), list(FILE_KEY)).withColumns(
+    chosen = current_files(register_entries(files, routes)).where("feed IS NOT NULL")
+    files = lookup(files, chosen.select(*FILE_KEY, "feed"), FILE_KEY, "inner").withColumns(
         {
             "positions": header_positions("header", _FEED_FIELDS),
             "has_event_times": F.array_contains("header", "event_time_dt"),
@@ -161,7 +206,7 @@ def _feed_rows(files: DataFrame) -> DataFrame:
     rows = files.select("*", F.posexplode("records").alias("index", "cells")).select(
         "feed",
         F.col("mail_date").alias("feed_date"),
-        F.struct(*FILE_ORDER, "index").alias("row_id"),
+        F.struct(*FILE_ORDER, F.expr("records_before + index AS index")).alias("row_id"),
         "has_event_times",
         *(empty_to_null(wanted_cell(index)).alias(name) for index, name in enumerate(_FEED_FIELDS)),
     )

@@ -1,8 +1,11 @@
-"""Folders of CSV files that share one header."""
+"""Folders of CSV files, streamed by Spark's own readers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyshelf.operators.keys import DataError
+
 # RFC 4180 quoting, a header line, and times to the microsecond.
 CSV_DIALECT = {
     "header": "true",
@@ -11,6 +14,10 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
+# A line that starts outside quotes and ends inside them.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_QUOTED = rf'(?s)\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def read_csv(
     spark: SparkSession,
@@ -34,3 +41,57 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
     )
+
+
+def read_csv_cells(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8"
+) -> tuple[DataFrame, DataFrame]:
+    """The header of each file in a folder and the rows below it, both as ``path`` and ``cells``.
+
+    Files may differ in their columns. The encoding must be one that writes ASCII as ASCII.
+    """
+    names = [f"_cell_{index}" for index in range(_widest_header(spark, folder))]
+    cells = F.array(*names).alias("cells")
+
+    def scan(header: bool) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT).option("columnPruning", False)
+        schema = ", ".join(f"{name} string" for name in names)
+        rows = reader.csv(folder, schema, header=header, encoding=encoding, multiLine=True)
+        return rows.select("*", F.col("_metadata.file_path").alias("path"), cells).drop(*names)
+
+    lines = scan(header=False).withColumn("place", F.monotonically_increasing_id())
+    return lines.groupBy("path").agg(F.min_by("cells", "place").alias("cells")), scan(header=True)
+
+
+def _widest_header(spark: SparkSession, folder: str) -> int:
+    """A bound on the columns of any header, after checking that every quote is closed.
+
+    Each line either keeps the state of being inside quotes, flips it, or sets it whatever it was.
+    A file thus ends as its last setting line does, flipped once for each flipping line after that.
+    """
+    line = F.regexp_replace("value", r"\A\uFEFF", "")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), place.alias("place"), line.alias("line")
+    )
+    lines = lines.where("line != ''").withColumns(
+        {
+            "commas": F.expr("octet_length(line) - octet_length(replace(line, ','))"),
+            "opens": F.col("line").rlike(_ENDS_QUOTED),
+            "stays": F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED),
+        }
+    )
+    files = lines.groupBy("path").agg(
+        F.expr("min(struct(place, opens, commas)) AS first"),
+        F.expr("max(commas) + sum(if(opens OR stays, commas, 0)) AS most_commas"),
+        F.expr("max(struct(place, opens)) FILTER (WHERE opens = stays) AS setting"),
+        F.expr("collect_list(place) FILTER (WHERE opens AND NOT stays) AS flips"),
+    )
+    flips = "size(filter(flips, flip -> setting IS NULL OR flip > setting.place))"
+    is_unclosed = f"({flips} % 2 = 1) != coalesce(setting.opens, false)"
+    commas, unclosed = files.selectExpr(
+        "max(if(first.opens, most_commas, first.commas))", f"min(path) FILTER (WHERE {is_unclosed})"
+    ).first()
+    if unclosed:
+        raise DataError(f"{unclosed}: bad_quoting")
+    return (commas or 0) + 1

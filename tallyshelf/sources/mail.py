@@ -1,76 +1,90 @@
 """Landed mail: its attachments, the CSV files among and inside them, and their records."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 from tallyshelf.functions.text import decode_base64url
-from tallyshelf.operators.columns import with_costly_column
-from tallyshelf.operators.documents import descendants, with_json
 from tallyshelf.operators.partitioning import spread
-from tallyshelf.sources.unpack import csv_lines, zip_members
+from tallyshelf.sources.mail_parts import attachments_of, csv_files_of
+from tallyshelf.sources.unpack import in_chunks, record_size
 
 # What identifies a file, and the order in which files count as having arrived.
 FILE_KEY = ("message_id", "position", "member_no")
 FILE_ORDER = ("received_at", *FILE_KEY)
 
+_PARTS = "array<struct<position int, depth int, path string, filename string, attachment_id string>>"
+_CHUNKS = """received_at timestamp_ntz, message_id string, position int, member_no int,
+    file_name string, problem string, header array<string>, record_count bigint,
+    records_before int, records array<array<string>>"""
+
+# Roughly what a row of chunks holds besides its records.
+_OUTLINE_BYTES = 1000
+
 
 def list_attachments(messages: DataFrame, name_filter: str | None = None) -> DataFrame:
     """One row per part of a message that has a file name and an attachment id.
 
-    Parts may be nested. ``position`` counts a message's attachments in reading order, and
-    ``path`` holds the child indexes that lead to one. ``name_filter`` keeps the names that contain
-    it in any case, without renumbering them. The message's other columns are carried along.
+    Parts may be nested to any depth. ``position`` counts a message's attachments in reading order,
+    and ``path`` holds the child indexes that lead to one. ``name_filter`` keeps the names that
+    contain it in any case, without renumbering them. The message's other columns are carried along.
     """
+    parts_type = to_arrow_type(DataType.fromDDL(_PARTS))
+
+    @F.arrow_udf(_PARTS)
+    def walk(payloads: pa.Array) -> pa.Array:
+        return pa.array([attachments_of(payload.as_py()) for payload in payloads], parts_type)
+
     carried = [name for name in messages.columns if name != "payload"]
-    trees = with_json(spread(messages), "payload", "payload", "struct<parts array<string>>")
-    fields = "filename string, body struct<attachmentId string>"
-    attached = F.filter(
-        descendants(F.col("payload.parts"), fields, "parts"),
-        lambda part: (part.node.filename != "") & (part.node.body.attachmentId != ""),
-    )
-    found = trees.select(*carried, F.posexplode(attached).alias("index", "part")).selectExpr(
-        *carried,
-        "index + 1 AS position",
-        "size(part.path) AS depth",
-        "array_join(cast(part.path AS array<string>), '.') AS path",
-        "part.node.filename AS filename",
-        "part.node.body.attachmentId AS attachment_id",
-    )
+    found = spread(messages).select(*carried, F.inline(walk("payload")))
     if name_filter:
         found = found.where(F.lower("filename").contains(name_filter.lower()))
     return found
 
 
 def read_csv_files(
-    messages: DataFrame, name_filter: str | None = None, encoding: str = "utf-8"
+    messages: DataFrame,
+    name_filter: str | None = None,
+    encoding: str = "utf-8",
+    *,
+    with_records: bool = True,
 ) -> DataFrame:
-    """One row per CSV file, loose (``member_no`` 0) or zipped, with ``header`` and ``records``.
+    """Every CSV file, loose (``member_no`` 0) or zipped, with ``header`` and ``record_count``.
 
-    Whatever cannot be read whole appears with a ``problem`` instead, and does not fail the job.
+    A file has a row for each megabyte of its ``records``, the first with ``records_before`` 0.
+    Without ``with_records`` it has just that one. Whatever cannot be read whole appears once with
+    a ``problem`` instead, a message as a whole at ``position`` 0, and does not fail the job.
     """
-    attachments = list_attachments(messages, name_filter).selectExpr(
-        "received_at",
-        "message_id",
-        "position",
-        "filename",
-        "filename ILIKE '%.csv' AS is_csv",
-        "filename ILIKE '%.zip' AS is_zip",
-        "get(filter(attachments, a -> a.attachment_id = attachment_id), 0).data AS data",
-    )
-    files = _open_archives(attachments.withColumn("content", decode_base64url("data")))
-    files = with_costly_column(files, "csv", csv_lines(F.col("content"), encoding))
-
-    header = F.get("csv.lines", 0)
-    records = F.slice("csv.lines", 2, F.array_size("csv.lines"))
-    too_long = F.exists("csv.lines", lambda line: F.size(line) > F.size(header))
-    misshapen = F.when(header.isNull(), "no_header").when(too_long, "record_too_long")
-    return files.select(
-        *FILE_ORDER,
-        "file_name",
-        F.coalesce("problem", "csv.problem", misshapen).alias("problem"),
-        header.alias("header"),
-        records.alias("records"),
+    schema = to_arrow_schema(DataType.fromDDL(_CHUNKS))
+    options = (name_filter or "", encoding, with_records)
+
+    def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            message = row.as_py()
+            for chunk in csv_files_of(message.pop("payload"), message.pop("sent") or [], *options):
+                yield message | chunk
+
+    def size_of(chunk: dict) -> int:
+        return _OUTLINE_BYTES + sum(map(record_size, chunk.get("records", ())))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in in_chunks(chunks_of(batches), size_of):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    sent = F.transform(
+        "attachments",
+        lambda entry: F.struct(
+            entry.attachment_id.alias("attachment_id"),
+            entry.data.isNotNull().alias("has_data"),
+            decode_base64url(entry.data).alias("content"),
+        ),
     )
+    messages = spread(messages).select("received_at", "message_id", "payload", sent.alias("sent"))
+    return messages.mapInArrow(unpack, _CHUNKS)
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -78,32 +92,7 @@ def csv_records(files: DataFrame) -> DataFrame:
 
     The cells are as many as the header's entries; empty and missing ones are null.
     """
-    rows = files.where("problem IS NULL").select("*", F.posexplode("records").alias("n", "record"))
+    rows = files.select("*", F.posexplode("records").alias("n", "record"))
     cells = F.expr("transform(header, (entry, i) -> nullif(get(record, i), ''))")
-    rows = rows.withColumns({"row_no": F.col("n") + 1, "cells": cells})
-    return rows.drop("problem", "records", "n", "record")
-
-
-def _open_archives(attachments: DataFrame) -> DataFrame:
-    """One row per CSV member of an archive, and one for every other attachment."""
-    is_csv, is_zip, content = F.col("is_csv"), F.col("is_zip"), F.col("content")
-    opened = with_costly_column(
-        attachments, "members", zip_members(F.when(is_zip, content), ".csv")
-    )
-    problem = (
-        F.when(~is_csv & ~is_zip, "other_type")
-        .when(F.isnull("data"), "missing_data")
-        .when(content.isNull(), "bad_base64")
-        .when(is_zip & F.isnull("members"), "broken_archive")
-        .when(F.array_size("members") == 0, "no_csv_member")
-    )
-    opened = opened.withColumns({"problem": problem, "content": F.when(is_csv, content)})
-    return opened.select("*", F.posexplode_outer("members").alias("index", "member")).selectExpr(
-        "received_at",
-        "message_id",
-        "position",
-        "coalesce(index + 1, 0) AS member_no",
-        "coalesce(member.name, filename) AS file_name",
-        "coalesce(member.content, content) AS content",
-        "problem",
-    )
+    rows = rows.withColumns({"row_no": F.expr("records_before + n + 1"), "cells": cells})
+    return rows.drop("problem", "record_count", "records_before", "records", "n", "record")

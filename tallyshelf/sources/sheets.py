@@ -14,9 +14,8 @@ from tallyshelf.functions.literals import constant_array
 from tallyshelf.functions.numbers import parse_money, parse_number, parse_number_or_zero
 from tallyshelf.functions.text import ColumnOrName, is_blank
 from tallyshelf.functions.times import parse_day
-from tallyshelf.operators.columns import with_costly_column
 from tallyshelf.operators.joins import lookup
-from tallyshelf.sources.unpack import csv_lines
+from tallyshelf.sources.csv_files import read_csv_cells
 
 
 @dataclass(frozen=True)
@@ -95,18 +94,13 @@ def read_sheet_folder(
 ) -> DataFrame:
     """The non-empty rows of a folder of CSV exports, each file read by its own header.
 
-    Rows carry their file's ``path`` and the values of any ``name=value`` folders above it. The
-    read is parallel over files, and one that is not valid CSV fails it.
+    Rows carry their file's ``path`` and the values of any ``name=value`` folders above it. Files
+    are streamed side by side, and one with a quote that never closes fails the read.
     """
-    files = spark.read.format("binaryFile").load(folder).drop("length", "modificationTime")
-    files = with_costly_column(files, "_csv", csv_lines(F.col("content"), encoding))
-    failure = F.raise_error(F.concat_ws(": ", "path", "_csv.problem"))
-    lines = F.when(F.isnull("_csv.problem"), F.col("_csv.lines")).otherwise(failure)
-    positions = header_positions(F.get("_csv.lines", 0), [column.header for column in columns])
-    files = files.withColumns({"positions": positions, "_lines": lines})
-    rows = files.select("*", F.posexplode("_lines").alias("_index", "cells"))
-    rows = rows.where("_index > 0 AND concat_ws('', cells) != ''")
-    return typed_cells(rows.drop("content", "_csv", "_lines", "_index"), columns)
+    headers, rows = read_csv_cells(spark, folder, encoding)
+    positions = header_positions("cells", [column.header for column in columns])
+    headers = headers.select("path", positions.alias("positions"))
+    return typed_cells(lookup(rows.where("concat_ws('', cells) != ''"), headers, ["path"]), columns)
 
 
 def _text_of(column: SheetColumn) -> str:

@@ -5,6 +5,7 @@ import json
 import zipfile
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import product
 
 FEEDS = ("conversions", "postattr_fraud", "realtime_fraud")
 
@@ -19,14 +20,17 @@ def attachments(messages: list[dict]) -> Iterator[dict]:
             yield from walk(child, (*path, index))
 
     for message in messages:
-        try:
-            root = json.loads(message["payload"] or "")
-        except ValueError:
-            continue
-        for position, part in enumerate(walk(root, ()), start=1):
+        for position, part in enumerate(walk(tree_of(message) or {}, ()), start=1):
             yield message | part | {"position": position}
 
 
+def tree_of(message: dict) -> dict | None:
+    try:
+        return json.loads(message["payload"] or "")
+    except ValueError:
+        return None
+
+
 def readable_files(messages: list[dict]) -> Iterator[dict]:
     for attachment in attachments(messages):
         for member_no, name, content in _members(attachment):
@@ -62,6 +66,25 @@ def current_files(messages: list[dict]) -> list[dict]:
     return list(register.values())
 
 
+def feed_arrivals(messages: list[dict]) -> Iterator[dict]:
+    routed = defaultdict(list)
+    for file in current_files(messages):
+        name = file["dataset"].rpartition("/")[2]
+        if hits := [(name.find(f"-{feed}"), feed) for feed in FEEDS if f"-{feed}" in name]:
+            at, feed = min(hits)
+            routed[file["mail_date"], name[:at], feed].append(file)
+    days = {message["received_at"].date() for message in messages}
+    for key in product(days, {app for _, app, _ in routed}, FEEDS):
+        files = routed[key]
+        total = sum(file["records"] for file in files)
+        yield dict(zip(("mail_date", "app", "feed"), key)) | {
+            "status": "ok" if total else "empty" if files else "missing",
+            "files": len(files),
+            "records": total,
+            "unloaded_records": sum(file["records"] for file in files if not file["feed"]),
+        }
+
+
 def feed_rows(messages: list[dict]) -> list[dict]:
     rows = []
     for record in records(file for file in current_files(messages) if file["feed"]):

@@ -1,6 +1,5 @@
 """Table operators against plain Python, on small random rows that are kept in many partitions."""
 
-import json
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyshelf.operators import history
 from tallyshelf.operators.bloom import build_filter, with_membership
 from tallyshelf.operators.components import connected_components
-from tallyshelf.operators.documents import descendants, with_json
+from tallyshelf.operators.documents import with_json
 from tallyshelf.operators.grouping import first_per, last_per, subtotals
 from tallyshelf.operators.joins import enrich, excluding, lookup, matching, merge_dictionaries
 from tallyshelf.operators.keys import key_violations, upsert
@@ -182,6 +181,10 @@ def test_only_whole_valid_json_is_read(spark):
         '{"a": 1, "b": [',
         '{"a": 1} x',
         '{"a": 1}}',
+        '{"a": 1},"x":1',
+        '{"a": 1},"whole":true}',
+        '{"a": 1}]',
+        '{"a": 1},{"a": 2}',
         "{'a': 1}",
         '{"a": NaN}',
         "[]",
@@ -195,16 +198,6 @@ def test_only_whole_valid_json_is_read(spark):
     assert documents == [{"a": 1, "b": [2]}, {"a": 3, "b": None}] + [None] * len(broken)
 
 
-def test_deep_trees_are_walked_in_reading_order(spark):
-    wide = json.dumps({"name": "a", "kids": [{"name": "b"}, None, {"name": "c"}]})
-    deep = '{"kids": [' * 490 + '{"name": "bottom"}' + "]}" * 490
-    tree = frame(spark, "kids array<string>", [([wide, deep, '{"name": "z"}'],)])
-    nodes = tree.select(F.inline(descendants(F.col("kids"), "name string", "kids")))
-    named = nodes.where("node.name IS NOT NULL").select("node.name", "path").collect()
-    paths = [("a", [0]), ("b", [0, 0]), ("c", [0, 2]), ("bottom", [1] + [0] * 490), ("z", [2])]
-    assert list(map(tuple, named)) == paths
-
-
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_components_of_long_chains_hubs_and_cycles(spark, chance, shuffled):
     nodes = chance.sample(range(700), 700) if shuffled else list(range(700))

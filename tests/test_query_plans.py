@@ -79,9 +79,9 @@ def test_ranks_are_limited_before_the_shuffle(spark, sample_dir):
     ("job", "step", "times"),
     [
         ("card_errors", "from_json", 1),
-        ("sponsored_file_check", "from_json", 1),
+        ("sponsored_file_check", "from_json(StructField(value,ArrayType(StructType", 1),
         ("sponsored_file_check", "ArrowEvalPython", 1),
-        ("mail_feed_files", "ArrowEvalPython", 2),
+        ("mail_feed_files", "MapInArrow", 1),
     ],
 )
 def test_costly_steps_are_not_repeated(spark, sample_dir, job, step, times):

@@ -119,6 +119,14 @@ def test_each_sheet_is_read_by_its_own_header(spark, tmp_path):
         read_sheet_folder(spark, str(tmp_path), columns).collect()
 
 
+def test_sheets_may_have_line_breaks_and_stray_quotes_anywhere(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\n"two\nlines,",x,"name"\n"\n",5" disk,"a,""\n\n"\n1,2,b')
+    (tmp_path / "b.csv").write_text('"name"\r\n"c"\r\n', encoding="utf-8-sig")
+    (tmp_path / "c.csv").write_text("")
+    rows = read_sheet_folder(spark, str(tmp_path), [SheetColumn("name", "name")])
+    assert values(rows, "name") == [('a,"\n\n',), ("b",), ("c",)]
+
+
 def page(records: int, total: int | None = None, code: int | None = 0) -> str:
     data = {"list": [{"n": n} for n in range(records)], "page_info": {"total_page": total}}
     return json.dumps({"code": code, "data": data})
