@@ -7,14 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.literals import constant_array
+from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.history import ADDED_BY, REMOVED_BY, replace_by_key
 from tallyshelf.operators.joins import lookup
-from tallyshelf.operators.ordering import with_ordinal
-from tallyshelf.plans.ads.campaigns import RECORD_ORDER, name_dictionary, report_records
+from tallyshelf.operators.ordering import with_running_total
+from tallyshelf.plans.ads.campaigns import name_dictionary, report_records
 from tallyshelf.session import checkpoint, concurrently
 from tallyshelf.sinks.tables import Table
 from tallyshelf.sinks.warehouse import Warehouse
-from tallyshelf.sources.pages import COMPLETE, PagedResponses
+from tallyshelf.sources.pages import PagedResponses
 from tallyshelf.sources.tables import read_responses
 
 ENDPOINTS = ("report", "campaigns")
@@ -33,8 +34,8 @@ CAMPAIGN_STATS = Table(
 )
 INCOMPLETE_PULLS = Table(
     "incomplete_pulls",
-    """pulled_at timestamp_ntz, account string, stop_reason string, pages_read bigint,
-    records bigint, pages_ignored bigint""",
+    """endpoint string, pulled_at timestamp_ntz, account string, stop_reason string, code bigint,
+    message string, pages_read bigint, records bigint, pages_ignored bigint""",
 )
 
 
@@ -52,7 +53,7 @@ def campaign_stats_load(
     A pull contributes its last ``window_days``. It deletes the stored rows of that window which
     equal one of its records in ``delete_key``, and appends its records with the next free ids.
     The default key includes the spend, so a restated figure is kept beside the old one. Accounts
-    whose paging broke off are recorded in a table of their own.
+    whose paging broke off at either endpoint are recorded, with the API's code and message.
     """
     warehouse = Warehouse(spark, out_dir, "campaign_stats")
     responses = read_responses(spark, data_dir, *ENDPOINTS)
@@ -68,20 +69,21 @@ def refresh_campaign_stats(
     delete_key: Sequence[str] = DELETE_KEY,
 ) -> None:
     """Load the pulls among ``responses`` that the warehouse does not have yet."""
+    warehouse.hold_to(window_days=window_days, delete_key=delete_key)
     pulls, responses = warehouse.pending(responses, "pulled_at", through)
     if not pulls:
         return
     window = timedelta(days=window_days)
-    pages, names = concurrently(
+    report_pages, name_pages = concurrently(
         warehouse.spark,
         [
             lambda: PagedResponses(responses.where("endpoint = 'report'")),
-            lambda: name_dictionary(responses.where("endpoint = 'campaigns'")).drop("account"),
+            lambda: PagedResponses(responses.where("endpoint = 'campaigns'"), counted=False),
         ],
     )
     in_window = F.col("stat_day").cast("timestamp_ntz") >= F.col("pulled_at") - window
-    records = checkpoint(report_records(pages).where(in_window))
-    records = with_ordinal(records, "id", ["pulled_at", *RECORD_ORDER])
+    records = _numbered(report_records(report_pages).where(in_window))
+    names = name_dictionary(name_pages).drop("account")
     records = lookup(records, names, ["pulled_at", "campaign_id"])
     records = records.withColumn("source", F.lit(SOURCE))
 
@@ -94,8 +96,24 @@ def refresh_campaign_stats(
     highest_settled = stored.where(~within_reach).agg(F.max("id")).first()[0] or 0
     with warehouse.load(pulls) as load:
         load.apply(CAMPAIGN_STATS, _with_free_ids(checkpoint(history), highest_settled))
-        broken_off = pages.status().where(F.col("stop_reason") != COMPLETE)
-        load.append(INCOMPLETE_PULLS, broken_off, "pulled_at")
+        broken_off = (
+            pages.broken_off().withColumn("endpoint", F.lit(endpoint))
+            for endpoint, pages in zip(ENDPOINTS, (report_pages, name_pages))
+        )
+        load.append(INCOMPLETE_PULLS, union_all(*broken_off), "pulled_at")
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Give each pull's records consecutive ids by response and position, without sorting them.
+
+    A page's records are unpacked one after the other, so only the pages need putting in order.
+    """
+    records = checkpoint(records.withColumn("id", F.monotonically_increasing_id()))
+    pages = records.groupBy("pulled_at", "response_id")
+    pages = pages.agg(F.count("*").alias("kept"), F.max("id").alias("last"))
+    pages = with_running_total(pages, "so_far", F.col("kept"), ["pulled_at"], ["response_id"])
+    shifted = lookup(records, pages.selectExpr("response_id", "so_far - last AS shift"), ["response_id"])
+    return shifted.withColumn("id", F.expr("id + shift")).drop("shift")
 
 
 def _with_free_ids(history: DataFrame, highest_settled: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import parse_plain_number
@@ -27,6 +27,8 @@ METRICS = (
     "video_views_p100",
 )
 
+REPORT_RECORD = "dimensions map<string,string>, metrics map<string,string>"
+
 # A record's place among those of its pull.
 RECORD_ORDER = ("response_id", "position")
 
@@ -67,7 +69,8 @@ def report_pull_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull's dictionary of campaign names. The last mention of a campaign wins."""
-    return name_dictionary(read_responses(spark, data_dir, "campaigns"))
+    responses = read_responses(spark, data_dir, "campaigns")
+    return name_dictionary(PagedResponses(responses, counted=False))
 
 
 def campaign_daily_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +109,8 @@ def campaign_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_records(pages: PagedResponses, metrics: Sequence[str] = METRICS) -> DataFrame:
     """Typed report records. The advertiser is the one asked for, whatever a record says."""
     names = ("campaign_id", "ad_type", "stat_time_day", "currency", *metrics)
-    texts = ", ".join(f"{name} string" for name in names)
-    records = pages.records(f"dimensions struct<{texts}>, metrics struct<{texts}>")
-    # A field may come among the dimensions or among the metrics, which win a clash.
-    fields = {n: F.coalesce(f"record.metrics.{n}", f"record.dimensions.{n}") for n in names}
-    return records.withColumns(fields).select(
+    records = pages.records(REPORT_RECORD)
+    return records.withColumns({name: record_field(name) for name in names}).select(
         *RECORD_ORDER,
         "pulled_at",
         F.col("account").alias("advertiser_id"),
@@ -122,10 +122,14 @@ def report_records(pages: PagedResponses, metrics: Sequence[str] = METRICS) -> D
     )
 
 
-def name_dictionary(responses: DataFrame) -> DataFrame:
-    records = PagedResponses(responses, counted=False).records(
-        "campaign_id string, campaign_name string"
-    )
+def record_field(name: str) -> Column:
+    """A field of a report's ``record``. The metrics win a clash, even with a null."""
+    metrics, dimensions = F.col("record.metrics"), F.col("record.dimensions")
+    return F.when(F.map_contains_key(metrics, name), metrics[name]).otherwise(dimensions[name])
+
+
+def name_dictionary(pages: PagedResponses) -> DataFrame:
+    records = pages.records("campaign_id string, campaign_name string")
     names = records.select("pulled_at", "record.*", "account", *RECORD_ORDER)
     names = names.where("campaign_id IS NOT NULL")
     return last_per(names, ["pulled_at", "campaign_id"], RECORD_ORDER).drop(*RECORD_ORDER)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.operators.documents import with_json
 from tallyshelf.operators.grouping import first_per
-from tallyshelf.operators.joins import lookup, matching_few
+from tallyshelf.operators.joins import lookup, matching, matching_few
 from tallyshelf.operators.partitioning import spread
 from tallyshelf.session import checkpoint
 
@@ -35,32 +35,48 @@ class PagedResponses:
         )
         pages = checkpoint(_with_gaps(_outline(self._responses, counted)))
         stops = pages.where("page >= 1 AND stop IS NOT NULL")
-        stops = stops.selectExpr(*_ACCOUNT_PULL, "page AS stop_page", "stop AS stop_reason")
+        stops = stops.selectExpr(
+            *_ACCOUNT_PULL, "page AS stop_page", "stop AS stop_reason", "error AS stop_error"
+        )
         last_read = F.col("stop_page") - (F.col("stop_reason") != COMPLETE).cast("int")
         pages = lookup(pages, first_per(stops, _ACCOUNT_PULL, ["stop_page"]), _ACCOUNT_PULL)
         self._pages = pages.withColumn("read", F.col("page").between(1, last_read))
 
     def status(self) -> DataFrame:
         """Per pull and account: why paging stopped, and what was read and ignored."""
-        return self._pages.groupBy(*_ACCOUNT_PULL, "stop_reason").agg(
-            F.count_if("read").alias("pages_read"),
-            F.sum(F.when(F.col("read"), F.col("records")).otherwise(0)).alias("records"),
-            (F.sum("landed") - F.count_if("read")).alias("pages_ignored"),
-        )
-
-    def records(self, fields: str) -> DataFrame:
-        """Every ``record`` of the pages read, with its response and ``position`` from 1."""
-        pages = matching_few(self._responses, self._pages.where("read"), ["response_id"])
+        return self._endings().drop("stop_error")
+
+    def broken_off(self) -> DataFrame:
+        """The :meth:`status` of incomplete paging, with the ``code`` and ``message`` of an error."""
+        endings = self._endings().where(F.col("stop_reason") != COMPLETE)
+        return endings.select("*", "stop_error.*").drop("stop_error")
+
+    def records(self, fields: str, pulls: DataFrame | None = None) -> DataFrame:
+        """Every ``record`` of the pages read, with its response and ``position`` from 1.
+
+        ``pulls`` limits that to some pairs of ``pulled_at`` and ``account``.
+        """
+        read = self._pages.where("read")
+        if pulls is not None:
+            read = matching(read, pulls, _ACCOUNT_PULL)
+        pages = matching_few(self._responses, read, ["response_id"])
         body_type = f"struct<data struct<list array<struct<{fields}>>>>"
         records = with_json(pages, "body", "body", body_type).select(
             "response_id", *_ACCOUNT_PULL, F.posexplode("body.data.list").alias("index", "record")
         )
         return records.withColumn("position", F.col("index") + 1).drop("index")
 
+    def _endings(self) -> DataFrame:
+        return self._pages.groupBy(*_ACCOUNT_PULL, "stop_reason", "stop_error").agg(
+            F.count_if("read").alias("pages_read"),
+            F.sum(F.when(F.col("read"), F.col("records")).otherwise(0)).alias("records"),
+            (F.sum("landed") - F.count_if("read")).alias("pages_ignored"),
+        )
+
 
 def _outline(responses: DataFrame, counted: bool) -> DataFrame:
     """Each page's number of records and its reason to ``stop``, without reading the records."""
-    outline = """struct<code bigint, data struct<
+    outline = """struct<code bigint, message string, data struct<
         list array<struct<unread boolean>>, page_info struct<total_page bigint>>>"""
     records = F.zeroifnull(F.array_size("body.data.list"))
     is_last = records < F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE))
@@ -73,7 +89,12 @@ def _outline(responses: DataFrame, counted: bool) -> DataFrame:
         .when(is_last, COMPLETE)
     )
     return with_json(responses, "body", "body", outline).select(
-        *_ACCOUNT_PULL, "page", "response_id", records.alias("records"), stop.alias("stop")
+        *_ACCOUNT_PULL,
+        "page",
+        "response_id",
+        records.alias("records"),
+        stop.alias("stop"),
+        F.when(stop == "api_error", F.struct("body.code", "body.message")).alias("error"),
     )
 
 
@@ -85,6 +106,7 @@ def _with_gaps(pages: DataFrame) -> DataFrame:
         "wanted AS page",
         "wanted != page AS absent",
         "if(wanted = page, stop, 'missing_page') AS stop",
+        "if(wanted = page, error, NULL) AS error",
         "response_id",
         "records",
     )
