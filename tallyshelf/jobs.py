@@ -1,11 +1,19 @@
 """Every job that can be run by name."""
 
-from tallyshelf.plans.ads import campaign_stats, campaigns, spend, sponsored
+from tallyshelf.plans.ads import (
+    advertisers,
+    campaign_stats,
+    campaigns,
+    reconciliation,
+    spend,
+    sponsored,
+)
 from tallyshelf.plans.attribution import analysis, estimates, mailbox, risk
 from tallyshelf.plans.attribution import loads as conversion_loads
 from tallyshelf.plans.cards import details, status
 from tallyshelf.plans.catalog import identity, products
 from tallyshelf.plans.content import checklist, media, ratings, requests
+from tallyshelf.plans.managers import publication, scorecard
 from tallyshelf.plans.reviews import model, reports, topics
 from tallyshelf.plans.sales import forecast, orders, prices
 from tallyshelf.plans.stock import cover, digests, low_stock, margins
@@ -20,6 +28,8 @@ from tallyshelf.streaming import stock as stock_streams
 JOBS = {
     job.__name__: job
     for job in (
+        advertisers.advertiser_report,
+        advertisers.api_failure_log,
         campaign_stats.campaign_stats_load,
         campaigns.advertiser_requests,
         campaigns.campaign_daily_latest,
@@ -27,6 +37,8 @@ JOBS = {
         campaigns.campaign_restatements,
         campaigns.report_page_rows,
         campaigns.report_pull_status,
+        reconciliation.load_key_reconciliation,
+        spend.ad_spend_alerts,
         spend.ad_spend_by_channel,
         spend.product_ad_returns,
         sponsored.sponsored_ads_load,
@@ -48,6 +60,7 @@ JOBS = {
         mailbox.mail_attachment_list,
         mailbox.mail_conversions_load,
         mailbox.mail_csv_rows,
+        mailbox.mail_feed_arrivals,
         mailbox.mail_feed_files,
         mailbox.mail_skipped_files,
         mailbox.newest_messages,
@@ -68,6 +81,8 @@ JOBS = {
         ratings.content_rating_changes,
         ratings.rating_conditions_load,
         requests.sku_request_batches,
+        publication.report_publication,
+        scorecard.listing_scorecard,
         model.negative_review_model,
         reports.negative_reviews_report,
         reports.review_scores_by_manager,

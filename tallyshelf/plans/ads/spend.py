@@ -1,22 +1,28 @@
 """What advertising costs and earns across channels, worked out straight from the landed data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyshelf.functions.numbers import narrowed
 from tallyshelf.functions.text import is_blank
-from tallyshelf.operators.columns import union_all
+from tallyshelf.operators.columns import decimals_to_double, union_all
 from tallyshelf.operators.grouping import last_per
 from tallyshelf.operators.history import current
 from tallyshelf.operators.joins import lookup
 from tallyshelf.plans.ads.campaigns import campaign_daily_latest
 from tallyshelf.plans.ads.sponsored import ad_rows, open_reports, sponsored_history
 from tallyshelf.plans.worksheets.loads import PRODUCTS, SEARCH, SHOPPING, SITE, SOCIAL
-from tallyshelf.session import checkpoint_all
+from tallyshelf.session import checkpoint, checkpoint_all
 from tallyshelf.sources.tables import read_responses, read_table
 
 # The search engine reports cost in millionths.
 _COST = "cost_micros / 1000000"
 
+_CHANNEL_DAY = ("channel", "ad_date")
+_MEASURES = ("spend", "clicks", "conversions")
+
 
 def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend, clicks and conversions of the five ad channels, beside the site's revenue.
@@ -24,25 +30,51 @@ def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     For each day, only the last delivery that covers it counts. No load ever deletes the rows of
     that delivery, so the loads need not be replayed to find them.
     """
-    sheets = read_table(spark, data_dir, "sheet_rows")
-    sponsored = ad_rows(open_reports(read_responses(spark, data_dir, "sponsored")))
-    shopping, search, social = (load.rows(sheets) for load in (SHOPPING, SEARCH, SOCIAL))
-    # These rows are each campaign's latest already, so they count as one delivery.
-    video = campaign_daily_latest(spark, data_dir).withColumn("run", F.lit(0))
-    video = video.withColumnRenamed("stat_day", "ad_date")
-    days = union_all(
-        _channel("sponsored", sponsored, "pulled_at", "spend", "clicks", "purchases30d"),
-        _channel("shopping", shopping, "run_date", _COST, "clicks", "conversions"),
-        _channel("search", search, "run_date", _COST, "clicks", "conversions"),
-        _channel("social", social, "run_date", "amount_spent", "link_clicks", "purchases"),
-        _channel("video", video, "run", "spend", "clicks", "conversion"),
-    )
-    site = SITE.rows(sheets).withColumnRenamed("site_date", "ad_date")
+    sums = (F.expr(f"double(zeroifnull(sum({name}))) AS {name}") for name in _MEASURES)
+    deliveries = _channel_rows(spark, data_dir).groupBy(*_CHANNEL_DAY, "delivery").agg(*sums)
+    days = last_per(deliveries, _CHANNEL_DAY, ["delivery"]).drop("delivery")
+    site = SITE.rows(read_table(spark, data_dir, "sheet_rows"))
+    site = site.withColumnRenamed("site_date", "ad_date")
     site = site.groupBy("ad_date").agg(F.max_by("revenue", "run_date").alias("site_revenue"))
     days = lookup(days, site, ["ad_date"])
     return days.withColumn("spend_share", F.try_divide("spend", "site_revenue"))
 
 
+def ad_spend_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_days: int = 7,
+    min_history_days: int = 4,
+    factor: Decimal = Decimal(3),
+) -> DataFrame:
+    """The days on which a campaign spent more than ``factor`` times its usual amount.
+
+    That is the median of its days with any rows among the ``window_days`` before, of which there
+    must be ``min_history_days``. Spend is summed and compared exactly, in cents.
+    """
+    rows = _channel_rows(spark, data_dir).groupBy(*_CHANNEL_DAY, "delivery", "campaign")
+    exact = F.zeroifnull(F.sum(narrowed(F.col("spend"), "decimal(28,12)")))
+    reported = checkpoint(rows.agg(narrowed(F.round(exact, 2), "decimal(22,2)").alias("spend")))
+    latest = reported.groupBy(*_CHANNEL_DAY).agg(F.max("delivery").alias("delivery"))
+    days = lookup(reported.where(~is_blank("campaign")), latest, latest.columns, "left_semi")
+
+    by_date = Window.partitionBy("channel", "campaign").orderBy(F.unix_date("ad_date"))
+    before = F.sort_array(F.collect_list("spend").over(by_date.rangeBetween(-window_days, -1)))
+    middle = "get(before, int((size(before) - 1) / 2)) + get(before, int(size(before) / 2))"
+    days = days.withColumn("before", before).selectExpr(
+        "channel",
+        "campaign",
+        "ad_date",
+        "spend",
+        f"({middle}) * 0.5 AS usual_spend",
+        "size(before) AS history_days",
+    )
+    usual = F.col("usual_spend")
+    is_alarming = (usual > 0) & (F.col("spend") > usual * Decimal(str(factor)))
+    return decimals_to_double(days.where(is_alarming & (F.col("history_days") >= min_history_days)))
+
+
 def product_ad_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return on ad spend for each web-shop product, over shopping and sponsored ads together.
 
@@ -81,12 +113,25 @@ def _totals(channel: str, ads: DataFrame, product: str) -> DataFrame:
     return ads.groupBy(F.expr(product)).agg(*sums)
 
 
-def _channel(
-    name: str, rows: DataFrame, delivery: str, spend: str, clicks: str, conversions: str
-) -> DataFrame:
-    """A channel's daily sums, each from the last ``delivery`` that has rows for the day."""
-    measures = {"spend": spend, "clicks": clicks, "conversions": conversions}
-    sums = (F.expr(f"double(coalesce(sum({value}), 0)) AS {m}") for m, value in measures.items())
-    deliveries = rows.groupBy("ad_date", delivery).agg(*sums).dropna(subset="ad_date")
-    latest = last_per(deliveries, ["ad_date"], [delivery])
-    return latest.select(F.lit(name).alias("channel"), "ad_date", *measures)
+def _channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated rows of all five channels, each with the ``delivery`` that brought it."""
+    sheets = read_table(spark, data_dir, "sheet_rows")
+    sponsored = ad_rows(open_reports(read_responses(spark, data_dir, "sponsored")))
+    from_sheet = ["ad_date", "run_date::timestamp_ntz", "campaign_name"]
+    channels = {
+        "sponsored": sponsored.selectExpr(
+            "ad_date", "pulled_at", "string(campaign_id)", "spend", "clicks", "purchases30d"
+        ),
+        "shopping": SHOPPING.rows(sheets).selectExpr(*from_sheet, _COST, "clicks", "conversions"),
+        "search": SEARCH.rows(sheets).selectExpr(*from_sheet, _COST, "clicks", "conversions"),
+        "social": SOCIAL.rows(sheets).selectExpr(
+            *from_sheet, "amount_spent", "link_clicks", "purchases"
+        ),
+        # These rows are each campaign's latest already, so a day has only one delivery.
+        "video": campaign_daily_latest(spark, data_dir).selectExpr(
+            "stat_day", "stat_day::timestamp_ntz", "campaign_id", "spend", "clicks", "conversion"
+        ),
+    }
+    names = ["ad_date", "delivery", "campaign", *_MEASURES]
+    tagged = (rows.toDF(*names).withColumn("channel", F.lit(own)) for own, rows in channels.items())
+    return union_all(*tagged).dropna(subset="ad_date")

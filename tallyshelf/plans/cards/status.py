@@ -67,7 +67,7 @@ def card_status_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     A row holds the card's status, own errors, stock and first commission. Unreadable JSON blanks
     only the fields that come from it, and such cards are listed in a second part of the report.
     """
-    rows = checkpoint(_report_rows(spark, data_dir))
+    rows = checkpoint(status_rows(spark, data_dir))
     report = rows.drop("unreadable")
     parts = {
         "cards": report.orderBy(F.desc_nulls_last("updated_at"), "card_id"),
@@ -79,7 +79,7 @@ def card_status_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many characters wide each text and whole-number column of the status report must be."""
-    return column_widths(_report_rows(spark, data_dir))
+    return column_widths(status_rows(spark, data_dir))
 
 
 def card_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def card_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report, and for each card the names of its ``unreadable`` JSON columns."""
     products = on_marketplace(read_table(spark, data_dir, "products"), OZON)
     catalog = listings(products, *_CATALOG_FIELDS).withColumnRenamed("sku", "fbo_sku")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import parse_sku, rounded_ratio
@@ -35,13 +35,14 @@ def stock_cover(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY)
     return decimals_to_double(cover_of(demand, inventory, as_of))
 
 
-def recent_demand(order_lines: DataFrame, as_of: date) -> DataFrame:
+def recent_demand(order_lines: DataFrame, as_of: date, *more: Column) -> DataFrame:
     """Net recent ``units`` per spelling of a good, null if it has none. Works on a stream too.
 
     This shrinks the order lines to about the size of the catalogue before any text is parsed.
+    Any ``more`` aggregates are taken in the same pass.
     """
     units = F.sum(F.when(is_recent("ordered_at", as_of, VELOCITY_DAYS), F.col("qty")))
-    return order_lines.groupBy(*DEMAND_KEY).agg(units.alias("units"))
+    return order_lines.groupBy(*DEMAND_KEY).agg(units.alias("units"), *more)
 
 
 def cover_of(demand: DataFrame, inventory: DataFrame, as_of: date) -> DataFrame:

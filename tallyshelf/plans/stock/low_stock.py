@@ -44,6 +44,9 @@ REPORT_COLUMNS = """
     main_warehouse receiving own_stock stock edp booked velocity cover trend card_name image price
     margin_label""".split()
 
+# The report has one row for each value of these columns of the order lines.
+ROW_KEY = ("item_code", "barcode")
+
 _STOCKED_GOOD = (*LISTING, "barcode")
 
 
@@ -55,13 +58,14 @@ def low_stock_report(
     as_of: date = REPORT_DAY,
     blocks: Sequence[str] = BLOCKS,
     threshold: int = COVER_THRESHOLD,
+    row_key: Sequence[str] = ROW_KEY,
 ) -> DataFrame:
     """Publish, per marketplace, the recently ordered goods with too few days of stock cover.
 
-    Each item and barcode appears once, on the marketplace of its first recent order, with its
-    supply, price, margin and sales trend.
+    Each item and barcode, or other ``row_key``, appears once, on the marketplace of its first
+    recent order, with its supply, price, margin and sales trend.
     """
-    goods = low_stock_goods(spark, data_dir, as_of, blocks, threshold)
+    goods = low_stock_goods(spark, data_dir, as_of, blocks, threshold, row_key)
     report = checkpoint(decimals_to_double(goods.select(*REPORT_COLUMNS)))
     parts = {marketplace: on_marketplace(report, marketplace) for marketplace in MARKETPLACES}
     publish_report(spark, output_folder(spark, out_dir, "low_stock_report"), parts)
@@ -95,37 +99,42 @@ def replenishment_needs(
 
 
 def low_stock_goods(
-    spark: SparkSession, data_dir: str, as_of: date, blocks: Sequence[str], threshold: int
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date,
+    blocks: Sequence[str],
+    threshold: int,
+    row_key: Sequence[str] = ROW_KEY,
 ) -> DataFrame:
     """The report's rows as exact decimals, with an ``ordinal`` that sorts them by first order."""
     order_lines = read_table(spark, data_dir, "order_lines")
-    demand = checkpoint(recent_demand(order_lines, as_of))
+    demand = checkpoint(recent_demand(order_lines, as_of, F.max("ordered_at").alias("newest")))
+    newest = demand.agg(F.max("newest").cast("date")).first()[0]
     cover = cover_of(demand, read_table(spark, data_dir, "inventory_rows"), as_of)
     low = checkpoint(cover.where(F.col("cover") < threshold))
 
-    lines = _recent_orders(order_lines, blocks)
+    lines = _recent_orders(order_lines, blocks, newest)
     lines = lookup(lines, low, _STOCKED_GOOD, "left_semi", nulls_match=True)
     offers = union_all(
         wb_offers(spark, data_dir, as_of).withColumn("marketplace", F.lit(WB)),
         ozon_offers(spark, data_dir).withColumn("marketplace", F.lit(OZON)),
     )
-    goods = lookup(_first_lines_with_trend(lines), low, _STOCKED_GOOD, nulls_match=True)
+    goods = lookup(_first_lines_with_trend(lines, row_key), low, _STOCKED_GOOD, nulls_match=True)
     goods = lookup(goods, supply_by_item(spark, data_dir), ["item_code"])
     goods = lookup(goods, offers, LISTING).withColumn("margin_label", percent_label("margin"))
     return goods.fillna({"receiving": 0, "own_stock": 0, "main_warehouse": NO_MAIN_WAREHOUSE})
 
 
-def _recent_orders(order_lines: DataFrame, blocks: Sequence[str]) -> DataFrame:
+def _recent_orders(order_lines: DataFrame, blocks: Sequence[str], newest: date | None) -> DataFrame:
     """Counted back from the newest order and not from today, as the feed may lag."""
-    newest = order_lines.agg(F.max("ordered_at").cast("date")).first()[0]
     recent = is_recent("ordered_at", newest, RECENT_ORDER_DAYS) if newest else F.lit(False)
     lines = orders(order_lines).where(recent & F.col("block").isin(*blocks))
     lines = lines.withColumn("sku", parse_sku(sku_text()))
     return lines.drop("operation", "loaded_at", "wb_id", "ozon_sku")
 
 
-def _first_lines_with_trend(lines: DataFrame) -> DataFrame:
-    """The first line of each item and barcode.
+def _first_lines_with_trend(lines: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """The first line of each ``row_key``.
 
     Its trend compares the units of its item with those of the item ordered just before it.
     Copies of a line are folded into one first, so that any number of them can be sorted.
@@ -135,7 +144,7 @@ def _first_lines_with_trend(lines: DataFrame) -> DataFrame:
     totals = lines.groupBy("item_code").agg(F.zeroifnull(F.sum("units")).alias("total"))
     preceding = lines.selectExpr("ordinal + 1 AS ordinal", "item_code AS previous_item")
 
-    firsts = first_per(lines, ["item_code", "barcode"], ["ordinal"])
+    firsts = first_per(lines, row_key, ["ordinal"])
     firsts = lookup(firsts.join(preceding, "ordinal", "left"), totals, ["item_code"])
     firsts = lookup(firsts, totals.toDF("previous_item", "previous_total"), ["previous_item"])
     return firsts.withColumn("trend", trend_label(F.col("total") - F.col("previous_total")))

@@ -14,8 +14,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, FractionalType
 
+from tallyshelf.functions.numbers import plain_decimal
 from tallyshelf.session import concurrently
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sources.csv_files import CSV_DIALECT
@@ -85,6 +86,19 @@ def write_csv(rows: DataFrame, path: str, *, null_text: str = "", encoding: str
     )
 
 
+def display_cells(rows: DataFrame, headers: Mapping[str, str]) -> list[Column]:
+    """The columns that ``headers`` names, as text for readers and under the titles it gives."""
+
+    def as_text(name: str) -> Column:
+        data_type = rows.schema[name].dataType
+        if isinstance(data_type, FractionalType):
+            return plain_decimal(name)
+        return F.col(name).cast("string") if isinstance(data_type, AtomicType) else F.to_json(name)
+
+    missing = F.lit(NULL_TEXT)
+    return [F.coalesce(as_text(name), missing).alias(title) for name, title in headers.items()]
+
+
 def column_widths(report: DataFrame) -> DataFrame:
     """The longest header or value, in characters, of each text and whole-number column."""
     names = [name for name, data_type in report.dtypes if data_type in ("string", "bigint")]

@@ -2,7 +2,10 @@ import gzip
 import json
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta
+from decimal import ROUND_HALF_UP, Decimal
+from statistics import median
 
 from tests.helpers import landed_rows, sql_rows
 
@@ -92,7 +95,8 @@ def campaign_table(data_dir: str, days=7, key=("campaign_id", "stat_day", "spend
     return table
 
 
-def channel_days(data_dir: str) -> list[dict]:
+def counted_rows(data_dir: str) -> Iterator[tuple[str, date, list[dict], tuple]]:
+    """Each channel and day, the rows of its last delivery, and the names of their measures."""
     search_measures = ("cost", "clicks", "conversions")
     channels = {
         "sponsored": (sponsored_table(data_dir), "pulled_at", ("spend", "clicks", "purchases30d")),
@@ -112,24 +116,71 @@ def channel_days(data_dir: str) -> list[dict]:
             ("spend", "clicks", "conversion"),
         ),
     }
-    site = sorted(sql_rows(data_dir, "site_daily_load"), key=lambda row: row["run_date"])
-    revenues = {row["site_date"]: row["revenue"] for row in site}
-    days = []
     for channel, (rows, delivery, measures) in channels.items():
         for day in {row["ad_date"] for row in rows} - {None}:
             of_day = [row for row in rows if row["ad_date"] == day]
             last = max(row[delivery] for row in of_day)
-            counted = [row for row in of_day if row[delivery] == last]
-            spend, clicks, conversions = (sum(r[m] or 0 for r in counted) * 1.0 for m in measures)
-            revenue = revenues.get(day)
-            days.append(
-                {"channel": channel, "ad_date": day, "site_revenue": revenue}
-                | {"spend": spend, "clicks": clicks, "conversions": conversions}
-                | {"spend_share": spend / revenue if revenue else None}
-            )
+            yield channel, day, [row for row in of_day if row[delivery] == last], measures
+
+
+def channel_days(data_dir: str) -> list[dict]:
+    site = sorted(sql_rows(data_dir, "site_daily_load"), key=lambda row: row["run_date"])
+    revenues = {row["site_date"]: row["revenue"] for row in site}
+    days = []
+    for channel, day, counted, measures in counted_rows(data_dir):
+        spend, clicks, conversions = (sum(r[m] or 0 for r in counted) * 1.0 for m in measures)
+        revenue = revenues.get(day)
+        days.append(
+            {"channel": channel, "ad_date": day, "site_revenue": revenue}
+            | {"spend": spend, "clicks": clicks, "conversions": conversions}
+            | {"spend_share": spend / revenue if revenue else None}
+        )
     return days
 
 
+def spend_alerts(data_dir: str, window=7, least=4, factor=3) -> Iterator[dict]:
+    spent = defaultdict(Decimal)
+    for channel, day, rows, (spend, *_) in counted_rows(data_dir):
+        for row in rows:
+            name = row["campaign_id" if channel in ("sponsored", "video") else "campaign_name"]
+            if name is not None and str(name).strip():
+                spent[channel, str(name), day] += Decimal(str(row[spend] or 0))
+    spent = {key: total.quantize(Decimal("0.01"), ROUND_HALF_UP) for key, total in spent.items()}
+    for (channel, name, day), total in spent.items():
+        earlier = [(channel, name, day - timedelta(days=back)) for back in range(1, window + 1)]
+        history = [spent[key] for key in earlier if key in spent]
+        if len(history) >= least and 0 < factor * median(history) < total:
+            yield {"channel": channel, "campaign": name, "ad_date": day, "spend": float(total)} | {
+                "usual_spend": float(median(history)),
+                "history_days": len(history),
+            }
+
+
+def key_reconciliation(data_dir: str) -> Iterator[dict]:
+    def both_ways(target: str, keys: tuple) -> tuple[list[dict], list[dict]]:
+        rows, table = sql_rows(data_dir, f"{target}_runs"), []
+        for run in sorted({row["run_date"] for row in rows}):
+            batch = [row for row in rows if row["run_date"] == run]
+            table = survivors(table, batch, keys) + batch
+        return sql_rows(data_dir, f"{target}_load"), table
+
+    social = both_ways("social_ads", ("campaign_name", "ad_date"))
+    video = campaign_table(data_dir), campaign_table(data_dir, key=("campaign_id", "stat_day"))
+    for target, tables, day_name, amount in [
+        ("site_daily", both_ways("site_daily", ("site_date",)), "site_date", "revenue"),
+        ("social_ads", social, "ad_date", "amount_spent"),
+        ("campaign_stats", video, "stat_day", "spend"),
+    ]:
+        for day in {row[day_name] for table in tables for row in table}:
+            old, new = ([r[amount] or 0.0 for r in table if r[day_name] == day] for table in tables)
+            yield {"target": target, "day": day, "stored_rows": len(old)} | {
+                "stored_amount": sum(old, 0.0),
+                "rekeyed_rows": len(new),
+                "rekeyed_amount": sum(new, 0.0),
+                "overstatement": sum(old) / sum(new) if sum(new) else None,
+            }
+
+
 def product_returns(data_dir: str) -> list[dict]:
     sums = defaultdict(float)
     for row in _with_cost(data_dir, "shopping_ads_load"):

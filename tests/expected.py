@@ -49,17 +49,20 @@ def _cohorts(data_dir: str) -> list[dict]:
 
 _BRUTE_FORCE = {
     "activation_cohorts": _cohorts,
+    "ad_spend_alerts": ads.spend_alerts,
     "ad_spend_by_channel": ads.channel_days,
     "campaign_stats_load": ads.campaign_table,
     "clean_conversions_load": _clean,
     "conversion_load_audit": lambda data: _filtered(data).audit,
     "fraud_leaks": _leaks,
     "late_fraud_retractions": lambda data: _filtered(data).retractions,
+    "load_key_reconciliation": ads.key_reconciliation,
     "mail_attachment_list": lambda data: mail.attachments(_messages(data)),
     "mail_conversions_load": lambda data: (
         filter_day_by_day(mail.feed_rows(_messages(data))).clean.values()
     ),
     "mail_csv_rows": lambda data: mail.records(mail.readable_files(_messages(data))),
+    "mail_feed_arrivals": lambda data: mail.feed_arrivals(_messages(data)),
     "mail_feed_files": lambda data: mail.current_files(_messages(data)),
     "product_ad_returns": ads.product_returns,
     "sponsored_ads_load": ads.sponsored_table,

@@ -222,3 +222,24 @@ def test_sponsored_reports_can_be_checked_in_a_folder(spark, tmp_path):
     (tmp_path / "cut.json.gz").write_bytes(report[:-9])
     with pytest.raises(DataError, match="cut.json.gz"):
         check()
+
+
+def test_managers_get_their_own_headers_and_row_key(spark, shop, out_dir):
+    options = {"as_of": DAY, "blocks": ["kitchen"], "row_key": ["item_code", "ordered_at"]}
+    headers = {"cover": "Days, left", "item_code": "Item no.", "brand": "Brand"}
+    sheets = JOBS["report_publication"](spark, shop, out_dir, wb_headers=headers, **options)
+    pot = {"Days, left": "6.5", "Item no.": "pot", "Brand": "NaN"}
+    assert report_rows(spark, f"{out_dir}/manager_reports", "low_stock_WB") == [pot] * 4
+    assert values(sheets.where("marketplace = 'WB'"), "row_no", "cells") == [
+        (1, list(pot)),
+        *((row_no, list(pot.values())) for row_no in range(2, 6)),
+    ]
+    (lid,) = report_rows(spark, f"{out_dir}/manager_reports", "low_stock_OZON")
+    assert (lid["sku OZON"], lid["Баркод"]) == ("11", "NaN")
+
+
+def test_the_card_report_is_published_under_display_headers(spark, sample_dir, out_dir):
+    JOBS["report_publication"](spark, sample_dir, out_dir)
+    cards = report_rows(spark, f"{out_dir}/manager_reports", "card_status")
+    assert len(cards) == len(sql_rows(sample_dir, "card_status_report"))
+    assert {"Наименование", "Минимальная комиссия"} < cards[0].keys()
