@@ -87,16 +87,18 @@ def run_network(
 
 
 class Adam:
-    """The optimiser of Kingma and Ba (2015); it changes the given weights in place."""
+    """The optimiser of Kingma and Ba (2015), with a rate that falls to 0 over all ``steps``."""
 
-    def __init__(self, weights: Weights, rate: float):
-        self._weights, self._rate, self._steps = weights, rate, 0
+    def __init__(self, weights: Weights, rate: float, steps: int):
+        self._weights, self._rate, self._steps, self._taken = weights, rate, steps, 0
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
     def step(self, gradients: Weights) -> None:
-        self._steps += 1
-        rate = self._rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        """Change the weights in place."""
+        rate = self._rate * (1 - self._taken / self._steps)
+        self._taken += 1
+        rate *= (1 - 0.99**self._taken) ** 0.5 / (1 - 0.9**self._taken)
         for name, gradient in gradients.items():
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.01 * (gradient**2 - self._squares[name])

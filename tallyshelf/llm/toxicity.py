@@ -37,9 +37,12 @@ SAMPLE_BYTES = 12 << 20
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 
 _VOCABULARY, _EMBEDDING, _HIDDEN = 4096, 3, 8
-_PASSES, _STEPS_PER_PASS, _BATCH = 2, 80, 128
+_PASSES, _STEPS_PER_PASS, _BATCH = 3, 60, 128
 _WINDOWS_AT_ONCE = 512
 
+# Noise on the training inputs keeps the network from learning a small sample by heart.
+_INPUT_NOISE = 0.15
+
 # A sampled text counts as at least so many bytes, which also bounds the number of rows.
 _LEAST_BYTES = 256
 
@@ -82,7 +85,8 @@ class ToxicityModel:
         embedder = _Embedder(model, words)
         windows, offsets = words.windows(WINDOW_WORDS, STRIDE_WORDS)
         text = np.repeat(np.arange(len(labels)), np.diff(offsets))
-        network, table = Adam(weights, 0.03), Adam({"embeddings": model.embeddings}, 0.001)
+        network = Adam(weights, 0.04, _PASSES * _STEPS_PER_PASS)
+        table = Adam({"embeddings": model.embeddings}, 0.0005, _PASSES * _STEPS_PER_PASS)
         for done in range(_PASSES):
             alarm = np.empty(len(text))
             for label in np.unique(labels):
@@ -96,6 +100,7 @@ class ToxicityModel:
                 batch = random.permutation(len(labels))[:_BATCH]
                 shown = windows[:, worst[batch]]
                 inputs, to_embeddings = embedder.windows(shown, labels[batch])
+                inputs += _INPUT_NOISE * random.standard_normal(inputs.shape, np.float32)
                 logits, backward = run_network(weights, inputs, shown >= 0)
                 errors = (sigmoid(logits) - labels[batch]) / len(batch)
                 gradients, d_inputs = backward(errors.astype(np.float32))

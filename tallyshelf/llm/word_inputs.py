@@ -9,13 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyshelf.llm.arrays import concatenated, eight_bytes, offsets_of, ranges, run_starts, utf8
-from tallyshelf.llm.hashing import hash_each
+from tallyshelf.llm.hashing import hash_each, mix
 
 # The evidence of a key as a harmless training text, a toxic one and any other text sees it.
 UNSEEN = 2
 
-_GRAM_BYTES = np.array([4, 5, 6, 8])
+_GRAM_BYTES = np.array([4, 6])
 _GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in _GRAM_BYTES.tolist()], np.uint64)
+_SHORTEST_STEM, _LONGEST_STEM = 3, 12
+_STEM_FACTORS = mix(np.arange(1, _LONGEST_STEM + 2, dtype=np.uint64))
+_DEVIATIONS = 3
 _WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
@@ -23,8 +26,8 @@ _WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuat
 class Words:
     """Texts as one run of word numbers, and the keys of each distinct word.
 
-    A word's keys are its own hash, then its character grams with both ends of the word marked.
-    Every text has a word, if only the empty one.
+    A word's keys are its own hash, then those of its character grams. Every text has a word, if
+    only the empty one.
     """
 
     numbers: np.ndarray
@@ -38,13 +41,9 @@ class Words:
         split = pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
         words = split.flatten().dictionary_encode()
         marked = [b"<%b>" % word for word in utf8(pc.utf8_lower(words.dictionary))]
-        data, offsets = concatenated(marked)
-        room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
-        fits = room[:, None] >= _GRAM_BYTES
-        grams = (eight_bytes(data, "<")[:, None] & _GRAM_MASKS)[fits]
-        gram_offsets = offsets_of(np.searchsorted(_GRAM_BYTES, room, "right"))[offsets]
+        grams, gram_offsets = _grams(marked)
         keys = np.insert(grams, gram_offsets[:-1], hash_each(marked))
-        key_offsets = gram_offsets + np.arange(len(offsets))
+        key_offsets = gram_offsets + np.arange(len(gram_offsets))
         return cls(words.indices.to_numpy(), split.offsets.to_numpy(), keys, key_offsets)
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,15 +91,15 @@ class Vocabulary:
             toxic_texts += [own] * label
 
         rate = (len(toxic_texts) + 1) / (len(labels) + 2)
-        surprise, votes = _surprise(counts[1], counts[0], rate), np.zeros_like(counts[1])
+        lift, votes = _sure_lift(counts[1], counts[0], rate), np.zeros_like(counts[1])
         for own in toxic_texts:
-            votes[own[surprise[own] >= surprise[own].max() / 2]] += 1
-        telling = np.argsort(-_surprise(votes, counts[0] - 1, rate), kind="stable")
+            votes[own[lift[own] >= lift[own].max() / 2]] += 1
+        telling = np.argsort(-_sure_lift(votes, counts[0] - 1, rate), kind="stable")
         frequent = np.argsort(-counts.sum(axis=0), kind="stable")
         chosen = np.union1d(telling[: size // 2], frequent[: size // 2])
         toxic, harmless = votes[chosen], counts[0, chosen]
         views = [(toxic, harmless - 1), (toxic - 1, harmless), (toxic, harmless)]
-        evidence = np.log1p(np.array([_surprise(*view, rate) for view in views]) / 4)
+        evidence = np.array([_sure_lift(*view, rate) for view in views])
         return cls(keys.dictionary.take(chosen), np.pad(evidence, [(0, 0), (1, 0)]))
 
     def entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,9 +115,28 @@ class Vocabulary:
         return own, entries[listed], np.searchsorted(listed, words.key_offsets)
 
 
-def _surprise(toxic: np.ndarray, harmless: np.ndarray, rate: float) -> np.ndarray:
-    """The log-likelihood ratio for a key's toxic share being above ``rate``; 0 if it is not."""
+def _grams(marked: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words' grams, and the offsets of each word's.
+
+    Grams are short runs of bytes anywhere in a word, and its stems: the beginnings that some ending
+    follows. A stem alone may be a harmless word.
+    """
+    data, offsets = concatenated(marked)
+    lengths = np.diff(offsets)
+    before = ranges(0 * lengths, lengths)
+    room = np.repeat(lengths, lengths) - before
+    sums = np.cumsum(data * _STEM_FACTORS.take(before, mode="clip"))
+    stems = sums - np.repeat(sums[offsets[:-1]], lengths)
+    is_stem = (before >= _SHORTEST_STEM) & (before <= _LONGEST_STEM) & (room > 2)
+    keys = np.column_stack([stems, eight_bytes(data, "<")[:, None] & _GRAM_MASKS])
+    places = np.flatnonzero(np.column_stack([is_stem, room[:, None] >= _GRAM_BYTES]))
+    return keys.ravel()[places], np.searchsorted(places, offsets * keys.shape[1])
+
+
+def _sure_lift(toxic: np.ndarray, harmless: np.ndarray, rate: float) -> np.ndarray:
+    """By how much a key surely raises the log-odds of ``rate``, by the lower Wilson bound."""
     toxic, harmless = np.maximum(toxic, 0), np.maximum(harmless, 0)
-    share = np.maximum((toxic + rate) / (toxic + harmless + 1), rate)
-    gain = toxic * np.log(share / rate) + harmless * np.log((1 - share) / (1 - rate))
-    return np.maximum(gain, 0)
+    texts, square = np.maximum(toxic + harmless, 1), _DEVIATIONS**2
+    margin = _DEVIATIONS * np.sqrt(toxic * harmless / texts + square / 4)
+    share = np.maximum((toxic + square / 2 - margin) / (texts + square), rate)
+    return np.log(share / (1 - share) * (1 - rate) / rate)
