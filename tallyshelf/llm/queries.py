@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.bpe import decode_documents, encode_documents
-from tallyshelf.llm.frames import for_python
+from tallyshelf.llm.frames import for_python, text_of
 from tallyshelf.llm.licenses import fit_license_model, scan_licenses
 from tallyshelf.llm.main_text import main_text
 from tallyshelf.llm.near_duplicates import near_duplicate_components
 from tallyshelf.llm.packing import pack_documents
 from tallyshelf.llm.quality import assess_quality
-from tallyshelf.llm.repeats import find_repeats
+from tallyshelf.llm.repeats import find_repeats, outside_spans
 from tallyshelf.llm.tables import read_documents, read_labels, read_pages
 from tallyshelf.llm.token_files import read_token_files, write_token_files
 from tallyshelf.llm.tokenizer import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
@@ -93,8 +93,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a checksum of what is left."""
     found = find_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
-    rest = F.array_join(F.col("kept").cast("array<string>"), "").cast("binary")
-    return found.withColumn("rest", rest).select(
+    rest = outside_spans("document.text", "spans", whole_characters=False)
+    n_bytes = F.octet_length(text_of("document.text")).cast("bigint")
+    return found.withColumns({"rest": rest, "n_bytes": n_bytes}).select(
         "document.doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("rest")).alias("n_removed"),

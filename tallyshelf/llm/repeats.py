@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.arrays import offsets_of, ranges, run_starts, text_slices
+from tallyshelf.functions.text import ColumnOrName
+from tallyshelf.llm.arrays import offsets_of, ranges, run_starts, text_slices, utf8
 from tallyshelf.llm.census import RepeatedKeys, with_repeated_keys
 from tallyshelf.llm.frames import (
     DOCUMENT_KEY,
@@ -64,11 +65,11 @@ class _Segments(NamedTuple):
 def find_repeats(
     documents: DataFrame, *, min_length: int = MIN_LENGTH, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Every row as the struct ``document``, with its ``n_bytes``, ``spans`` and ``kept`` bytes.
+    """Every row as the struct ``document``, with the ``spans`` of its text that repeat.
 
     ``spans`` are the maximal runs, ``start`` to ``end`` in UTF-8 bytes, that are covered by strings
     of ``min_length`` bytes which also start earlier: in a document with a smaller id, or further
-    up in the same one. ``kept`` lists the bytes around the spans.
+    up in the same one.
 
     A null or empty text has no spans, and a very long one is shared out among tasks. Null ids come
     last, and different texts with one id are ordered by their hash. Rows equal in id and text are
@@ -87,18 +88,25 @@ def find_repeats(
     marks = reduce(DataFrame.union, marks).groupBy(*DOCUMENT_KEY)
     marks = marks.agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias("marks"))
     spans = marks.select(*DOCUMENT_KEY, _merged(F.col("marks")).alias("spans"))
-    joined = lookup(wrapped(documents), spans, DOCUMENT_KEY, nulls_match=True).select(
-        "document",
-        text_of("document.text").cast("binary").alias("data"),
-        F.coalesce("spans", F.array()).alias("spans"),
-    )
-    n_bytes = F.octet_length("data").cast("bigint")
-    kept = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", n_bytes),
-        lambda start, end: F.substring("data", (start + 1).cast("int"), (end - start).cast("int")),
-    )
-    return joined.select("document", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
+    joined = lookup(wrapped(documents), spans, DOCUMENT_KEY, nulls_match=True)
+    return joined.select("document", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def outside_spans(text: ColumnOrName, spans: ColumnOrName, *, whole_characters: bool) -> Column:
+    """The UTF-8 bytes of a text outside its spans, with or without those of a cut character."""
+
+    def rest(data: bytes, own: list[dict]) -> bytes:
+        edges = [0, *(edge for span in own for edge in span.values()), len(data)]
+        runs = (data[start:end] for start, end in zip(edges[::2], edges[1::2]))
+        if whole_characters:
+            runs = (run.decode(errors="ignore").encode() for run in runs)
+        return b"".join(runs)
+
+    @F.arrow_udf("binary")
+    def cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(map(rest, utf8(texts), spans.to_pylist()), pa.binary())
+
+    return cut_out(text_of(text), spans)
 
 
 def remove_repeats(documents: DataFrame, **options) -> DataFrame:
@@ -107,12 +115,10 @@ def remove_repeats(documents: DataFrame, **options) -> DataFrame:
     A character that a span cuts through goes whole. Every row stays, even if nothing of its text
     does, and rows without a span are not touched at all.
     """
-    # Whole characters never start with 10xxxxxx, and their first byte tells their length.
-    broken = r"\A[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
-    whole = F.transform("kept", lambda run: F.regexp_replace(F.decode(run, "ISO-8859-1"), broken, ""))
-    text = F.encode(F.array_join(whole, ""), "ISO-8859-1").cast("string")
+    is_cut = F.size("spans") > 0
+    rest = outside_spans(F.when(is_cut, F.col("document.text")), "spans", whole_characters=True)
     found = find_repeats(documents, **options)
-    found = found.select("document", F.when(F.size("spans") > 0, text).alias("rest"))
+    found = found.select("document", F.when(is_cut, rest.cast("string")).alias("rest"))
     document = F.col("document").withField("text", F.coalesce("rest", "document.text"))
     if "n_chars" in documents.columns:
         n_chars = F.length("rest").cast(documents.schema["n_chars"].dataType)

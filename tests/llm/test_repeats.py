@@ -11,7 +11,7 @@ from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from tallyshelf.llm import queries
-from tallyshelf.llm.repeats import find_repeats, remove_repeats
+from tallyshelf.llm.repeats import find_repeats, outside_spans, remove_repeats
 from tallyshelf.llm.run_index import RunIndex, seen_before
 from tests.helpers import rows_of, values
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, sample_rows
@@ -38,12 +38,13 @@ def assert_exact(spark, rows: list[tuple], length: int = 100, **options) -> None
     given = documents(spark, rows)
     ordered = given.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text")).select("doc_id", "text")
     expected = brute_force([tuple(row) for row in ordered.collect()], length)
-    found = rows_of(find_repeats(given, min_length=length, **options))
+    kept = outside_spans("document.text", "spans", whole_characters=False)
+    found = rows_of(find_repeats(given, min_length=length, **options).withColumn("kept", kept))
     assert len(found) == len(rows)
     for row in found:
         spans = [(span["start"], span["end"]) for span in row["spans"]]
         own = row["document"]["doc_id"], row["document"]["text"]
-        assert (spans, b"".join(row["kept"])) == expected[own], own[0]
+        assert (spans, row["kept"]) == expected[own], own[0]
 
 
 @settings(deadline=None, database=None)
