@@ -30,18 +30,17 @@ _SHELLS_PER_DOUBLING = 8
 _TOLERANCE = 0.02
 
 
-def fit_mcd(
-    points: DataFrame, floors: Sequence[float], *, share: float = 0.75, min_points: int = 1
-) -> DataFrame:
-    """``group``, ``center``, ``whitening`` and ``log_det`` for groups with ``min_points`` or more.
+def fit_mcd(points: DataFrame, floors: Sequence[float], *, share: float = 0.75) -> DataFrame:
+    """Each ``group``'s ``center``, the ``whitening`` matrix row by row, and its ``log_det``.
 
     The stored ``points`` have a string ``group`` and an array ``point``. ``floors`` are the least
     standard deviations, and ``share`` says how much of each group its estimate must cover.
     """
     model = _Concentration(np.asarray(floors, float), share)
-    sizes = points.groupBy("group").count().where(F.col("count") >= min_points)
+    draw = hash_fraction("point")
+    sizes = points.groupBy("group").agg(F.count("*").alias("size"), F.min(draw).alias("least"))
     subsets = lookup(points, store(sizes, "group_sizes"), ["group"], "inner")
-    subsets = subsets.where(hash_fraction("point") * F.col("count") < _SUBSET_POINTS)
+    subsets = subsets.where((draw - F.col("least")) * F.col("size") < _SUBSET_POINTS).distinct()
     estimates = subsets.groupBy("group").applyInArrow(lambda own: model.start(own), _ESTIMATE)
     estimates = store(estimates, "estimates")
 
