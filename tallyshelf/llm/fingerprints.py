@@ -5,9 +5,12 @@ dictionary yet. The fingerprint is a minimum-hash signature of that dictionary,
 positions at which two fingerprints agree estimates the Jaccard similarity of the dictionaries
 (Raff and Nicholas, "An Alternative to NCD for Large Sequences", 2017).
 
-Both functions are column expressions: they need no shuffle and touch no other column.
+:func:`fingerprint` and :func:`likeness` are column expressions, which need no shuffle and leave
+rows and their other columns as they are.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -31,17 +34,20 @@ def phrases(text: str) -> set[str]:
     return dictionary
 
 
+def fingerprints_of(texts: Iterable[str], length: int = SIGNATURE_LENGTH) -> list[str]:
+    hasher = MinHasher(length)
+    return [hasher.sign(hash_each([*map(str.encode, phrases(text))])).hex() for text in texts]
+
+
 def fingerprint(text: ColumnOrName, length: int = SIGNATURE_LENGTH) -> Column:
     """The fingerprint of a whole text of any length, as four hex digits for each position.
 
     Equal texts have equal fingerprints, and a null text has that of the empty one.
     """
-    hasher = MinHasher(length)
 
     @F.arrow_udf("string")
     def sign(texts: pa.Array) -> pa.Array:
-        dictionaries = ([*map(str.encode, phrases(text.as_py()))] for text in texts)
-        return pa.array([hasher.sign(hash_each(own)).hex() for own in dictionaries], pa.string())
+        return pa.array(fingerprints_of((own.as_py() for own in texts), length), pa.string())
 
     return sign(text_of(text))
 

@@ -104,7 +104,7 @@ def _fit(features: np.ndarray, labels: np.ndarray, classes: int) -> tuple[np.nda
 
 
 def _calibration(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The factor on all logits, and the shift of that of ``unknown``, that fit new examples best."""
+    """The factor on all logits, and the shift for ``unknown``, that fit new examples best."""
     is_unknown = np.arange(logits.shape[1]) == 0
 
     def loss(choice: tuple[float, float]) -> float:

@@ -98,14 +98,12 @@ def scan_licenses(
     texts = spread_small(documents.select("doc_id", "text"))
     scanned = texts.select("doc_id", license_findings(model, min_match=min_match).alias("findings"))
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
-    best = F.array_max(
-        F.transform(
-            confirmed,
-            lambda own: F.struct(
-                own.family != RESERVED, own.probability.alias("probability"), own.family.alias("family")
-            ),
-        )
-    )
+
+    def precedence(own: Column) -> Column:
+        is_grant = own.family != RESERVED
+        return F.struct(is_grant, own.probability.alias("probability"), own.family.alias("family"))
+
+    best = F.array_max(F.transform(confirmed, precedence))
     return scanned.select(
         "doc_id",
         F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
@@ -116,7 +114,8 @@ def scan_licenses(
 
 
 def _words(paragraph: Column) -> Column:
-    return F.split(F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license")), _BETWEEN_WORDS)
+    plain = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
+    return F.split(plain, _BETWEEN_WORDS)
 
 
 def _known_grams(words: Column, model: LicenseModel) -> Column:

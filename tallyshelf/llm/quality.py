@@ -96,7 +96,8 @@ def assess_quality(
     counts = ", ".join(f"{name} bigint" for name in COUNTS)
     schema = f"doc_id bigint, text_key bigint, origin string, {counts}"
     counted = store(keyed_texts(documents, _origin()).mapInArrow(count, schema), "counts")
-    fails = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    words = F.col("n_words")
+    fails = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     point = F.when(~fails, F.array(*map(F.expr, _STATISTICS)))
 
     passing = counted.where(~fails).select("origin", *COUNTS)

@@ -200,7 +200,8 @@ def _search(block: pa.Table, length: int) -> pa.Table:
     is_mark = is_repeat[edges[:-1]]
     wanted = is_mark | block["parts"].is_valid().to_numpy()[rows]
     rows, is_mark = rows[wanted], is_mark[wanted]
-    starts, ends = edges[:-1][wanted] - offsets[rows], edges[1:][wanted] - offsets[rows] + length - 1
+    starts = edges[:-1][wanted] - offsets[rows]
+    ends = edges[1:][wanted] - offsets[rows] + length - 1
     runs = _excerpts(block, rows, starts, ends)
     rest = pc.if_else(is_mark, None, runs["data"])
     ends = pa.array(block["start"].to_numpy()[rows] + ends)
@@ -232,7 +233,9 @@ def _in_corpus_order(passages: pa.Table) -> pa.Table:
     return distinct.sort_by([(name, "ascending") for name in _PLACE])
 
 
-def _excerpts(passages: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+def _excerpts(
+    passages: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Table:
     """The bytes from each start to its end within some passages, as passages of their own."""
     data = passages["data"].to_pylist()
     cuts = zip(rows.tolist(), starts.tolist(), ends.tolist())
@@ -247,4 +250,6 @@ def _merged(marks: Column) -> Column:
     opening = F.filter(marks, lambda mark, i: (i == 0) | (F.get(marks, i - 1)[1] < mark[0]))
     last = F.size(marks) - 1
     closing = F.filter(marks, lambda mark, i: (i == last) | (mark[1] < F.get(marks, i + 1)[0]))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a[0].alias("start"), b[1].alias("end")))
+    return F.zip_with(
+        opening, closing, lambda a, b: F.struct(a[0].alias("start"), b[1].alias("end"))
+    )

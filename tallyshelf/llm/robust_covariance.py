@@ -100,7 +100,8 @@ class _Concentration:
         deviations = np.abs(points - np.median(points, axis=0))
         scales = np.median(deviations, axis=0) + np.sqrt(self._floor.diagonal())
         starts = [np.argsort(np.square(deviations / scales).sum(axis=1))[:wanted]]
-        starts += [random.permutation(len(points))[: lifted.shape[1]] for _ in range(_RANDOM_STARTS)]
+        corners = lifted.shape[1]
+        starts += [random.permutation(len(points))[:corners] for _ in range(_RANDOM_STARTS)]
 
         def concentrate(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
             center, whitening, _ = self._estimate(lifted[chosen].T @ lifted[chosen])

@@ -96,7 +96,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def _common_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:
+def _common_lengths(
+    text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: int
+) -> np.ndarray:
     words = eight_bytes(text, "<")
     lengths, equal = np.zeros(len(left), np.int64), np.flatnonzero(left != right)
     for done in range(0, limit, 8):

@@ -131,7 +131,8 @@ def fit_toxicity(
     size = F.greatest(F.octet_length(text_of()), F.lit(_LEAST_BYTES)).alias("size")
     rated = lookup(documents.select(*document_key(), size), labels, ["doc_id"], "inner")
     rated = rated.where(F.col("size") <= sample_bytes // 3).groupBy("text_key", "size")
-    rated = store(rated.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "rated")
+    rated = rated.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    rated = store(rated, "rated")
 
     totals = dict(rated.groupBy("toxic").sum("size").collect())
     for_toxic = min(totals.get(True, 0), sample_bytes // 3)

@@ -38,7 +38,8 @@ UNSEEN = {
 
 @pytest.fixture(scope="module")
 def model(spark) -> LicenseModel:
-    return fit_license_model(documents(spark, [*odd_rows(), *((n, prose(n, 99)) for n in range(99))]))
+    rows = [*odd_rows(), *((n, prose(n, 99)) for n in range(99))]
+    return fit_license_model(documents(spark, rows))
 
 
 def test_notices_are_told_apart_and_lookalikes_stay_unknown(spark, model):
@@ -53,7 +54,8 @@ def test_every_paragraph_is_read_and_a_grant_goes_before_a_reservation(spark, mo
     text = f"All rights reserved.\n{prose(1, 44 * 500)}\nSPDX-License-Identifier: MIT"
     (row,) = rows_of(scan_licenses(documents(spark, [(1, text)]), model))
     assert (row["license"], row["licenses"]) == ("mit", ["all-rights-reserved", "mit"])
-    assert [(own["paragraph"], own["template_match"]) for own in row["findings"]] == [(0, 1), (501, 1)]
+    matches = [(own["paragraph"], own["template_match"]) for own in row["findings"]]
+    assert matches == [(0, 1), (501, 1)]
     assert 0.8 < row["probability"] <= 1
 
 

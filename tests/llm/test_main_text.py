@@ -43,12 +43,13 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_extracted(layout):
-    page = f"<!DOCTYPE html><html><head><title>Site</title><style>p{{}}</style></head>{LAYOUTS[layout]}"
-    assert extract_main_text(page) == TEXT
+    head = "<!DOCTYPE html><html><head><title>Site</title><style>p{}</style></head>"
+    assert extract_main_text(head + LAYOUTS[layout]) == TEXT
 
 
 def test_references_are_decoded_and_inline_markup_adds_no_space():
-    page = "<p> A&amp;B &lt;i&gt;\n\t&#233;<b>t</b>&eacute; <!-- no --><a href=x>link</a>. </p><p>End"
+    page = "<p> A&amp;B &lt;i&gt;\n\t&#233;<b>t</b>&eacute; <!-- no -->"
+    page += "<a href=x>link</a>. </p><p>End"
     assert extract_main_text(page) == "A&B <i> été link. End"
 
 
@@ -75,10 +76,12 @@ def test_broken_markup_never_fails(parts):
 
 def test_odd_pages(spark):
     long, huge_reference = prose(1, 60_000), f"<p>a &#{'9' * 5000}; b"
-    pages = [None, "", "just text", "just text", f"<nav>{LINKS}</nav>", LINKS, f"<p>{long}", huge_reference]
+    pages = [None, "", "just text", "just text", f"<nav>{LINKS}</nav>", LINKS]
+    pages += [f"<p>{long}", huge_reference]
     texts = ["", "", "just text", "just text", "", "", " ".join(long.split()), "a � b"]
     rows = frame(spark, "html string, text int", [(page, 1) for page in pages])
-    assert values(rows.select("html", main_text("html").alias("main"))) == in_order(zip(pages, texts))
+    extracted = rows.select("html", main_text("html").alias("main"))
+    assert values(extracted) == in_order(zip(pages, texts))
     assert rows.limit(0).select(main_text("html")).isEmpty()
 
 

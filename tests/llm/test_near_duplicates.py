@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
                 components[member] = merged
     ids = [min({rows[n][0] for n in own} - {None}, default=None) for own in components]
     return in_order(
-        (doc_id, len(own), least, doc_id == least) for (doc_id, _), own, least in zip(rows, sets, ids)
+        (doc_id, len(own), least, doc_id == least)
+        for (doc_id, _), own, least in zip(rows, sets, ids)
     )
 
 

@@ -51,7 +51,7 @@ def test_verdicts_on_the_sample_corpus(spark, sample_dir):
 
 def test_odd_rows_each_get_a_verdict(spark):
     result = assess_quality(documents(spark, odd_rows()))
-    expected = [(doc_id, *brute_force(text), not brute_force(text)[5]) for doc_id, text in odd_rows()]
+    expected = [(n, *brute_force(text), not brute_force(text)[5]) for n, text in odd_rows()]
     assert values(result, "doc_id", *COUNTS[:5], "base_failed", "kept") == in_order(expected)
 
 

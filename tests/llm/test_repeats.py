@@ -81,8 +81,8 @@ def test_repeats_of_the_sample_corpus(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "documents", "doc_id", "text"))
     expected = []
     for (doc_id, text), (spans, rest) in brute_force(rows, 100).items():
-        size = len(text.encode())
-        expected.append((doc_id, size, size - len(rest), len(spans), hashlib.sha256(rest).hexdigest()))
+        size, digest = len(text.encode()), hashlib.sha256(rest).hexdigest()
+        expected.append((doc_id, size, size - len(rest), len(spans), digest))
     assert values(queries.repeated_bytes(spark, sample_dir)) == expected
 
 
@@ -121,7 +121,7 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
     cleaned = remove_repeats(given)
     assert cleaned.dtypes == given.dtypes
     texts = {**dict(rows), 2: "ab", 3: "", 6: "漢字\n"}
-    expected = [(n, text, None if text is None else len(text), "extra") for n, text in texts.items()]
+    expected = [(n, own, None if own is None else len(own), "extra") for n, own in texts.items()]
     assert values(cleaned, "doc_id", "text", "n_chars", "spans") == in_order(expected)
 
 

@@ -120,7 +120,8 @@ def test_null_ids_decode_to_an_empty_text(spark):
 
 
 def test_round_trip_of_the_sample_corpus(spark, sample_dir):
-    rows, tokenizer = sample_rows(sample_dir, "documents", "doc_id", "text"), Tokenizer.from_file(WORDS)
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    tokenizer = Tokenizer.from_file(WORDS)
     expected = [
         (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(tokenizer.decode(ids, False)))
         for (doc_id, _), ids in zip(rows, file_ids(WORDS, rows))
