@@ -42,7 +42,7 @@ def rounded_ratio(top: ColumnOrName, bottom: ColumnOrName) -> Column:
 
 
 def rounded_hundredths(top: Column, unit: Column, plus: Column | int = 0) -> Column:
-    """``top / unit`` hundredths ``plus`` a whole number of them, rounded like :func:`rounded_ratio`.
+    """``top / unit`` hundredths ``plus`` a whole number of them, to one decimal as above.
 
     Decimal division rounds its own result, which can push a value just below a half onto it. So
     only the whole part of the quotient is taken from it, and any remainder counts as half a

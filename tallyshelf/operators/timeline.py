@@ -44,7 +44,8 @@ def asof_join(
     events opens with the value in force by then, found in a window over one row per key and day.
     """
     day = F.to_date(time).alias("_day")
-    events, changes = checkpoint_all(events.select("*", day), changes.select(*keys, time, value, day))
+    changes = changes.select(*keys, time, value, day)
+    events, changes = checkpoint_all(events.select("*", day), changes)
     line = union_all(events.withColumn("_is_event", F.lit(True)), changes)
     days = line.groupBy(*keys, "_day").agg(
         F.max_by(value, F.when(F.isnull("_is_event"), F.col(time))).alias(value),

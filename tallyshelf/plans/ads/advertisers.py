@@ -44,7 +44,8 @@ def advertiser_report(
     texts = {f"metric_{n}": record_field(name) for n, name in enumerate(metrics)}
     records = pages.records(REPORT_RECORD, pulls).withColumns(groups | texts)
     sums = (F.sum(parse_plain_number(name)).alias(name) for name in texts)
-    figures = records.groupBy("account", *groups, "pulled_at").agg(F.count("*").alias("records"), *sums)
+    figures = records.groupBy("account", *groups, "pulled_at")
+    figures = figures.agg(F.count("*").alias("records"), *sums)
     report = union_all(figures, pulls.where("pulled_at IS NULL").withColumn("records", F.lit(0)))
     report = report.toDF("advertiser_id", *dimensions, "pulled_at", "records", *metrics)
     return publish_table(report, output_folder(spark, out_dir, "advertiser_report"))

@@ -112,7 +112,8 @@ def _numbered(records: DataFrame) -> DataFrame:
     pages = records.groupBy("pulled_at", "response_id")
     pages = pages.agg(F.count("*").alias("kept"), F.max("id").alias("last"))
     pages = with_running_total(pages, "so_far", F.col("kept"), ["pulled_at"], ["response_id"])
-    shifted = lookup(records, pages.selectExpr("response_id", "so_far - last AS shift"), ["response_id"])
+    shifts = pages.selectExpr("response_id", "so_far - last AS shift")
+    shifted = lookup(records, shifts, ["response_id"])
     return shifted.withColumn("id", F.expr("id + shift")).drop("shift")
 
 

@@ -140,9 +140,9 @@ def mail_feed_arrivals(
     unrouted = files.where("route IS NULL").select(*REGISTER_COLUMNS).drop("feed")
     publish_table(unrouted, output_folder(spark, out_dir, "mail_unrouted_files"))
 
-    arrived = files.where("route IS NOT NULL").selectExpr(
-        "mail_date", "route.app", "route.feed", "records", "if(feed IS NULL, records, 0) AS unloaded"
-    )
+    unloaded = "if(feed IS NULL, records, 0) AS unloaded"
+    arrived = files.where("route IS NOT NULL")
+    arrived = arrived.selectExpr("mail_date", "route.app", "route.feed", "records", unloaded)
     days = [day for (day,) in messages.select(F.to_date("received_at")).distinct().collect()]
     feeds = sorted(set(routes.values()))
     awaited = arrived.select("app").distinct()

@@ -21,6 +21,7 @@ from tallyshelf.sinks.reports import publish_report
 from tallyshelf.sources.tables import read_responses, read_table
 
 _MEASURES = (
+    "max(is_offered) AS is_offered",
     "max(manager) AS manager",
     "max(price) AS price",
     "max(margin) AS margin",
@@ -68,7 +69,7 @@ def listing_scorecard(
         stock_cover(spark, data_dir, as_of=as_of).select(*LISTING, "cover"),
         reviews.selectExpr(*LISTING, "rating AS stars"),
     )
-    scores = facts.groupBy(*LISTING).agg(*map(F.expr, [*_MEASURES, "max(is_offered) AS is_offered"]))
+    scores = facts.groupBy(*LISTING).agg(*map(F.expr, _MEASURES))
     scores = checkpoint(scores.where("is_offered").drop("is_offered"))
     parts = {marketplace: on_marketplace(scores, marketplace) for marketplace in MARKETPLACES}
     publish_report(spark, output_folder(spark, out_dir, "listing_scorecard"), parts)

@@ -94,7 +94,7 @@ class Warehouse:
         """A table, which is empty until it is first written.
 
         ``parts_of`` limits it to the parts that those rows fall in. ``after`` reads it as it stood
-        after that batch, which is an error if the batch was only published together with later ones.
+        after that batch, which is an error if it was only published together with later ones.
         """
         version = self._version
         if after is not None:
@@ -172,10 +172,11 @@ class Warehouse:
         new = [str(batch) for batch in load.batches[:step] if not self.has(batch)]
         entries = [entry for entry in load.log_entries if entry["batch"] in new]
         published_in = before.published_in | dict.fromkeys(new, before.number + 1)
+        landed = {name: now for name, now in self._landed.items() if name in published_in}
         version = _Version(
             before.number + 1,
             published_in,
-            before.landed | {name: now for name, now in self._landed.items() if name in published_in},
+            before.landed | landed,
             folders,
             before.sizes | {entry["target"]: entry["rows_after"] for entry in entries},
             self._settings,

@@ -17,7 +17,8 @@ from tallyshelf.sources.unpack import in_chunks, record_size
 FILE_KEY = ("message_id", "position", "member_no")
 FILE_ORDER = ("received_at", *FILE_KEY)
 
-_PARTS = "array<struct<position int, depth int, path string, filename string, attachment_id string>>"
+_PARTS = """array<struct<
+    position int, depth int, path string, filename string, attachment_id string>>"""
 _CHUNKS = """received_at timestamp_ntz, message_id string, position int, member_no int,
     file_name string, problem string, header array<string>, record_count bigint,
     records_before int, records array<array<string>>"""

@@ -47,7 +47,7 @@ class PagedResponses:
         return self._endings().drop("stop_error")
 
     def broken_off(self) -> DataFrame:
-        """The :meth:`status` of incomplete paging, with the ``code`` and ``message`` of an error."""
+        """The :meth:`status` of incomplete paging, with an error's ``code`` and ``message``."""
         endings = self._endings().where(F.col("stop_reason") != COMPLETE)
         return endings.select("*", "stop_error.*").drop("stop_error")
 

@@ -126,7 +126,7 @@ def test_margins_equal_exact_fractions(apply):
 
     huge = (10**18 - 1, 999_999, 10**18 - 1, 10**18 - 1, 10**18 - 1, 10**15)
     rows += [decimals(100, 0, 100_000_000, 0, 0, 1)]
-    rows += [tuple(Decimal(chance.randint(-top, top)).scaleb(-4) for top in huge) for _ in range(99)]
+    rows += [tuple(Decimal(chance.randint(-n, n)).scaleb(-4) for n in huge) for _ in range(99)]
     rows += [tuple(Decimal(chance.choice([-8, -3, 1, 5])) / 400 for _ in huge) for _ in range(200)]
 
     def on_wb(price, discount, a, b, *_):

@@ -17,7 +17,7 @@ from tallyshelf.sources.tables import read_table
 from tallyshelf.streaming.attribution import FILE_RECORDS
 from tests.helpers import values
 
-ACTIVATION = "appsflyer_id,event_name,event_time_dt\n{},af_realtime_activation,2025-03-30 10:00:00\n"
+ACTIVATION = "appsflyer_id,event_name,event_time_dt\n{},af_realtime_activation,2025-03-30 10:00:00"
 
 
 def part(name: str) -> dict:
