@@ -1,9 +1,10 @@
 """Folders of CSV files, streamed by Spark's own readers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyshelf.operators.joins import matching
 from tallyshelf.operators.keys import DataError
 
 # RFC 4180 quoting, a header line, and times to the microsecond.
@@ -74,24 +75,36 @@ def _widest_header(spark: SparkSession, folder: str) -> int:
     lines = spark.read.text(folder).select(
         F.col("_metadata.file_path").alias("path"), place.alias("place"), line.alias("line")
     )
+    has_quote = F.col("line").contains('"')
     lines = lines.where("line != ''").withColumns(
         {
             "commas": F.expr("octet_length(line) - octet_length(replace(line, ','))"),
-            "opens": F.col("line").rlike(_ENDS_QUOTED),
-            "stays": F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED),
+            "opens": has_quote & F.col("line").rlike(_ENDS_QUOTED),
+            "stays": ~has_quote | F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED),
         }
     )
     files = lines.groupBy("path").agg(
         F.expr("min(struct(place, opens, commas)) AS first"),
-        F.expr("max(commas) + sum(if(opens OR stays, commas, 0)) AS most_commas"),
         F.expr("max(struct(place, opens)) FILTER (WHERE opens = stays) AS setting"),
         F.expr("collect_list(place) FILTER (WHERE opens AND NOT stays) AS flips"),
     )
     flips = "size(filter(flips, flip -> setting IS NULL OR flip > setting.place))"
     is_unclosed = f"({flips} % 2 = 1) != coalesce(setting.opens, false)"
-    commas, unclosed = files.selectExpr(
-        "max(if(first.opens, most_commas, first.commas))", f"min(path) FILTER (WHERE {is_unclosed})"
+    commas, any_wraps, unclosed = files.selectExpr(
+        "max(first.commas)", "any(first.opens)", f"min(path) FILTER (WHERE {is_unclosed})"
     ).first()
     if unclosed:
         raise DataError(f"{unclosed}: bad_quoting")
+    if any_wraps:
+        wrapping = matching(lines.drop("line"), files.where("first.opens"), ["path"])
+        commas = max(commas, _commas_of_wrapped_headers(wrapping))
     return (commas or 0) + 1
+
+
+def _commas_of_wrapped_headers(lines: DataFrame) -> int:
+    """A header with a quoted line break goes on until a line leaves the quotes."""
+    in_file = Window.partitionBy("path").orderBy("place")
+    lines = lines.withColumn("leaves", (F.row_number().over(in_file) > 1) & ~F.col("stays"))
+    is_header = F.count_if("leaves").over(in_file) == F.col("leaves").cast("int")
+    headers = lines.withColumn("is_header", is_header).where("is_header").groupBy("path")
+    return headers.agg(F.sum("commas").alias("commas")).agg(F.max("commas")).first()[0]
