@@ -219,6 +219,10 @@ def _segments(passages: list[bytes], gram: int, length: int) -> _Segments:
             least, covered = np.minimum(least[:-step], least[step:]), covered + step
         starts = run_starts(least)
         anchors = hashes[least[starts] & (1 << _POSITION_BITS) - 1]
+        # Periodic text has the same anchor over and over; two segments show that it repeats.
+        third = 2 + np.flatnonzero((anchors[2:] == anchors[1:-1]) & (anchors[2:] == anchors[:-2]))
+        if len(third):
+            starts, anchors = np.delete(starts, third), np.delete(anchors, third)
         ends = np.append(starts[1:], len(least))
         found.append((np.full(len(starts), number), starts, ends, anchors))
     return _Segments(*map(np.concatenate, zip(*found)))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +38,7 @@ WINDOW_WORDS, STRIDE_WORDS = 32, 24
 _VOCABULARY, _EMBEDDING, _HIDDEN = 4096, 3, 8
 _PASSES, _STEPS_PER_PASS, _BATCH = 3, 60, 128
 _WINDOWS_AT_ONCE = 512
+_SECTION_BYTES, _SECTION_OVERLAP = 1 << 20, 1 << 12
 
 # Noise on the training inputs keeps the network from learning a small sample by heart.
 _INPUT_NOISE = 0.15
@@ -56,10 +56,16 @@ class ToxicityModel:
     weights: Weights
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        words = Words.of(texts)
-        windows, offsets = words.windows(WINDOW_WORDS, STRIDE_WORDS)
-        logits = self._logits(_Embedder(self, words).all_words(UNSEEN), windows)
-        return sigmoid(np.maximum.reduceat(logits, offsets[:-1]).astype(float))
+        """Very long texts are read in overlapping sections, so that memory stays bounded."""
+        sections = [(row, section) for row, text in enumerate(texts) for section in _sections(text)]
+        worst = np.full(len(texts), -np.inf)
+        for run in bounded_runs([len(section) for _, section in sections], SLICE_BYTES):
+            rows, own = zip(*sections[run])
+            words = Words.of(own)
+            windows, offsets = words.windows(WINDOW_WORDS, STRIDE_WORDS)
+            logits = self._logits(_Embedder(self, words).all_words(UNSEEN), windows)
+            np.maximum.at(worst, list(rows), np.maximum.reduceat(logits, offsets[:-1]))
+        return sigmoid(worst)
 
     def to_bytes(self) -> bytes:
         arrays = {"keys": self.vocabulary.keys.to_numpy(), "evidence": self.vocabulary.evidence}
@@ -150,8 +156,7 @@ def toxicity_score(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        runs = bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-        return pa.array(np.hstack([[], *(model.score(utf8(texts[run])) for run in runs)]))
+        return pa.array(model.score(utf8(texts)))
 
     # The mark keeps Spark from scoring twice, or before a small input has been spread.
     return toxicity.asNondeterministic()(text_of(text))
@@ -164,6 +169,11 @@ def drop_toxic(
     return for_python(documents).where(toxicity_score(model) < threshold)
 
 
+def _sections(text: bytes) -> list[bytes]:
+    starts = range(0, max(len(text) - _SECTION_OVERLAP, 1), _SECTION_BYTES - _SECTION_OVERLAP)
+    return [text[at : at + _SECTION_BYTES].decode(errors="ignore").encode() for at in starts]
+
+
 class _Embedder:
     """Turns the numbers of some words into input vectors, and gradients of those back."""
 

@@ -1,5 +1,6 @@
 """The words of texts, their character grams, and a vocabulary of those worth an embedding."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from string import punctuation
@@ -36,7 +37,7 @@ class Words:
     key_offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> "Words":
+    def of(cls, texts: Sequence[bytes]) -> "Words":
         plain = [text.translate(_WITHOUT_PUNCTUATION).lower().strip() for text in texts]
         split = pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
         words = split.flatten().dictionary_encode()
