@@ -1,13 +1,14 @@
 """A forgiving parse of HTML into a tree of blocks, with counts of characters, tags and links.
 
 Inline markup does not make nodes: it only adds to the text of the block around it. Nothing here
-recurses, so pages may nest to any depth.
+recurses or backtracks, so pages may nest to any depth, and a tag that never closes costs no more
+than one that does. The parser of the standard library takes quadratic time on those.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -22,6 +23,11 @@ _UNREAD = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+# Elements whose content is not markup, and so ends only at their own end tag.
+_RAW_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
@@ -33,7 +39,16 @@ _CLOSES = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Eight digits already lie beyond Unicode, and thousands would make the parser fail.
+
+_MARKUP = re.compile(
+    r"""<(?: (?P<end>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+             (?P<attributes>(?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+           | !--(?:-?>|.*?(?:--!?>|\Z))
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Eight digits already lie beyond Unicode, and thousands would make the decoding fail.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -62,10 +77,21 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    builder.close()
-    return builder.page
+    html, builder, done = _OVERLONG_REFERENCE.sub(r"&#\1", html), _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, done):
+        builder.text(html[done : markup.start()])
+        tag, done = (markup["tag"] or "").lower(), markup.end()
+        if markup["end"]:
+            builder.end_tag(tag)
+        elif tag:
+            attributes = _ATTRIBUTE.findall(markup["attributes"])
+            builder.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
+            if markup[0].endswith("/>") and tag != "a":
+                builder.end_tag(tag)
+            elif tag in _RAW_ENDS:
+                done = _RAW_ENDS[tag].search(html, done).start()
+    builder.text(html[done:])
+    return builder.finish()
 
 
 def add_up(nodes: list[Node]) -> None:
@@ -79,20 +105,18 @@ def add_up(nodes: list[Node]) -> None:
         parent.links += node.links
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Every run of text becomes a leaf without a tag."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self._open = Node("body", None)
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
         self._links = self._link_chars = 0
-        self.page = Page([self._open], [])
+        self._page = Page([self._open], [])
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = {name: value or "" for name, value in attrs}
+    def start_tag(self, tag: str, values: dict[str, str]) -> None:
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr") and not self._open.is_unread:
                 self._end_run()
@@ -108,7 +132,7 @@ class _TreeBuilder(HTMLParser):
             self._in_link = True
             self._links += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_run()
         if tag == "a" or tag in ("li", "p", "td", "ul", "nav"):
@@ -117,20 +141,16 @@ class _TreeBuilder(HTMLParser):
             while self._close() != tag:
                 pass
 
-    def close(self) -> None:
-        super().close()
+    def text(self, raw: str) -> None:
+        if raw and not self._open.is_unread:
+            self._pieces.append(text := unescape(raw))
+            self._link_chars += len(text.strip()) if self._in_link else 0
+
+    def finish(self) -> Page:
         while self._open.parent:
             self._close()
         self._end_run()
-
-    def handle_data(self, data: str) -> None:
-        if not self._open.is_unread:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, whereas the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
+        return self._page
 
     def _end_run(self) -> None:
         if self._open.is_unread:
@@ -138,8 +158,8 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             leaf = Node("", self._open, chars=len(text), tags=self._links, links=self._links)
             leaf.link_chars = min(self._link_chars, len(text))
-            self.page.nodes.append(leaf)
-            self.page.runs.append((leaf, text))
+            self._page.nodes.append(leaf)
+            self._page.runs.append((leaf, text))
         self._pieces.clear()
         self._links = self._link_chars = 0
 
@@ -147,7 +167,7 @@ class _TreeBuilder(HTMLParser):
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         self._open = Node(tag, self._open, names, is_unread or self._open.is_unread)
         self._open_tags[tag] += 1
-        self.page.nodes.append(self._open)
+        self._page.nodes.append(self._open)
 
     def _close(self) -> str:
         self._end_run()

@@ -3,6 +3,7 @@
 import html
 import math
 import re
+import time
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -74,6 +75,13 @@ def test_broken_markup_never_fails(parts):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize("piece", ['<p a="', "<p a", "<!--", "<", "<script>", "<div><a href=x>y"])
+def test_endless_broken_markup_takes_linear_time(piece):
+    started = time.process_time()
+    extract_main_text(piece * 50_000)
+    assert time.process_time() - started < 10
+
+
 def test_odd_pages(spark):
     long, huge_reference = prose(1, 60_000), f"<p>a &#{'9' * 5000}; b"
     pages = [None, "", "just text", "just text", f"<nav>{LINKS}</nav>", LINKS]
