@@ -14,7 +14,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -22,7 +21,7 @@ from xxhash import xxh3_128_digest
 from tallyshelf.llm.arrays import SLICE_BYTES, Dealer, bounded_runs, offsets_of, text_slices
 from tallyshelf.llm.frames import DOCUMENT_KEY, keyed_texts, pile_count, total_weight
 from tallyshelf.llm.hashing import rolling_hashes
-from tallyshelf.llm.tokenizer import WORD_START, Encoder, broadcast_tokenizer, load_tokenizer
+from tallyshelf.llm.tokenizer import WORD_START, Encoder, SharedTokenizer
 
 CHUNK_BYTES = 512
 
@@ -48,7 +47,7 @@ def encode_documents(
     one row for every input row, also if it repeats or has no id. A null or empty text has no ids,
     and a very long one is encoded whole.
     """
-    encoder = _TaskEncoder(broadcast_tokenizer(documents.sparkSession, tokenizer_file))
+    shared = SharedTokenizer(documents.sparkSession, tokenizer_file)
     piles = pile_count(documents, total_weight(documents, "text"), _BUNDLE_BYTES)
     texts = keyed_texts(documents).withColumn("row_hash", F.xxhash64(*DOCUMENT_KEY))
     bundles = texts.mapInArrow(
@@ -65,11 +64,11 @@ def encode_documents(
         }
     )
     parcels = bundles.cogroup(uses.where("holders > 1").groupBy("owner")).applyInArrow(
-        lambda bundle, orders: _encode_for_others(bundle, orders, encoder.get()),
+        lambda bundle, orders: _encode_for_others(bundle, orders, shared.encoder()),
         "bundle bigint, digest binary, ids binary",
     )
     return bundles.cogroup(parcels.groupBy("bundle")).applyInArrow(
-        lambda bundle, received: _assemble(bundle, received, encoder.get()),
+        lambda bundle, received: _assemble(bundle, received, shared.encoder()),
         "doc_id bigint, ids array<int>, n_chunks bigint, n_shared_chunks bigint",
     )
 
@@ -79,10 +78,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null or no ids give an empty text. A column that is already named ``text`` is replaced.
     """
-    definition = broadcast_tokenizer(encoded.sparkSession, tokenizer_file)
+    shared = SharedTokenizer(encoded.sparkSession, tokenizer_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(definition.value)
+        tokenizer = shared.tokenizer()
         tokens = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())))
         for batch in batches:
             lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
@@ -164,18 +163,6 @@ def _repair(
     return repairs
 
 
-class _TaskEncoder:
-    """Builds the encoder when a task first needs it, and keeps it from one bundle to the next."""
-
-    def __init__(self, definition: Broadcast):
-        self._definition = definition
-        self._encoder: Encoder | None = None
-
-    def get(self) -> Encoder:
-        self._encoder = self._encoder or Encoder(self._definition.value)
-        return self._encoder
-
-
 def _bundle(
     batches: Iterator[pa.RecordBatch], piles: int, chunk_bytes: int
 ) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import Dealer, text_slices
 from tallyshelf.llm.frames import DOCUMENT_KEY, keyed_texts, total_weight
-from tallyshelf.llm.tokenizer import Encoder, broadcast_tokenizer
+from tallyshelf.llm.tokenizer import SharedTokenizer
 
 SHARD_BYTES = 8 << 20
 
@@ -107,11 +107,11 @@ def pack_documents(
     Every row is packed, also if it repeats or has no id. A null or empty text is just ``end_id``,
     the pieces of a very long one go to different shards, and no documents give no pieces.
     """
-    definition = broadcast_tokenizer(documents.sparkSession, tokenizer_file)
+    shared = SharedTokenizer(documents.sparkSession, tokenizer_file)
     shards = total_weight(documents, "text") // shard_bytes + 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, dealer = Encoder(definition.value), Dealer(shards)
+        encoder, dealer = shared.encoder(), Dealer(shards)
         width = encoder.dtype.itemsize
         for batch, texts in text_slices(batches):
             pieces = []

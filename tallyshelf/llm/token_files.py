@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyshelf.llm.arrays import SLICE_BYTES, binary_array, bounded_runs, offsets_of, text_slices
 from tallyshelf.llm.elias_fano import EliasFano, encode_ascending
 from tallyshelf.llm.frames import bound_batches, document_key, text_of, total_weight
-from tallyshelf.llm.tokenizer import Encoder, broadcast_tokenizer
+from tallyshelf.llm.tokenizer import Encoder, SharedTokenizer
 from tallyshelf.sinks.files import Folder
 
 FILE_BYTES = 8 << 20
@@ -84,13 +84,13 @@ def write_token_files(
     """
     spark = documents.sparkSession
     bound_batches(spark)
-    definition = broadcast_tokenizer(spark, tokenizer_file)
+    shared = SharedTokenizer(spark, tokenizer_file)
     wanted = -(-total_weight(documents, "text") // _RANGE_BYTES)
     cores = spark.sparkContext.defaultParallelism
     ranges = min(cores * max(-(-wanted // cores), 1), _MAX_RANGES)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = Encoder(definition.value), 0
+        encoder, start = shared.encoder(), 0
         width, number = encoder.dtype.itemsize, TaskContext.get().partitionId()
         for doc_ids, ids in _filefuls(batches, encoder, end_id, file_bytes):
             yield pa.record_batch({"content": [_render(number, start, doc_ids, ids, width)]})
@@ -112,7 +112,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids`` as little-endian 32-bit bytes."""
+    """``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``, 32-bit little-endian."""
     bound_batches(spark)
     index = json.loads(Folder(spark, path).read(_INDEX))
     range_starts = spark.sparkContext.broadcast(dict(index["range_starts"]))

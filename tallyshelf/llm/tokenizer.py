@@ -3,13 +3,12 @@
 import os
 import re
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -20,7 +19,8 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 # A space before a character that is certainly not white space. In UTF-8, the spaces beyond ASCII
 # begin with the bytes C2 and E1 to E3.
-WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+_NOT_A_SPACE = r"[^\x00-\x20\xc2\xe1-\xe3]"
+WORD_START = re.compile(f" (?={_NOT_A_SPACE})".encode())
 
 _OPENS_WORD = np.array([bool(WORD_START.match(bytes([32, byte]))) for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -28,8 +28,8 @@ _IS_MARK = np.array([byte in b'.,;:!?")*#$%&' for byte in range(256)])
 
 _PROBE = "In the end, it's 1,024 of the  same!! Été (déjà)\n\n x.y:   ΟΔΟΣ. of a ".encode()
 _BYTES_AT_ONCE = 4 << 20
-_WORDS_AT_ONCE = 10_000
-_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE, _WORDS_PER_LINE = 2048, 64
+_REMEMBERED_BYTES = 48 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -40,17 +40,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's definition, whose size is fixed, to executors that may not see the file."""
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
-
-
 def load_tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer without truncation or padding, on the one core that a task has."""
+    """The tokenizer without truncation, padding or post-processing, on its task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
     return tokenizer
 
 
@@ -81,8 +77,8 @@ class Encoder:
         return [ids + end for ids in self.encode(texts)]
 
     def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        ids, counts = self._ask_library([text.decode() for text in texts])
-        return binary_array(ids, offsets_of(counts)).to_pylist()
+        encoded = (self._tokenizer.encode(own.decode(), add_special_tokens=False) for own in texts)
+        return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encoded]
 
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         data, offsets = concatenated(texts)
@@ -93,35 +89,64 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
         entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        counts = self._counts[entries]
-        ids = self._ids[ranges(offsets_of(self._counts)[entries], counts)]
+        starts = self._offsets[entries]
+        counts = self._offsets[entries + 1] - starts
+        ids = self._ids[ranges(starts, counts)]
         return binary_array(ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]).to_pylist()
 
     def _entries(self, words: pa.Array) -> np.ndarray:
         """Where distinct words are remembered, after encoding those that were not."""
-        if len(self._words) > _REMEMBERED_WORDS:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        answers = [
-            self._ask_library(new[at : at + _WORDS_AT_ONCE].cast(pa.large_string()).to_pylist())
-            for at in range(0, len(new), _WORDS_AT_ONCE)
-        ]
+        starts = range(0, len(new), _WORDS_AT_ONCE)
+        answers = [self._ask_library(new[start : start + _WORDS_AT_ONCE]) for start in starts]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in answers)])
-        self._counts = np.concatenate([self._counts, *(counts for _, counts in answers)])
+        ends = np.cumsum(np.concatenate([self._offsets[-1:], *(counts for _, counts in answers)]))
+        self._offsets = np.append(self._offsets, ends[1:])
         return entries
 
-    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        counts = np.fromiter(map(len, ids), np.int64)
-        return np.fromiter(chain.from_iterable(ids), self.dtype), counts
+    def _ask_library(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words, and how many each has.
+
+        The library's cost per text is high, so words with a leading space are strung into lines,
+        and the tokens' offsets tell which word each belongs to.
+        """
+        texts = words.cast(pa.large_string()).to_pylist()
+        starts = offsets_of([len(text) for text in texts])
+        breaks = ~np.array(pc.match_substring_regex(words, f"^ {_NOT_A_SPACE}"))
+        breaks[::_WORDS_PER_LINE] = True
+        firsts = np.flatnonzero(breaks).tolist()
+        lines = ["".join(texts[first:end]) for first, end in pairwise([*firsts, len(texts)])]
+        encoded = self._tokenizer.encode_batch(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(line.ids for line in encoded), self.dtype)
+        places = np.array([start for line in encoded for start, _ in line.offsets], np.int64)
+        places += np.repeat(starts[firsts], [len(line) for line in encoded])
+        return ids, np.diff(np.searchsorted(places, starts))
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
         self._ids = np.empty(0, self.dtype)
-        self._counts = np.empty(0, np.int64)
+        self._offsets = np.zeros(1, np.int64)
+
+
+class SharedTokenizer:
+    """A tokenizer file, whose size is fixed, sent to executors that may not see its folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._shared = spark.sparkContext.broadcast({"definition": Path(path).read_text("utf-8")})
+
+    def tokenizer(self) -> Tokenizer:
+        return load_tokenizer(self._shared.value["definition"])
+
+    def encoder(self) -> Encoder:
+        """A worker keeps a broadcast value from task to task, and with it the words it has met."""
+        kept = self._shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"])
+        return kept["encoder"]
