@@ -30,7 +30,7 @@ _FURNITURE_NAMES = frozenset(
     social sponsor sponsored subscribe widget""".split()
 )
 # Names such as "has-sidebar" or "tag-social" describe the content, not furniture.
-_DESCRIBING_NAME = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIBING_NAME = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # A page full of links has a low threshold, so further content also needs this share of the top sum.
@@ -104,11 +104,15 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
 
 
 def _whole_articles(roots: set[Node], nodes: list[Node]) -> set[Node]:
-    """A page that wraps content in ``article`` says itself where that begins and ends."""
+    """A page that wraps content in ``article`` says itself where that begins and ends.
+
+    Comments and teasers may be articles too, so one that has the headline stands alone.
+    """
     around = {None: None}
     for node in nodes:
         around[node] = around[node.parent] or (node if node.tag == "article" else None)
-    return {around[root] for root in roots} - {None} or roots
+    widened = {around[root] or root for root in roots}
+    return widened & {around[node] for node in nodes if node.tag == "h1"} or widened
 
 
 def _path_to_body(node: Node) -> list[Node]:

@@ -30,6 +30,7 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{HEAD}{STORY}<tr><td><a href='/'>Home</a></table>",
     "long comments": f'<div class="post">{HEAD}{STORY}</div><div id="userComments">{CHATTER}</div>',
     "nameless comments": f"<article>{HEAD}{STORY}</article><section>{CHATTER}</section>",
+    "comment articles": f"<article>{HEAD}{STORY}</article><article>{CHATTER}</article>",
     "inner advert": f"""<article>{HEAD}<div class="ad-slot">Buy now</div>{STORY}<form><label>Mail
         </label><input></form><p hidden>No</p><script>let p = "<p>";</script></article>""",
     "wrapping form": f'<form><div class="has-sidebar">{LINKS}<div>{HEAD}{STORY}</div></div></form>',
