@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
-from tallyshelf.llm.arrays import offsets_of, ranges, run_starts, text_slices, utf8
+from tallyshelf.llm.arrays import offsets_of, run_starts, text_slices, utf8
 from tallyshelf.llm.census import RepeatedKeys, with_repeated_keys
 from tallyshelf.llm.frames import (
     DOCUMENT_KEY,
@@ -185,15 +185,9 @@ def _search_homes(passages: DataFrame, length: int, block_bytes: int) -> DataFra
 
 def _search(block: pa.Table, length: int) -> pa.Table:
     block = _in_corpus_order(block)
-    data = block["data"].combine_chunks()
-    windows = pc.binary_length(data).to_numpy() - length + 1
-    offsets = offsets_of(windows)
-
-    # Equal passages would add no run to the index, so it holds only the first of them.
-    _, firsts = np.unique(data.dictionary_encode().indices.to_numpy(), return_index=True)
-    is_repeat = np.ones(offsets[-1], bool)
-    indexed = ranges(offsets[firsts], windows[firsts])
-    is_repeat[indexed] = seen_before(data.take(firsts).to_pylist(), length)
+    data = block["data"].to_pylist()
+    offsets = offsets_of([len(own) - length + 1 for own in data])
+    is_repeat = seen_before(data, length)
 
     edges = np.union1d(run_starts(is_repeat), offsets)
     rows = np.searchsorted(offsets, edges[:-1], "right") - 1
