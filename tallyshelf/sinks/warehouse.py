@@ -121,7 +121,7 @@ class Warehouse:
         next load starts over from the version before it. A loaded batch may expire as a whole, but
         one that has lost only some of its rows is an error.
         """
-        batches = self._survey(rows, batch, F.lit(True) if used is None else used)
+        batches = self._take_stock(rows, batch, F.lit(True) if used is None else used)
         newest = max(self._version.published_in, default="")
         wanted = [b for b in batches if through is None or b <= through or str(b) <= newest]
         for name in map(str, wanted):
@@ -149,7 +149,7 @@ class Warehouse:
         for step in load.published_steps:
             self._publish(load, step, outputs)
 
-    def _survey(self, rows: DataFrame, batch: str, used: Column) -> list[Batch]:
+    def _take_stock(self, rows: DataFrame, batch: str, used: Column) -> list[Batch]:
         """Note what has landed. Values are read only for batches whose files are new or changed."""
         origin = [f"_metadata.file_{field}" for field in ("path", "size", "modification_time")]
         files = _checksum(used, origin) if rows.inputFiles() else F.max(F.lit(None))
