@@ -22,6 +22,9 @@ Batch = date | int
 _STEP, _PART = "load_step", "load_part"
 _UNDATED = "undated"
 
+# Neighbouring numbers are asked for together, so each 2,048 of them share a bucket.
+_RANGE_BITS = 11
+
 # An append supersedes no stored part.
 _APPEND: Mapping[str, list[int]] = {}
 
@@ -31,14 +34,15 @@ class Table:
     """A table's name and columns.
 
     A load rewrites only the parts that it touches. Those are the dates of the column ``by_day``,
-    or so many ``buckets`` of the column ``by_hash``. ``unique`` is checked before publishing.
-    ``weight`` names a column that says how many rows each stored row stands for.
+    or so many ``buckets`` that take turns at ranges of the number ``by_range``. ``unique`` is
+    checked before publishing. ``weight`` names a column that says how many rows each stored row
+    stands for.
     """
 
     name: str
     columns: str
     by_day: str | None = None
-    by_hash: str | None = None
+    by_range: str | None = None
     buckets: int = 1
     unique: Sequence[str] = ()
     weight: str | None = None
@@ -49,12 +53,12 @@ class Table:
 
     @property
     def is_split(self) -> bool:
-        return bool(self.by_day or self.by_hash)
+        return bool(self.by_day or self.by_range)
 
     @property
     def part(self) -> Column:
-        if self.by_hash:
-            return F.pmod(F.xxhash64(self.by_hash), self.buckets).cast("string")
+        if self.by_range:
+            return F.pmod(F.shiftright(self.by_range, _RANGE_BITS), self.buckets).cast("string")
         day = F.col(self.by_day) if self.by_day else F.lit(None)
         return F.coalesce(day.cast("date").cast("string"), F.lit(_UNDATED))
 

@@ -27,7 +27,7 @@ CURRENT_CONDITIONS = Table(
     """sku bigint, group_key string, group_name string, condition_key string, description string,
     fulfilled boolean, rating double, pulled_at timestamp_ntz, response_id bigint, product_no int,
     group_no int, condition_no int""",
-    by_hash="sku",
+    by_range="sku",
     buckets=SKU_BUCKETS,
 )
 
@@ -43,8 +43,8 @@ def stream_rating_refresh(
     """Keep each SKU's content conditions as of the latest pull that rated it.
 
     Responses may land in any order. Stored rows remember their pull and their place in it, so an
-    old response changes nothing and a late part of the current pull joins the rest. Only the
-    ``buckets`` that hold a newly rated SKU are rewritten, so a large catalogue wants thousands.
+    old response changes nothing and a late part of the current pull joins the rest. The table is
+    stored in ``buckets`` of SKU ranges, and only those with a newly rated SKU are rewritten.
     """
     warehouse = Warehouse(spark, out_dir, "current_conditions")
     warehouse.hold_to(buckets=buckets)

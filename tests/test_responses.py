@@ -107,13 +107,14 @@ def test_an_advertiser_report_takes_any_fields(spark, landing):
 
 @pytest.mark.parametrize("job", ["rating_conditions_load", "stream_rating_refresh"])
 def test_a_rating_leaves_the_files_of_other_skus_untouched(spark, landing, out_dir, job):
-    landing.add("api_responses", [response(1, "rating", rating(*range(100)))])
-    before = set(JOBS[job](spark, landing.dir, out_dir, buckets=16).inputFiles())
-    landing.add("api_responses", [response(2, "rating", rating(5), hour=10)])
-    table = JOBS[job](spark, landing.dir, out_dir, buckets=16)
-    assert values(table, "sku", "pulled_at") == [(n, at(9 + (n == 5))) for n in range(100)]
+    skus = range(0, 30_000, 10)
+    landing.add("api_responses", [response(1, "rating", rating(*skus))])
+    before = set(JOBS[job](spark, landing.dir, out_dir).inputFiles())
+    landing.add("api_responses", [response(2, "rating", rating(*skus[:100]), hour=10)])
+    table = JOBS[job](spark, landing.dir, out_dir)
+    assert values(table, "sku", "pulled_at") == [(n, at(10 if n < 1000 else 9)) for n in skus]
     assert len({Path(file).parent.name for file in before ^ set(table.inputFiles())}) == 1
-    assert len(before) >= 16
+    assert len(before) >= 15
 
 
 def test_spend_alerts_with_another_window_and_factor(spark, sample_dir):
