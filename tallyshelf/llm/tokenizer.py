@@ -69,7 +69,10 @@ class Encoder:
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         runs = bounded_runs([len(text) for text in texts], _BYTES_AT_ONCE)
-        return [ids for run in runs for ids in self._encode(texts[run])]
+        encoded = [ids for run in runs for ids in self._encode(texts[run])]
+        # Arrow would otherwise hold on to the space of every outgrown copy of the remembered words.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     def encode_ended(self, texts: Sequence[bytes], end_id: int) -> list[bytes]:
         """Each text's ids followed by ``end_id``."""
