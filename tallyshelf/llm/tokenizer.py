@@ -26,7 +26,7 @@ _OPENS_WORD = np.array([bool(WORD_START.match(bytes([32, byte]))) for byte in ra
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _IS_MARK = np.array([byte in b'.,;:!?")*#$%&' for byte in range(256)])
 
-_PROBE = "In the end, it's 1,024 of the  same!! Été (déjà)\n\n x.y:   ΟΔΟΣ. of a ".encode()
+_PROBE = "In the end, it's 1,024 of the  same!! Été (déjà)\n\n x.y: \u00a0 ΟΔΟΣ. of a ".encode()
 _BYTES_AT_ONCE = 4 << 20
 _WORDS_AT_ONCE, _WORDS_PER_LINE = 2048, 64
 _REMEMBERED_BYTES = 48 << 20

@@ -48,8 +48,8 @@ def awkward_texts(count: int, parts: int) -> list[str]:
     """Deliberately garbled mixes of spaces, marks, scripts and special tokens."""
     alphabet = [
         *" " * 12,
-        *"\n\t\r\x0b\x00\x1c\x7f\x85\xa0   　​﻿",
-        *"̧́̈̈́Å각İẞΣς漢😀éÉ½",
+        *"\n\t\r\x0b\x00\x1c\x7f\x85\xa0\u1680\u2003\u2028\u3000\u200b\ufeff",
+        *"\u0301\u0308\u0327\u0344\u212b\u1100\u1161\u11a8İẞΣς漢😀éÉ½",
         *".,!?'\"|<>#*&)1",
         *["the", "Word", "'s", "'ll", "e", "2024", "<|endoftext|>", "<|startoftext|>", "привет"],
     ]

@@ -87,7 +87,7 @@ def test_odd_pages(spark):
     long, huge_reference = prose(1, 60_000), f"<p>a &#{'9' * 5000}; b"
     pages = [None, "", "just text", "just text", f"<nav>{LINKS}</nav>", LINKS]
     pages += [f"<p>{long}", huge_reference]
-    texts = ["", "", "just text", "just text", "", "", " ".join(long.split()), "a � b"]
+    texts = ["", "", "just text", "just text", "", "", " ".join(long.split()), "a \ufffd b"]
     rows = frame(spark, "html string, text int", [(page, 1) for page in pages])
     extracted = rows.select("html", main_text("html").alias("main"))
     assert values(extracted) == in_order(zip(pages, texts))
