@@ -36,7 +36,7 @@ def phrases(text: str) -> set[str]:
 
 def fingerprints_of(texts: Iterable[str], length: int = SIGNATURE_LENGTH) -> list[str]:
     hasher = MinHasher(length)
-    return [hasher.sign(hash_each([*map(str.encode, phrases(text))])).hex() for text in texts]
+    return [hasher.sign(hash_each(map(str.encode, phrases(text)))).hex() for text in texts]
 
 
 def fingerprint(text: ColumnOrName, length: int = SIGNATURE_LENGTH) -> Column:

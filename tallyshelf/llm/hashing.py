@@ -1,17 +1,17 @@
 """Rolling hashes, word shingles and minimum-hash signatures."""
 
-from collections.abc import Collection
+from collections.abc import Iterable
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 SYMBOL = np.dtype("<u2")
 
 # The odd constants of the SplitMix64 generator.
 _BASE, _FIRST_MIX, _SECOND_MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
-# So many members meet all hash functions at once, which keeps the product in the processor's cache.
-_MEMBERS_AT_ONCE = 1024
+# So many members meet all hash functions at once, which keeps the product to a few megabytes.
+_MEMBERS_AT_ONCE = 4096
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,8 +21,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def hash_each(items: Collection[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
+def hash_each(items: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxh3_64_digest, items)), ">u8").astype(np.uint64)
 
 
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,6 +56,6 @@ class MinHasher:
         short = (mix(members) >> 32).astype(np.uint32) | 1
         least = np.full(len(self._factors), 0xFFFFFFFF, np.uint32)
         for start in range(0, len(short), _MEMBERS_AT_ONCE):
-            permuted = self._factors[:, None] * short[start : start + _MEMBERS_AT_ONCE]
+            permuted = np.einsum("f,m->fm", self._factors, short[start : start + _MEMBERS_AT_ONCE])
             np.minimum(least, permuted.min(axis=1), out=least)
         return mix(least.astype(np.uint64)).astype(SYMBOL).tobytes()
