@@ -20,6 +20,7 @@ _GRAM_MASKS = np.array([(1 << 8 * size) - 1 for size in _GRAM_BYTES.tolist()], n
 _SHORTEST_STEM, _LONGEST_STEM = 3, 12
 _STEM_FACTORS = mix(np.arange(1, _LONGEST_STEM + 2, dtype=np.uint64))
 _DEVIATIONS = 3
+_WORDS_AT_ONCE, _KEYS_AT_ONCE, _KEY_SHARES = 8192, 1 << 18, 13
 _WITHOUT_PUNCTUATION = bytes.maketrans(punctuation.encode(), b" " * len(punctuation))
 
 
@@ -38,14 +39,11 @@ class Words:
 
     @classmethod
     def of(cls, texts: Sequence[bytes]) -> "Words":
-        plain = [text.translate(_WITHOUT_PUNCTUATION).lower().strip() for text in texts]
-        split = pc.ascii_split_whitespace(pa.array(plain, pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        marked = [b"<%b>" % word for word in utf8(pc.utf8_lower(words.dictionary))]
-        grams, gram_offsets = _grams(marked)
-        keys = np.insert(grams, gram_offsets[:-1], hash_each(marked))
-        key_offsets = gram_offsets + np.arange(len(gram_offsets))
-        return cls(words.indices.to_numpy(), split.offsets.to_numpy(), keys, key_offsets)
+        words, text_offsets = _split(texts)
+        starts = range(0, len(words.dictionary), _WORDS_AT_ONCE)
+        keys, counts = zip(*(_keys(words.dictionary[at : at + _WORDS_AT_ONCE]) for at in starts))
+        key_offsets = offsets_of(np.concatenate(counts))
+        return cls(words.indices.to_numpy(), text_offsets, np.concatenate(keys), key_offsets)
 
     def windows(self, size: int, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """Overlapping windows over all words, and the offsets of each text's windows.
@@ -80,9 +78,9 @@ class Vocabulary:
         words of a text that is often copied do not share its blame. Training texts see evidence
         without their own vote, and the network thus learns how far it holds for new texts.
         """
-        keys = pa.array(words.keys).dictionary_encode()
-        key_numbers, key_counts = keys.indices.to_numpy(), np.diff(words.key_offsets)
-        counts, toxic_texts = np.zeros((2, len(keys.dictionary)), np.float32), []
+        pa.default_memory_pool().release_unused()
+        (keys, key_numbers), key_counts = _numbered(words.keys), np.diff(words.key_offsets)
+        counts, toxic_texts = np.zeros((2, len(keys)), np.float32), []
         for (start, end), label in zip(pairwise(words.text_offsets), labels):
             own = np.sort(words.numbers[start:end])
             own = own[run_starts(own)]
@@ -101,14 +99,17 @@ class Vocabulary:
         toxic, harmless = votes[chosen], counts[0, chosen]
         views = [(toxic, harmless - 1), (toxic - 1, harmless), (toxic, harmless)]
         evidence = np.array([_sure_lift(*view, rate) for view in views])
-        return cls(keys.dictionary.take(chosen), np.pad(evidence, [(0, 0), (1, 0)]))
+        return cls(keys.take(chosen), np.pad(evidence, [(0, 0), (1, 0)]))
 
     def entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct word's entry, then the entries of all their grams and the offsets of those.
 
         Unknown grams are left out, and every word's grams begin with entry 0.
         """
-        entries = pc.index_in(words.keys, self.keys).fill_null(-1).to_numpy() + 1
+        entries = np.empty(len(words.keys), np.int32)
+        for at in range(0, len(entries), _KEYS_AT_ONCE):
+            some = slice(at, at + _KEYS_AT_ONCE)
+            entries[some] = pc.index_in(words.keys[some], self.keys).fill_null(-1).to_numpy() + 1
         heads = words.key_offsets[:-1]
         own, is_listed = entries[heads], entries > 0
         entries[heads], is_listed[heads] = 0, True
@@ -116,6 +117,31 @@ class Vocabulary:
         return own, entries[listed], np.searchsorted(listed, words.key_offsets)
 
 
+def _split(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    plain = [text.translate(_WITHOUT_PUNCTUATION).lower().strip() for text in texts]
+    split = pc.ascii_split_whitespace(pa.array(plain, pa.string()))
+    return split.flatten().dictionary_encode(), split.offsets.to_numpy()
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of words, and how many each has."""
+    marked = [b"<%b>" % word for word in utf8(pc.utf8_lower(words))]
+    grams, offsets = _grams(marked)
+    return np.insert(grams, offsets[:-1], hash_each(marked)), np.diff(offsets) + 1
+
+
+def _numbered(keys: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct keys and each key's number among them, found in shares to keep tables small."""
+    shares = (keys % _KEY_SHARES).astype(np.uint8)
+    distinct, numbers = [], np.empty(len(keys), np.int32)
+    for share in range(_KEY_SHARES):
+        places = np.flatnonzero(shares == share)
+        own = pa.array(keys[places]).dictionary_encode()
+        numbers[places] = own.indices.to_numpy() + sum(map(len, distinct))
+        distinct.append(own.dictionary)
+    return pa.concat_arrays(distinct), numbers
+
+
 def _grams(marked: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all words' grams, and the offsets of each word's.
 
