@@ -5,12 +5,12 @@ A node's density is its characters per tag, lowered by the share of links in it.
 children's densities have the largest sum is the heart of the content. The lowest density on the
 path from the body to it is the threshold that any further content must reach.
 
-Density cannot tell a long reader comment or cookie notice from an article, so parts that the page
-itself marks as such are taken out first.
+Density cannot tell a long reader comment or cookie notice from an article, so those are taken out
+first; see :mod:`tallyshelf.llm.page_furniture`. Nor does it see that a table or a short section
+belongs to the text around it, so what it selects is widened to the article that it lies in.
 """
 
 import math
-import re
 from itertools import pairwise
 
 import pyarrow as pa
@@ -19,22 +19,12 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.llm.frames import text_of
-from tallyshelf.llm.page_tree import HEADINGS, Node, add_up, parse_page
-
-# Elements, and words in a class, id or role, by which pages mark what surrounds their content.
-_FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe widget""".split()
-)
-# Names such as "has-sidebar" or "tag-social" describe the content, not furniture.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+from tallyshelf.llm.page_furniture import Opening, without_furniture
+from tallyshelf.llm.page_tree import HEADINGS, Node, add_up, parse_page, path_to_body
 
 # A page full of links has a low threshold, so further content also needs this share of the top sum.
 _LEAST_SHARE = 0.2
+_MENU_LINKS = 3
 
 # These hold the parts of a text, never the text as a whole.
 _TEXT_PARTS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
@@ -57,11 +47,15 @@ def main_text(html: ColumnOrName) -> Column:
 
 def extract_main_text(html: str) -> str:
     page = parse_page(html)
-    nodes = _without_furniture(page.nodes)
+    nodes, opening = without_furniture(page)
     add_up(nodes)
-    content = _whole_articles(_content_roots(nodes), nodes)
+    roots = _content_roots(nodes)
+    if opening and roots:
+        roots = _under_headline(roots, opening, nodes)
+    content = _whole_articles(roots, nodes)
+    headed = set(path_to_body(opening.headline)) if opening else ()
     for node in nodes:
-        if node.parent in content and not _is_link_list(node):
+        if node.parent in content and (node in headed or not _is_link_list(node)):
             content.add(node)
     return " ".join(text for leaf, text in page.runs if leaf in content)
 
@@ -77,8 +71,8 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(plainness, math.log(link_load + expected_load + math.e))
 
 
-def _content_roots(nodes: list[Node]) -> set[Node]:
-    """The maximum-sum subtree of the page, and that of each dense enough branch beside it."""
+def _content_roots(nodes: list[Node]) -> list[Node]:
+    """The maximum-sum subtree of the page, then that of each dense enough branch beside it."""
     body = nodes[0]
     density = {node: composite_density(node, body) for node in nodes}
     sums = {node: sum(density[child] for child in node.children) for node in nodes}
@@ -88,22 +82,62 @@ def _content_roots(nodes: list[Node]) -> set[Node]:
         if candidates := own + [best[child] for child in node.children if child in best]:
             best[node] = max(candidates, key=sums.get)
     if not sums[best[body]]:
-        return set()
+        return []
 
-    path = _path_to_body(best[body])
+    path = path_to_body(best[body])
     threshold, least_sum = min(density[node] for node in path), _LEAST_SHARE * sums[path[0]]
-    roots = {path[0]}
+    roots = [path[0]]
     for inner, outer in pairwise(path):
         for branch in outer.children:
             part = best.get(branch, branch)
             if branch.tag == "h1" and not branch.links:
-                roots.add(branch)
+                roots.append(branch)
             elif branch is not inner and density[branch] >= threshold and sums[part] >= least_sum:
-                roots.add(part)
+                roots.append(part)
     return roots
 
 
-def _whole_articles(roots: set[Node], nodes: list[Node]) -> set[Node]:
+def _under_headline(roots: list[Node], opening: Opening, nodes: list[Node]) -> list[Node]:
+    """Roots in the element that has the headline take in the rest of it.
+
+    Beside that element, only text that follows it and comes without a menu can continue it.
+    """
+    holder, place = opening.holder, {node: number for number, node in enumerate(nodes)}
+    inside = {holder}
+    for node in nodes:
+        if node.parent in inside:
+            inside.add(node)
+    if not holder.parent or inside.isdisjoint(roots):
+        return roots
+
+    with_root, with_menu = {opening.headline, *roots}, set()
+    for node in reversed(nodes):
+        if node in with_root:
+            with_root.add(node.parent)
+        if node in with_menu or (node.links >= _MENU_LINKS and _is_link_list(node)):
+            with_menu.add(node.parent)
+    heart = roots[0]
+    if heart not in inside and holder in with_menu:
+        return roots
+
+    kinds = {(node.parent, node.names) for node in with_root if node and node.tag == "div"}
+    beside = (node for node in nodes if node.parent in inside and node.parent in with_root)
+    parts = [
+        node
+        for node in beside
+        if node not in with_root and (node.tag != "div" or (node.parent, node.names) in kinds)
+    ]
+
+    def continues(root: Node) -> bool:
+        is_alike = root is heart or root.names in (heart.names, holder.names)
+        return is_alike and place[root] > place[holder] and root not in with_menu
+
+    around = set(path_to_body(holder))
+    kept = [root for root in roots if root in inside or root in around or continues(root)]
+    return [opening.headline, *kept, *parts]
+
+
+def _whole_articles(roots: list[Node], nodes: list[Node]) -> set[Node]:
     """A page that wraps content in ``article`` says itself where that begins and ends.
 
     Comments and teasers may be articles too, so one that has the headline stands alone.
@@ -115,40 +149,7 @@ def _whole_articles(roots: set[Node], nodes: list[Node]) -> set[Node]:
     return widened & {around[node] for node in nodes if node.tag == "h1"} or widened
 
 
-def _path_to_body(node: Node) -> list[Node]:
-    path = [node]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    return path
-
-
 def _is_link_list(node: Node) -> bool:
-    return node.links >= 3 and node.link_chars >= 0.8 * node.chars
-
-
-def _without_furniture(nodes: list[Node]) -> list[Node]:
-    wrappers = _content_wrappers(nodes)
-    in_article = {nodes[0]: False}
-    for node in nodes[1:]:
-        if node.parent not in in_article or node.is_unread or node.tag in _FURNITURE_TAGS:
-            continue
-        is_inside = in_article[node.parent]
-        words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", node.names)) if node.names else ()
-        words = {word.lower() for word in words}
-        is_header = not is_inside and (node.tag == "header" or "header" in words)
-        is_marked = node.tag == "form" or not _FURNITURE_NAMES.isdisjoint(words)
-        if not (is_header or is_marked) or node in wrappers:
-            in_article[node] = is_inside or node.tag in ("article", "main")
-    return list(in_article)
-
-
-def _content_wrappers(nodes: list[Node]) -> set[Node]:
-    """Nodes that hold the headline or ``main`` and most of the text, whatever their name says."""
-    chars = {node: node.chars - node.link_chars for node in nodes}
-    headed = {node for node in nodes if node.tag in ("h1", "main")}
-    for node in reversed(nodes[1:]):
-        chars[node.parent] += chars[node]
-        if node in headed:
-            headed.add(node.parent)
-    most = chars[nodes[0]] / 2
-    return {node for node in headed if chars[node] > most and node.tag != "header"}
+    """A paragraph that is one link belongs to the text, but a box that is one link does not."""
+    least_links = 1 if node.tag == "div" else _MENU_LINKS
+    return node.links >= least_links and node.link_chars >= 0.8 * node.chars

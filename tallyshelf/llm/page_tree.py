@@ -105,6 +105,13 @@ def add_up(nodes: list[Node]) -> None:
         parent.links += node.links
 
 
+def path_to_body(node: Node) -> list[Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
 class _TreeBuilder:
     """Every run of text becomes a leaf without a tag."""
 
