@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.llm.frames import text_of
-from tallyshelf.llm.page_furniture import Opening, without_furniture
-from tallyshelf.llm.page_tree import HEADINGS, Node, add_up, parse_page, path_to_body
+from tallyshelf.llm.page_furniture import LINK_SHARE, MENU_LINKS, Opening, without_furniture
+from tallyshelf.llm.page_tree import (
+    HEADINGS,
+    Node,
+    add_up,
+    parse_page,
+    path_to_body,
+    subtrees,
+    with_ancestors,
+)
 
 # A page full of links has a low threshold, so further content also needs this share of the top sum.
 _LEAST_SHARE = 0.2
-_MENU_LINKS = 3
 
 # These hold the parts of a text, never the text as a whole.
 _TEXT_PARTS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
@@ -98,43 +105,35 @@ def _content_roots(nodes: list[Node]) -> list[Node]:
 
 
 def _under_headline(roots: list[Node], opening: Opening, nodes: list[Node]) -> list[Node]:
-    """Roots in the element that has the headline take in the rest of it.
+    """Roots in the element that has the headline take in the rest of it, but for foreign boxes.
 
-    Beside that element, only text that follows it and comes without a menu can continue it.
+    Beside that element, only text that follows it can continue it, and not if that is a lone
+    paragraph next to a menu.
     """
-    holder, place = opening.holder, {node: number for number, node in enumerate(nodes)}
-    inside = {holder}
-    for node in nodes:
-        if node.parent in inside:
-            inside.add(node)
-    if not holder.parent or inside.isdisjoint(roots):
+    holder, heart = opening.holder, roots[0]
+    inside = subtrees([holder], nodes)
+    with_menu = with_ancestors(n for n in nodes if n.links >= MENU_LINKS and _is_link_list(n))
+    is_site_header = holder in with_menu and heart not in inside
+    if not holder.parent or inside.isdisjoint(roots) or is_site_header:
         return roots
 
-    with_root, with_menu = {opening.headline, *roots}, set()
-    for node in reversed(nodes):
-        if node in with_root:
-            with_root.add(node.parent)
-        if node in with_menu or (node.links >= _MENU_LINKS and _is_link_list(node)):
-            with_menu.add(node.parent)
-    heart = roots[0]
-    if heart not in inside and holder in with_menu:
-        return roots
+    chosen = with_ancestors([opening.headline, *roots])
+    kinds = {(node.parent, node.names) for node in chosen if node.tag == "div"}
+    with_table = with_ancestors(node for node in nodes if node.tag in ("table", "pre"))
+    around, later = set(path_to_body(holder)), set(nodes[nodes.index(holder) :])
 
-    kinds = {(node.parent, node.names) for node in with_root if node and node.tag == "div"}
-    beside = (node for node in nodes if node.parent in inside and node.parent in with_root)
-    parts = [
-        node
-        for node in beside
-        if node not in with_root and (node.tag != "div" or (node.parent, node.names) in kinds)
-    ]
+    def is_part(node: Node) -> bool:
+        is_foreign = node.tag == "div" and (node.parent, node.names) not in kinds
+        is_beside = node.parent in inside and node.parent in chosen and node not in chosen
+        return is_beside and (not is_foreign or node in with_table)
 
     def continues(root: Node) -> bool:
-        is_alike = root is heart or root.names in (heart.names, holder.names)
-        return is_alike and place[root] > place[holder] and root not in with_menu
+        blocks = [own for own in root.children if own.chars and own.tag not in HEADINGS]
+        is_aside = root in with_menu and sum(not _is_link_list(own) for own in blocks) < 2
+        return root in later and root.names in (heart.names, holder.names) and not is_aside
 
-    around = set(path_to_body(holder))
     kept = [root for root in roots if root in inside or root in around or continues(root)]
-    return [opening.headline, *kept, *parts]
+    return [opening.headline, *kept, *filter(is_part, nodes)]
 
 
 def _whole_articles(roots: list[Node], nodes: list[Node]) -> set[Node]:
@@ -151,5 +150,5 @@ def _whole_articles(roots: list[Node], nodes: list[Node]) -> set[Node]:
 
 def _is_link_list(node: Node) -> bool:
     """A paragraph that is one link belongs to the text, but a box that is one link does not."""
-    least_links = 1 if node.tag == "div" else _MENU_LINKS
-    return node.links >= least_links and node.link_chars >= 0.8 * node.chars
+    least_links = 1 if node.tag == "div" else MENU_LINKS
+    return node.links >= least_links and node.link_chars >= LINK_SHARE * node.chars

@@ -8,7 +8,10 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-from tallyshelf.llm.page_tree import HEADINGS, Node, Page, path_to_body
+from tallyshelf.llm.page_tree import HEADINGS, Node, Page, path_to_body, subtrees
+
+# A menu has at least so many links, and they make up this share of its text.
+MENU_LINKS, LINK_SHARE = 3, 0.8
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds their content.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -33,7 +36,7 @@ _BOXES = frozenset("article div li section".split())
 
 
 class Opening(NamedTuple):
-    """The run of text that is a page's headline, and the first run of prose after it."""
+    """A page's headline, and the first run of prose after it."""
 
     headline: Node
     lead: Node
@@ -52,10 +55,7 @@ def without_furniture(page: Page) -> tuple[list[Node], Opening | None]:
     texts = {leaf: text for leaf, text in page.runs if leaf in remaining}
     if not (opening := _opening(texts)):
         return nodes, None
-    gone = _threads(nodes, texts, opening)
-    for node in nodes:
-        if node.parent in gone:
-            gone.add(node)
+    gone = subtrees(_threads(nodes, texts, opening), nodes)
     return [node for node in nodes if node not in gone], opening
 
 
@@ -88,16 +88,15 @@ def _content_wrappers(nodes: list[Node]) -> set[Node]:
 
 
 def _opening(texts: dict[Node, str]) -> Opening | None:
-    """A site's name may be an ``h1`` too, but is seldom longer than the headline."""
-    leaves = list(texts)
-    headlines = [leaf for leaf in leaves if leaf.parent.tag == "h1"]
-    if not headlines:
-        return None
-    headline = max(headlines, key=lambda leaf: leaf.chars)
-    headline = next(leaf for leaf in headlines if leaf.parent.parent is headline.parent.parent)
-    for leaf in leaves[leaves.index(headline) + 1 :]:
-        if leaf.parent.tag not in HEADINGS and not _is_byline(leaf, texts[leaf]):
-            return Opening(headline, leaf)
+    """A site's name may be an ``h1`` too, but then a menu or another ``h1`` comes before prose."""
+    headline, links = None, 0
+    for leaf, text in texts.items():
+        links += leaf.links * (leaf.link_chars >= LINK_SHARE * leaf.chars)
+        if leaf.parent.tag == "h1":
+            headline, links = leaf.parent, 0
+        elif headline and links < MENU_LINKS:
+            if leaf.parent.tag not in HEADINGS and not _is_byline(leaf, text):
+                return Opening(headline, leaf)
     return None
 
 
@@ -115,15 +114,13 @@ def _threads(nodes: list[Node], texts: dict[Node, str], opening: Opening) -> set
             first[node.parent] = first[node]
             last.setdefault(node.parent, last[node])
 
-    within, titled, parts, alike = {opening.holder}, set(), Counter(), Counter()
+    article, titled, parts, alike = subtrees([opening.holder], nodes), set(), Counter(), Counter()
     for node in filter(first.get, nodes[1:]):
         ends = first[node], last[node]
         is_box = node.tag in _BOXES and ends[0] is not ends[1]
         if is_box and ends[0].parent.tag in HEADINGS and _THREAD_TITLE.fullmatch(texts[ends[0]]):
             titled.add(node)
-        if node.parent in within:
-            within.add(node)
-        elif node.tag not in HEADINGS:
+        if node.parent not in article and node.tag not in HEADINGS:
             parts[node.parent] += 1
             if is_box and any(_is_byline(end, texts[end]) for end in ends):
                 alike[node.parent, node.tag, *(end.parent.tag for end in ends)] += 1

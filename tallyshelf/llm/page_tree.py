@@ -7,6 +7,7 @@ than one that does. The parser of the standard library takes quadratic time on t
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -112,6 +113,24 @@ def path_to_body(node: Node) -> list[Node]:
     return path
 
 
+def subtrees(roots: Iterable[Node], nodes: list[Node]) -> set[Node]:
+    """``roots`` and all that lies beneath them, among ``nodes`` in page order."""
+    found = set(roots)
+    for node in nodes:
+        if node.parent in found:
+            found.add(node)
+    return found
+
+
+def with_ancestors(nodes: Iterable[Node]) -> set[Node]:
+    found = set()
+    for node in nodes:
+        while node and node not in found:
+            found.add(node)
+            node = node.parent
+    return found
+
+
 class _TreeBuilder:
     """Every run of text becomes a leaf without a tag."""
 

@@ -20,6 +20,8 @@ TEXT = " ".join(["Headline", *PARAGRAPHS])
 HEAD = "<h1>Headline</h1>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<div><p>{prose(n, 43)}</p></div>" for n in range(10, 20))
+SIGNED = "".join(f'<div><b><a href="/u">Kalo</a></b><p>{prose(n, 90)}</p></div>' for n in range(9))
+HALVES = ["".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS[n : n + 2]) for n in (0, 2)]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEAD}
@@ -39,6 +41,19 @@ LAYOUTS = {
         <div>{LINKS}</div><div><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}</div>""",
     "line breaks": f"<div>{LINKS}</div><div>Headline<br>{'<br><br>'.join(PARAGRAPHS)}</div>",
     "bare body": f"<body>{LINKS}{HEAD}{STORY}</body>",
+    "signed comments": f"<div><div>{HEAD}{STORY}</div><div>{SIGNED}</div></div>",
+    "titled comments": f"<article>{HEAD}{STORY}<div><h3>10 Comments</h3>{CHATTER}</div></article>",
+    "nameless advert": f'<div>{HEAD}{HALVES[0]}<div><a href="/x">Buy</a></div>{HALVES[1]}</div>',
+    "long notice": f"<div><p>{prose(30, 70)}</p></div><div>{LINKS}</div><div>{HEAD}{STORY}</div>",
+    "wordy sidebar": f"<div>{HEAD}{STORY}</div><div>{LINKS}<p>{prose(31, 900)}</p></div>",
+    "site name": f"""<div><h1>A site of many words</h1><p>{prose(32, 9)}</p>{LINKS}</div>
+        <div><h2>Headline</h2>{STORY}</div>""",
+    "two headlines": f"""<div><div><h1>A site of many words</h1></div><div>{LINKS}</div>
+        <div class="x">{HEAD}{STORY}</div><div>© Example</div></div>""",
+    "standfirst": f"""<div class="a">{HEAD}<p>{PARAGRAPHS[0]}</p></div>
+        <div class="b"><p>{PARAGRAPHS[1]}</p>{HALVES[1]}</div>""",
+    "standfirst and links": f"""<div class="a">{HEAD}<p>{PARAGRAPHS[0]}</p></div>
+        <div class="b"><p>{PARAGRAPHS[1]}</p>{HALVES[1]}{LINKS}</div>""",
     "deep": f"{'<div>' * 5000}{HEAD}{STORY}",
 }
 
@@ -49,6 +64,24 @@ def test_only_the_article_is_extracted(layout):
     assert extract_main_text(head + LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize(
+    "parts",
+    [
+        f"<section><p>Short.</p></section><section>{STORY}</section><p>End.</p>",
+        f"<div class='text'><p>Short.</p></div><div class='text'>{STORY}</div>",
+        f"<p>Short.</p><table><tr><td>{prose(5, 60)}<td>{prose(6, 60)}<tr><td>1<td>2</table>",
+        f"{STORY}<div><div><b>1999</b><p>Opened.</div><div><b>2004</b><p>Closed.</div></div>",
+        f"{STORY}<div class='wide'><table><tr><td>Year<td>Sales<tr><td>2004<td>12</table></div>",
+        f"{STORY}<p><a href='/source'>The source</a></p>",
+    ],
+    ids=["sections", "boxes", "dense table", "timeline", "boxed table", "linked paragraph"],
+)
+def test_an_unmarked_article_keeps_its_thin_parts(parts):
+    text = " ".join(re.sub("<[^>]*>", " ", HEAD + parts).split())
+    page = f"<div>{LINKS}</div><div>{HEAD}{parts}</div><div>© Example</div>"
+    assert extract_main_text(page) == text
+
+
 def test_references_are_decoded_and_inline_markup_adds_no_space():
     page = "<p> A&amp;B &lt;i&gt;\n\t&#233;<b>t</b>&eacute; <!-- no -->"
     page += "<a href=x>link</a>. </p><p>End"
@@ -67,7 +100,7 @@ def test_density_follows_the_formula():
     strategies.lists(
         strategies.sampled_from(
             "< > </ <p> </p> <div </div> <li> <td> </table> <![ <!-- --> <? & &# &#x110000; <svg/> "
-            "<script> <a_href=x> </a> <article> <main> </body> text _ \0".split(" ")
+            "<script> <a_href=x> </a> <article> <main> </body> <h1> </h1> <div> text _ \0".split(" ")
         )
     )
 )
@@ -76,7 +109,9 @@ def test_broken_markup_never_fails(parts):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("piece", ['<p a="', "<p a", "<!--", "<", "<script>", "<div><a href=x>y"])
+@pytest.mark.parametrize(
+    "piece", ['<p a="', "<p a", "<!--", "<", "<script>", "<div><a href=x>y", "<div><h1>y</h1>z"]
+)
 def test_endless_broken_markup_takes_linear_time(piece):
     started = time.process_time()
     extract_main_text(piece * 50_000)
