@@ -10,6 +10,7 @@
 No bucket is capped, and no step lists the pairs of a group; see :mod:`tallyshelf.llm.linking`.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -36,6 +37,7 @@ from tallyshelf.llm.linking import Linked, component_roots, spanning_links
 from tallyshelf.operators.joins import lookup
 
 BLOCK_BYTES = 4 << 20
+MAX_MISS_RATE = 1e-5
 
 _KEYS_PER_BUNDLE = 400_000
 
@@ -52,6 +54,14 @@ class MultiIndex:
     width: int = 5
     errors: int = 1
 
+    @classmethod
+    def for_similarity(cls, percent: int) -> "MultiIndex":
+        """The default, with chunks narrowed until it keeps to ``MAX_MISS_RATE`` at ``percent``."""
+        for width in range(cls.width, cls.errors + 1, -1):
+            if (index := cls(cls().length // width, width)).miss_rate(percent) <= MAX_MISS_RATE:
+                return index
+        raise ValueError(f"A similarity of {percent}% needs an index with longer signatures.")
+
     @property
     def length(self) -> int:
         return self.chunks * self.width
@@ -64,6 +74,12 @@ class MultiIndex:
     def max_distance(self) -> int:
         return self.chunks * (self.errors + 1) - 1
 
+    def miss_rate(self, percent: int) -> float:
+        """The chance that two sets of just that similarity lie beyond ``max_distance``."""
+        same, length = percent / 100, self.length
+        beyond = range(self.max_distance + 1, length + 1)
+        return sum(math.comb(length, n) * (1 - same) ** n * same ** (length - n) for n in beyond)
+
     def symbols(self, signatures: list[bytes]) -> np.ndarray:
         return np.frombuffer(b"".join(signatures), SYMBOL).reshape(-1, self.length)
 
@@ -93,13 +109,13 @@ def near_duplicate_components(
     *,
     shingle_words: int = 5,
     min_percent: int = 80,
-    index: MultiIndex = MultiIndex(),
+    index: MultiIndex | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     Documents are linked if the Jaccard similarity of their shingles is at least ``min_percent``;
-    a lower one than 80 needs an ``index`` of narrower chunks. ``component_id`` is the smallest id
+    unless an ``index`` is given, one is chosen to suit that. ``component_id`` is the smallest id
     that links reach, and ``kept`` says that it is the row's own. ``text_key`` hashes the text, and
     ``leads`` marks the one text that stands for a component even where ids repeat.
 
@@ -108,6 +124,7 @@ def near_duplicate_components(
     read whole. Rows that repeat, or share an id, are each judged by their own text. A null id
     counts as the largest. No documents give no rows.
     """
+    index = index or MultiIndex.for_similarity(min_percent)
     texts = keyed_texts(documents)
     sketches = store(_sketch(texts, shingle_words, index), "sketches")
     first = F.min(F.struct(F.isnull("doc_id").alias("is_last"), *DOCUMENT_KEY)).alias("first")

@@ -21,7 +21,7 @@ from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, samp
 RESULT = ("doc_id", "n_shingles", "component_id", "kept")
 
 
-def brute_force(rows: list[tuple], size: int) -> list[tuple]:
+def brute_force(rows: list[tuple], size: int, percent: int = 80) -> list[tuple]:
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
@@ -30,7 +30,7 @@ def brute_force(rows: list[tuple], size: int) -> list[tuple]:
     components = [{number} for number in range(len(rows))]
     for (i, first), (j, second) in combinations(enumerate(sets), 2):
         common = len(first & second)
-        if common and 100 * common >= 80 * (len(first) + len(second) - common):
+        if common and 100 * common >= percent * (len(first) + len(second) - common):
             for member in (merged := components[i] | components[j]):
                 components[member] = merged
     ids = [min({rows[n][0] for n in own} - {None}, default=None) for own in components]
@@ -76,6 +76,17 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, like_a_cluster):
     assert values(result, *RESULT) == expected
 
 
+def test_a_lower_threshold_gets_an_index_that_finds_its_links(spark):
+    rows = [(2 * n + m, edited(prose(n, 150), n, 7 * m)) for n in range(60) for m in (0, 1)]
+    expected = brute_force(rows, 5, 60)
+    assert sum(kept for *_, kept in expected) == 60
+    result = near_duplicate_components(documents(spark, rows), min_percent=60)
+    assert values(result, *RESULT) == expected
+    assert MultiIndex.for_similarity(80) == MultiIndex()
+    with pytest.raises(ValueError, match="longer signatures"):
+        MultiIndex.for_similarity(30)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     text = prose(2, 300)
     rows = [*odd_rows(), (3, text), (2, edited(text, 1, 1)), (2, edited(text, 2, 1)), (None, text)]
