@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,11 +81,19 @@ class Output:
     """Rows to write, each marked with the step that publishes it.
 
     ``rewrites`` has, for each stored part, the steps that supersede it. Without it, a step
-    supersedes the parts that it writes.
+    supersedes the parts that it writes. Where the rows come from a ``history``, their keys are
+    also checked against the stored rows in it.
     """
 
-    def __init__(self, table: Table, rows: DataFrame, rewrites: Mapping[str, list[int]] | None):
+    def __init__(
+        self,
+        table: Table,
+        rows: DataFrame,
+        rewrites: Mapping[str, list[int]] | None,
+        history: DataFrame | None = None,
+    ):
         self.table = table
+        self._history = history
         self._rows = rows
         self._rewrites = rewrites
         self._folder = f"{table.name}/{uuid.uuid4().hex}"
@@ -99,7 +107,10 @@ class Output:
         rows.write.partitionBy(_STEP, _PART).parquet(f"{root}/{self._folder}")
 
     def check_key(self) -> None:
-        repeats = key_violations(self._rows, [*self.table.unique, _STEP])
+        if self._history is None:
+            repeats = key_violations(self._rows, [*self.table.unique, _STEP])
+        else:
+            repeats = _overlaps(self._history, self.table.unique)
         require_none(repeats, f"A key of {self.table.name} is not unique")
 
     def folders_after(self, step: int, stored: list[str], root: Folder) -> list[str]:
@@ -112,6 +123,19 @@ class Output:
         return [folder for folder in stored if part_of_folder(folder) not in superseded] + written
 
 
+def _overlaps(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys without a null that have several rows after some step.
+
+    Changes are totalled first, so however hot a key is, it sorts only one row per step.
+    """
+    changes = history.dropna(subset=list(key)).selectExpr(
+        *key, f"stack(2, {ADDED_BY}, 1, {REMOVED_BY}, -1) AS ({_STEP}, change)"
+    )
+    changes = changes.groupBy(*key, _STEP).agg(F.sum("change").alias("change"))
+    alive = F.sum("change").over(Window.partitionBy(*key).orderBy(_STEP))
+    return changes.select(*key, _STEP, alive.alias("copies")).where("copies > 1")
+
+
 class Load:
     """The changes that some batches make to a job's tables. The n-th batch is called step n."""
 
@@ -147,27 +171,30 @@ class Load:
     def apply(self, table: Table, history: DataFrame) -> None:
         """Carry out a checkpointed history that holds all stored rows of the parts it changes.
 
-        Each step rewrites the parts in which it adds or removes a row. One job writes all steps.
+        A step rewrites the parts from which it removes a published row. Other parts keep their
+        files and gain a folder with the new rows. One job writes all steps.
         """
+        first, last = self.published_steps.start, len(self.batches)
         added = F.zeroifnull(self._step_of(history, ADDED_BY))
-        removed = F.coalesce(self._step_of(history, REMOVED_BY), F.lit(len(self.batches) + 1))
+        removed = F.coalesce(self._step_of(history, REMOVED_BY), F.lit(last + 1))
         history = history.withColumns({ADDED_BY: added, REMOVED_BY: removed})
 
         size = F.sum(table.weight) if table.weight else F.count("*")
         lifespans = history.groupBy(table.part, ADDED_BY, REMOVED_BY).agg(size)
-        appended, deleted, changed = Counter(), Counter(), defaultdict(set)
+        appended, deleted, shrunk = Counter(), Counter(), defaultdict(set)
         for part, start, end, count in lifespans.collect():
             appended[start] += count
             deleted[end] += count
-            steps = (step for step in (start, end) if 1 <= step <= len(self.batches))
-            changed[part].update(max(step, self.published_steps.start) for step in steps)
+            if end <= last and (start == 0 or max(start, first) < end):
+                shrunk[part].add(max(end, first))
         self._log(table, appended, deleted)
 
-        rewrites = {part: sorted(steps) for part, steps in changed.items()}
-        steps_of_part = value_for(table.part, rewrites, "array<int>")
-        versions = history.withColumn(_STEP, F.explode(steps_of_part))
+        rewrites = {part: sorted(steps) for part, steps in shrunk.items()}
+        arrival = F.array(F.when(F.col(ADDED_BY) > 0, F.greatest(ADDED_BY, F.lit(first))))
+        again = F.coalesce(value_for(table.part, rewrites, "array<bigint>"), F.array())
+        versions = history.withColumn(_STEP, F.explode(F.array_union(arrival, again)))
         alive = versions.where(f"{ADDED_BY} <= {_STEP} AND {_STEP} < {REMOVED_BY}")
-        self._outputs.append(Output(table, alive, rewrites))
+        self._outputs.append(Output(table, alive, rewrites, history))
 
     def outputs(self) -> list[Output]:
         """Everything to write, the new lines of the load log included."""

@@ -38,6 +38,16 @@ def test_a_load_rewrites_only_the_days_it_touches(spark, out_dir):
     assert all(str(TUE) in file for file in before ^ set(stored.inputFiles()))
 
 
+@pytest.mark.parametrize("publish_each", [True, False])
+def test_a_day_that_only_gains_rows_is_not_rewritten(spark, out_dir, publish_each):
+    warehouse = Warehouse(spark, out_dir, "job", publish_each=publish_each)
+    rows = [(1, MON, "a"), (2, MON, "b"), (3, MON, "c"), (4, MON, "d")]
+    load_facts(warehouse, rows[:2])
+    load_facts(warehouse, rows)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{out_dir}/job/facts")
+    assert values(written) == values(warehouse.read(FACTS)) == rows
+
+
 def test_every_batch_of_a_backfill_is_published_and_logged(spark, out_dir):
     warehouse = Warehouse(spark, out_dir, "job")
     load_facts(
@@ -139,6 +149,15 @@ def test_a_repeated_key_is_not_published(spark, out_dir):
     assert Warehouse(spark, out_dir, "job").read(FACTS).isEmpty()
 
 
+def test_a_new_row_may_not_repeat_the_key_of_a_stored_one(spark, out_dir):
+    warehouse = Warehouse(spark, out_dir, "job")
+    load_facts(warehouse, [(1, MON, "a")])
+    again = frame(spark, FACTS.columns, [(2, MON, "a")])
+    history = replace_by_key(again, "run", ["run"], warehouse.read(FACTS))
+    with pytest.raises(DataError, match="not unique"), warehouse.load([2]) as load:
+        load.apply(FACTS, checkpoint(history))
+
+
 @pytest.mark.parametrize("publish_each", [True, False])
 def test_the_slower_of_two_simultaneous_runs_fails(spark, out_dir, publish_each):
     fast, slow = (Warehouse(spark, out_dir, "job", publish_each=publish_each) for _ in range(2))
