@@ -11,7 +11,7 @@ from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.history import ADDED_BY, REMOVED_BY, replace_by_key
 from tallyshelf.operators.joins import lookup
 from tallyshelf.operators.ordering import with_running_total
-from tallyshelf.plans.ads.campaigns import name_dictionary, report_records
+from tallyshelf.plans.ads.campaigns import METRICS, name_dictionary, report_records
 from tallyshelf.session import checkpoint, concurrently
 from tallyshelf.sinks.tables import Table
 from tallyshelf.sinks.warehouse import Warehouse
@@ -23,15 +23,16 @@ SOURCE = "TikTok"
 WINDOW_DAYS = 7
 DELETE_KEY = ("campaign_id", "stat_day", "spend")
 
-CAMPAIGN_STATS = Table(
-    "campaign_stats",
-    """id bigint, campaign_id string, advertiser_id string, ad_type string, campaign_name string,
-    stat_day date, currency string, impressions double, spend double, clicks double,
-    conversion double, cost_per_conversion double, conversion_rate double, result double,
-    cost_per_result double, result_rate double, video_views_p100 double, source string,
-    pulled_at timestamp_ntz""",
-    by_day="stat_day",
-)
+
+def campaign_stats_table(metrics: Sequence[str]) -> Table:
+    figures = "".join(f"`{name}` double, " for name in metrics)
+    columns = f"""id bigint, campaign_id string, advertiser_id string, ad_type string,
+        campaign_name string, stat_day date, currency string, {figures} source string,
+        pulled_at timestamp_ntz"""
+    return Table("campaign_stats", columns, by_day="stat_day")
+
+
+CAMPAIGN_STATS = campaign_stats_table(METRICS)
 INCOMPLETE_PULLS = Table(
     "incomplete_pulls",
     """endpoint string, pulled_at timestamp_ntz, account string, stop_reason string, code bigint,
@@ -47,6 +48,7 @@ def campaign_stats_load(
     pulled_at: datetime | None = None,
     window_days: int = WINDOW_DAYS,
     delete_key: Sequence[str] = DELETE_KEY,
+    metrics: Sequence[str] = METRICS,
 ) -> DataFrame:
     """Load campaign pulls up to ``pulled_at`` into a named and numbered table of statistics.
 
@@ -54,11 +56,12 @@ def campaign_stats_load(
     equal one of its records in ``delete_key``, and appends its records with the next free ids.
     The default key includes the spend, so a restated figure is kept beside the old one. Accounts
     whose paging broke off at either endpoint are recorded, with the API's code and message.
+    Each of the ``metrics`` becomes a numeric column, which is null where a record lacks it.
     """
     warehouse = Warehouse(spark, out_dir, "campaign_stats")
     responses = read_responses(spark, data_dir, *ENDPOINTS)
-    refresh_campaign_stats(warehouse, responses, pulled_at, window_days, delete_key)
-    return warehouse.read(CAMPAIGN_STATS)
+    refresh_campaign_stats(warehouse, responses, pulled_at, window_days, delete_key, metrics)
+    return warehouse.read(campaign_stats_table(metrics))
 
 
 def refresh_campaign_stats(
@@ -67,9 +70,10 @@ def refresh_campaign_stats(
     through: datetime | None = None,
     window_days: int = WINDOW_DAYS,
     delete_key: Sequence[str] = DELETE_KEY,
+    metrics: Sequence[str] = METRICS,
 ) -> None:
     """Load the pulls among ``responses`` that the warehouse does not have yet."""
-    warehouse.hold_to(window_days=window_days, delete_key=delete_key)
+    warehouse.hold_to(window_days=window_days, delete_key=delete_key, metrics=metrics)
     pulls, responses = warehouse.pending(responses, "pulled_at", through)
     if not pulls:
         return
@@ -82,7 +86,7 @@ def refresh_campaign_stats(
         ],
     )
     in_window = F.col("stat_day").cast("timestamp_ntz") >= F.col("pulled_at") - window
-    records = _numbered(report_records(report_pages).where(in_window))
+    records = _numbered(report_records(report_pages, metrics).where(in_window))
     names = name_dictionary(name_pages).drop("account")
     records = lookup(records, names, ["pulled_at", "campaign_id"])
     records = records.withColumn("source", F.lit(SOURCE))
@@ -90,12 +94,13 @@ def refresh_campaign_stats(
     def reaches(pull: Column) -> Column:
         return F.col("stat_day").between(F.to_date(pull - window), F.to_date(pull))
 
-    stored = warehouse.read(CAMPAIGN_STATS)
+    table = campaign_stats_table(metrics)
+    stored = warehouse.read(table)
     within_reach = F.col("stat_day") >= (pulls[0] - window).date()
     history = replace_by_key(records, "pulled_at", delete_key, stored.where(within_reach), reaches)
     highest_settled = stored.where(~within_reach).agg(F.max("id")).first()[0] or 0
     with warehouse.load(pulls) as load:
-        load.apply(CAMPAIGN_STATS, _with_free_ids(checkpoint(history), highest_settled))
+        load.apply(table, _with_free_ids(checkpoint(history), highest_settled))
         broken_off = (
             pages.broken_off().withColumn("endpoint", F.lit(endpoint))
             for endpoint, pages in zip(ENDPOINTS, (report_pages, name_pages))

@@ -12,6 +12,7 @@ from tallyshelf.plans.ads.campaign_stats import (
     WINDOW_DAYS,
     refresh_campaign_stats,
 )
+from tallyshelf.plans.ads.campaigns import METRICS
 from tallyshelf.plans.ads.sponsored import SPONSORED_ADS, refresh_sponsored_ads
 from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import read_responses, stream_table
@@ -27,7 +28,7 @@ def stream_campaign_refresh(
 ) -> DataFrame:
     """Fold newly landed campaign pulls into the table of statistics, ids and all."""
     warehouse = Warehouse(spark, out_dir, "campaign_stats", publish_each=False)
-    warehouse.hold_to(window_days=WINDOW_DAYS, delete_key=DELETE_KEY)
+    warehouse.hold_to(window_days=WINDOW_DAYS, delete_key=DELETE_KEY, metrics=METRICS)
     stream = stream_table(spark, data_dir, "api_responses", files_per_batch)
     stream = stream.where(F.col("endpoint").isin(*ENDPOINTS))
     read_landed = partial(read_responses, spark, data_dir, *ENDPOINTS)

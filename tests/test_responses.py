@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tallyshelf.jobs import JOBS
+from tallyshelf.operators.keys import DataError
 from tallyshelf.plans.ads.campaign_stats import INCOMPLETE_PULLS
 from tallyshelf.sinks.warehouse import Warehouse
 from tests.brute_force import ads
@@ -67,6 +68,17 @@ def test_a_null_metric_wins_a_clash(spark, landing):
     assert values(JOBS["report_page_rows"](spark, landing.dir), "spend", "clicks") == [(None, 4.0)]
 
 
+def test_the_campaign_load_stores_the_metrics_asked_for(spark, landing, out_dir):
+    record = {"campaign_id": "c", "stat_time_day": "2025-03-31"}, {"spend": "2", "reach": "30"}
+    landing.add("api_responses", [response(1, "report", report(record))])
+    load = JOBS["campaign_stats_load"]
+    table = load(spark, landing.dir, out_dir, metrics=["spend", "reach", "likes"])
+    assert values(table, "id", "spend", "reach", "likes") == [(1, 2.0, 30.0, None)]
+    assert "clicks" not in table.columns
+    with pytest.raises(DataError, match="use another folder"):
+        load(spark, landing.dir, out_dir)
+
+
 def test_failures_at_every_endpoint_are_recorded_with_their_message(spark, landing, out_dir):
     responses = [
         response(1, "report", {"code": 40100, "message": "Slow down"}),
