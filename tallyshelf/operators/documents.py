@@ -1,6 +1,6 @@
 """JSON held in text columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
@@ -14,6 +14,11 @@ _STRICT = {
 }
 
 
+def parse_checked_json(text: ColumnOrName, data_type: str) -> Column:
+    """Read further fields of an object that :func:`with_json` has found valid, in a single pass."""
+    return F.from_json(text, data_type, _STRICT)
+
+
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
     """Parse ``text`` into the column ``name``, which is null unless all of it is valid JSON.
 

@@ -7,7 +7,7 @@ smallest page number with a reason to stop, which is an aggregate however many p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.documents import with_json
+from tallyshelf.operators.documents import parse_checked_json, with_json
 from tallyshelf.operators.grouping import first_per
 from tallyshelf.operators.joins import lookup, matching, matching_few
 from tallyshelf.operators.partitioning import spread
@@ -61,9 +61,8 @@ class PagedResponses:
             read = matching(read, pulls, _ACCOUNT_PULL)
         pages = matching_few(self._responses, read, ["response_id"])
         body_type = f"struct<data struct<list array<struct<{fields}>>>>"
-        records = with_json(pages, "body", "body", body_type).select(
-            "response_id", *_ACCOUNT_PULL, F.posexplode("body.data.list").alias("index", "record")
-        )
+        listed = F.posexplode(parse_checked_json("body", body_type)["data"]["list"])
+        records = pages.select("response_id", *_ACCOUNT_PULL, listed.alias("index", "record"))
         return records.withColumn("position", F.col("index") + 1).drop("index")
 
     def _endings(self) -> DataFrame:
