@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyshelf.llm.arrays import binary_array, bounded_runs, concatenated, offsets_of, ranges
+from tallyshelf.llm.hashing import mix
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -22,9 +23,12 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 _NOT_A_SPACE = r"[^\x00-\x20\xc2\xe1-\xe3]"
 WORD_START = re.compile(f" (?={_NOT_A_SPACE})".encode())
 
-_OPENS_WORD = np.array([bool(WORD_START.match(bytes([32, byte]))) for byte in range(256)])
-_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-_IS_MARK = np.array([byte in b'.,;:!?")*#$%&' for byte in range(256)])
+_OPENS_WORD = bytes(bool(WORD_START.match(bytes([32, byte]))) for byte in range(256))
+_IS_LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
+_IS_MARK = bytes(byte in b'.,;:!?")*#$%&' for byte in range(256))
+
+_TAG_BITS = 21
+_BYTE_HASHES = mix(np.arange(1, (1 << 12) + 1, dtype=np.uint64)).astype(np.uint32)
 
 _PROBE = "In the end, it's 1,024 of the  same!! Été (déjà)\n\n x.y: \u00a0 ΟΔΟΣ. of a ".encode()
 _BYTES_AT_ONCE = 4 << 20
@@ -86,8 +90,8 @@ class Encoder:
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         data, offsets = concatenated(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]
-        is_cut[1:-1] |= _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]
+        is_cut[:-2] = (data[:-1] == ord(" ")) & _flags(data[1:], _OPENS_WORD)
+        is_cut[1:-1] |= _flags(data[:-1], _IS_LETTER) & _flags(data[1:], _IS_MARK)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -98,13 +102,19 @@ class Encoder:
         return binary_array(ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]).to_pylist()
 
     def _entries(self, words: pa.Array) -> np.ndarray:
-        """Where distinct words are remembered, after encoding those that were not."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+        """Where distinct words are remembered, after encoding those that were not.
+
+        Only remembered words with the tag of a wanted one are compared.
+        """
+        if self._words.nbytes + self._ids.nbytes + self._tags.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        tags, is_wanted = _tags(words), np.zeros(1 << _TAG_BITS, bool)
+        is_wanted[tags] = True
+        likely = np.flatnonzero(is_wanted[self._tags])
+        places = pc.index_in(self._words.take(likely), words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = words.filter(entries < 0)
+        entries[places[places >= 0]] = likely[places >= 0]
+        new, self._tags = words.filter(entries < 0), np.append(self._tags, tags[entries < 0])
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         starts = range(0, len(new), _WORDS_AT_ONCE)
         answers = [self._ask_library(new[start : start + _WORDS_AT_ONCE]) for start in starts]
@@ -134,6 +144,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_binary())
+        self._tags = np.empty(0, np.uint32)
         self._ids = np.empty(0, self.dtype)
         self._offsets = np.zeros(1, np.int64)
 
@@ -153,3 +164,15 @@ class SharedTokenizer:
         if "encoder" not in kept:
             kept["encoder"] = Encoder(kept["definition"])
         return kept["encoder"]
+
+
+def _flags(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def _tags(words: pa.Array) -> np.ndarray:
+    """A short hash of each word, from its bytes and their places. No word may be empty."""
+    lengths = pc.binary_length(words).to_numpy()
+    data = np.frombuffer(words.buffers()[2], np.uint8, lengths.sum())
+    placed = _BYTE_HASHES[(ranges(0 * lengths, lengths) & 15) << 8 | data]
+    return np.add.reduceat(placed, offsets_of(lengths)[:-1], dtype=np.uint32) >> 32 - _TAG_BITS
