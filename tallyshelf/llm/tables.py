@@ -16,3 +16,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of raw web pages."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conv_id``, ``turn``, ``role`` and ``text`` of the messages in chats."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
