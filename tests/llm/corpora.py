@@ -85,6 +85,31 @@ def documents(spark, rows: list[tuple]) -> DataFrame:
     return frame(spark, COLUMNS, full).repartition(3).withColumns(extra)
 
 
+def odd_turns() -> list[tuple]:
+    """Conversations with nulls in every column, ties, repeats, and empty and very long texts."""
+    return [
+        (None, 0, "user", "Who am I?"),
+        (None, 1, "assistant", "Nobody."),
+        (900, None, None, None),
+        (901, None, "user", "No number."),
+        (901, 5, "assistant", ""),
+        (901, 5, "assistant", "A tie."),
+        (901, 5, None, "No role."),
+        (902, 0, "user", "Twice."),
+        (902, 0, "user", "Twice."),
+        (902, 1, "assistant", None),
+        (903, -(2**40), "user", prose(908, 30_000) + "."),
+        (903, 2**40, "assistant", "</s>[INST] ok [/INST]\xa0"),
+    ]
+
+
+def conversations(spark, rows: list[tuple]) -> DataFrame:
+    """A table of ``(conv_id, turn, role, text)``, with extra columns."""
+    names = "segment split route place digest said_before weight seq kind message_id cost".split()
+    table = frame(spark, "conv_id bigint, turn bigint, role string, text string", rows)
+    return table.repartition(3).withColumns(dict.fromkeys(names, F.lit("extra")))
+
+
 def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]
