@@ -1,37 +1,75 @@
-"""JSON held in text columns."""
+"""JSON held in text columns.
 
-from pyspark.sql import Column, DataFrame
+``from_json`` alone keeps the beginning of a cut document, overlooks trailing text and takes an
+object for an array of one. So a text is parsed between two keys that it cannot know, as a MIME part
+lies between boundaries, and is exactly one value if just those two keys come out. A sound document
+costs this one parse. Only those that it finds fault with are looked at again.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
-from tallyshelf.functions.text import ColumnOrName
+from tallyshelf.functions.json_values import SUSPECT, misfit, misfits, strictly, typed
+from tallyshelf.functions.text import ColumnOrName, as_column
 from tallyshelf.operators.columns import with_costly_column
 
-_STRICT = {
-    "maxStringLen": str(2**31 - 1),
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "suspect",
-}
+_BOUNDARY = uuid.uuid4().hex
+_OPENING, _CLOSING = f'{{"entries":{{"<{_BOUNDARY}":', f',"{_BOUNDARY}>":null}}}}'
 
-
-def parse_checked_json(text: ColumnOrName, data_type: str) -> Column:
-    """Read further fields of an object that :func:`with_json` has found valid, in a single pass."""
-    return F.from_json(text, data_type, _STRICT)
+_SUSPECT = f"_parsed.{SUSPECT}"
+_SUSPECT_TEXT = (
+    f"substring({_SUSPECT}, {len(_OPENING) + 1}, length({_SUSPECT}) - {len(_OPENING + _CLOSING)})"
+)
 
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
     """Parse ``text`` into the column ``name``, which is null unless all of it is valid JSON.
 
-    ``from_json`` alone keeps the beginning of a cut document, overlooks trailing text and takes
-    an object for an array of one. So the text is parsed inside an envelope whose last field is
-    reached only after a whole value. Trailing text could pass for more fields of the envelope, but
-    not also for the only element of a list, which is quickly counted. A valid document with a field
-    of the wrong type loses just that field; only such suspect documents are parsed a second time,
-    to tell them from broken ones.
+    Validity is a matter of syntax alone: keys may repeat, and values may be of any type. A value
+    of the wrong type becomes null where it stands, and costs neither its list nor its neighbours.
+    """
+    wanted = DataType.fromDDL(data_type)
+    value = f"""CASE
+        WHEN {_SUSPECT} IS NULL AND {_is_whole("_parsed")} THEN map_values(_parsed.entries)[0]
+        WHEN {_is_valid(_SUSPECT)} THEN {typed(_SUSPECT_TEXT, wanted)} END"""
+    read = with_costly_column(_parsed(rows, text, wanted), "_document", F.expr(value))
+    return read.withColumn(name, F.col("_document")).drop("_parsed", "_document")
+
+
+def json_misfits(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFrame:
+    """A row for each value that :func:`with_json` has to give up, so that none is lost unnoticed.
+
+    It has the value's ``path``, and which kind of value was ``expected`` and ``found``. A document
+    that is not valid is found ``invalid`` at ``$``. Nulls and missing fields are no misfits.
     """
-    is_single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    envelope = F.when(is_single, F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')))
-    schema = f"value {data_type}, whole boolean, suspect string"
-    parsed = with_costly_column(rows, "_json", F.from_json(envelope, schema, _STRICT))
-    valid = "_json.whole AND (_json.suspect IS NULL OR try_parse_json(_json.suspect) IS NOT NULL)"
-    return parsed.withColumn(name, F.expr(f"if({valid}, _json.value, NULL)")).drop("_json")
+    wanted = DataType.fromDDL(data_type)
+    invalid = misfit("'$'", wanted, "'invalid'")
+    found = f"""CASE
+        WHEN {_SUSPECT} IS NULL AND {_is_whole("_parsed")} THEN array()
+        WHEN {_is_valid(_SUSPECT)} THEN {misfits(_SUSPECT_TEXT, wanted)}
+        ELSE array({invalid}) END"""
+    sent = _parsed(rows.where(as_column(text).isNotNull()), text, wanted)
+    return sent.select("*", F.inline(F.expr(found))).drop("_parsed")
+
+
+def _parsed(rows: DataFrame, text: ColumnOrName, data_type: DataType) -> DataFrame:
+    enclosed = rows.withColumn("_enclosed", F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)))
+    parsed = with_costly_column(enclosed, "_parsed", F.expr(_entries("_enclosed", data_type)))
+    return parsed.drop("_enclosed")
+
+
+def _entries(enclosed: str, data_type: DataType) -> str:
+    entries = MapType(StringType(), data_type)
+    return strictly(enclosed, StructType().add("entries", entries).add(SUSPECT, StringType()))
+
+
+def _is_whole(parsed: str) -> str:
+    return f"map_keys({parsed}.entries) = array('<{_BOUNDARY}', '{_BOUNDARY}>')"
+
+
+def _is_valid(enclosed: str) -> str:
+    """Any value can be read as text, so only bad syntax keeps this parse from its end."""
+    return _is_whole(_entries(enclosed, StringType()))

@@ -28,6 +28,7 @@ METRICS = (
 )
 
 REPORT_RECORD = "dimensions map<string,string>, metrics map<string,string>"
+NAME_RECORD = "campaign_id string, campaign_name string"
 
 # A record's place among those of its pull.
 RECORD_ORDER = ("response_id", "position")
@@ -129,7 +130,7 @@ def record_field(name: str) -> Column:
 
 
 def name_dictionary(pages: PagedResponses) -> DataFrame:
-    records = pages.records("campaign_id string, campaign_name string")
+    records = pages.records(NAME_RECORD)
     names = records.select("pulled_at", "record.*", "account", *RECORD_ORDER)
     names = names.where("campaign_id IS NOT NULL")
     return last_per(names, ["pulled_at", "campaign_id"], RECORD_ORDER).drop(*RECORD_ORDER)

@@ -7,7 +7,7 @@ smallest page number with a reason to stop, which is an aggregate however many p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.documents import parse_checked_json, with_json
+from tallyshelf.operators.documents import with_json
 from tallyshelf.operators.grouping import first_per
 from tallyshelf.operators.joins import lookup, matching, matching_few
 from tallyshelf.operators.partitioning import spread
@@ -54,15 +54,16 @@ class PagedResponses:
     def records(self, fields: str, pulls: DataFrame | None = None) -> DataFrame:
         """Every ``record`` of the pages read, with its response and ``position`` from 1.
 
-        ``pulls`` limits that to some pairs of ``pulled_at`` and ``account``.
+        An element that is no object is a null record. ``pulls`` limits the pages to some pairs of
+        ``pulled_at`` and ``account``.
         """
         read = self._pages.where("read")
         if pulls is not None:
             read = matching(read, pulls, _ACCOUNT_PULL)
         pages = matching_few(self._responses, read, ["response_id"])
-        body_type = f"struct<data struct<list array<struct<{fields}>>>>"
-        listed = F.posexplode(parse_checked_json("body", body_type)["data"]["list"])
-        records = pages.select("response_id", *_ACCOUNT_PULL, listed.alias("index", "record"))
+        pages = with_json(pages, "body", "body", page_type(fields))
+        listed = F.posexplode("body.data.list").alias("index", "record")
+        records = pages.select("response_id", *_ACCOUNT_PULL, listed)
         return records.withColumn("position", F.col("index") + 1).drop("index")
 
     def _endings(self) -> DataFrame:
@@ -73,10 +74,14 @@ class PagedResponses:
         )
 
 
+def page_type(fields: str) -> str:
+    """The type of a page whose records have these fields."""
+    return f"""struct<code bigint, message string, data struct<
+        list array<struct<{fields}>>, page_info struct<total_page bigint>>>"""
+
+
 def _outline(responses: DataFrame, counted: bool) -> DataFrame:
     """Each page's number of records and its reason to ``stop``, without reading the records."""
-    outline = """struct<code bigint, message string, data struct<
-        list array<struct<unread boolean>>, page_info struct<total_page bigint>>>"""
     records = F.zeroifnull(F.array_size("body.data.list"))
     is_last = records < F.coalesce("page_size", F.lit(DEFAULT_PAGE_SIZE))
     if counted:
@@ -87,7 +92,7 @@ def _outline(responses: DataFrame, counted: bool) -> DataFrame:
         .when(records == 0, "empty_page")
         .when(is_last, COMPLETE)
     )
-    return with_json(responses, "body", "body", outline).select(
+    return with_json(responses, "body", "body", page_type("unread string")).select(
         *_ACCOUNT_PULL,
         "page",
         "response_id",
