@@ -78,9 +78,10 @@ def test_ranks_are_limited_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize(
     ("job", "step", "times"),
     [
-        ("card_errors", "from_json", 1),
-        ("sponsored_file_check", "from_json(StructField(value,ArrayType(StructType", 1),
-        ("sponsored_file_check", "ArrowEvalPython", 1),
+        ("card_errors", "from_json(StructField(entries,MapType(StringType,StructType", 1),
+        ("card_errors", "from_json(StructField(entries,MapType(StringType,StringType", 1),
+        ("sponsored_file_check", "from_json", 1),
+        ("sponsored_file_check", "MapInArrow", 1),
         ("mail_feed_files", "MapInArrow", 1),
     ],
 )
