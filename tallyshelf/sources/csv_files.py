@@ -1,11 +1,13 @@
-"""Folders of CSV files, streamed by Spark's own readers."""
+"""Folders of CSV files whose values may hold commas, quotes and line breaks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyshelf.operators.joins import matching
+from tallyshelf.operators.columns import with_costly_column
 from tallyshelf.operators.keys import DataError
+from tallyshelf.session import checkpoint
+from tallyshelf.sources.csv_lines import file_outlines, read_lines, whole_records, wrapped_headers
 
 # RFC 4180 quoting, a header line, and times to the microsecond.
 CSV_DIALECT = {
@@ -15,9 +17,10 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# A line that starts outside quotes and ends inside them.
-_QUOTED = r'"(?:[^"]++|"")*+'
-_ENDS_QUOTED = rf'(?s)\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+# Splitting a file costs a second scan and a shuffle, which pays only beyond a few blocks.
+_BLOCKS_WORTH_SPLITTING = 4
+
+_BROADCAST_HEADER_BYTES = 64 << 20
 
 
 def read_csv(
@@ -25,15 +28,20 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     encoding: str = "UTF-8",
+    split_bytes: int | None = None,
 ) -> DataFrame:
-    """Typed rows of CSV files whose values may hold commas, quotes and line breaks.
+    """Typed rows of CSV files with a header.
 
     Types are inferred if there is no ``schema``. Empty values are null. A header or a value that
-    does not fit the schema fails the read. Quoted line breaks keep a file from being split, so
-    the read is parallel over files. Encodings other than Unicode's and Latin-1 need the session
-    setting ``spark.sql.legacy.javaCharsets``.
+    does not fit the schema fails the read. Encodings other than Unicode's and Latin-1 need the
+    session setting ``spark.sql.legacy.javaCharsets``.
+
+    Spark's reader gives a file with quoted line breaks to a single task. Files beyond
+    ``split_bytes``, by default four of the session's blocks, are therefore read block by block with
+    the same result. Their lines must end in LF or CRLF. Files in UTF-16 or UTF-32, and those in
+    ``name=value`` folders, are never split.
     """
-    return spark.read.options(**CSV_DIALECT).csv(
+    rows = spark.read.options(**CSV_DIALECT).csv(
         path,
         schema=schema,
         inferSchema=schema is None,
@@ -42,6 +50,17 @@ def read_csv(
         enforceSchema=False,
         mode="FAILFAST",
     )
+    if split_bytes is None:
+        block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        split_bytes = _BLOCKS_WORTH_SPLITTING * block_bytes
+    is_large = F.col("_metadata.file_size") > split_bytes
+    if encoding.upper().startswith(("UTF-16", "UTF-32")) or rows.where(is_large).isEmpty():
+        return rows
+    if len(spark.read.text(path).columns) > 1:
+        return rows
+    lines = read_lines(spark, path, encoding, "\n").where(F.col("size") > split_bytes)
+    small = rows.where(~is_large).select("*")
+    return small.union(_typed_records(whole_records(lines), rows.schema))
 
 
 def read_csv_cells(
@@ -49,62 +68,57 @@ def read_csv_cells(
 ) -> tuple[DataFrame, DataFrame]:
     """The header of each file in a folder and the rows below it, both as ``path`` and ``cells``.
 
-    Files may differ in their columns. The encoding must be one that writes ASCII as ASCII.
+    Files may differ in their columns. One scan of their lines finds the headers and checks that
+    every quote is closed, and the rows are then parsed once. The encoding must be one that writes
+    ASCII as ASCII.
     """
-    names = [f"_cell_{index}" for index in range(_widest_header(spark, folder))]
-    cells = F.array(*names).alias("cells")
-
-    def scan(header: bool) -> DataFrame:
-        reader = spark.read.options(**CSV_DIALECT).option("columnPruning", False)
-        schema = ", ".join(f"{name} string" for name in names)
-        rows = reader.csv(folder, schema, header=header, encoding=encoding, multiLine=True)
-        return rows.select("*", F.col("_metadata.file_path").alias("path"), cells).drop(*names)
+    lines = read_lines(spark, folder, encoding)
+    files = checkpoint(file_outlines(lines))
+    figures = _header_figures(files, "min(path) FILTER (WHERE is_unclosed) AS unclosed")
+    if figures.unclosed:
+        raise DataError(f"{figures.unclosed}: bad_quoting")
+    headers = files.select("path", "header").dropna()
+    if figures.any_wraps:
+        headers = headers.union(wrapped_headers(lines, files.where("header IS NULL")))
+        figures = _header_figures(headers)
+
+    schema = _text_columns(figures.commas + 1)
+    reader = spark.read.options(**CSV_DIALECT).option("columnPruning", False)
+    rows = reader.csv(folder, schema, encoding=encoding, multiLine=True)
+    rows = rows.withColumn("path", F.col("_metadata.file_path"))
+    headers = headers.select("path", F.inline(F.array(_parsed("header", schema))))
+    headers, rows = (
+        own.withColumn("cells", F.array(*schema.names)).drop(*schema.names)
+        for own in (headers, rows)
+    )
+    return F.broadcast(headers) if figures.size <= _BROADCAST_HEADER_BYTES else headers, rows
 
-    lines = scan(header=False).withColumn("place", F.monotonically_increasing_id())
-    return lines.groupBy("path").agg(F.min_by("cells", "place").alias("cells")), scan(header=True)
 
+def _header_figures(files: DataFrame, *more: str) -> Row:
+    return files.selectExpr(
+        "zeroifnull(max(octet_length(header) - octet_length(replace(header, ',')))) AS commas",
+        "zeroifnull(sum(octet_length(path) + octet_length(header))) AS size",
+        "any(header IS NULL) AS any_wraps",
+        *more,
+    ).first()
 
-def _widest_header(spark: SparkSession, folder: str) -> int:
-    """A bound on the columns of any header, after checking that every quote is closed.
 
-    Each line either keeps the state of being inside quotes, flips it, or sets it whatever it was.
-    A file thus ends as its last setting line does, flipped once for each flipping line after that.
-    """
-    line = F.regexp_replace("value", r"\A\uFEFF", "")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("path"), place.alias("place"), line.alias("line")
-    )
-    has_quote = F.col("line").contains('"')
-    lines = lines.where("line != ''").withColumns(
-        {
-            "commas": F.expr("octet_length(line) - octet_length(replace(line, ','))"),
-            "opens": has_quote & F.col("line").rlike(_ENDS_QUOTED),
-            "stays": ~has_quote | F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED),
-        }
+def _typed_records(records: DataFrame, schema: StructType) -> DataFrame:
+    names = _text_columns(len(schema) + 1)
+    header = F.transform(
+        F.array(_parsed("record", names)),
+        lambda cells: F.array(*(F.lower(cells[name]) for name in names.names)),
     )
-    files = lines.groupBy("path").agg(
-        F.expr("min(struct(place, opens, commas)) AS first"),
-        F.expr("max(struct(place, opens)) FILTER (WHERE opens = stays) AS setting"),
-        F.expr("collect_list(place) FILTER (WHERE opens AND NOT stays) AS flips"),
-    )
-    flips = "size(filter(flips, flip -> setting IS NULL OR flip > setting.place))"
-    is_unclosed = f"({flips} % 2 = 1) != coalesce(setting.opens, false)"
-    commas, any_wraps, unclosed = files.selectExpr(
-        "max(first.commas)", "any(first.opens)", f"min(path) FILTER (WHERE {is_unclosed})"
-    ).first()
-    if unclosed:
-        raise DataError(f"{unclosed}: bad_quoting")
-    if any_wraps:
-        wrapping = matching(lines.drop("line"), files.where("first.opens"), ["path"])
-        commas = max(commas, _commas_of_wrapped_headers(wrapping))
-    return (commas or 0) + 1
-
-
-def _commas_of_wrapped_headers(lines: DataFrame) -> int:
-    """A header with a quoted line break goes on until a line leaves the quotes."""
-    in_file = Window.partitionBy("path").orderBy("place")
-    lines = lines.withColumn("leaves", (F.row_number().over(in_file) > 1) & ~F.col("stays"))
-    is_header = F.count_if("leaves").over(in_file) == F.col("leaves").cast("int")
-    headers = lines.withColumn("is_header", is_header).where("is_header").groupBy("path")
-    return headers.agg(F.sum("commas").alias("commas")).agg(F.max("commas")).first()[0]
+    conforms = header[0] == F.lit([*(name.lower() for name in schema.names), None])
+    complaint = F.format_string("CSV header does not conform to the schema: %s", "path")
+    is_row = F.when(~F.col("is_header"), True).when(~conforms, F.raise_error(complaint))
+    row = _parsed("record", schema, mode="FAILFAST")
+    return with_costly_column(records.where(is_row), "row", row).select("row.*")
+
+
+def _parsed(record: str, schema: StructType, **options: str) -> Column:
+    return F.from_csv(record, schema.toDDL(), CSV_DIALECT | options)
+
+
+def _text_columns(count: int) -> StructType:
+    return StructType.fromDDL(", ".join(f"_cell_{index} string" for index in range(count)))
