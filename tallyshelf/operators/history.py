@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.literals import constant_array
@@ -87,6 +87,38 @@ def replace_by_key_sets(
     return rows.withColumn(REMOVED_BY, first_later(hold_all)).drop(*holder_columns)
 
 
+def upsert_by_key(
+    batches: DataFrame,
+    batch: str,
+    keys: Sequence[str],
+    stored: DataFrame,
+    protected: Sequence[str] = ("id",),
+) -> DataFrame:
+    """A batch inserts its new keys, and overwrites the others in the columns it has, nulls too.
+
+    Columns that it lacks and ``protected`` ones keep their values, and those that the table lacks
+    are dropped. The table's ``inserted_on`` and ``written_on`` name the first and the last batch
+    with the key, and ``revisions`` counts the overwrites that changed a value. A batch holds each
+    key once, so a key has at most a row per batch here.
+    """
+    tracked = ("inserted_on", "written_on", "revisions")
+    values = [field for field in stored.schema if field.name not in (*keys, *tracked)]
+    given = {own.name: F.col(own.name).cast(own.dataType) for own in values}
+    given = {name: value for name, value in given.items() if name in batches.columns}
+    written = [name for name in given if name not in protected]
+    fresh = {"inserted_on": F.col(batch), "written_on": F.col(batch), "revisions": F.lit(0)}
+    rows = stack(batches.select(batch, *keys, *given).withColumns(given | fresh), batch, stored)
+
+    versions = Window.partitionBy(*keys).orderBy(ADDED_BY)
+    content = F.struct(*keys, *written)
+    rows = rows.withColumn("_changed", content != F.lag(content).over(versions))
+    lasting = ["inserted_on", *(own.name for own in values if own.name not in written)]
+    revisions = F.first("revisions").over(versions) + F.count_if("_changed").over(versions)
+    fates = {"revisions": revisions, REMOVED_BY: F.lead(ADDED_BY).over(versions)}
+    rows = rows.withColumns({name: F.first(name).over(versions) for name in lasting} | fates)
+    return rows.select(*stored.columns, ADDED_BY, REMOVED_BY)
+
+
 def append_with_retention(
     batches: DataFrame, day: str, time: str, days: int, stored: DataFrame | None = None
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from tallyshelf.functions.literals import constant_array, value_for
 from tallyshelf.operators.history import ADDED_BY, REMOVED_BY
 from tallyshelf.operators.keys import key_violations, require_none
+from tallyshelf.operators.skipping import index_options
 from tallyshelf.sinks.files import Folder
 
 # A batch is named by its delivery day, its pull time or its number in a stream.
@@ -36,7 +37,7 @@ class Table:
     A load rewrites only the parts that it touches. Those are the dates of the column ``by_day``,
     or so many ``buckets`` that take turns at ranges of the number ``by_range``. ``unique`` is
     checked before publishing. ``weight`` names a column that says how many rows each stored row
-    stands for.
+    stands for. The id ``indexed_by`` can be searched for without reading the whole table.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     buckets: int = 1
     unique: Sequence[str] = ()
     weight: str | None = None
+    indexed_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -104,7 +106,10 @@ class Output:
         # Rebalancing gathers small parts and logs into few files, and splits large ones up.
         if self.table.is_split or self._rewrites == _APPEND:
             rows = rows.hint("rebalance", _STEP, _PART)
-        rows.write.partitionBy(_STEP, _PART).parquet(f"{root}/{self._folder}")
+        options = {}
+        if column := self.table.indexed_by:
+            rows, options = rows.sortWithinPartitions(_STEP, _PART, column), index_options(column)
+        rows.write.options(**options).partitionBy(_STEP, _PART).parquet(f"{root}/{self._folder}")
 
     def check_key(self) -> None:
         if self._history is None:
