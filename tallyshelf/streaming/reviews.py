@@ -1,7 +1,7 @@
 """Negative reviews as they are parsed.
 
-A review can be sighted again weeks later, so the ids seen so far can never be forgotten. They are
-kept in tables, where old days lie untouched, and not in stream state that would only grow.
+A review can be sighted again weeks later, so the ids seen so far can never be forgotten and no
+watermark is set. They are kept on disk, where those that a micro-batch does not name lie untouched.
 """
 
 from datetime import timedelta
@@ -20,15 +20,12 @@ from tallyshelf.session import checkpoint
 from tallyshelf.sinks.tables import Load, Table
 from tallyshelf.sinks.warehouse import Warehouse
 from tallyshelf.sources.tables import read_table, stream_table
-from tallyshelf.streaming.runner import run_increments
+from tallyshelf.streaming.runner import run_increments, with_disk_state
 
 PERIOD_HOURS = 2
 
-COUNTED_REVIEWS = Table(
-    "counted_reviews",
-    "window_start timestamp_ntz, marketplace string, review_id bigint, rating int",
-    by_day="window_start",
-)
+_PERIOD = ("window_start", "marketplace")
+
 PERIOD_COUNTS = Table(
     "period_counts",
     """window_start timestamp_ntz, window_end timestamp_ntz, marketplace string,
@@ -52,13 +49,20 @@ def stream_negative_reviews(
     """Count distinct negative reviews per marketplace and two-hour period of writing.
 
     A review counts however late it is parsed, and a better rating later does not take it back.
+    The reviews counted so far are keyed state in RocksDB. A sighting thus costs one lookup there,
+    and only the counts of its day are written again.
     """
     warehouse = Warehouse(spark, out_dir, "negative_review_counts")
-    sightings = _negative_sightings(spark, data_dir, files_per_batch).where(
-        "created_at IS NOT NULL"
+    warehouse.hold_to(period_hours=PERIOD_HOURS, counted_in="state")
+    sightings = _negative_sightings(with_disk_state(spark), data_dir, files_per_batch)
+    # Unlike dropDuplicates, an aggregate combines a hot review's sightings before the shuffle.
+    # A micro-batch's timestamp, which a replay keeps, serves only to tell it from the others.
+    marks = {"window_start": period_start("created_at", PERIOD_HOURS), "batch": F.now()}
+    reviews = sightings.where("created_at IS NOT NULL").withColumns(marks)
+    reviews = reviews.groupBy(*_PERIOD, "review_id").agg(
+        F.min("rating").alias("lowest_rating"), (F.min("batch") == F.max("batch")).alias("is_new")
     )
-    sightings = sightings.withColumn("window_start", period_start("created_at", PERIOD_HOURS))
-    run_increments(sightings.select(*COUNTED_REVIEWS.schema.names), warehouse, _recount_days)
+    run_increments(reviews, warehouse, _add_to_counts)
     return warehouse.read(PERIOD_COUNTS)
 
 
@@ -90,13 +94,14 @@ def _negative_sightings(
     return sightings.where(F.col("rating") <= MAX_NEGATIVE_RATING)
 
 
-def _recount_days(warehouse: Warehouse, load: Load, sightings: DataFrame) -> None:
-    period = ["window_start", "marketplace"]
-    counted = union_all(warehouse.read(COUNTED_REVIEWS, parts_of=sightings), sightings)
-    counted = checkpoint(counted.groupBy(*period, "review_id").agg(F.min("rating").alias("rating")))
-    counts = counted.groupBy(*period).agg(
-        F.count("*").alias("negative_reviews"), F.min("rating").alias("lowest_rating")
-    )
+def _add_to_counts(warehouse: Warehouse, load: Load, reviews: DataFrame) -> None:
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_PERIOD).agg(
+            F.sum("negative_reviews").alias("negative_reviews"),
+            F.min("lowest_rating").alias("lowest_rating"),
+        )
+
+    gains = checkpoint(totals(reviews.withColumn("negative_reviews", F.col("is_new").cast("int"))))
+    counts = totals(union_all(warehouse.read(PERIOD_COUNTS, parts_of=gains), gains))
     window_end = F.col("window_start") + timedelta(hours=PERIOD_HOURS)
-    load.replace(COUNTED_REVIEWS, counted)
     load.replace(PERIOD_COUNTS, counts.withColumn("window_end", window_end))

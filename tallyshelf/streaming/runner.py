@@ -7,12 +7,32 @@ the rows that arrive late are the corrections that these tables exist for.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.operators.columns import empty_table
 from tallyshelf.sinks.tables import Load
 from tallyshelf.sinks.warehouse import Warehouse
 
+# State lies on the executors' disks, and a micro-batch uploads only the keys that it has changed.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+def with_disk_state(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose streams keep state in RocksDB, where it may outgrow memory."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    for name, value in _DISK_STATE.items():
+        copy.conf.set(name, value)
+    return copy
+
 
 def run_deliveries(
     stream: DataFrame,
