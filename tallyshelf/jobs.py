@@ -11,11 +11,13 @@ from tallyshelf.plans.ads import (
 from tallyshelf.plans.attribution import analysis, estimates, mailbox, risk
 from tallyshelf.plans.attribution import loads as conversion_loads
 from tallyshelf.plans.cards import details, status
-from tallyshelf.plans.catalog import identity, products
+from tallyshelf.plans.catalog import conflicts, identity, products
 from tallyshelf.plans.content import checklist, media, ratings, requests
+from tallyshelf.plans.database import loads as database_loads
+from tallyshelf.plans.landing import json_checks
 from tallyshelf.plans.managers import publication, scorecard
 from tallyshelf.plans.reviews import model, reports, topics
-from tallyshelf.plans.sales import forecast, orders, prices
+from tallyshelf.plans.sales import assortment, forecast, orders, prices
 from tallyshelf.plans.stock import cover, digests, low_stock, margins
 from tallyshelf.plans.worksheets import checks
 from tallyshelf.plans.worksheets import loads as sheet_loads
@@ -55,8 +57,10 @@ JOBS = {
         estimates.approx_install_delays,
         conversion_loads.clean_conversions_load,
         conversion_loads.conversion_load_audit,
+        conversion_loads.conversions_daily_upsert,
         conversion_loads.conversions_upsert,
         conversion_loads.fraud_blocklist_load,
+        conversion_loads.fraud_purge_preview,
         mailbox.mail_attachment_list,
         mailbox.mail_conversions_load,
         mailbox.mail_csv_rows,
@@ -71,6 +75,7 @@ JOBS = {
         status.card_status_report,
         status.card_status_summary,
         status.report_column_widths,
+        conflicts.catalog_conflicts,
         identity.product_identity_groups,
         products.first_shipments,
         products.manager_directory,
@@ -81,12 +86,15 @@ JOBS = {
         ratings.content_rating_changes,
         ratings.rating_conditions_load,
         requests.sku_request_batches,
+        database_loads.database_warehouse_load,
+        json_checks.json_value_rejects,
         publication.report_publication,
         scorecard.listing_scorecard,
         model.negative_review_model,
         reports.negative_reviews_report,
         reports.review_scores_by_manager,
         topics.review_complaint_topics,
+        assortment.assortment_classes,
         forecast.demand_forecast,
         orders.approx_best_sellers,
         orders.daily_sales_trend,

@@ -1,6 +1,6 @@
 """Selling prices over time, and revenue at the price that was in force."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.numbers import parse_sku
@@ -33,7 +33,23 @@ def revenue_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Orders from before a listing's first known price count as ``units`` but not ``priced_units``.
     """
-    lines = orders(read_table(spark, data_dir, "order_lines"))
+    priced = decimals_to_double(priced_orders(spark, data_dir))
+    price, qty = F.col("selling_price"), F.col("qty")
+    days = priced.groupBy(*LISTING, F.to_date("ordered_at").alias("order_date")).agg(
+        F.sum(qty).alias("units"),
+        F.sum(F.when(price.isNotNull(), qty).otherwise(0)).alias("priced_units"),
+        F.zeroifnull(F.sum(price * qty)).alias("revenue"),
+    )
+    days = lookup(days, listings(read_table(spark, data_dir, "products"), "a", "b"), LISTING)
+    return days.withColumn("gross_profit", F.expr("a * revenue + b * priced_units")).drop("a", "b")
+
+
+def priced_orders(spark: SparkSession, data_dir: str, placed: Column | str = "true") -> DataFrame:
+    """The ``qty`` ordered per listing and moment, with the exact ``selling_price`` then in force.
+
+    ``placed`` is a condition on the order lines.
+    """
+    lines = orders(read_table(spark, data_dir, "order_lines")).where(placed)
     lines = lines.select("marketplace", parse_sku(sku_text()).alias("sku"), "ordered_at", "qty")
     moments = lines.groupBy(*LISTING, "ordered_at").agg(F.sum("qty").alias("qty")).dropna()
 
@@ -45,18 +61,9 @@ def revenue_at_order_price(spark: SparkSession, data_dir: str) -> DataFrame:
     listing_id = by_marketplace(F.col("sku"), F.col("product_id"))
     moments = lookup(moments, cards, ["sku"]).withColumn("listing_id", listing_id)
 
-    prices = decimals_to_double(selling_prices(read_table(spark, data_dir, "prices")))
+    prices = selling_prices(read_table(spark, data_dir, "prices"))
     prices = prices.withColumnRenamed("actual_date", "ordered_at")
-    priced = asof_join(moments, prices, _PRICED, "ordered_at", "selling_price")
-
-    price, qty = F.col("selling_price"), F.col("qty")
-    days = priced.groupBy(*LISTING, F.to_date("ordered_at").alias("order_date")).agg(
-        F.sum(qty).alias("units"),
-        F.sum(F.when(price.isNotNull(), qty).otherwise(0)).alias("priced_units"),
-        F.zeroifnull(F.sum(price * qty)).alias("revenue"),
-    )
-    days = lookup(days, listings(read_table(spark, data_dir, "products"), "a", "b"), LISTING)
-    return days.withColumn("gross_profit", F.expr("a * revenue + b * priced_units")).drop("a", "b")
+    return asof_join(moments, prices, _PRICED, "ordered_at", "selling_price")
 
 
 def selling_prices(prices: DataFrame) -> DataFrame:

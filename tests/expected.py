@@ -1,10 +1,11 @@
 """The rows that each job with an exact result must return for a data folder."""
 
 from collections import defaultdict
+from datetime import date, datetime
 
 from tallyshelf.jobs import JOBS
 from tests.brute_force import ads, mail
-from tests.brute_force.conversions import Outcome, filter_day_by_day, tidy
+from tests.brute_force.conversions import Outcome, filter_day_by_day, tidy, to_time
 from tests.helpers import EXPECTED_SQL, landed_rows, sql_rows
 
 
@@ -47,6 +48,37 @@ def _cohorts(data_dir: str) -> list[dict]:
     ]
 
 
+def _purge_preview(data_dir: str) -> list[dict]:
+    rows, lasting = landed_rows(data_dir, "attribution_rows"), defaultdict(list)
+    for row in rows:
+        if row["feed"].endswith("_fraud") and row["feed_date"] == date(2025, 3, 31):
+            installed = to_time(row["install_time"]) or datetime.max
+            lasting[tidy(row["appsflyer_id"])].append(installed >= datetime(2025, 3, 21))
+    before = filter_day_by_day([row for row in rows if row["feed_date"] < date(2025, 3, 31)])
+    return [
+        row | {"reports": len(own), "will_be_purged": any(own)}
+        for row in before.clean.values()
+        if (own := lasting[row["appsflyer_id"]])
+    ]
+
+
+def _database_totals(data_dir: str) -> list[dict]:
+    amounts = defaultdict(list)
+    for row in _clean(data_dir):
+        amounts["conversions", row["appsflyer_id"], row["event_date"], row["campaign"]].append(None)
+    for row in ads.sponsored_table(data_dir):
+        key = "sponsored_ads", row["advertised_asin"], row["ad_date"], row["campaign_name"]
+        amounts[key].append(row["spend"])
+    for row in sql_rows(data_dir, "rating_conditions_load"):
+        key = "rating_conditions", str(row["sku"]), row["pulled_at"].date(), row["description"]
+        amounts[key].append(row["rating"])
+    return [
+        dict(zip(("target", "item", "day", "label"), key), stored_rows=len(own))
+        | {"amount": sum(filter(None, own)) if own.count(None) < len(own) else None}
+        for key, own in amounts.items()
+    ]
+
+
 _BRUTE_FORCE = {
     "activation_cohorts": _cohorts,
     "ad_spend_alerts": ads.spend_alerts,
@@ -54,7 +86,9 @@ _BRUTE_FORCE = {
     "campaign_stats_load": ads.campaign_table,
     "clean_conversions_load": _clean,
     "conversion_load_audit": lambda data: _filtered(data).audit,
+    "database_warehouse_load": _database_totals,
     "fraud_leaks": _leaks,
+    "fraud_purge_preview": _purge_preview,
     "late_fraud_retractions": lambda data: _filtered(data).retractions,
     "load_key_reconciliation": ads.key_reconciliation,
     "mail_attachment_list": lambda data: mail.attachments(_messages(data)),
