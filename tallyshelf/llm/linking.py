@@ -3,7 +3,8 @@
 Members meet in tiles of bounded size, and a tile reports only a spanning forest of its links. A
 group that exceeds one tile is cut into blocks, and each block meets the first. Whatever joins the
 largest class of that first block is connected already and need not be compared further, so a huge
-group of near copies costs linear work. Only the members left loose then meet all blocks.
+group of near copies costs linear work. The members left loose then meet just those blocks in
+which an exact filter leaves them a partner, so a huge group of near misses does too.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.frames import store
+from tallyshelf.llm.frames import join_keys, store
 from tallyshelf.operators.components import connected_components
 from tallyshelf.operators.joins import lookup
 
@@ -26,65 +27,87 @@ Matcher = Callable[[list[bytes]], Linked]
 # So many links take about a hundred megabytes to connect in one task.
 LINKS_PER_TASK = 1_000_000
 
-_FOUND = pa.schema(
-    {"node": pa.int64(), "root": pa.int64(), "group": pa.int64(), "payload": pa.binary()}
-)
-_ROWS_PER_BATCH = 2000
+_FOUND = pa.schema({"node": pa.int64(), "root": pa.int64(), "is_loose": pa.bool_()})
+_ROWS_PER_BATCH = 10_000
 
 
-def spanning_links(members: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
+def links_in_small_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     """``node`` and ``root`` pairs that connect just what the links within the groups connect.
 
-    The stored ``members`` have ``group``, ``node``, ``payload`` and ``group_bytes``, the size of
-    all payloads in the group.
+    ``members`` have ``group``, ``node`` and ``payload``, and each group must fit into one task.
+    """
+    return _search_tiles(members, F.lit(0), matcher).drop("is_loose")
+
+
+def spanning_links(
+    members: DataFrame,
+    matcher: Matcher,
+    prefixes: Callable[[DataFrame], DataFrame],
+    block_bytes: int,
+) -> DataFrame:
+    """:func:`links_in_small_groups` for groups of any size, with each node in one of them.
+
+    The stored ``members`` also have ``group_bytes``, the size of all payloads in the group, and one
+    of each group ``is_central``, the likeliest to link the others. ``prefixes`` gives the rows of
+    :func:`tallyshelf.llm.prefixes.rare_prefixes` for some members.
     """
     members = members.withColumn("blocks", F.ceil(F.col("group_bytes") / block_bytes))
-    members = members.withColumn("block", _block_among("blocks"))
+    block = F.when(F.col("is_central"), 0).otherwise(_block_among("blocks"))
+    members = members.withColumn("block", block).drop("is_central", "group_bytes")
     later_blocks = F.sequence(F.lit(1).cast("bigint"), F.greatest(F.col("blocks") - 1, F.lit(1)))
     is_first = F.col("block") == 0
     tiles = F.when(is_first, later_blocks).otherwise(F.array("block"))
     role = F.when(F.col("blocks") > 2, F.when(is_first, "anchor").otherwise("guest"))
-    tiled = members.select("group", F.explode(tiles).alias("tile"), "node", "payload", role)
-    found = _search_tiles(tiled, matcher)
+    found = _search_tiles(members, F.explode(tiles), matcher, role)
 
-    loose = found.where("payload IS NOT NULL").drop("root")
+    loose = found.where("is_loose").drop("root")
     if loose.isEmpty():
-        return found.select("node", "root")
+        return found.drop("is_loose")
 
+    guests = members.where("blocks > 2 AND block > 0").join(loose, "node", "left")
+    guests = store(guests, "guests")
     loose_blocks = F.ceil(F.sum(F.octet_length("payload")) / block_bytes).alias("loose_blocks")
-    blocks = members.where("blocks > 2").groupBy("group").agg(F.max("blocks").alias("blocks"))
-    sizes = store(loose.groupBy("group").agg(loose_blocks).join(blocks, "group"), "loose_groups")
-    seekers = lookup(loose, sizes, ["group"], "inner").withColumn("block", F.explode(later_blocks))
-    seekers = seekers.withColumn("loose_block", _block_among("loose_blocks"))
-    hosts = lookup(members.where(~is_first), sizes.drop("blocks"), ["group"], "inner")
-    hosts = hosts.withColumn("loose_block", F.expr("explode(sequence(0L, loose_blocks - 1))"))
-    tile = F.col("loose_block") * F.col("blocks") + F.col("block")
-    columns = ["group", tile, "node", "payload", F.lit(None).cast("string")]
-    more = _search_tiles(seekers.select(columns).union(hosts.select(columns)), matcher)
-    return found.union(more).select("node", "root")
+    sizes = guests.where("is_loose").groupBy("group").agg(loose_blocks)
+    loose_block = F.when(F.col("is_loose"), _block_among("loose_blocks")).alias("loose_block")
+    undecided = join_keys(guests, store(sizes, "loose_groups"), ["group"], "inner")
+    tokens = prefixes(undecided.select("group", "node", "payload", "block", loose_block))
+    seeking = tokens.where("loose_block IS NOT NULL")
+    visits = _visits(seeking, tokens, "block").union(_visits(tokens, seeking, "loose_block"))
+    visitors = visits.distinct().join(guests.drop("block"), "node")
+    more = _search_tiles(visitors, F.expr("loose_block * blocks + block"), matcher)
+    return found.union(more).drop("is_loose")
 
 
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """A stored table of every linked ``node`` and its ``root``, the smallest node it reaches.
+    """Every linked ``node`` and its ``root``, the smallest node that stored ``links`` let it reach.
 
-    The links are counted. Up to ``links_per_task`` are connected in one task, and any more by
-    passes over the whole cluster; the result is the same.
+    Each task first reduces about ``links_per_task`` of them to stars, and passes over the whole
+    cluster then join the stars that touch.
     """
-    links = store(links.where("node != root").distinct(), "links")
-    if links.count() <= links_per_task:
-        roots = links.coalesce(1).mapInArrow(_connect, "node bigint, root bigint")
-    else:
-        stars = connected_components(links)
-        roots = stars.union(stars.select("root", "root").distinct())
-    return store(roots, "roots")
+    links = links.where("node != root")
+    shares = links.repartition(links.count() // links_per_task + 1, "node", "root")
+    stars = connected_components(shares.mapInArrow(_connect, "node bigint, root bigint"))
+    return stars.union(stars.select("root", "root").distinct())
+
+
+def _visits(own: DataFrame, others: DataFrame, block: str) -> DataFrame:
+    """The tiles in which each node has to be, to meet every ``block`` that may hold a partner."""
+    limits = others.groupBy("token", block).agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    )
+    met = lookup(own.drop(block), limits, ["token"], "inner")
+    met = met.where("reach >= least_size AND size <= most_reach")
+    return met.select("node", "block", "loose_block")
 
 
 def _block_among(blocks: str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), blocks)
 
 
-def _search_tiles(tiled: DataFrame, matcher: Matcher) -> DataFrame:
-    """The links of every tile. A guest that is left loose also keeps its group and payload."""
+def _search_tiles(
+    members: DataFrame, tile: Column, matcher: Matcher, role: Column | None = None
+) -> DataFrame:
+    """The links of every tile, and a row for each guest that ``is_loose`` from the anchors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
@@ -93,24 +116,24 @@ def _search_tiles(tiled: DataFrame, matcher: Matcher) -> DataFrame:
         while some := list(islice(found, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), _FOUND)
 
-    tiled = tiled.toDF("group", "tile", "node", "payload", "role").repartition("group", "tile")
-    tiled = tiled.sortWithinPartitions("group", "tile", "role", "node")
-    schema = "node bigint, root bigint, group bigint, payload binary"
+    role = F.lit(role).cast("string").alias("role")
+    tiled = members.select("group", tile.alias("tile"), "node", "payload", role)
+    tiled = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", "role", "node")
+    schema = "node bigint, root bigint, is_loose boolean"
     return store(tiled.mapInArrow(search, schema), "tile_links")
 
 
 def _search_tile(rows: list[tuple], matcher: Matcher) -> Iterator[tuple]:
-    (group, *_), _, nodes, payloads, roles = zip(*rows)
+    _, _, nodes, payloads, roles = zip(*rows)
     linked = matcher(list(payloads))
     roots = _spanning_forest(len(nodes), linked)
     core = None
     if anchors := roles.count("anchor"):
         core = roots[np.bincount(_spanning_forest(anchors, linked)).argmax()]
-    for node, root, payload, role in zip(nodes, roots.tolist(), payloads, roles):
-        if role == "guest" and root != core:
-            yield node, nodes[root], group, payload
-        elif node != nodes[root]:
-            yield node, nodes[root], None, None
+    for node, root, role in zip(nodes, roots.tolist(), roles):
+        is_loose = role == "guest" and bool(root != core)
+        if is_loose or node != nodes[root]:
+            yield node, nodes[root], is_loose
 
 
 def _spanning_forest(count: int, linked: Linked) -> np.ndarray:

@@ -5,7 +5,8 @@
    chunk with at most ``errors`` differences, so they share a key once the places of these errors
    are enumerated (after Norouzi et al., "Fast Search in Hamming Space", 2012).
 3. Signatures that share a key and are within that distance are connected into neighbourhoods.
-4. Each shingle set travels once to its neighbourhood, where links are confirmed on the full sets.
+   A crowded bucket joins one whole, and its distances are checked in the next step.
+4. Each shingle set travels to its neighbourhood, where links are confirmed on the full sets.
 
 No bucket is capped, and no step lists the pairs of a group; see :mod:`tallyshelf.llm.linking`.
 """
@@ -13,6 +14,7 @@ No bucket is capped, and no step lists the pairs of a group; see :mod:`tallyshel
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -33,7 +35,8 @@ from tallyshelf.llm.frames import (
     wrapped,
 )
 from tallyshelf.llm.hashing import SYMBOL, MinHasher, hash_each, mix, rolling_hashes
-from tallyshelf.llm.linking import Linked, component_roots, spanning_links
+from tallyshelf.llm.linking import Linked, component_roots, links_in_small_groups, spanning_links
+from tallyshelf.llm.prefixes import PrefixIndex, rare_prefixes
 from tallyshelf.operators.joins import lookup
 
 BLOCK_BYTES = 4 << 20
@@ -41,6 +44,9 @@ MAX_MISS_RATE = 1e-5
 
 _KEYS_PER_BUNDLE = 400_000
 
+# So few sets are compared sooner than the filter rules them out.
+_COMPARED_UNFILTERED = 16
+
 
 @dataclass(frozen=True)
 class MultiIndex:
@@ -122,7 +128,8 @@ def near_duplicate_components(
     Words lie between ASCII white space, and a text with fewer than ``shingle_words`` has them all
     as one shingle. A null or empty text has none and is linked with nothing. Very long texts are
     read whole. Rows that repeat, or share an id, are each judged by their own text. A null id
-    counts as the largest. No documents give no rows.
+    counts as the largest. Extra columns are ignored, whatever their names. No documents give no
+    rows.
     """
     index = index or MultiIndex.for_similarity(min_percent)
     texts = keyed_texts(documents)
@@ -131,11 +138,11 @@ def near_duplicate_components(
     sets = sketches.where("n_shingles > 0").groupBy("digest", "signature", "n_shingles").agg(first)
     sets = store(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
-    neighbourhoods = component_roots(_hamming_join(sets, index, block_bytes // 8))
+    neighbourhoods = component_roots(_hamming_join(sets, index, block_bytes // 64))
     members = _with_shingles(sets.join(neighbourhoods, "node"), texts, shingle_words)
-    roots = component_roots(
-        spanning_links(members, lambda tile: _confirmed(tile, index, min_percent), block_bytes)
-    )
+    matcher = partial(_confirmed, index=index, min_percent=min_percent)
+    prefixes = partial(rare_prefixes, set_in=partial(_set_in, index), percent=min_percent)
+    roots = component_roots(spanning_links(members, matcher, prefixes, block_bytes))
 
     linked = sets.select("node", "first").join(roots, "node")
     leaders = lookup(roots, linked.groupBy("root").agg(F.min("first").alias("leader")), ["root"])
@@ -185,11 +192,12 @@ def _sketch(texts: DataFrame, shingle_words: int, index: MultiIndex) -> DataFram
     return texts.mapInArrow(sketch, schema)
 
 
-def _hamming_join(sets: DataFrame, index: MultiIndex, block_bytes: int) -> DataFrame:
+def _hamming_join(sets: DataFrame, index: MultiIndex, crowded_bytes: int) -> DataFrame:
     """Links that connect all signatures within the index's distance.
 
     A bucket is named by the sum of its members' hashes, so the many keys that the same few
-    signatures share make a single bucket.
+    signatures share make a single bucket. The members of one beyond ``crowded_bytes`` are all
+    linked to that name, as comparing them here could take quadratic time.
     """
 
     def keys_of(bundle: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -202,21 +210,18 @@ def _hamming_join(sets: DataFrame, index: MultiIndex, block_bytes: int) -> DataF
         found, buckets, sizes = repeated.find(keys)
         entries = np.stack([found // (len(keys) // len(bundle)), buckets, sizes], axis=1)
         rows, buckets, sizes = np.unique(entries, axis=0).T
-        return pa.table(
-            {
-                "group": buckets,
-                "group_bytes": sizes * index.signature_bytes,
-                "node": bundle["node"].take(rows),
-                "payload": bundle["signature"].take(rows),
-            }
-        )
+        searched = pa.array(rows, mask=sizes * index.signature_bytes > crowded_bytes)
+        payloads = bundle["signature"].take(searched)
+        return pa.table({"group": buckets, "node": bundle["node"].take(rows), "payload": payloads})
 
     keys_each = index.keys(np.zeros((1, index.length), SYMBOL)).size
     bundles = pile_count(sets, sets.count() * keys_each, _KEYS_PER_BUNDLE)
     bundled = sets.select("node", "signature", F.pmod(F.xxhash64("node"), bundles).alias("bundle"))
-    schema = "group bigint, group_bytes bigint, node bigint, payload binary"
+    schema = "group bigint, node bigint, payload binary"
     members = with_repeated_keys(bundled, bundles, keys_of, np.add, enter_buckets, schema)
-    return spanning_links(store(members, "buckets"), index.within_distance, block_bytes)
+    members = store(members, "buckets")
+    crowds = members.where("payload IS NULL").select("node", "group")
+    return links_in_small_groups(members.dropna(), index.within_distance).union(crowds)
 
 
 def _with_shingles(neighbours: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -226,36 +231,49 @@ def _with_shingles(neighbours: DataFrame, texts: DataFrame, shingle_words: int)
         for batch, own in text_slices(batches):
             sets = (shingle_set(text, shingle_words).tobytes() for text in own)
             payloads = [a + b for a, b in zip(batch["signature"].to_pylist(), sets)]
-            yield batch.select(["group", "group_bytes", "node"]).append_column("payload", payloads)
+            outline = batch.select(["group", "group_bytes", "node", "is_central"])
+            yield outline.append_column("payload", payloads)
 
     weight = F.sum(8 * F.col("n_shingles") + F.octet_length("signature")).alias("group_bytes")
-    wanted = lookup(neighbours, neighbours.groupBy("root").agg(weight), ["root"])
-    wanted = wanted.selectExpr("first.*", "root AS group", "group_bytes", "node", "signature")
+    # Of the texts that fill one template, the shortest is the most like all others.
+    smallest = F.min_by("node", "n_shingles").alias("smallest")
+    wanted = lookup(neighbours, neighbours.groupBy("root").agg(weight, smallest), ["root"])
+    wanted = wanted.withColumn("is_central", F.col("node") == F.col("smallest")).selectExpr(
+        "first.*", "root AS group", "group_bytes", "node", "is_central", "signature"
+    )
     wanted = store(wanted, "neighbours")
     own_texts = join_keys(texts, wanted.select(*DOCUMENT_KEY), DOCUMENT_KEY, "left_semi")
     own_texts = own_texts.dropDuplicates(DOCUMENT_KEY)
     members = lookup(own_texts, wanted, DOCUMENT_KEY, "inner", nulls_match=True)
-    schema = "group bigint, group_bytes bigint, node bigint, payload binary"
+    schema = "group bigint, group_bytes bigint, node bigint, is_central boolean, payload binary"
     return store(members.mapInArrow(attach, schema), "shingles")
 
 
+def _set_in(index: MultiIndex, payload: bytes) -> np.ndarray:
+    return np.frombuffer(payload[index.signature_bytes :], np.uint64)
+
+
 def _confirmed(payloads: list[bytes], index: MultiIndex, min_percent: int) -> Linked:
     is_near = index.within_distance([payload[: index.signature_bytes] for payload in payloads])
-    sets = [np.frombuffer(payload[index.signature_bytes :], np.uint64) for payload in payloads]
+    sets = [_set_in(index, payload) for payload in payloads]
     sizes = np.array([len(shingles) for shingles in sets])
     distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     sets = np.split(numbers, offsets_of(sizes)[1:-1])
     is_own = np.zeros(len(distinct), bool)
+    prefixes = cache(lambda: PrefixIndex(sets, min_percent))
 
     def linked(one: int, others: np.ndarray) -> np.ndarray:
-        verdicts = is_near(one, others)
-        if len(near := others[verdicts]):
+        verdicts, places = np.zeros(len(others), bool), np.arange(len(others))
+        if len(others) > _COMPARED_UNFILTERED:
+            places = places[prefixes().may_link(one, others)]
+        places = places[is_near(one, others[places])]
+        if len(near := others[places]):
             is_own[sets[one]] = True
             hits = is_own[np.concatenate([sets[other] for other in near.tolist()])]
             is_own[sets[one]] = False
             common = np.add.reduceat(hits, offsets_of(sizes[near])[:-1], dtype=np.int64)
             union = sizes[one] + sizes[near] - common
-            verdicts[np.flatnonzero(verdicts)] = 100 * common >= min_percent * union
+            verdicts[places] = 100 * common >= min_percent * union
         return verdicts
 
     return linked

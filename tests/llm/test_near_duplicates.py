@@ -15,6 +15,7 @@ from tallyshelf.llm.near_duplicates import (
     drop_near_duplicates,
     near_duplicate_components,
 )
+from tallyshelf.llm.prefixes import PrefixIndex
 from tests.helpers import frame, values
 from tests.llm.corpora import documents, edited, in_order, odd_rows, prose, sample_rows
 
@@ -76,6 +77,32 @@ def test_groups_larger_than_a_tile_lose_no_link(spark, like_a_cluster):
     assert values(result, *RESULT) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [24_000, 1 << 22])
+def test_links_inside_a_family_of_near_misses(spark, like_a_cluster, block_bytes):
+    template, chance = prose(3, 100), random.Random(3)
+    fillings = [prose(100 + n, chance.randint(12, 30)) for n in range(240)]
+    fillings += [edited(filling, n, n % 4) + " more" for n, filling in enumerate(fillings[::3])]
+    texts = [f"{template} {filling}" for filling in fillings]
+    texts += [" ".join(template.split()[: 70 + 2 * n]) for n in range(5)]
+    rows = list(enumerate(chance.sample(texts, len(texts))))
+    expected = brute_force(rows, 4)
+    assert 150 < sum(kept for *_, kept in expected) < 260
+    options = {"shingle_words": 4, "block_bytes": block_bytes}
+    assert values(near_duplicate_components(documents(spark, rows), **options), *RESULT) == expected
+
+
+def test_the_prefix_filter_keeps_every_link_and_rules_a_template_out():
+    chance = np.random.default_rng(0)
+    sets = [np.flatnonzero(chance.random(24) < chance.uniform(0.6, 1)) for _ in range(200)]
+    sets += [np.r_[100:197, 200 + 20 * n : 220 + 20 * n] for n in range(100)]
+    index, members = PrefixIndex(sets, 80), [set(own) for own in sets]
+    for one, own in enumerate(members):
+        others = np.delete(np.arange(len(sets)), one)
+        linked = [5 * len(own & members[n]) >= 4 * len(own | members[n]) for n in others]
+        assert index.may_link(one, others)[linked].all()
+        assert one < 200 or not index.may_link(one, others).any()
+
+
 def test_a_lower_threshold_gets_an_index_that_finds_its_links(spark):
     rows = [(2 * n + m, edited(prose(n, 150), n, 7 * m)) for n in range(60) for m in (0, 1)]
     expected = brute_force(rows, 5, 60)
@@ -130,8 +157,8 @@ def test_signature_distances_are_binomial_so_that_misses_are_rare():
     assert sum(math.comb(100, n) * 0.2**n * 0.8 ** (100 - n) for n in beyond) < 4e-6
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000])
-def test_roots_are_the_same_in_one_task_and_over_the_cluster(spark, links_per_task):
+@pytest.mark.parametrize("links_per_task", [2, 20, 1000])
+def test_roots_are_the_same_however_the_links_are_shared_out(spark, links_per_task):
     chain = random.Random(0).sample(range(60), 60)
     links = frame(spark, "node bigint, root bigint", [*zip(chain, chain[1:]), (71, 70), (80, 80)])
     expected = [*((node, 0) for node in range(60)), (70, 70), (71, 70)]
