@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyshelf.llm.arrays import text_slices
 from tallyshelf.llm.frames import DOCUMENT_KEY, keyed_texts, store, without
 from tallyshelf.llm.hashing import hash_each, rolling_hashes
-from tallyshelf.llm.robust_covariance import chi_squared_quantile, fit_mcd, squared_distance
+from tallyshelf.llm.robust_covariance import chi_squared_quantile, fit_mcd, shrink, squared_distance
 from tallyshelf.operators.joins import lookup
 
 MIN_WORDS = 20
@@ -73,18 +73,20 @@ def text_counts(text: bytes) -> tuple[int, ...]:
 
 
 def assess_quality(
-    documents: DataFrame, *, tail: float = 1e-4, share: float = 0.75, min_group: int = 50
+    documents: DataFrame, *, tail: float = 1e-4, share: float = 0.75, even_size: float = 20
 ) -> DataFrame:
     """``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and ``distance`` for every row.
 
     A text fails the base rules with under ``MIN_WORDS`` words or over ``MAX_REPEAT_PERCENT`` of
     repeat words. Any other is kept unless a normal vector would lie as far out with a probability
-    below ``tail``. Estimates cover a ``share`` of a group's texts that pass the base rules, and a
-    group with fewer than ``min_group`` of them is judged by the estimate for the whole corpus.
+    below ``tail``. Every group has its own estimate, which covers a ``share`` of its texts that
+    pass the base rules. It is drawn towards that of the whole corpus, the more the smaller the
+    group is: halfway for ``even_size`` texts, and by 4% for five times as many.
 
     A null text is empty and fails. Very long texts are read whole. A null language or source is a
     value like any other. Copies and repeated rows each get a verdict but count once in an estimate,
-    so a flood of them cannot become the norm. No documents give no rows.
+    so a flood of them cannot become the norm. Extra columns are ignored, whatever their names. No
+    documents give no rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,17 +102,13 @@ def assess_quality(
     fails = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     point = F.when(~fails, F.array(*map(F.expr, _STATISTICS)))
 
-    passing = counted.where(~fails).select("origin", *COUNTS)
-    large = passing.distinct().groupBy("origin").count().where(F.col("count") >= min_group)
-    large = store(large.select("origin", F.col("origin").alias("own_group")), "large_groups")
-    groups = F.explode(F.array_compact(F.array("own_group", F.lit(_WHOLE_CORPUS)))).alias("group")
-    points = lookup(passing, large, ["origin"]).select(groups, *COUNTS).distinct()
+    groups = F.explode(F.array("origin", F.lit(_WHOLE_CORPUS))).alias("group")
+    points = counted.where(~fails).select(groups, *COUNTS).distinct()
     points = store(points.select("group", point.alias("point")), "points")
     estimates = fit_mcd(points, list(_STATISTICS.values()), share=share)
+    estimates = shrink(estimates, _WHOLE_CORPUS, even_size).withColumnRenamed("group", "origin")
 
-    group = F.coalesce("own_group", F.lit(_WHOLE_CORPUS))
-    judged = lookup(counted, large, ["origin"]).withColumn("group", group)
-    judged = lookup(judged, estimates, ["group"]).withColumn("point", point)
+    judged = lookup(counted, estimates, ["origin"]).withColumn("point", point)
     judged = judged.withColumn("distance", F.sqrt(squared_distance(len(_STATISTICS))))
     is_usual = F.col("distance") <= chi_squared_quantile(1 - tail, len(_STATISTICS)) ** 0.5
     verdicts = [fails.alias("base_failed"), (~fails & is_usual).alias("kept"), "distance"]

@@ -11,7 +11,7 @@ it, a statistic that is 0 for most points would make the covariance singular.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ _TOLERANCE = 0.02
 
 
 def fit_mcd(points: DataFrame, floors: Sequence[float], *, share: float = 0.75) -> DataFrame:
-    """Each ``group``'s ``center``, the ``whitening`` matrix row by row, and its ``log_det``.
+    """Each ``group``'s ``center``, ``whitening`` matrix row by row, ``log_det`` and ``size``.
 
     The stored ``points`` have a string ``group`` and an array ``point``. ``floors`` are the least
     standard deviations, and ``share`` says how much of each group its estimate must cover.
@@ -51,13 +51,39 @@ def fit_mcd(points: DataFrame, floors: Sequence[float], *, share: float = 0.75)
     while True:
         shells = lookup(points, estimates, ["group"], "inner").groupBy("group", "log_det", shell)
         shells = shells.agg(moments.alias("moments")).groupBy("group")
-        stepped = shells.applyInArrow(lambda own: model.step(own), f"{_ESTIMATE}, fall double")
-        stepped = store(stepped, "estimates")
+        columns = f"{_ESTIMATE}, size double, fall double"
+        stepped = store(shells.applyInArrow(lambda own: model.step(own), columns), "estimates")
         estimates = stepped.drop("fall")
         if stepped.where(F.col("fall") > _TOLERANCE).count() == 0:
             return estimates
 
 
+def shrink(estimates: DataFrame, towards: str, even_size: float) -> DataFrame:
+    """Each group's ``center`` and ``whitening``, blended with those of the group ``towards``.
+
+    A few points say little about what is usual. A group's own estimate has the weight
+    ``size**2 / (size**2 + even_size**2)``, in the center and in the covariance alike.
+    """
+    target = estimates.where(F.col("group") == towards).first()
+
+    def covariances(whitenings: list[list[float]]) -> np.ndarray:
+        roots = np.linalg.inv(np.reshape(whitenings, (-1, len(target.center), len(target.center))))
+        return roots @ roots.mT
+
+    def blend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.to_pydict()
+            weight = 1 / (1 + (even_size / np.array(own["size"])[:, None]) ** 2)
+            center = weight * own["center"] + (1 - weight) * target.center
+            shared = covariances([target.whitening])
+            covariance = shared + weight[..., None] * (covariances(own["whitening"]) - shared)
+            whitening = np.linalg.inv(np.linalg.cholesky(covariance)).reshape(len(center), -1)
+            yield pa.record_batch([batch["group"], [*center], [*whitening]], blended.names)
+
+    blended = estimates.select("group", "center", "whitening").schema
+    return store(estimates.mapInArrow(blend, blended), "estimates")
+
+
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of ``point`` under ``center`` and ``whitening``."""
     rows = (
@@ -125,7 +151,8 @@ class _Concentration:
         lower[np.tril_indices(len(lower))] = np.clip(room / counts, 0, 1) @ moments
         center, whitening, log_det = self._estimate(lower + np.tril(lower, -1).T)
         fall = shells["log_det"][0].as_py() - log_det
-        return self._row(shells, center, whitening, log_det).append_column("fall", [[fall]])
+        row = self._row(shells, center, whitening, log_det)
+        return row.append_column("size", [[counts.sum()]]).append_column("fall", [[fall]])
 
     def _estimate(self, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         center = moments[0, 1:] / moments[0, 0]

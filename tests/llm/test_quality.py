@@ -1,7 +1,9 @@
 """Quality statistics against plain counting, and the robust estimates against planted outliers."""
 
+import math
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -70,6 +72,40 @@ def test_each_source_has_its_own_norm_and_copies_do_not_set_it(spark, like_a_clu
     assert values(kept, "doc_id", "text", "lang", "source") == good
 
 
+def plain_estimate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The minimum covariance determinant over all subsets of three quarters of a few points."""
+    floor = np.diag(np.square([0.1, 0.03, 0.06, 0.04, 0.03, 0.09, 0.09]))
+    subsets = np.array([*combinations(points, math.ceil(0.75 * len(points)))])
+    # Such a share of a normal sample in seven dimensions is narrower by this factor.
+    covariances = [1.3247 * np.cov(subset, rowvar=False, bias=True) + floor for subset in subsets]
+    best = np.argmin(np.linalg.det(covariances))
+    return subsets[best].mean(axis=0), covariances[best]
+
+
+def test_distances_equal_those_of_an_exhaustive_search(spark):
+    texts = [prose(n, 50 + 9 * n) for n in range(13)] + [junk(n) for n in range(3)]
+    sources = np.array([*"aaaaaabbbbbcdaab"])
+    words, chars, symbols, dup_lines, repeats, lines, capitals, marks, echoes = np.transpose(
+        [text_counts(text.encode()) for text in texts]
+    )
+    shares = [symbols / words, marks / words, capitals / chars, echoes / words, dup_lines / lines]
+    points = np.column_stack([np.log(chars / words), *np.log1p([*shares, repeats / words])])
+    expected = np.empty(len(texts))
+    for source in set(sources):
+        own = points[sources == source]
+        weight = len(own) ** 2 / (len(own) ** 2 + 6**2)
+        pairs = zip(plain_estimate(own), plain_estimate(points))
+        center, covariance = (weight * one + (1 - weight) * whole for one, whole in pairs)
+        whitened = np.linalg.solve(np.linalg.cholesky(covariance), (own - center).T)
+        expected[sources == source] = np.linalg.norm(whitened, axis=0)
+
+    rows = [(n, text, "en", str(sources[n])) for n, text in enumerate(texts)]
+    result = assess_quality(documents(spark, rows), even_size=6)
+    _, distances, kept = zip(*values(result, "doc_id", "distance", "kept"))
+    assert distances == pytest.approx(expected, rel=0.05, abs=0.15)
+    assert kept == (True,) * 13 + (False,) * 3
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_low_quality(documents(spark, [])).isEmpty()
 
