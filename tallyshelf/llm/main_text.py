@@ -1,48 +1,39 @@
 """The main text of web pages, found by composite text density.
 
-The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011).
-A node's density is its characters per tag, lowered by the share of links in it. The node whose
-children's densities have the largest sum is the heart of the content. The lowest density on the
-path from the body to it is the threshold that any further content must reach.
-
-Density cannot tell a long reader comment or cookie notice from an article, so those are taken out
-first; see :mod:`tallyshelf.llm.page_furniture`. Nor does it see that a table or a short section
-belongs to the text around it, so what it selects is widened to the article that it lies in.
+:mod:`tallyshelf.llm.page_density` selects the content. It cannot tell a long reader comment or
+cookie notice from an article, so :mod:`tallyshelf.llm.page_furniture` takes those out. Nor does it
+see that a headline, a table or a short section belongs to the text around it, so what it selects is
+widened to the article that it lies in.
 """
 
-import math
-from itertools import pairwise
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.llm.frames import text_of
+from tallyshelf.llm.page_density import dense_subtrees
 from tallyshelf.llm.page_furniture import LINK_SHARE, MENU_LINKS, Opening, without_furniture
 from tallyshelf.llm.page_tree import (
     HEADINGS,
+    TEXT_PARTS,
     Node,
-    add_up,
     parse_page,
     path_to_body,
     subtrees,
     with_ancestors,
 )
 
-# A page full of links has a low threshold, so further content also needs this share of the top sum.
-_LEAST_SHARE = 0.2
-
-# These hold the parts of a text, never the text as a whole.
-_TEXT_PARTS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
+_COPYRIGHT = ("©", "Copyright ")
 
 
 def main_text(html: ColumnOrName) -> Column:
     """The content of a page without markup, its blocks trimmed and joined by one space.
 
     A null or empty page, or one with nothing but furniture, gives an empty text. Pages of any size
-    and depth are read whole, and broken markup is mended roughly as a browser would. This is a
-    column expression, so rows and their other columns stay as they are.
+    and depth are read whole, and broken markup is mended roughly as a browser would. Of equally
+    dense subtrees, the outer and then the earlier one leads. This is a column expression, so rows,
+    repeated or without an id, and their other columns stay as they are, and no rows give none.
     """
 
     @F.arrow_udf("string")
@@ -55,53 +46,47 @@ def main_text(html: ColumnOrName) -> Column:
 def extract_main_text(html: str) -> str:
     page = parse_page(html)
     nodes, opening = without_furniture(page)
-    add_up(nodes)
-    roots = _content_roots(nodes)
+    roots = _content_roots(nodes, opening, dict(page.runs))
     if opening and roots:
         roots = _under_headline(roots, opening, nodes)
     content = _whole_articles(roots, nodes)
-    headed = set(path_to_body(opening.headline)) if opening else ()
+    headed = set(path_to_body(opening.headline)) if opening else set()
+    tables = [node for node in nodes if node.tag == "table" and node.parent.parent]
+    tables = set(tables) - headed - with_ancestors(roots[:1])
+    kept_whole = headed | subtrees(tables, nodes) | with_ancestors(tables)
     for node in nodes:
-        if node.parent in content and (node in headed or not _is_link_list(node)):
+        if node.parent in content and (node in kept_whole or not _is_link_list(node)):
             content.add(node)
     return " ".join(text for leaf, text in page.runs if leaf in content)
 
 
-def composite_density(node: Node, body: Node) -> float:
-    """Characters per tag, weighted by how few of both belong to links. Zero divisors count as 1."""
-    if not node.chars:
-        return 0.0
-    tags, plain_chars = max(node.tags, 1), max(node.chars - node.link_chars, 1)
-    link_load = node.chars / plain_chars * node.link_chars
-    expected_load = max(body.link_chars, 1) / body.chars * node.chars
-    plainness = node.chars / max(node.link_chars, 1) * tags / max(node.links, 1)
-    return node.chars / tags * math.log(plainness, math.log(link_load + expected_load + math.e))
-
-
-def _content_roots(nodes: list[Node]) -> list[Node]:
-    """The maximum-sum subtree of the page, then that of each dense enough branch beside it."""
-    body = nodes[0]
-    density = {node: composite_density(node, body) for node in nodes}
-    sums = {node: sum(density[child] for child in node.children) for node in nodes}
-    best: dict[Node, Node] = {}
-    for node in reversed(nodes):
-        own = [] if node.tag in _TEXT_PARTS else [node]
-        if candidates := own + [best[child] for child in node.children if child in best]:
-            best[node] = max(candidates, key=sums.get)
-    if not sums[best[body]]:
+def _content_roots(nodes: list[Node], opening: Opening | None, texts: dict) -> list[Node]:
+    """The dense subtrees, the heart first, and any headline beside the path to it.
+
+    Notices are as dense as prose. They are told by their form, and never by their length: a box
+    with one bare line where the story has paragraphs, or with nothing but a copyright line.
+    """
+    if not (dense := dense_subtrees(nodes)):
         return []
 
-    path = path_to_body(best[body])
-    threshold, least_sum = min(density[node] for node in path), _LEAST_SHARE * sums[path[0]]
-    roots = [path[0]]
-    for inner, outer in pairwise(path):
-        for branch in outer.children:
-            part = best.get(branch, branch)
-            if branch.tag == "h1" and not branch.links:
-                roots.append(branch)
-            elif branch is not inner and density[branch] >= threshold and sums[part] >= least_sum:
-                roots.append(part)
-    return roots
+    def is_notice(node: Node) -> bool:
+        while len(filled := [child for child in node.children if child.chars]) == 1:
+            node = filled[0]
+        if node.tag or node.parent in path:
+            return False
+        return node.parent.tag not in usual_tags or texts[node].startswith(_COPYRIGHT)
+
+    heart, *further = dense
+    path, usual_tags = set(path_to_body(heart)), TEXT_PARTS | {"td", "th"}
+    if opening:
+        usual_tags |= {opening.lead.parent.tag}
+        # A short story among notices loses to the element around them all.
+        story = next((own for own in path_to_body(opening.holder) if own.parent is heart), None)
+        others = (own for own in heart.children if own.chars and own is not story)
+        if story and all(is_notice(own) or _is_link_list(own) for own in others):
+            heart = story
+    headlines = (own for own in nodes if own.tag == "h1" and own.parent in path and not own.links)
+    return [heart, *headlines, *(own for own in further if not is_notice(own))]
 
 
 def _under_headline(roots: list[Node], opening: Opening, nodes: list[Node]) -> list[Node]:

@@ -2,28 +2,33 @@
 
 Pages often say what these parts are, by an element or a name. Comments and teasers also give
 themselves away without one, as a run of boxes that are built alike and each carry a byline.
+
+Names mislead as well, so density is asked first. What it finds, and all that encloses that, stays
+whatever it is called, unless it is plainly marked and the page has an unmarked story beside it.
 """
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from tallyshelf.llm.page_tree import HEADINGS, Node, Page, path_to_body, subtrees
+from tallyshelf.llm.page_density import dense_subtrees
+from tallyshelf.llm.page_names import Mark, mark_of, says_header, words_in
+from tallyshelf.llm.page_tree import (
+    HEADINGS,
+    TEXT_PARTS,
+    Node,
+    Page,
+    path_to_body,
+    subtrees,
+    with_ancestors,
+)
 
 # A menu has at least so many links, and they make up this share of its text.
 MENU_LINKS, LINK_SHARE = 3, 0.8
 
-# Elements, and words in a class, id or role, by which pages mark what surrounds their content.
+# Elements by which pages mark what surrounds their content.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar
-    social sponsor sponsored subscribe widget""".split()
-)
-# Names such as "has-sidebar" or "tag-social" describe the content, not furniture.
-_DESCRIBING_NAME = re.compile(r"(?<!\S)\S*\b(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # How a thread of comments is titled in English, German, French and Spanish.
 _THREAD_TITLE = re.compile(
@@ -50,49 +55,82 @@ class Opening(NamedTuple):
 
 def without_furniture(page: Page) -> tuple[list[Node], Opening | None]:
     """The nodes that may be content, in page order, and the opening among them if there is one."""
-    nodes = _unmarked(page.nodes)
-    remaining = set(nodes)
-    texts = {leaf: text for leaf, text in page.runs if leaf in remaining}
-    if not (opening := _opening(texts)):
+    unwanted = (node for node in page.nodes if node.is_unread or node.tag in _FURNITURE_TAGS)
+    nodes = _without(unwanted, page.nodes)
+    marks = _marks(nodes, page)
+    nodes = _without(marks.keys() - _content_among(marks, nodes, page), nodes)
+    texts = _texts(nodes, page)
+    if not (opening := _opening(texts, ["h1"])):
         return nodes, None
-    gone = subtrees(_threads(nodes, texts, opening), nodes)
-    return [node for node in nodes if node not in gone], opening
-
-
-def _unmarked(nodes: list[Node]) -> list[Node]:
-    wrappers = _content_wrappers(nodes)
-    in_article = {nodes[0]: False}
-    for node in nodes[1:]:
-        if node.parent not in in_article or node.is_unread or node.tag in _FURNITURE_TAGS:
-            continue
-        is_inside = in_article[node.parent]
-        words = _NAME_WORD.findall(_DESCRIBING_NAME.sub("", node.names)) if node.names else ()
-        words = {word.lower() for word in words}
-        is_header = not is_inside and (node.tag == "header" or "header" in words)
-        is_marked = node.tag == "form" or not _FURNITURE_NAMES.isdisjoint(words)
-        if not (is_header or is_marked) or node in wrappers:
-            in_article[node] = is_inside or node.tag in ("article", "main")
-    return list(in_article)
-
-
-def _content_wrappers(nodes: list[Node]) -> set[Node]:
-    """Nodes that hold the headline or ``main`` and most of the text, whatever their name says."""
-    chars = {node: node.chars - node.link_chars for node in nodes}
-    headed = {node for node in nodes if node.tag in ("h1", "main")}
-    for node in reversed(nodes[1:]):
-        chars[node.parent] += chars[node]
-        if node in headed:
-            headed.add(node.parent)
-    most = chars[nodes[0]] / 2
-    return {node for node in headed if chars[node] > most and node.tag != "header"}
+    return _without(_threads(nodes, texts, opening), nodes), opening
+
 
+def _without(roots: Iterable[Node], nodes: list[Node]) -> list[Node]:
+    gone = subtrees(roots, nodes)
+    return [node for node in nodes if node not in gone]
 
-def _opening(texts: dict[Node, str]) -> Opening | None:
-    """A site's name may be an ``h1`` too, but then a menu or another ``h1`` comes before prose."""
+
+def _texts(nodes: list[Node], page: Page) -> dict[Node, str]:
+    remaining = set(nodes)
+    return {leaf: text for leaf, text in page.runs if leaf in remaining}
+
+
+def _marks(nodes: list[Node], page: Page) -> dict[Node, Mark]:
+    """The nodes that a tag or name marks. A section may be named after its own heading."""
+    titles = ((leaf.parent, text) for leaf, text in page.runs[::-1] if leaf.parent.tag in HEADINGS)
+    slugs = {own.parent: words_in(text) for own, text in titles if own.parent.tag == "section"}
+    in_article = subtrees((node for node in nodes if node.tag in ("article", "main")), nodes)
+    marks = {}
+    for node in nodes:
+        is_header = node.tag == "header" or (node.names and says_header(node.names))
+        if node.tag == "form" or (is_header and node not in in_article):
+            marks[node] = Mark.FURNITURE
+        elif node.names and (mark := mark_of(node.names)):
+            is_slug = words_in(node.names) == slugs.get(node)
+            marks[node] = Mark.DOUBTFUL if is_slug and mark != Mark.THREAD else mark
+    return marks
+
+
+def _content_among(marks: dict[Node, Mark], nodes: list[Node], page: Page) -> set[Node]:
+    """The path to the densest subtree, and the prose in its article that is doubtfully marked."""
+    with_headline = with_ancestors(node for node in nodes if node.tag in ("h1", "main"))
+    threads = (node for node in marks if marks[node] == Mark.THREAD and node not in with_headline)
+    plain = {node for node, mark in marks.items() if mark >= Mark.FURNITURE}
+    path = _path_to_heart(_without(threads, nodes)) if marks else []
+    inside = subtrees(path[:1], nodes)
+    if not marks.keys().isdisjoint(path):
+        unmarked = _texts(_without(marks, nodes), page)
+        is_titled = any(node.tag in HEADINGS for node in inside)
+        if path[0] in with_headline and path[0].tag != "header":
+            rival = None
+        elif plain.isdisjoint(path) or (is_titled and path[0] not in plain):
+            rival = _opening(unmarked, ["h1"])
+        else:
+            rival = _opening(unmarked, HEADINGS) or sum(map(_is_prose, unmarked)) > 1
+        if rival:
+            path = _path_to_heart(_without(marks, nodes))
+
+    article = next((node for node in reversed(path) if node.tag == "article"), None)
+    own = subtrees([article] if article else [node for node in path[:1] if node.parent], nodes)
+    with_prose = with_ancestors(leaf for leaf, _ in page.runs if leaf in own and _is_prose(leaf))
+    return {*path, *(own & with_prose) - plain}
+
+
+def _path_to_heart(nodes: list[Node]) -> list[Node]:
+    return path_to_body(dense[0]) if (dense := dense_subtrees(nodes)) else []
+
+
+def _is_prose(leaf: Node) -> bool:
+    is_set_as_text = leaf.parent.tag in TEXT_PARTS or leaf.parent.tag in ("td", "th")
+    return is_set_as_text and leaf.link_chars < LINK_SHARE * leaf.chars
+
+
+def _opening(texts: dict[Node, str], tags: Collection[str]) -> Opening | None:
+    """A site's name may be a headline too, but then a menu or another one comes before prose."""
     headline, links = None, 0
     for leaf, text in texts.items():
         links += leaf.links * (leaf.link_chars >= LINK_SHARE * leaf.chars)
-        if leaf.parent.tag == "h1":
+        if leaf.parent.tag in tags:
             headline, links = leaf.parent, 0
         elif headline and links < MENU_LINKS:
             if leaf.parent.tag not in HEADINGS and not _is_byline(leaf, text):

@@ -1,8 +1,8 @@
 """A forgiving parse of HTML into a tree of blocks, with counts of characters, tags and links.
 
-Inline markup does not make nodes: it only adds to the text of the block around it. Nothing here
-recurses or backtracks, so pages may nest to any depth, and a tag that never closes costs no more
-than one that does. The parser of the standard library takes quadratic time on those.
+Inline markup only adds to the text of the block around it, unless it is hidden or marked as
+furniture. Nothing here recurses or backtracks, so pages may nest to any depth, and a tag that never
+closes costs no more than one that does. The standard library's parser is quadratic on those.
 """
 
 import re
@@ -11,8 +11,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from tallyshelf.llm.page_names import Mark, mark_of
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# These hold the parts of a text, never the text as a whole. A bare run of text has no tag.
+TEXT_PARTS = HEADINGS | {"", "blockquote", "dd", "dl", "dt", "li", "ol", "p", "pre", "ul"}
+
 # Elements that start a new block of text.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
@@ -56,7 +61,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """An element. Its counts are its own until :func:`add_up` includes its descendants."""
+    """A run of text with its counts, or an element, which gets them from :func:`add_up`."""
 
     tag: str
     parent: "Node | None"
@@ -67,6 +72,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     links: int = 0
+    breaks: int = 0
 
 
 @dataclass
@@ -87,7 +93,7 @@ def parse_page(html: str) -> Page:
         elif tag:
             attributes = _ATTRIBUTE.findall(markup["attributes"])
             builder.start_tag(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
-            if markup[0].endswith("/>") and tag != "a":
+            if markup[0].endswith("/>") and builder.may_close_itself(tag):
                 builder.end_tag(tag)
             elif tag in _RAW_ENDS:
                 done = _RAW_ENDS[tag].search(html, done).start()
@@ -97,9 +103,14 @@ def parse_page(html: str) -> Page:
 
 def add_up(nodes: list[Node]) -> None:
     """Make the counts of nodes in page order cover their subtrees, and list their children."""
+    for node in nodes:
+        if node.tag:
+            node.chars = node.link_chars = node.links = 0
+            node.children, node.tags = [], node.breaks
+        if node.parent:
+            node.parent.children.append(node)
     for node in reversed(nodes[1:]):
         parent = node.parent
-        parent.children.append(node)
         parent.chars += node.chars
         parent.link_chars += node.link_chars
         parent.tags += node.tags + bool(node.tag)
@@ -138,7 +149,7 @@ class _TreeBuilder:
         self._open = Node("body", None)
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._in_link = False
+        self._in_link = self._in_code = False
         self._links = self._link_chars = 0
         self._page = Page([self._open], [])
 
@@ -146,19 +157,26 @@ class _TreeBuilder:
         if tag in _VOID or tag in ("html", "head", "body"):
             if tag in ("br", "hr") and not self._open.is_unread:
                 self._end_run()
-                self._open.tags += 1
-        elif tag in _BLOCKS:
+                self._open.breaks += 1
+        elif tag in _BLOCKS or ("-" in tag and mark_of(_names(tag, values))):
             self._end_run()
-            while self._open.tag == "p" or self._open.tag in _CLOSES.get(tag, ()):
+            while tag in _BLOCKS and self._open.tag in ("p", *_CLOSES.get(tag, ())):
                 self._close()
             self._start(tag, values, _is_hidden(values))
-        elif tag in _UNREAD or self._open.is_unread or _is_hidden(values):
+        elif tag in _UNREAD or self._open.is_unread or self._is_passed_over(tag, values):
             self._start(tag, values, True)
+        elif tag == "code":
+            self._in_code = True
         elif tag == "a" and "href" in values:
             self._in_link = True
             self._links += 1
 
+    def may_close_itself(self, tag: str) -> bool:
+        """Browsers ignore the slash in ``<script src=/js/>``, except inside a drawing."""
+        return tag != "a" and (tag not in _RAW_ENDS or self._open_tags["svg"] > 0)
+
     def end_tag(self, tag: str) -> None:
+        self._in_code &= tag != "code"
         if tag in _BLOCKS:
             self._end_run()
         if tag == "a" or tag in ("li", "p", "td", "ul", "nav"):
@@ -178,6 +196,13 @@ class _TreeBuilder:
         self._end_run()
         return self._page
 
+    def _is_passed_over(self, tag: str, values: dict[str, str]) -> bool:
+        """In a listing, a class such as "comment" only colours the code."""
+        if not values or _is_hidden(values):
+            return bool(values)
+        is_listing = self._in_code or self._open_tags["pre"]
+        return not is_listing and mark_of(_names(tag, values)) >= Mark.FURNITURE
+
     def _end_run(self) -> None:
         if self._open.is_unread:
             return
@@ -190,8 +215,7 @@ class _TreeBuilder:
         self._links = self._link_chars = 0
 
     def _start(self, tag: str, values: dict[str, str], is_unread: bool) -> None:
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        self._open = Node(tag, self._open, names, is_unread or self._open.is_unread)
+        self._open = Node(tag, self._open, _names(tag, values), is_unread or self._open.is_unread)
         self._open_tags[tag] += 1
         self._page.nodes.append(self._open)
 
@@ -202,6 +226,13 @@ class _TreeBuilder:
         return closed.tag
 
 
+def _names(tag: str, values: dict[str, str]) -> str:
+    """The tag of a custom element is a name too. The id of a heading or a span is an anchor."""
+    is_anchor = tag in HEADINGS or tag in ("a", "span")
+    kinds = ("class", "role") if is_anchor else ("class", "id", "role")
+    return " ".join([tag] * ("-" in tag) + [values[kind] for kind in kinds if kind in values])
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     is_marked = "hidden" in values or values.get("aria-hidden") == "true"
     return is_marked or bool(_HIDING_STYLE.search(values.get("style", "")))

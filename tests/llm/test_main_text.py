@@ -2,6 +2,7 @@
 
 import html
 import math
+import random
 import re
 import time
 
@@ -9,15 +10,16 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from tallyshelf.llm import queries
-from tallyshelf.llm.main_text import composite_density, extract_main_text, main_text
-from tallyshelf.llm.page_tree import Node
+from tallyshelf.llm.main_text import extract_main_text, main_text
+from tallyshelf.llm.page_density import composite_density, dense_subtrees
+from tallyshelf.llm.page_tree import Node, parse_page
 from tests.helpers import frame, values
 from tests.llm.corpora import in_order, prose, sample_rows
 
 PARAGRAPHS = [prose(n, words) for n, words in enumerate([40, 3, 35, 43])]
 STORY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 TEXT = " ".join(["Headline", *PARAGRAPHS])
-HEAD = "<h1>Headline</h1>"
+HEAD, TITLE = "<h1>Headline</h1>", "<h2>Headline</h2>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "".join(f"<div><p>{prose(n, 43)}</p></div>" for n in range(10, 20))
 SIGNED = "".join(f'<div><b><a href="/u">Kalo</a></b><p>{prose(n, 90)}</p></div>' for n in range(9))
@@ -54,6 +56,18 @@ LAYOUTS = {
         <div class="b"><p>{PARAGRAPHS[1]}</p>{HALVES[1]}</div>""",
     "standfirst and links": f"""<div class="a">{HEAD}<p>{PARAGRAPHS[0]}</p></div>
         <div class="b"><p>{PARAGRAPHS[1]}</p>{HALVES[1]}{LINKS}</div>""",
+    "subject in the id": f'<article id="chocolate-chip-cookies">{TITLE}{STORY}</article>',
+    "named layout": f"""<div>{LINKS}</div><div class="layout sidebar-right"><div>{TITLE}{STORY}
+        </div><div class="sidebar">{HALVES[1]}</div><div id="comments">{CHATTER}</div></div>""",
+    "named wrapper": f'<div class="layout sidebar-right">{TITLE}{STORY}</div><div>© Example</div>',
+    "page-wide form": f"<form><nav>{LINKS}</nav><article>{TITLE}{STORY}</article></form>",
+    "named sections": f"""<article><h2 id="social-impact">Headline</h2><section id="related-work">
+        {HALVES[0]}</section><div class="acme-ad">Buy now</div>{HALVES[1]}</article>""",
+    "inline furniture": f"""<article>{HEAD}<span class="advert">Buy</span>{HALVES[0]}
+        <ins class="ad">Buy</ins><cookie-banner><p>Accept</cookie-banner>{HALVES[1]}</article>""",
+    "slash in a script": f"<div>{HEAD}<script src=/js/>var secret=1;</script>{STORY}</div>",
+    "long marked sidebar": f'<div>{TITLE}{STORY}</div><div class="sidebar">{CHATTER}</div>',
+    "oddly named comments": f'<div>{HEAD}{STORY}</div><div class="acme-comments">{CHATTER}</div>',
     "deep": f"{'<div>' * 5000}{HEAD}{STORY}",
 }
 
@@ -82,6 +96,76 @@ def test_an_unmarked_article_keeps_its_thin_parts(parts):
     assert extract_main_text(page) == text
 
 
+@pytest.mark.parametrize("times", [1, 3, 50])
+@pytest.mark.parametrize("ending", [PARAGRAPHS[2:], PARAGRAPHS[3:]])
+def test_an_ending_stays_however_long_the_article_is(times, ending):
+    last = "".join(f"<p>{paragraph}" for paragraph in ending)
+    page = f"<div>{LINKS}</div><div>{HEAD}{STORY * times}</div><div>{LINKS}</div><div>{last}</div>"
+    assert extract_main_text(page) == " ".join(["Headline", *PARAGRAPHS * times, *ending])
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_keeps_linked_tables_code_comments_and_titled_sections(tag):
+    rows = "".join(f'<tr><td><a href="/{n}">Long name {n}</a><td>{n}' for n in range(5))
+    parts = f"""{HEAD}{STORY}<table>{rows}</table><pre><span class="comment"># why </span></pre>
+        <section id="cookies"><h2><span id="cookies">Cookies </span></h2><p>Bake them.</section>"""
+    text = " ".join(re.sub("<[^>]*>", " ", parts).split())
+    assert extract_main_text(f"<div>{LINKS}</div><{tag}>{parts}</{tag}>") == text
+
+
+def random_element(chance: random.Random, name: str) -> tuple:
+    """A tag, a name, and either children or the lengths of a run's plain and linked text."""
+    if len(name) > 1 and (len(name) > 4 or chance.random() < 0.4):
+        return "p", name, (chance.choice([1, 9, 9, 80, 400]), chance.choice([0, 0, 7, 60]))
+    children = [random_element(chance, f"{name}{n}") for n in range(chance.randint(1, 4))]
+    return "div", name, children
+
+
+def plainly_selected(body: tuple) -> list[str]:
+    def counts(element: tuple) -> Node:
+        if isinstance(content := element[2], tuple):
+            link = int(content[1] > 0)
+            return Node("", None, chars=sum(content), link_chars=content[1], tags=link, links=link)
+        totals = {
+            name: sum(getattr(counts(child), name) + (name == "tags") for child in content)
+            for name in ("chars", "link_chars", "tags", "links")
+        }
+        return Node("", None, **totals)
+
+    def density(element: tuple) -> float:
+        return composite_density(counts(element), whole)
+
+    def paths(element: tuple) -> list[list[tuple]]:
+        boxes = [child for child in element[2] if child[0] == "div"] if element[0] == "div" else []
+        return [[element], *([element, *path] for box in boxes for path in paths(box))]
+
+    def best(element: tuple) -> list[tuple]:
+        if element[0] == "p":
+            return [element]
+        return max(paths(element), key=lambda path: sum(map(density, path[-1][2])))
+
+    whole = counts(body)
+    path = best(body)
+    beside = [child for outer in path[:-1] for child in outer[2] if child not in path]
+    threshold = min(map(density, path))
+    return [path[-1][1], *sorted(best(own)[-1][1] for own in beside if density(own) >= threshold)]
+
+
+def test_the_selection_equals_a_plain_recursive_one():
+    def markup(element: tuple) -> str:
+        tag, name, content = element
+        if tag == "div":
+            return f'<div id="{name}">{"".join(map(markup, content))}</div>'
+        link = f'<a href="/">{"y" * content[1]}</a>' * (content[1] > 0)
+        return f'<p id="{name}">{"x" * content[0]}{link}</p>'
+
+    for seed in range(150):
+        body = random_element(random.Random(seed), "n")
+        selected = dense_subtrees(parse_page("".join(map(markup, body[2]))).nodes)
+        heart, *further = (node.names or "n" for node in selected)
+        assert [heart, *sorted(further)] == plainly_selected(body)
+
+
 def test_references_are_decoded_and_inline_markup_adds_no_space():
     page = "<p> A&amp;B &lt;i&gt;\n\t&#233;<b>t</b>&eacute; <!-- no -->"
     page += "<a href=x>link</a>. </p><p>End"
@@ -100,7 +184,8 @@ def test_density_follows_the_formula():
     strategies.lists(
         strategies.sampled_from(
             "< > </ <p> </p> <div </div> <li> <td> </table> <![ <!-- --> <? & &# &#x110000; <svg/> "
-            "<script> <a_href=x> </a> <article> <main> </body> <h1> </h1> <div> text _ \0".split(" ")
+            "<script> <a_href=x> </a> <article> <main> </body> <h1> </h1> <div> text _ \0 <form> "
+            "<span_class=ad> <div_class=sidebar> <ad-box> <h2> <table>".split(" ")
         )
     )
 )
@@ -136,3 +221,18 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert values(queries.page_texts(spark, sample_dir)) == sorted(expected)
+
+
+def test_density_finds_the_sample_articles_without_any_marks(large_sample_dir):
+    for (page,) in sample_rows(large_sample_dir, "pages", "html"):
+        unmarked = re.sub(r'(</?)(?:nav|article|footer|div class="ad")>', r"\1div>", page)
+        assert extract_main_text(unmarked) == extract_main_text(page)
+
+
+def test_pages_with_null_and_repeated_ids(spark, tmp_path):
+    rows = [(None, None, None), (1, "u", STORY), (1, "u", STORY), (1, None, "<p>Other")]
+    pages = frame(spark, "page_id bigint, url string, html string", rows)
+    pages.selectExpr("*", "0 AS text").write.parquet(f"{tmp_path}/pages.parquet")
+    texts = ["", *[" ".join(PARAGRAPHS)] * 2, "Other"]
+    expected = in_order((*row[:2], text, len(text)) for row, text in zip(rows, texts))
+    assert values(queries.page_texts(spark, str(tmp_path))) == expected
