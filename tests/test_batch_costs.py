@@ -1,4 +1,4 @@
-"""A small batch reads and rewrites little of a large table. All rows but the samples are made up."""
+"""A small batch reads and rewrites little of a large table. Inline rows are made up."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tallyshelf.jobs import JOBS
 from tallyshelf.operators.history import current, upsert_by_key
 from tallyshelf.operators.skipping import index_options, matching_indexed
-from tallyshelf.plans.attribution.feeds import DEVICE
+from tallyshelf.plans.attribution.feeds import ACTIVATION, DEVICE
 from tallyshelf.plans.attribution.loads import ATTRIBUTIONS, UPSERT_LOG
 from tallyshelf.sinks.files import Folder
 from tallyshelf.sinks.warehouse import Warehouse
@@ -24,7 +24,7 @@ def march(day: int) -> date:
 
 def conversion(row_id: int, feed_day: int, device: str, event_day: int, **more) -> dict:
     delivery = {"row_id": row_id, "feed": "conversions", "feed_date": march(feed_day)}
-    event = {"event_name": "af_realtime_activation", "event_time_dt": f"{march(event_day)} 10:00:00"}
+    event = {"event_name": ACTIVATION, "event_time_dt": f"{march(event_day)} 10:00:00"}
     return delivery | event | {DEVICE: device} | more
 
 
@@ -43,8 +43,8 @@ def test_sorted_row_groups_are_skipped_with_equal_results(spark, out_dir):
     ordered = ids.repartition(5).sortWithinPartitions("id")
     ordered.write.options(**index_options("id", row_group_rows=500)).parquet(out_dir)
     table = spark.read.parquet(out_dir)
-    present = values(ids.limit(12))
-    wanted = frame(spark, "id string", [*present, (None,), *((f"it's \\ {n}",) for n in range(200))])
+    present, absent = values(ids.limit(12)), [(f"it's \\ {n}",) for n in range(200)]
+    wanted = frame(spark, "id string", [*present, *absent, (None,)])
     pushed, joined = (matching_indexed(table, wanted, "id", limit) for limit in (212, 211))
     assert values(pushed) == values(joined) == present
     assert rows_decoded(matching_indexed(table, wanted, "id")) <= 13 * 500

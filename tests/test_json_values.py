@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from tallyshelf.jobs import JOBS
 from tallyshelf.operators.documents import json_misfits, with_json
-from tests.helpers import assert_same_rows, frame, rows_of, sql_rows, values
+from tests.helpers import assert_same_rows, frame, sql_rows, values
 from tests.test_responses import rating, response
 
 NESTED = """struct<n bigint, name string, tags array<string>, grid array<array<double>>,
