@@ -37,6 +37,17 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some other ``settings``, which thus affect no other job."""
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, value)
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder, which lies under ``spark.checkpoint.dir``.
 

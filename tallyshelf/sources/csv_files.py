@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyshelf.operators.columns import with_costly_column
-from tallyshelf.operators.keys import DataError
 from tallyshelf.session import checkpoint
-from tallyshelf.sources.csv_lines import file_outlines, read_lines, whole_records, wrapped_headers
+from tallyshelf.sources.csv_lines import (
+    block_outlines,
+    read_lines,
+    whole_records,
+    with_fixed_blocks,
+)
 
 # RFC 4180 quoting, a header line, and times to the microsecond.
 CSV_DIALECT = {
@@ -17,9 +21,12 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# Splitting a file costs a second scan and a shuffle, which pays only beyond a few blocks.
+# Splitting a file costs further scans, which pays only beyond a few blocks.
 _BLOCKS_WORTH_SPLITTING = 4
 
+# The endings of the compressed files that can be read only from their start.
+_PACKED = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
 _BROADCAST_HEADER_BYTES = 64 << 20
 
 
@@ -38,8 +45,8 @@ def read_csv(
 
     Spark's reader gives a file with quoted line breaks to a single task. Files beyond
     ``split_bytes``, by default four of the session's blocks, are therefore read block by block with
-    the same result. Their lines must end in LF or CRLF. Files in UTF-16 or UTF-32, and those in
-    ``name=value`` folders, are never split.
+    the same result. Their lines must end in LF or CRLF, and their quotes must close. Files that
+    are compressed, in UTF-16 or UTF-32, or in ``name=value`` folders are never split.
     """
     rows = spark.read.options(**CSV_DIALECT).csv(
         path,
@@ -53,14 +60,17 @@ def read_csv(
     if split_bytes is None:
         block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
         split_bytes = _BLOCKS_WORTH_SPLITTING * block_bytes
-    is_large = F.col("_metadata.file_size") > split_bytes
-    if encoding.upper().startswith(("UTF-16", "UTF-32")) or rows.where(is_large).isEmpty():
-        return rows
-    if len(spark.read.text(path).columns) > 1:
+
+    def is_split(file: str, size: str) -> Column:
+        return (F.col(size) > split_bytes) & ~F.col(file).rlike(_PACKED)
+
+    is_large = is_split("_metadata.file_path", "_metadata.file_size")
+    is_wide = encoding.upper().startswith(("UTF-16", "UTF-32"))
+    if is_wide or rows.where(is_large).isEmpty() or len(spark.read.text(path).columns) > 1:
         return rows
-    lines = read_lines(spark, path, encoding, "\n").where(F.col("size") > split_bytes)
-    small = rows.where(~is_large).select("*")
-    return small.union(_typed_records(whole_records(lines), rows.schema))
+    lines = read_lines(with_fixed_blocks(spark), path, "\n").where(is_split("path", "size"))
+    records = _as_text(whole_records(lines), encoding)
+    return rows.where(~is_large).select("*").union(_typed_records(records, rows.schema))
 
 
 def read_csv_cells(
@@ -72,21 +82,18 @@ def read_csv_cells(
     every quote is closed, and the rows are then parsed once. The encoding must be one that writes
     ASCII as ASCII.
     """
-    lines = read_lines(spark, folder, encoding)
-    files = checkpoint(file_outlines(lines))
-    figures = _header_figures(files, "min(path) FILTER (WHERE is_unclosed) AS unclosed")
-    if figures.unclosed:
-        raise DataError(f"{figures.unclosed}: bad_quoting")
-    headers = files.select("path", "header").dropna()
-    if figures.any_wraps:
-        headers = headers.union(wrapped_headers(lines, files.where("header IS NULL")))
-        figures = _header_figures(headers)
+    outlines = block_outlines(read_lines(spark, folder)).where("has_header")
+    headers = outlines.select("path", F.col("header").alias("record"))
+    if (figures := _header_figures(headers)).any_cut:
+        headers = whole_records(read_lines(with_fixed_blocks(spark), folder)).where("is_header")
+        figures = _header_figures(headers := checkpoint(headers))
 
     schema = _text_columns(figures.commas + 1)
     reader = spark.read.options(**CSV_DIALECT).option("columnPruning", False)
     rows = reader.csv(folder, schema, encoding=encoding, multiLine=True)
     rows = rows.withColumn("path", F.col("_metadata.file_path"))
-    headers = headers.select("path", F.inline(F.array(_parsed("header", schema))))
+    headers = _as_text(headers, encoding)
+    headers = headers.select("path", F.inline(F.array(_parsed("record", schema))))
     headers, rows = (
         own.withColumn("cells", F.array(*schema.names)).drop(*schema.names)
         for own in (headers, rows)
@@ -94,29 +101,34 @@ def read_csv_cells(
     return F.broadcast(headers) if figures.size <= _BROADCAST_HEADER_BYTES else headers, rows
 
 
-def _header_figures(files: DataFrame, *more: str) -> Row:
-    return files.selectExpr(
-        "zeroifnull(max(octet_length(header) - octet_length(replace(header, ',')))) AS commas",
-        "zeroifnull(sum(octet_length(path) + octet_length(header))) AS size",
-        "any(header IS NULL) AS any_wraps",
-        *more,
+def _header_figures(headers: DataFrame) -> Row:
+    return headers.selectExpr(
+        "zeroifnull(max(length(record) - octet_length(replace(string(record), ',')))) AS commas",
+        "zeroifnull(sum(octet_length(path) + length(record))) AS size",
+        "any(record IS NULL) AS any_cut",
     ).first()
 
 
+def _as_text(records: DataFrame, encoding: str) -> DataFrame:
+    """As Spark's reader does, take CRLF for a plain line break where it ends the records."""
+    is_usual = encoding.upper() == "UTF-8"
+    text = F.col("record").cast("string") if is_usual else F.decode("record", encoding)
+    plain = F.replace(F.left("record", F.length("record") - 1), F.lit("\r\n"), F.lit("\n"))
+    record = F.when(F.col("record").endswith("\r"), plain).otherwise(F.col("record"))
+    return records.withColumn("record", text).withColumn("record", record)
+
+
 def _typed_records(records: DataFrame, schema: StructType) -> DataFrame:
     names = _text_columns(len(schema) + 1)
-    header = F.transform(
-        F.array(_parsed("record", names)),
-        lambda cells: F.array(*(F.lower(cells[name]) for name in names.names)),
-    )
-    conforms = header[0] == F.lit([*(name.lower() for name in schema.names), None])
+    wanted = F.struct(*(F.lit(name.lower()) for name in schema.names), F.lit(None)).cast(names)
+    conforms = _parsed(F.lower("record"), names) == wanted
     complaint = F.format_string("CSV header does not conform to the schema: %s", "path")
     is_row = F.when(~F.col("is_header"), True).when(~conforms, F.raise_error(complaint))
     row = _parsed("record", schema, mode="FAILFAST")
     return with_costly_column(records.where(is_row), "row", row).select("row.*")
 
 
-def _parsed(record: str, schema: StructType, **options: str) -> Column:
+def _parsed(record: Column | str, schema: StructType, **options: str) -> Column:
     return F.from_csv(record, schema.toDDL(), CSV_DIALECT | options)
 
 

@@ -1,165 +1,205 @@
-"""What can be learned about CSV files from their lines, which Spark reads in parallel blocks.
+"""The records of CSV files, put together from lines that Spark reads in parallel blocks.
 
-A line break ends a record unless it lies inside quotes. Each line either keeps the state of being
-inside quotes, flips it, or sets it whatever it was. So does a whole block of lines: it acts as its
-last setting line, flipped once for each flipping line after that. One row per block is thus enough
-to know the state in which every block begins, and no task has to read a file from its start.
+A line break ends a record unless it lies inside quotes. A first scan finds for every block in which
+state it would end if it began outside quotes, and in which if it began inside. A window over those
+few rows tells how each block really begins, and no task has to read a file from its start.
+
+Tasks work on whole Arrow arrays of lines. The encoding must be one that writes ASCII as ASCII.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyshelf.operators.joins import BROADCAST_KEYS, matching_few
-from tallyshelf.session import checkpoint
-
-_BLOCK = ["path", "block"]
-
-_QUOTED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_QUOTED}"|(?!"))[^,\n]*+'
-# A line that starts outside quotes and ends inside them.
-_ENDS_QUOTED = rf"\A(?:{_CELL},)*+{_QUOTED}\z"
-_FIRST_RECORD = rf"\A((?:{_CELL},)*+{_CELL})\n"
-
+from tallyshelf.operators.columns import union_all
+from tallyshelf.operators.joins import BROADCAST_KEYS
+from tallyshelf.operators.keys import DataError
+from tallyshelf.session import checkpoint, session_with
 
-def read_lines(
-    spark: SparkSession, path: str, encoding: str, line_break: str | None = None
-) -> DataFrame:
-    """Each ``line`` with its file's ``path`` and ``size``, and the offset of its ``block``.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    A line ``opens`` if it ends inside quotes when begun outside, and ``stays`` if it does when
-    begun inside. The encoding must be one that writes ASCII as ASCII.
-    """
-    line = F.col("value")
-    if encoding.upper() != "UTF-8":
-        line = F.decode(line.cast("binary"), encoding)
-    lines = spark.read.text(path, lineSep=line_break).select(
+_BLOCK = ["path", "block"]
+_EMPTY = [b"", b"\r"]
+_OUTLINE = pa.schema(
+    {"path": pa.string(), "block": pa.int64(), "header": pa.binary()}
+    | dict.fromkeys(("opens", "stays", "never_leaves", "is_filled"), pa.bool_())
+)
+
+# Lines that end inside quotes if they begin outside, and if they begin inside. A quote counts only
+# at the start of a cell.
+_QUOTED, _BARE = '(?:[^"]|"")*', '(?:[^",][^,]*)?'
+_CELLS_THEN_QUOTE = f'(?:(?:"{_QUOTED}")?{_BARE},)*"{_QUOTED}'
+_OPENS = rf"\A{_CELLS_THEN_QUOTE}\z"
+_STAYS = rf'\A{_QUOTED}(?:"{_BARE},{_CELLS_THEN_QUOTE})?\z'
+
+
+def read_lines(spark: SparkSession, path: str, line_break: str | None = None) -> DataFrame:
+    """Each ``line`` as bytes, with its file's ``path`` and ``size`` and its ``block``."""
+    return spark.read.text(path, lineSep=line_break).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("block"),
-        line.alias("line"),
-    )
-    has_quote = F.col("line").contains('"')
-    return lines.withColumns(
-        {
-            "opens": has_quote & F.col("line").rlike(_ENDS_QUOTED),
-            "stays": ~has_quote | F.concat(F.lit('"'), "line").rlike(_ENDS_QUOTED),
-        }
+        F.col("value").cast("binary").alias("line"),
     )
 
 
-def file_outlines(lines: DataFrame) -> DataFrame:
-    """Each file's ``path``, whether it ``is_unclosed``, and its first record as ``header``.
+def with_fixed_blocks(spark: SparkSession) -> SparkSession:
+    """A session whose scans split files alike, even if executors come and go between them."""
+    least = "spark.sql.files.minPartitionNum"
+    cores = spark.conf.get(least, None) or spark.sparkContext.defaultParallelism
+    return session_with(spark, {least: str(cores)})
 
-    That takes one scan of the lines. The header is null where it spans several of them.
-    """
-    blocks = _blocks(lines.where("line != ''"))
-    return blocks.groupBy("path").agg(
-        F.expr("min_by(if(first.opens, NULL, first.line), block) AS header"),
-        F.expr("max_by(ends_inside, block) AS is_unclosed"),
-    )
 
+def block_outlines(lines: DataFrame) -> DataFrame:
+    """One row per block: whether it ``continues`` a record, and whether it ``has_header``.
 
-def wrapped_headers(lines: DataFrame, files: DataFrame, most_lines: int = 32) -> DataFrame:
-    """The ``header`` of some ``files`` whose quotes all close, from as few lines as will do."""
-    lines = _placed(matching_few(lines, files, ["path"]))
-    number = F.row_number().over(Window.partitionBy("path").orderBy("block", "place"))
-    leading = lines.withColumn("number", number).where(F.col("number") <= most_lines)
-    text = F.concat(F.ltrim(_joined_lines(), F.lit("\n")), F.lit("\n"))
-    header = F.nullif(F.regexp_extract(text, _FIRST_RECORD, 1), F.lit(""))
-    headers = checkpoint(leading.groupBy("path").agg(header.alias("header")))
-    unfinished = headers.where("header IS NULL")
-    if unfinished.isEmpty():
-        return headers
-    longer = wrapped_headers(lines.drop("place"), unfinished, 32 * most_lines)
-    return headers.where("header IS NOT NULL").union(longer)
+    The ``header``, a file's first record that is not empty, is there unless it goes on in the next
+    block. A file with a quote that never closes is an error.
+    """
+    columns = "opens boolean, stays boolean, never_leaves boolean, is_filled boolean"
+    columns = f"path string, block bigint, header binary, {columns}"
+    blocks = lines.select(*_BLOCK, "line").mapInArrow(_outline, columns)
+
+    # A file is in the state that was last set, flipped once for each flipping block since.
+    in_file = Window.partitionBy("path").orderBy("block")
+    flips = F.expr("count_if(opens AND NOT stays)").over(in_file)
+    blocks = blocks.withColumn("odd", flips % 2 == 1)
+    unflipped = F.last(F.expr("if(opens = stays, opens != odd, NULL)"), True).over(in_file)
+    blocks = blocks.withColumn("ends_inside", F.coalesce(unflipped, F.lit(False)) != F.col("odd"))
+    has_header = F.col("is_filled") & (F.count_if("is_filled").over(in_file) == 1)
+    blocks = checkpoint(
+        blocks.select(
+            *_BLOCK,
+            "never_leaves",
+            "ends_inside",
+            F.lag("ends_inside", 1, False).over(in_file).alias("continues"),
+            F.isnull(F.lead("block").over(in_file)).alias("is_last"),
+            has_header.alias("has_header"),
+            F.when(has_header, F.col("header")).alias("header"),
+        )
+    )
+    if unclosed := blocks.where("is_last AND ends_inside").agg(F.min("path")).first()[0]:
+        raise DataError(f"{unclosed}: bad_quoting")
+    return blocks
 
 
 def whole_records(lines: DataFrame) -> DataFrame:
-    """Each non-empty ``record`` of lines that were parted at LF, and whether it ``is_header``.
+    """Each ``record`` that is not empty, as bytes, with its ``path`` and whether it ``is_header``.
 
-    A block that begins inside quotes hands the lines up to the closing quote to the block in which
-    that record began. Every block then begins outside quotes, and puts its records together alone.
+    The lines must come from a session :func:`with_fixed_blocks`. Only the records that cross from
+    one block into another are shuffled.
     """
-    in_file = Window.partitionBy("path").orderBy("block")
-    blocks = _blocks(lines).withColumn("continues", F.lag("ends_inside", 1, False).over(in_file))
-    handed_over = F.when(F.col("continues"), F.coalesce("first_leaving", "last"))
-    blocks = blocks.withColumn("handed_over", F.coalesce(handed_over, F.lit(-1)))
-    begins_one = F.when(F.col("handed_over") < F.col("last"), F.col("block"))
-    blocks = blocks.select(
-        *_BLOCK,
-        F.col("first.place").alias("first"),
-        "last",
-        "handed_over",
-        F.max(begins_one).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
-        F.first("first_filled", ignorenulls=True).over(in_file).alias("header_place"),
+    blocks = block_outlines(lines)
+    turns = blocks.count() // BROADCAST_KEYS + 1
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    began = F.max(F.expr("if(continues AND never_leaves, NULL, block)")).over(earlier)
+    blocks = blocks.withColumn("began", began)
+
+    def assembled(own: DataFrame, crossing: bool) -> DataFrame:
+        # Only a broadcast join leaves the lines in order. Beyond its limit, blocks take turns.
+        own = own.select(*_BLOCK, "continues", "has_header", "began")
+        turn = F.pmod(F.xxhash64(*_BLOCK), turns)
+        placed = (lines.join(F.broadcast(own.where(turn == n)), _BLOCK) for n in range(turns))
+        columns = "path string, block bigint, began bigint, record binary, is_header boolean"
+        return union_all(*placed).mapInArrow(partial(_assemble, crossing), columns)
+
+    parts = assembled(blocks.where("continues OR ends_inside"), crossing=True)
+    in_order = F.expr("sort_array(collect_list(struct(block, string(record) AS part))).part")
+    crossing = parts.groupBy("path", "began").agg(
+        F.array_join(in_order, "\n").cast("binary").alias("record"),
+        F.max("is_header").alias("is_header"),
     )
-    if lines.rdd.getNumPartitions() + len(lines.inputFiles()) <= BROADCAST_KEYS:
-        blocks = F.broadcast(blocks)
-
-    is_known = F.coalesce(F.col("place").between(F.col("first"), F.col("last")), F.lit(False))
-    owner = (
-        F.when(~is_known, F.raise_error("The files were split in two different ways."))
-        .when(F.col("place") <= F.col("handed_over"), F.col("earlier"))
-        .otherwise(F.col("block"))
-    )
-    owned = _placed(lines).join(blocks, _BLOCK, "left").withColumn("owner", owner)
-    in_block = Window.partitionBy("path", "owner").orderBy("block", "place")
-    owned = _with_state(owned.withColumn("is_header", F.expr("place <=> header_place")), in_block)
-    ended = F.count_if(~F.col("ends_inside"))
-    number = ended.over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    records = owned.withColumn("number", number).groupBy("path", "owner", "number")
-    records = records.agg(_joined_lines().alias("record"), F.max("is_header").alias("is_header"))
-
-    # As Spark's reader does, take CRLF for a plain line break where it ends the records.
-    plain = F.regexp_replace("record", r"\r(\n|\z)", "$1")
-    record = F.when(F.col("record").endswith("\r"), plain).otherwise(F.col("record"))
-    return records.select("path", record.alias("record"), "is_header").where("record != ''")
-
-
-def _placed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("place", F.monotonically_increasing_id())
-
-
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Each block's notable lines, and whether it ``ends_inside`` quotes."""
-    flip = F.expr("if(opens AND NOT stays, place, NULL) AS flip")
-    least = {
-        "first": "struct(place, opens, line)",
-        "first_filled": r"if(line IN ('', '\r'), NULL, place)",
-        "first_leaving": "if(stays, NULL, place)",
-    }
-    greatest = {"last": "place", "setting": "if(opens = stays, struct(place, opens), NULL)"}
-
-    def extremes(of_lines: bool) -> list[Column]:
-        return [
-            F.expr(f"{extreme}({value if of_lines else name}) AS {name}")
-            for extreme, values in (("min", least), ("max", greatest))
-            for name, value in values.items()
-        ]
-
-    # All lines of a block but the flipping ones are reduced to one row before the shuffle.
-    marks = _placed(lines).groupBy(*_BLOCK, flip).agg(*extremes(of_lines=True))
-    set_at = F.max("setting.place").over(Window.partitionBy(*_BLOCK))
-    is_odd = F.count_if(F.col("flip") > F.coalesce("set_at", F.lit(-1))) % 2 == 1
-    blocks = marks.withColumn("set_at", set_at).groupBy(*_BLOCK)
-    blocks = blocks.agg(*extremes(of_lines=False), is_odd.alias("flips")).withColumns(
-        {
-            "opens": F.expr("coalesce(setting.opens, false) != flips"),
-            "stays": F.expr("coalesce(setting.opens, true) != flips"),
-        }
-    )
-    return _with_state(blocks, Window.partitionBy("path").orderBy("block"))
-
-
-def _with_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Whether each line or block ``ends_inside`` quotes, if the first begins outside."""
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    steps = steps.withColumn("_odd", F.expr("count_if(opens AND NOT stays)").over(so_far) % 2 == 1)
-    unflipped = F.last(F.expr("if(opens = stays, opens != _odd, NULL)"), True).over(so_far)
-    ends_inside = F.coalesce(unflipped, F.lit(False)) != F.col("_odd")
-    return steps.withColumn("ends_inside", ends_inside).drop("_odd")
+    return assembled(blocks, crossing=False).drop("block").union(crossing).drop("began")
+
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    outlines = []
+    for block, slices in _blocks(batches):
+        opens, stays, never_leaves, leading, header = False, True, True, [], None
+        for lines in slices:
+            states = _ends_inside(lines)
+            if header is None:
+                for line, is_open in zip(map(bytes, lines), states[int(opens)]):
+                    if leading or line not in _EMPTY:
+                        leading.append(line)
+                    if leading and not is_open:
+                        header = b"\n".join(leading)
+                        break
+            never_leaves &= bool(states[1].all())
+            opens, stays = states[[int(opens), int(stays)], -1].tolist()
+        found = header, opens, stays, never_leaves, bool(leading)
+        outlines.append(block | dict(zip(_OUTLINE.names[2:], found)))
+    yield pa.RecordBatch.from_pylist(outlines, _OUTLINE)
+
+
+def _assemble(crossing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records within each block, or its parts of those that are ``crossing`` its edges."""
+    for block, slices in _blocks(batches):
+        awaits_header = block["has_header"]
+        for records, began in _records(slices, block):
+            if began is None:
+                records = records.filter(pc.invert(pc.is_in(records, pa.array(_EMPTY))))
+            if len(records) and crossing == (began is not None):
+                keys = pa.scalar(block["path"]), *pa.array([block["block"], began], pa.int64())
+                is_header = np.arange(len(records)) < awaits_header
+                columns = [*(pa.repeat(key, len(records)) for key in keys), records, is_header]
+                yield pa.record_batch(columns, [*_BLOCK, "began", "record", "is_header"])
+            awaits_header &= not len(records)
+
+
+def _records(slices: Iterable[pa.Array], block: dict) -> Iterator[tuple[pa.Array, int | None]]:
+    """Arrays of a block's records. A mere part comes alone, with the block in which it began."""
+    is_inside, waiting = block["continues"], []
+    began = block["began"] if is_inside else None
+    for lines in slices:
+        states = _ends_inside(lines)[int(is_inside)]
+        is_inside, ends = states[-1], np.flatnonzero(~states) + 1 + sum(map(len, waiting))
+        waiting.append(lines)
+        if len(ends):
+            lines = pa.concat_arrays(waiting)
+            records, waiting = _joined(lines, ends), [lines[ends[-1] :]]
+            if began is not None:
+                yield records[:1], began
+                records, began = records[1:], None
+            yield records, None
+    if is_inside:
+        lines = pa.concat_arrays(waiting)
+        yield _joined(lines, [len(lines)]), block["block"] if began is None else began
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    """Each block's columns other than ``line``, and its lines slice by slice."""
+
+    def slices() -> Iterator[tuple[dict, pa.Array]]:
+        for batch in batches:
+            differs = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in _BLOCK))
+            for start, end in pairwise([0, *np.flatnonzero(differs) + 1, len(batch)]):
+                (block,) = batch.drop_columns("line")[start : start + 1].to_pylist()
+                yield block, batch["line"][start:end]
+
+    return ((block, map(itemgetter(1), own)) for block, own in groupby(slices(), itemgetter(0)))
+
+
+def _ends_inside(lines: pa.Array) -> np.ndarray:
+    """Whether each line ends inside quotes: in row 0 if the first begins outside, else in row 1.
+
+    A line either keeps the state, flips it, or sets it whatever it was.
+    """
+    opens, stays = (np.asarray(pc.match_substring_regex(lines, own)) for own in (_OPENS, _STAYS))
+    odd = np.logical_xor.accumulate(opens & ~stays)
+    last_set = np.maximum.accumulate(np.where(opens == stays, np.arange(len(lines)), -1))
+    return np.where(last_set < 0, [[False], [True]], (opens != odd)[last_set]) != odd
 
 
-def _joined_lines() -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "line")))
-    return F.array_join(in_order["line"], "\n")
+def _joined(lines: pa.Array, ends: Iterable[int]) -> pa.Array:
+    records = pa.ListArray.from_arrays(np.append(0, ends), lines)
+    return pc.binary_join(records, pa.scalar(b"\n", lines.type))

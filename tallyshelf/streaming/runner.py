@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyshelf.operators.columns import empty_table
+from tallyshelf.session import session_with
 from tallyshelf.sinks.tables import Load
 from tallyshelf.sinks.warehouse import Warehouse
 
@@ -25,13 +26,7 @@ _DISK_STATE = {
 
 def with_disk_state(spark: SparkSession) -> SparkSession:
     """A copy of a session whose streams keep state in RocksDB, where it may outgrow memory."""
-    copy = spark.newSession()
-    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        if copy.conf.isModifiable(name) or not name.startswith("spark."):
-            copy.conf.set(name, value)
-    for name, value in _DISK_STATE.items():
-        copy.conf.set(name, value)
-    return copy
+    return session_with(spark, _DISK_STATE)
 
 
 def run_deliveries(

@@ -116,7 +116,11 @@ def test_a_quoted_file_is_read_in_many_tasks(spark, tmp_path, tiny_blocks, endin
 
 @pytest.mark.parametrize(
     ("content", "complaint"),
-    [("b,a\n1,2\n", "header does not conform"), ("﻿a,b\n1,x\n", "MALFORMED_RECORD")],
+    [
+        ("b,a\n1,2\n", "header does not conform"),
+        ("\ufeffa,b\n1,x\n", "MALFORMED_RECORD"),
+        ('a,b\n1,"2\n', "bad_quoting"),
+    ],
 )
 def test_a_split_file_must_fit_its_schema(spark, tmp_path, content, complaint):
     (tmp_path / "feed.csv").write_text(content)
