@@ -51,11 +51,12 @@ def ad_spend_alerts(
     """The days on which a campaign spent more than ``factor`` times its usual amount.
 
     That is the median of its days with any rows among the ``window_days`` before, of which there
-    must be ``min_history_days``. Spend is summed and compared exactly, in cents.
+    must be ``min_history_days``. Spend is summed and compared exactly, in cents. An amount of
+    over 26 digits cannot be, and is an error.
     """
     rows = _channel_rows(spark, data_dir).groupBy(*_CHANNEL_DAY, "delivery", "campaign")
-    exact = F.zeroifnull(F.sum(narrowed(F.col("spend"), "decimal(28,12)")))
-    reported = checkpoint(rows.agg(narrowed(F.round(exact, 2), "decimal(22,2)").alias("spend")))
+    exact = F.zeroifnull(F.sum(narrowed(F.col("spend"), "decimal(38,12)")))
+    reported = checkpoint(rows.agg(F.round(exact, 2).alias("spend")))
     latest = reported.groupBy(*_CHANNEL_DAY).agg(F.max("delivery").alias("delivery"))
     days = lookup(reported.where(~is_blank("campaign")), latest, latest.columns, "left_semi")
 

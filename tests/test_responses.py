@@ -134,3 +134,12 @@ def test_spend_alerts_with_another_window_and_factor(spark, sample_dir):
     expected = list(ads.spend_alerts(sample_dir, *options.values()))
     assert len({row["channel"] for row in expected}) == 5
     assert_same_rows(JOBS["ad_spend_alerts"](spark, sample_dir, **options), expected)
+
+
+def test_an_absurd_spend_raises_an_alert_and_no_error(spark, landing):
+    spends = enumerate([1, 1, 1, 1, 1e20], start=20)
+    records = [{"campaignId": 1, "date": f"2025-03-{day}", "spend": own} for day, own in spends]
+    body = gzip.compress(json.dumps(records).encode())
+    landing.add("api_responses", [response(1, "sponsored", body)])
+    alerts = JOBS["ad_spend_alerts"](spark, landing.dir)
+    assert values(alerts, "spend", "usual_spend") == [(1e20, 1)]
