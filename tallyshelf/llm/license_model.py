@@ -1,21 +1,26 @@
 """Training the licence classifier: sparse logistic regression on word unigrams and bigrams.
 
-The examples are few and bounded, so this runs in numpy. They are the known notices, garbled and set
-amid ordinary paragraphs, against ordinary paragraphs and lookalikes as the class ``unknown``.
+The examples are few and bounded, so this runs in numpy. They are the families' names in the usual
+sentences, garbled and set amid ordinary paragraphs. Against them stand ordinary paragraphs,
+lookalikes and the same sentences with other names, as the class ``unknown``. Every word outside the
+notices is one and the same word, so a foreign name counts against a family by the pairs it forms.
 """
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import cycle, islice, pairwise, product
 
 import numpy as np
 
-from tallyshelf.llm.license_notices import LOOKALIKES, NOTICES
+from tallyshelf.llm.license_notices import FRAMES, LOOKALIKES, NAMES, NOTICES, OTHER_NAMES, VERSIONS
 
 UNKNOWN = "unknown"
+OTHER_WORD = "?"
 
-_VARIANTS = 24
+_FAMILIES = [UNKNOWN, *(NAMES | NOTICES)]
+_NAMINGS_PER_FRAME, _VARIANTS = 8, 24
 _STEPS, _PENALTY = 250, 5e-5
 
 # An ordinary paragraph with this share of a notice may well be one, and is not learned from.
@@ -24,68 +29,92 @@ _SUSPICIOUS_SHARE = 0.5
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Class 0 is ``unknown``. ``weights`` has a row per gram; templates list their grams' rows."""
+    """Class 0 is ``unknown``. ``weights`` has a row per gram; templates list their grams' rows.
+
+    A gram's ``rarity`` falls with the number of families whose templates have it.
+    """
 
     families: list[str]
     grams: dict[str, int]
     weights: np.ndarray
     bias: np.ndarray
     templates: list[list[list[int]]]
+    rarity: np.ndarray
 
 
 def words_of(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
 
 
+def wordings(family: str) -> list[str]:
+    """The templates of a family: each of its names in each frame, and its notices."""
+    pairs = product(FRAMES, NAMES.get(family, ()))
+    named = (frame.format(name=name, version="") for frame, name in pairs)
+    return [*named, *NOTICES.get(family, ())]
+
+
 def train_license_model(paragraphs: Sequence[str]) -> LicenseModel:
-    """Fit and calibrate the classifier, given ordinary ``paragraphs`` of the corpus to scan."""
-    notices = [[], *([words_of(notice) for notice in own] for own in NOTICES.values())]
-    distinct = sorted({gram for own in notices for words in own for gram in _grams(words)})
-    grams = {gram: row for row, gram in enumerate(distinct)}
-
-    def rows_of(words: list[str]) -> list[int]:
-        return sorted({grams[gram] for gram in _grams(words) if gram in grams})
-
-    templates = [[rows_of(words) for words in own] for own in notices]
-
-    def is_ordinary(words: list[str]) -> bool:
-        rows = set(rows_of(words))
-        shares = (len(rows.intersection(one)) / len(one) for own in templates for one in own)
-        return max(shares) < _SUSPICIOUS_SHARE
-
-    examples = _examples(notices, [[], *filter(is_ordinary, map(words_of, paragraphs))])
-    features = np.zeros((len(examples), len(grams)), np.float32)
-    for row, (words, _) in zip(features, examples):
-        row[rows_of(words)] = 1
-    labels = np.array([label for _, label in examples])
-    held_out = np.arange(len(examples)) % 4 == 3
-    weights, bias = _fit(features[~held_out], labels[~held_out], len(notices))
-    scale, shift = _calibration(features[held_out] @ weights + bias, labels[held_out])
-    bias = scale * bias
+    """Fit and calibrate the classifier, given ordinary ``paragraphs`` of the corpus to scan.
+
+    The calibration comes from a first fit that has never seen a quarter of the wordings.
+    """
+    texts = [[words_of(text) for text in wordings(family)] for family in _FAMILIES]
+    users = Counter(gram for own in texts for gram in {g for words in own for g in _grams(words)})
+    known = {gram for gram in users if " " not in gram}.union(*map(words_of, VERSIONS))
+    beside = (pair for word in known for pair in _grams([OTHER_WORD, word, OTHER_WORD])[3:])
+    grams = {gram: row for row, gram in enumerate(sorted({*users, *known, *beside}))}
+    rarity = np.array([1 / users.get(gram, len(_FAMILIES)) for gram in grams], np.float32)
+
+    def features_of(examples: Sequence[list[str]]) -> np.ndarray:
+        features = np.zeros((len(examples), len(grams)), np.float32)
+        for row, words in zip(features, examples):
+            plain = [word if word in known else OTHER_WORD for word in words]
+            row[[grams[gram] for gram in _grams(plain) if gram in grams]] = 1
+        return features
+
+    templates = [[np.flatnonzero(row).tolist() for row in features_of(own)] for own in texts]
+    weighted = features_of([words for own in texts for words in own]) * rarity
+    ordinary = [[], *map(words_of, paragraphs)]
+    shares = (features_of(ordinary) @ weighted.T / weighted.sum(axis=1)).max(axis=1)
+    ordinary = [words for words, share in zip(ordinary, shares) if share < _SUSPICIOUS_SHARE]
+
+    examples, labels, wording = zip(*_examples(ordinary))
+    features, labels, unseen = features_of(examples), np.array(labels), np.array(wording) % 4 == 3
+    weights, bias = _fit(features[~unseen], labels[~unseen], len(_FAMILIES))
+    scale, shift = _calibration(features[unseen] @ weights + bias, labels[unseen])
+    weights, bias = (scale * own for own in _fit(features, labels, len(_FAMILIES)))
     bias[0] += shift
-    return LicenseModel([UNKNOWN, *NOTICES], grams, scale * weights, bias, templates)
+    return LicenseModel(_FAMILIES, grams, weights, bias, templates, rarity)
 
 
 def _grams(words: list[str]) -> list[str]:
     return [*words, *map(" ".join, pairwise(words))]
 
 
-def _examples(
-    notices: list[list[list[str]]], ordinary: list[list[str]]
-) -> list[tuple[list[str], int]]:
-    """Variants lose words at random, but none of those that only one family uses."""
+def _examples(ordinary: list[list[str]]) -> Iterator[tuple[list[str], int, int]]:
+    """The words, class and wording of each example. Any word but a name's may be garbled."""
     random = np.random.default_rng(0)
-    used = [{word for words in own for word in words} for own in notices]
-    common = {word for word in set().union(*used) if sum(word in own for own in used) > 1}
-    examples = [(words, 0) for words in ordinary]
-    for label, own in enumerate([[words_of(text) for text in LOOKALIKES], *notices[1:]]):
-        for words, variant in product(own, range(_VARIANTS)):
-            loss = 0.12 * (variant % 3)
-            kept = [word for word in words if word not in common or random.random() >= loss]
-            around = ordinary[random.integers(len(ordinary))] if random.random() < 0.5 else []
-            at = random.integers(len(around) + 1)
-            examples.append(([*around[:at], *kept, *around[at:]], label))
-    return examples
+
+    def garbled(text: str, name: str = "") -> list[str]:
+        loss, safe = 0.1 * random.integers(3), {"license", "licensed", *words_of(name)}
+        kept = [own if own in safe or random.random() >= loss else "" for own in words_of(text)]
+        around = [[], [""] * 4, ordinary[random.integers(len(ordinary))]][random.integers(3)]
+        at = random.integers(len(around) + 1)
+        return [*around[:at], *kept, *around[at:]]
+
+    for wording, words in enumerate(ordinary):
+        yield words, 0, wording
+    for label, family in enumerate(_FAMILIES):
+        names = NAMES.get(family, ()) if label else OTHER_NAMES * 3
+        namings = islice(cycle(names), max(len(names), _NAMINGS_PER_FRAME))
+        for (wording, frame), name in product(enumerate(FRAMES), namings):
+            version = VERSIONS[random.integers(len(VERSIONS))]
+            yield garbled(frame.format(name=name, version=version), name), label, wording
+        for text in (NOTICES.get(family, ()) if label else LOOKALIKES) * _VARIANTS:
+            yield garbled(text, text if len(words_of(text)) < 5 else ""), label, 0
+        # By itself in running text, a word of a name says nothing.
+        for word in sorted({word for name in names for word in words_of(name)}) * 2:
+            yield garbled(f"other {word} words", word), 0, 0
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,73 +2,75 @@
 
 RESERVED = "all-rights-reserved"
 
-# The customary notices, short names and SPDX tags of each licence family.
+# The names and short forms of each licence family.
+NAMES = {
+    "mit": ("MIT", "Expat"),
+    "apache": ("Apache", "Apache Software"),
+    "bsd": ("BSD", "BSD 2-Clause", "BSD 3-Clause", "3-Clause BSD", "New BSD", "BSD-style"),
+    "gpl": ("GPL", "GNU GPL", "GPLv2", "GPLv3", "GNU General Public"),
+    "lgpl": (
+        "LGPL",
+        "GNU LGPL",
+        "LGPLv2",
+        "LGPLv3",
+        "GNU Lesser General Public",
+        "GNU Library General Public",
+    ),
+    "agpl": ("AGPL", "GNU AGPL", "AGPLv3", "GNU Affero General Public"),
+    "gfdl": ("GFDL", "GNU FDL", "GNU Free Documentation"),
+    "mpl": ("MPL", "Mozilla Public"),
+    "cc-by": ("CC BY", "Creative Commons Attribution"),
+    "cc-by-sa": (
+        "CC BY-SA",
+        "Creative Commons Attribution-ShareAlike",
+        "Creative Commons Attribution-Share Alike",
+    ),
+    "cc-by-nc": (
+        "CC BY-NC",
+        "CC BY-NC-SA",
+        "CC BY-NC-ND",
+        "Creative Commons Attribution-NonCommercial",
+        "Creative Commons Attribution-NonCommercial-ShareAlike",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives",
+    ),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "public-domain": ("CC0", "Creative Commons Zero", "Unlicense"),
+}
+
+# The sentences in which such a name is usually given, and the versions that may follow it.
+FRAMES = (
+    "{name} License {version}",
+    "License: {name} {version}",
+    "SPDX-License-Identifier: {name} {version}",
+    "Licensed under {name} {version}",
+    "Licensed under the {name} License {version}",
+    "Released under the {name} {version}",
+    "Distributed under the terms of the {name} {version} license",
+    "Text is available under a {name} {version} license",
+    "This work is licensed under a {name} {version} International License",
+    "This project is {name} licensed",
+    "This file is subject to the terms and conditions of the {name} License {version}",
+    "Use of this source code is governed by a {name} license that can be found in the LICENSE file",
+    "You should have received a copy of the {name} License along with this program",
+    "This library is free software: you can redistribute it and/or modify it under the terms of "
+    "the {name} License as published by the Free Software Foundation {version}",
+)
+VERSIONS = ("", "", "1.0", "2.0", "2.1", "3.0", "4.0", "v3", "Version 2.0", "version 3 or later")
+
+# Customary notices that are not such a sentence.
 NOTICES = {
     "mit": (
-        "Released under the MIT License",
-        "This project is licensed under the terms of the MIT license",
-        "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
     "apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "Apache License 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
         "Licensed to the Apache Software Foundation under one or more contributor license "
         "agreements",
     ),
     "bsd": (
-        "Distributed under the BSD 3-Clause License",
-        "Use of this source code is governed by a BSD-style license",
-        "SPDX-License-Identifier: BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    "gpl": (
-        "Licensed under the GNU General Public License, version 3",
-        "Released under the GNU GPL",
-        "SPDX-License-Identifier: GPL-2.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License",
-    ),
-    "lgpl": (
-        "Licensed under the GNU Lesser General Public License",
-        "Released under the GNU LGPL",
-        "SPDX-License-Identifier: LGPL-2.1",
-        "This library is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU Lesser General Public License",
-    ),
-    "agpl": (
-        "Licensed under the GNU Affero General Public License, version 3",
-        "SPDX-License-Identifier: AGPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU Affero General Public License",
-    ),
-    "mpl": (
-        "Licensed under the Mozilla Public License 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License",
-    ),
-    "cc-by": (
-        "Licensed under CC BY 4.0",
-        "Available under CC BY 3.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "cc-by-sa": (
-        "Licensed under CC BY-SA 4.0",
-        "Text is available under the Creative Commons Attribution-ShareAlike License",
-    ),
-    "cc-by-nc": (
-        "Licensed under CC BY-NC 4.0",
-        "Licensed under CC BY-NC-SA 4.0",
-        "Licensed under CC BY-NC-ND 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial License",
-    ),
-    "cc-by-nd": (
-        "Licensed under CC BY-ND 4.0",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives License",
-    ),
     "public-domain": (
         "This work is dedicated to the public domain",
         "CC0 1.0 Universal",
@@ -80,13 +82,26 @@ NOTICES = {
     ),
 }
 
+# Made-up names for the licences that belong to no family.
+OTHER_NAMES = (
+    "Example",
+    "Example Vendor",
+    "Example Public",
+    "Example Free Public",
+    "Example Software",
+    "Example Software Foundation",
+    "Example Documentation",
+    "Example Commons",
+    "Example-style",
+    "",
+)
+
 # Made-up sentences that share words with the notices but grant or reserve nothing they name.
 LOOKALIKES = (
     "The prisoner was released under the terms of the agreement",
     "She studied at MIT and lost her driving license",
     "The Apache web server is running version 2.4",
     "This product is licensed under a commercial agreement",
-    "Licensed under the Example Vendor License, Version 1.0",
     "The museum is open to the general public free of charge",
     "All seats are reserved, and passengers have rights",
     "The GNU compiler builds this program from source code",
@@ -94,5 +109,5 @@ LOOKALIKES = (
     "The House of Commons debated creative industries",
     "BSD and Mozilla both released a new version of the software",
     "Send a copy by mail with the manager in CC",
-    "SPDX-License-Identifier: LicenseRef-Other",
+    "Permission to use this software is granted to any person with a ticket",
 )

@@ -12,30 +12,34 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.literals import constant_array
 from tallyshelf.functions.text import ColumnOrName
 from tallyshelf.llm.frames import hash_fraction, spread_small, text_of
-from tallyshelf.llm.license_model import UNKNOWN, LicenseModel, train_license_model
+from tallyshelf.llm.license_model import OTHER_WORD, UNKNOWN, LicenseModel, train_license_model
 from tallyshelf.llm.license_notices import RESERVED
 
-SAMPLE_PARAGRAPHS = 1000
+SAMPLE_PARAGRAPHS, EXAMPLE_CHARACTERS = 1000, 10_000
 MIN_MATCH = 0.5
 
 # A line break ends a paragraph, unless the next line, after any comment sign, is in lower case.
 _PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})"
 _BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 _LOOKUP_BUCKETS = 1024
-_LONGEST_EXAMPLE = 10_000
 
 
 def fit_license_model(
-    documents: DataFrame, *, sample_paragraphs: int = SAMPLE_PARAGRAPHS
+    documents: DataFrame,
+    *,
+    sample_paragraphs: int = SAMPLE_PARAGRAPHS,
+    example_characters: int = EXAMPLE_CHARACTERS,
 ) -> LicenseModel:
     """Train on the known notices, against up to ``sample_paragraphs`` ordinary ones of the corpus.
 
-    Without any documents, the built-in lookalikes are the only counter-examples.
+    These are chosen among the paragraphs of at most ``example_characters``, which bounds the sample
+    in size too; scans read paragraphs of any length. Without any documents, the built-in lookalikes
+    are the only counter-examples.
     """
     rate = sample_paragraphs / max(documents.count(), 1)
     texts = documents.select(text_of().alias("text")).where(hash_fraction("text") < rate)
     paragraphs = texts.select(F.explode(F.split("text", _PARAGRAPH_BREAK)).alias("paragraph"))
-    paragraphs = paragraphs.where(F.length("paragraph") <= _LONGEST_EXAMPLE).distinct()
+    paragraphs = paragraphs.where(F.length("paragraph") <= example_characters).distinct()
     sample = paragraphs.orderBy(F.xxhash64("paragraph")).limit(sample_paragraphs).collect()
     return train_license_model([paragraph for paragraph, in sample])
 
@@ -46,13 +50,18 @@ def license_findings(
     """The paragraphs of a text whose likeliest class is a licence family.
 
     Each has its ``paragraph`` number from 0, the ``family``, its calibrated ``probability``, the
-    ``template_match``, which is the largest share of one of that family's notices that it holds,
-    and whether that is ``confirmed`` by reaching ``min_match``.
+    ``template_match``, which is the largest share of one of that family's templates that it holds
+    with rare grams weighing most, and whether that is ``confirmed`` by reaching ``min_match``. Of
+    equally likely classes, the first in the model's order wins, so ``unknown`` before any family.
     """
     weights = constant_array(model.weights.round(4).tolist(), "array<double>")
     bias = constant_array(model.bias.tolist(), "double")
     families = constant_array(model.families, "string")
     templates = constant_array(model.templates, "array<array<int>>")
+    rarity = constant_array(model.rarity.tolist(), "double")
+
+    def weight_of(grams: Column) -> Column:
+        return F.aggregate(grams, F.lit(0.0), lambda total, gram: total + rarity[gram])
 
     def classify(grams: Column, number: Column) -> Column:
         logits = F.aggregate(
@@ -67,7 +76,7 @@ def license_findings(
         match = F.array_max(
             F.transform(
                 templates[best],
-                lambda notice: F.size(F.array_intersect(notice, paragraph.grams)) / F.size(notice),
+                lambda own: weight_of(F.array_intersect(own, paragraph.grams)) / weight_of(own),
             )
         )
         return F.struct(
@@ -90,20 +99,17 @@ def scan_licenses(
     """``doc_id``, its ``license`` and that one's ``probability``, all ``licenses``, ``findings``.
 
     ``licenses`` are the confirmed families among the :func:`license_findings`. ``license`` is the
-    likeliest of them, where any grant goes before the reservation of rights that often precedes
-    it. Without a confirmed family, as in a null or empty text, it is ``unknown`` and has no
-    probability. Every row is scanned alone and whole, however long it is and whether or not it
-    repeats or has an id. No documents give no rows.
+    first of them in the text, as a licence names itself before those it refers to, but any grant
+    goes before a reservation of rights. Without a confirmed family, as in a null or empty text, it
+    is ``unknown`` and has no probability. Every row is scanned alone and whole, however long it is
+    and whether or not it repeats or has an id. Extra columns are ignored, whatever their names. No
+    documents give no rows.
     """
     texts = spread_small(documents.select("doc_id", "text"))
     scanned = texts.select("doc_id", license_findings(model, min_match=min_match).alias("findings"))
     confirmed = F.filter("findings", lambda finding: finding.confirmed)
-
-    def precedence(own: Column) -> Column:
-        is_grant = own.family != RESERVED
-        return F.struct(is_grant, own.probability.alias("probability"), own.family.alias("family"))
-
-    best = F.array_max(F.transform(confirmed, precedence))
+    grants = F.filter(confirmed, lambda finding: finding.family != RESERVED)
+    best = F.coalesce(F.get(grants, 0), F.get(confirmed, 0))
     return scanned.select(
         "doc_id",
         F.coalesce(best.family, F.lit(UNKNOWN)).alias("license"),
@@ -115,7 +121,7 @@ def scan_licenses(
 
 def _words(paragraph: Column) -> Column:
     plain = F.replace(F.lower(paragraph), F.lit("licence"), F.lit("license"))
-    return F.split(plain, _BETWEEN_WORDS)
+    return F.array_remove(F.split(plain, _BETWEEN_WORDS), "")
 
 
 def _known_grams(words: Column, model: LicenseModel) -> Column:
@@ -131,9 +137,18 @@ def _known_grams(words: Column, model: LicenseModel) -> Column:
     def row_of(gram: Column) -> Column:
         return F.try_element_at(table[F.crc32(gram) % _LOOKUP_BUCKETS], gram)
 
-    def with_pair(row: Column, at: Column) -> Column:
-        pair = F.concat(words[at], F.lit(" "), F.get(words, at + 1))
-        return F.when(row.isNotNull(), F.array(row, row_of(pair)))
+    def with_pairs(rows: Column) -> Column:
+        def word(at: Column) -> Column:
+            is_other = F.isnull(F.get(rows, at)) & F.isnotnull(F.get(words, at))
+            return F.when(is_other, OTHER_WORD).otherwise(F.get(words, at))
+
+        def pair(at: Column) -> Column:
+            return row_of(F.concat(word(at), F.lit(" "), word(at + 1)))
+
+        def grams_at(row: Column, at: Column) -> Column:
+            return F.when(row.isNotNull(), F.array(row, pair(at - 1), pair(at)))
+
+        return F.flatten(F.array_compact(F.transform(rows, grams_at)))
 
-    rows = F.array_compact(F.transform(F.transform(words, row_of), with_pair))
-    return F.array_distinct(F.array_compact(F.flatten(rows)))
+    rows = F.transform(F.array(F.transform(words, row_of)), with_pairs)[0]
+    return F.array_distinct(F.array_compact(rows))

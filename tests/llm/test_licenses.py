@@ -1,10 +1,12 @@
 """Licence scans on planted notices, on wording that training never saw, and on lookalikes."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
 from tallyshelf.llm import queries
-from tallyshelf.llm.license_model import LicenseModel
+from tallyshelf.llm.license_model import LicenseModel, words_of
 from tallyshelf.llm.license_notices import NOTICES
 from tallyshelf.llm.licenses import fit_license_model, scan_licenses
 from tests.helpers import rows_of, values
@@ -18,6 +20,46 @@ PLANTED = {
     "All rights reserved.": "all-rights-reserved",
 }
 
+CUSTOMARY = {
+    "Released under the MIT License": "mit",
+    "This project is licensed under the terms of the MIT license": "mit",
+    "SPDX-License-Identifier: MIT": "mit",
+    "Licensed under the Apache License, Version 2.0": "apache",
+    "Apache License 2.0": "apache",
+    "SPDX-License-Identifier: Apache-2.0": "apache",
+    "Distributed under the BSD 3-Clause License": "bsd",
+    "Use of this source code is governed by a BSD-style license": "bsd",
+    "SPDX-License-Identifier: BSD-2-Clause": "bsd",
+    "Licensed under the GNU General Public License, version 3": "gpl",
+    "Released under the GNU GPL": "gpl",
+    "SPDX-License-Identifier: GPL-2.0": "gpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    " the GNU General Public License": "gpl",
+    "Licensed under the GNU Lesser General Public License": "lgpl",
+    "Released under the GNU LGPL": "lgpl",
+    "SPDX-License-Identifier: LGPL-2.1": "lgpl",
+    "This library is free software: you can redistribute it and/or modify it under the terms of"
+    " the GNU Lesser General Public License": "lgpl",
+    "Licensed under the GNU Affero General Public License, version 3": "agpl",
+    "SPDX-License-Identifier: AGPL-3.0": "agpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of"
+    " the GNU Affero General Public License": "agpl",
+    "Licensed under the Mozilla Public License 2.0": "mpl",
+    "SPDX-License-Identifier: MPL-2.0": "mpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+    "Licensed under CC BY 4.0": "cc-by",
+    "Available under CC BY 3.0": "cc-by",
+    "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "Licensed under CC BY-SA 4.0": "cc-by-sa",
+    "Text is available under the Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+    "Licensed under CC BY-NC 4.0": "cc-by-nc",
+    "Licensed under CC BY-NC-SA 4.0": "cc-by-nc",
+    "Licensed under CC BY-NC-ND 4.0": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+    "Licensed under CC BY-ND 4.0": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives License": "cc-by-nd",
+}
+
 # Made up for this test.
 UNSEEN = {
     "Our code is released under the MIT licence, see the file COPYING.": "mit",
@@ -29,6 +71,15 @@ UNSEEN = {
     "Photo licensed under CC BY-SA 3.0": "cc-by-sa",
     "Figures are licensed under CC BY 4.0 unless noted.": "cc-by",
     "Copyright 2021 Example Ltd. ALL RIGHTS RESERVED": "all-rights-reserved",
+    "MIT License": "mit",
+    "License: MIT": "mit",
+    "Licensed under GPLv3.": "gpl",
+    "Released under the BSD License.": "bsd",
+    "Released under the Apache License.": "apache",
+    "The manual is covered by the GNU Free Documentation License 1.3.": "gfdl",
+    "Licensed under the Eclipse Public License 2.0": "unknown",
+    "Distributed under the Boost Software License, Version 1.0.": "unknown",
+    "SPDX-License-Identifier: ISC": "unknown",
     "The general told the public that his license had expired.": "unknown",
     "Licensed under the Zorblat Community License.": "unknown",
     "Er kam mit dem Zug, und alle Plätze waren reserviert.": "unknown",
@@ -44,6 +95,7 @@ def model(spark) -> LicenseModel:
 
 def test_notices_are_told_apart_and_lookalikes_stay_unknown(spark, model):
     known = {notice: family for family, notices in NOTICES.items() for notice in notices}
+    known |= CUSTOMARY
     texts = list(known | UNSEEN)
     rows = [(n, f"{prose(n, 44)}\n{text}\n{prose(n, 9)}") for n, text in enumerate(texts)]
     found = values(scan_licenses(documents(spark, rows), model), "doc_id", "license")
@@ -59,6 +111,37 @@ def test_every_paragraph_is_read_and_a_grant_goes_before_a_reservation(spark, mo
     assert 0.8 < row["probability"] <= 1
 
 
+def plain_findings(model: LicenseModel, text: str) -> list[tuple]:
+    found = []
+    for number, paragraph in enumerate(text.split("\n")):
+        words = [word if word in model.grams else "?" for word in words_of(paragraph)]
+        rows = set(map(model.grams.get, [*words, *map(" ".join, pairwise(words))])) - {None}
+        odds = np.exp(model.bias + sum(model.weights[row] for row in rows))
+        if best := odds.argmax():
+            match = max(
+                model.rarity[[*rows.intersection(own)]].sum() / model.rarity[own].sum()
+                for own in model.templates[best]
+            )
+            found.append((number, model.families[best], odds[best] / odds.sum(), match))
+    return found
+
+
+def test_the_scan_equals_a_plain_scorer(spark, model):
+    notices = [text for text in CUSTOMARY | UNSEEN if "\n" not in text]
+    lines = (f"{prose(n, n % 5)} {own} {prose(n, n % 3)}" for n, own in enumerate(notices))
+    text = "\n".join(lines)
+    (row,) = rows_of(scan_licenses(documents(spark, [(1, text)]), model))
+    found = [tuple(finding.values())[:4] for finding in row["findings"]]
+    assert found == [pytest.approx(own, abs=2e-3) for own in plain_findings(model, text)]
+
+
+def test_of_several_grants_the_first_counts(spark, model):
+    grants = ["GNU LESSER GENERAL PUBLIC LICENSE", "Licensed under the GNU General Public License"]
+    rows = list(enumerate(["\n".join(grants), "\n".join(grants[::-1])]))
+    found = scan_licenses(documents(spark, rows), model)
+    assert values(found, "doc_id", "license") == [(0, "lgpl"), (1, "gpl")]
+
+
 def test_odd_rows_name_no_licence(spark, model):
     rows = [*odd_rows(), *enumerate(awkward_texts(50, 100))]
     found = values(scan_licenses(documents(spark, rows), model), "doc_id", "license", "probability")
