@@ -5,7 +5,8 @@ character grams, which also covers unseen spellings and endings. A bidirectional
 attention pools its states, and a text is as toxic as its worst window. Labels are given for whole
 texts, so training takes from each text the window that looks worst at the time.
 
-The network is fitted on a bounded sample. Scoring is a column expression without any shuffle.
+Counts give one dimension of the embeddings its start, and all of them are then trained with the
+network, on a bounded sample. Scoring is a column expression without any shuffle.
 """
 
 import io
@@ -35,8 +36,9 @@ THRESHOLD = 0.3
 SAMPLE_BYTES = 12 << 20
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 
-_VOCABULARY, _EMBEDDING, _HIDDEN = 4096, 3, 8
+_VOCABULARY, _EMBEDDING, _HIDDEN = 4096, 4, 8
 _PASSES, _STEPS_PER_PASS, _BATCH = 3, 60, 128
+_NETWORK_RATE, _EMBEDDING_RATE = 0.04, 0.002
 _WINDOWS_AT_ONCE = 512
 _SECTION_BYTES, _SECTION_OVERLAP = 1 << 20, 1 << 12
 
@@ -49,7 +51,7 @@ _LEAST_BYTES = 256
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A key's vector is its fixed evidence from the vocabulary, then its learned embedding."""
+    """The network's ``weights``, and an embedding for each entry of the vocabulary."""
 
     vocabulary: Vocabulary
     embeddings: np.ndarray
@@ -63,19 +65,19 @@ class ToxicityModel:
             rows, own = zip(*sections[run])
             words = Words.of(own)
             windows, offsets = words.windows(WINDOW_WORDS, STRIDE_WORDS)
-            logits = self._logits(_Embedder(self, words).all_words(UNSEEN), windows)
+            logits = self._logits(_Embedder(self, words).all_words(), windows)
             np.maximum.at(worst, list(rows), np.maximum.reduceat(logits, offsets[:-1]))
         return sigmoid(worst)
 
     def to_bytes(self) -> bytes:
-        arrays = {"keys": self.vocabulary.keys.to_numpy(), "evidence": self.vocabulary.evidence}
-        np.savez(buffer := io.BytesIO(), embeddings=self.embeddings, **arrays, **self.weights)
+        arrays = {"keys": self.vocabulary.keys.to_numpy(), "embeddings": self.embeddings}
+        np.savez(buffer := io.BytesIO(), **arrays, **self.weights)
         return buffer.getvalue()
 
     @classmethod
     def from_bytes(cls, saved: bytes) -> "ToxicityModel":
         arrays = dict(np.load(io.BytesIO(saved)))
-        vocabulary = Vocabulary(pa.array(arrays.pop("keys")), arrays.pop("evidence"))
+        vocabulary = Vocabulary(pa.array(arrays.pop("keys")))
         return cls(vocabulary, arrays.pop("embeddings"), arrays)
 
     @classmethod
@@ -83,16 +85,17 @@ class ToxicityModel:
         """Fit a new network to texts labelled 0 or 1. The empty text is taken to be harmless."""
         words, labels = Words.of([b"", *texts]), np.append(0, labels).astype(int)
         random = np.random.default_rng(0)
-        vocabulary = Vocabulary.learn(words, labels, _VOCABULARY)
+        vocabulary, evidence = Vocabulary.learn(words, labels, _VOCABULARY)
         embeddings = random.normal(0, 0.01, (len(vocabulary.keys) + 1, _EMBEDDING))
-        weights = initial_weights(2 * (1 + _EMBEDDING), _HIDDEN, random)
+        embeddings[:, 0] += evidence[UNSEEN]
+        weights = initial_weights(2 * _EMBEDDING, _HIDDEN, random)
         model = cls(vocabulary, embeddings.astype(np.float32), weights)
 
-        embedder = _Embedder(model, words)
+        embedder = _Embedder(model, words, evidence[UNSEEN] - evidence)
         windows, offsets = words.windows(WINDOW_WORDS, STRIDE_WORDS)
         text = np.repeat(np.arange(len(labels)), np.diff(offsets))
-        network = Adam(weights, 0.04, _PASSES * _STEPS_PER_PASS)
-        table = Adam({"embeddings": model.embeddings}, 0.0005, _PASSES * _STEPS_PER_PASS)
+        network = Adam(weights, _NETWORK_RATE, _PASSES * _STEPS_PER_PASS)
+        table = Adam({"embeddings": model.embeddings}, _EMBEDDING_RATE, _PASSES * _STEPS_PER_PASS)
         for done in range(_PASSES):
             alarm = np.empty(len(text))
             for label in np.unique(labels):
@@ -165,7 +168,10 @@ def toxicity_score(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score below ``threshold``, each judged alone and with all its columns."""
+    """The rows that score below ``threshold``, each judged alone and with all its columns.
+
+    So ids may be null or repeat, extra columns may have any name, and no documents give no rows.
+    """
     return for_python(documents).where(toxicity_score(model) < threshold)
 
 
@@ -175,15 +181,19 @@ def _sections(text: bytes) -> list[bytes]:
 
 
 class _Embedder:
-    """Turns the numbers of some words into input vectors, and gradients of those back."""
+    """Turns the numbers of some words into input vectors, and gradients of those back.
+
+    ``own_votes`` is what a training text has itself added to the start of the embeddings. It is
+    taken off for that text, which would otherwise be shown its own label.
+    """
 
-    def __init__(self, model: ToxicityModel, words: Words):
-        self._model = model
+    def __init__(self, model: ToxicityModel, words: Words, own_votes: np.ndarray | None = None):
+        self._model, self._own_votes = model, own_votes
         self._own, self._grams, self._offsets = model.vocabulary.entries(words)
 
-    def all_words(self, view: int) -> np.ndarray:
+    def all_words(self, view: int = UNSEEN) -> np.ndarray:
         """A vector for each distinct word, and last the zero vector of padding."""
-        table = np.vstack([self._model.vocabulary.evidence[view], self._model.embeddings.T])
+        table = self._vectors(np.arange(len(self._model.embeddings)), view).T.copy()
         spelled = [np.maximum.reduceat(row[self._grams], self._offsets[:-1]) for row in table]
         vectors = np.column_stack([*table[:, self._own], *spelled])
         return np.pad(vectors, [(0, 1), (0, 0)]).astype(np.float32)
@@ -204,11 +214,13 @@ class _Embedder:
             d_own, d_spelled = np.hsplit(d_inputs.mT[is_word], 2)
             d_grams = d_spelled[of_word] * (gram_vectors == spelled[of_word])
             entries, size = np.append(own, grams), len(self._model.embeddings)
-            learned = np.vstack([d_own, d_grams]).T[1:]
+            learned = np.vstack([d_own, d_grams]).T
             return np.column_stack([np.bincount(entries, row, size) for row in learned])
 
         return np.ascontiguousarray(inputs.mT), backward
 
-    def _vectors(self, entries: np.ndarray, views: np.ndarray) -> np.ndarray:
-        evidence = self._model.vocabulary.evidence[views, entries]
-        return np.column_stack([evidence, self._model.embeddings[entries]])
+    def _vectors(self, entries: np.ndarray, views: np.ndarray | int) -> np.ndarray:
+        vectors = self._model.embeddings[entries]
+        if self._own_votes is not None:
+            vectors[:, 0] -= self._own_votes[views, entries]
+        return vectors

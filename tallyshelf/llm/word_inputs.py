@@ -62,17 +62,13 @@ class Words:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The keys that have an embedding, and how strongly each points to toxic texts.
-
-    Entry 0 stands for every other key, so ``keys[i]`` has entry ``i + 1``.
-    """
+    """The keys with an embedding. Entry 0 stands for all others, and ``keys[i]`` has ``i + 1``."""
 
     keys: pa.Array
-    evidence: np.ndarray
 
     @classmethod
-    def learn(cls, words: Words, labels: np.ndarray, size: int) -> "Vocabulary":
-        """Choose the most telling and the most frequent keys.
+    def learn(cls, words: Words, labels: np.ndarray, size: int) -> tuple["Vocabulary", np.ndarray]:
+        """The most telling and the most frequent keys, and how strongly each points to toxic texts.
 
         A toxic text counts only for keys that are nearly as telling as its best, so that the rare
         words of a text that is often copied do not share its blame. Training texts see evidence
@@ -99,7 +95,7 @@ class Vocabulary:
         toxic, harmless = votes[chosen], counts[0, chosen]
         views = [(toxic, harmless - 1), (toxic - 1, harmless), (toxic, harmless)]
         evidence = np.array([_sure_lift(*view, rate) for view in views])
-        return cls(keys.take(chosen), np.pad(evidence, [(0, 0), (1, 0)]))
+        return cls(keys.take(chosen)), np.pad(evidence, [(0, 0), (1, 0)])
 
     def entries(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each distinct word's entry, then the entries of all their grams and the offsets of those.
