@@ -45,7 +45,8 @@ def encode_documents(
 
     Of a document's ``n_chunks``, ``n_shared_chunks`` occur elsewhere in the corpus too. There is
     one row for every input row, also if it repeats or has no id. A null or empty text has no ids,
-    and a very long one is encoded whole.
+    and a very long one is encoded whole. Extra columns are ignored, whatever their names, and no
+    documents give no rows.
     """
     shared = SharedTokenizer(documents.sparkSession, tokenizer_file)
     piles = pile_count(documents, total_weight(documents, "text"), _BUNDLE_BYTES)

@@ -42,7 +42,8 @@ def fingerprints_of(texts: Iterable[str], length: int = SIGNATURE_LENGTH) -> lis
 def fingerprint(text: ColumnOrName, length: int = SIGNATURE_LENGTH) -> Column:
     """The fingerprint of a whole text of any length, as four hex digits for each position.
 
-    Equal texts have equal fingerprints, and a null text has that of the empty one.
+    Equal texts have equal fingerprints, and a null text has that of the empty one. Rows are signed
+    alone, so their ids and other columns do not matter, and no rows give none.
     """
 
     @F.arrow_udf("string")

@@ -105,7 +105,8 @@ def pack_documents(
     are cut; with it, each shard of about ``shard_bytes`` of text leaves at most one sequence short.
 
     Every row is packed, also if it repeats or has no id. A null or empty text is just ``end_id``,
-    the pieces of a very long one go to different shards, and no documents give no pieces.
+    the pieces of a very long one go to different shards, and no documents give no pieces. Extra
+    columns are ignored, whatever their names.
     """
     shared = SharedTokenizer(documents.sparkSession, tokenizer_file)
     shards = total_weight(documents, "text") // shard_bytes + 1

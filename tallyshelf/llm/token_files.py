@@ -20,8 +20,8 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import AccumulatorParam, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.llm.arrays import SLICE_BYTES, binary_array, bounded_runs, offsets_of, text_slices
@@ -37,7 +37,6 @@ _MAGIC = b"TOKENS01"
 # the bytes per id and the bytes of the boundaries.
 _HEADER = ">8sQQQqII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_RANGE_AT, _TOKENS_AT = 8, 16
 _INDEX = "_index.json"
 _RANGE_BYTES = 96 << 20
 _MAX_RANGES = 1 << 20
@@ -81,6 +80,7 @@ def write_token_files(
     Documents are in ascending order of ``doc_id``: null ids last, equal ids by a hash of the text.
     Every row is written, also if it repeats. A null or empty text is just ``end_id``, a very long
     one makes its file larger than ``file_bytes``, and no documents give an index without ranges.
+    Extra columns are ignored, whatever their names.
     """
     spark = documents.sparkSession
     bound_batches(spark)
@@ -88,6 +88,7 @@ def write_token_files(
     wanted = -(-total_weight(documents, "text") // _RANGE_BYTES)
     cores = spark.sparkContext.defaultParallelism
     ranges = min(cores * max(-(-wanted // cores), 1), _MAX_RANGES)
+    range_sizes = spark.sparkContext.accumulator({}, _ByRange())
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = shared.encoder(), 0
@@ -95,6 +96,7 @@ def write_token_files(
         for doc_ids, ids in _filefuls(batches, encoder, end_id, file_bytes):
             yield pa.record_batch({"content": [_render(number, start, doc_ids, ids, width)]})
             start += sum(map(len, ids)) // width
+            range_sizes.add({number: start})
 
     order = [F.asc_nulls_last("doc_id"), "text_key"]
     # The last key lets a range end among the repeats of a single row.
@@ -104,8 +106,7 @@ def write_token_files(
     files = texts.mapInArrow(render, "content binary").select(F.col("content").cast("string"))
     files.write.options(maxRecordsPerFile=1, compression="none").text(path)
 
-    sizes = _files(spark, path).groupBy(_header_field(_RANGE_AT))
-    sizes = sorted(sizes.agg(F.sum(_header_field(_TOKENS_AT))).collect())
+    sizes = sorted(range_sizes.value.items())
     starts = accumulate((tokens for _, tokens in sizes), initial=0)
     index = {"range_starts": [[number, start] for (number, _), start in zip(sizes, starts)]}
     Folder(spark, path).create(_INDEX, json.dumps(index))
@@ -138,6 +139,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return _files(spark, path).mapInArrow(unpack, schema)
 
 
+class _ByRange(AccumulatorParam):
+    """A range's latest size replaces any earlier one, so a task that runs twice counts once."""
+
+    def zero(self, value: dict[int, int]) -> dict[int, int]:
+        return {}
+
+    def addInPlace(self, sizes: dict[int, int], later: dict[int, int]) -> dict[int, int]:
+        sizes.update(later)
+        return sizes
+
+
 def _filefuls(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, file_bytes: int
 ) -> Iterator[tuple[list[int | None], list[bytes]]]:
@@ -166,7 +178,3 @@ def _render(
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).where("length > 0").select("content")
-
-
-def _header_field(offset: int) -> Column:
-    return F.conv(F.hex(F.substring("content", offset + 1, 8)), 16, 10).cast("bigint")

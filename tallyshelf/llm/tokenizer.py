@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -67,7 +67,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
         if self._by_words([_PROBE]) == self._whole([_PROBE]):
-            self._encode = self._by_words
+            self._encode = self._by_sections
         else:
             self._encode = self._whole
 
@@ -87,6 +87,12 @@ class Encoder:
         encoded = (self._tokenizer.encode(own.decode(), add_special_tokens=False) for own in texts)
         return [np.array(encoding.ids, self.dtype).tobytes() for encoding in encoded]
 
+    def _by_sections(self, texts: Sequence[bytes]) -> list[bytes]:
+        """A very long text is taken a few megabytes at a time, each up to the start of a word."""
+        if max(map(len, texts)) <= _BYTES_AT_ONCE:
+            return self._by_words(texts)
+        return [b"".join(self._by_words([own])[0] for own in _sections(text)) for text in texts]
+
     def _by_words(self, texts: Sequence[bytes]) -> list[bytes]:
         data, offsets = concatenated(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -166,6 +172,15 @@ class SharedTokenizer:
         return kept["encoder"]
 
 
+def _sections(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while start < len(text):
+        cut = WORD_START.search(text, start + _BYTES_AT_ONCE)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def _flags(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 

@@ -74,6 +74,14 @@ def test_encoder_agrees_with_the_library_on_awkward_text(definition):
         assert ids == library_ids(definition, half)
 
 
+def test_long_texts_are_encoded_in_sections_with_the_same_ids(definition, monkeypatch):
+    monkeypatch.setattr("tallyshelf.llm.tokenizer._BYTES_AT_ONCE", 300)
+    texts, encoder = ["", prose(1, 900), *awkward_texts(20, 900), "x" * 900], Encoder(definition)
+    encoded = encoder.encode([text.encode() for text in texts])
+    ids = [np.frombuffer(own, encoder.dtype).tolist() for own in encoded]
+    assert ids == library_ids(definition, texts)
+
+
 def test_repaired_joins_give_the_ids_of_the_whole_text(definition):
     unspaced = "".join(random.Random(1).choices("漢字かな交じり文", k=900))
     texts = [*awkward_texts(300, 600), prose(1, 3000), unspaced, " " * 2000 + "x"]
