@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables, and works on
-all that the stage before it kept. All but the last return the columns of ``documents``. The
-operators' docstrings say what becomes of nulls, repeats, and empty or very long texts.
+all that the stage before it kept. All but the last return the columns of ``documents``, with any
+extra ones whatever their names, and each gives no rows for none.
 """
 
 import argparse
@@ -23,27 +23,43 @@ from tallyshelf.session import build_session
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network, trained on the corpus's labelled ones, finds toxic."""
+    """Drop the documents that a network, trained on the corpus's labelled ones, finds toxic.
+
+    Each row is scored alone on its whole text, and a null or empty text stays.
+    """
     return drop_toxic(docs, fit_toxicity(read_documents(spark, sf_dir), read_labels(spark, sf_dir)))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or outliers in their source."""
+    """Drop the documents that are too short, too repetitive, or outliers in their source.
+
+    Null and empty texts go. Repeated rows share their verdict, and long texts are read whole.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The smallest id stays, a null id counting as the largest, and so does one of repeated rows. Null
+    and empty texts resemble nothing, and long texts are compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 100 bytes that has occurred earlier in the corpus."""
+    """Cut out every string of 100 bytes that has occurred earlier in the corpus.
+
+    Every row stays, with what is left of its text. Texts of any length are searched whole.
+    """
     return remove_repeats(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens.
+
+    Every row is packed, a null or empty text as just the end token and a long one in many pieces.
+    """
     return pack_documents(docs, tokenizer_path(BYTE_TOKENIZER), end_id=1)
 
 
