@@ -42,6 +42,9 @@ _SPACE, _SENTENCE_ENDS = " \t\n\v\f\r", ".!?"
 _LEGAL_NEIGHBOURS = {"su", "ua", "au"}
 _MOST_GAPS = (1 << 63) - 1
 
+# More turns than the row of any segment can hold.
+_TURNS_PER_SEGMENT = 1 << 26
+
 _REPAIRED = """
     turns array<struct<turn bigint, role string, text string, edit string>>, audit string,
     cost bigint, gaps bigint, blank bigint, duplicate bigint, truncated bigint, illegal bigint"""
@@ -86,6 +89,22 @@ def repair_conversations(
     )
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as a table of conversations again.
+
+    Each row has a new ``turn`` that ascends in its conversation, its ``old_turn`` and its ``edit``.
+    """
+    turns = repaired.select(*SEGMENT_KEY, F.posexplode("turns").alias("place", "own"))
+    return turns.selectExpr(
+        "conv_id",
+        f"segment * {_TURNS_PER_SEGMENT} + place AS turn",
+        "own.role",
+        "own.text",
+        "own.turn AS old_turn",
+        "own.edit",
+    )
+
+
 def _routed_segments(mender: "_Mender", segment_bytes: int, rows: DataFrame) -> DataFrame:
     """Each row with its ``segment``, the ``route`` through that, and if it was ``said_before``."""
     placed = with_running_total(rows, "place", row_weight(), ["conv_id"], _ORDER)

@@ -43,7 +43,7 @@ def find_periodic_runs(documents: DataFrame, min_length: int = MIN_LENGTH) -> Da
 
     Rows are independent and are not shuffled, so ids may be null or repeat, no extra column can
     clash, and an empty table gives an empty result. A null text is empty and has no runs. A text of
-    any length is indexed whole, which takes a few hundred bytes a word.
+    any length is indexed whole, which takes up to 700 bytes a word.
     """
     rows = for_python(documents.select(F.struct("*").alias("document")))
     rows = rows.withColumn("found", periodic_runs("document.text", min_length))

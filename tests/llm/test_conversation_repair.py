@@ -6,7 +6,7 @@ from itertools import product, starmap
 import pytest
 from pyspark.sql import functions as F
 
-from tallyshelf.llm.conversation_repair import repair_conversations
+from tallyshelf.llm.conversation_repair import repair_conversations, repaired_turns
 from tallyshelf.llm.role_grammar import Costs
 from tallyshelf.llm.summaries import repair_summary
 from tallyshelf.llm.tables import read_conversations
@@ -56,10 +56,10 @@ def test_a_repair_worked_out_by_hand(spark):
     repaired = repair_conversations(conversations(spark, [(1, *turn) for turn in turns]))
     figures = ["audit", "cost", "gaps", "blank", "duplicate", "truncated", "illegal"]
     assert values(repaired, *figures) == [("KKDRDD", 7, 2, 1, 1, 1, 2)]
-    assert values(repaired.selectExpr("inline(turns)")) == [
-        (0, "system", "Be brief.", "K"),
-        (1, "user", "Hello?", "K"),
-        (3, "assistant", "Hi there.", "R"),
+    assert values(repaired_turns(repaired)) == [
+        (1, 0, "system", "Be brief.", 0, "K"),
+        (1, 1, "user", "Hello?", 1, "K"),
+        (1, 2, "assistant", "Hi there.", 3, "R"),
     ]
 
 
