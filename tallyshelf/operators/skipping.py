@@ -40,15 +40,16 @@ def index_options(column: str, row_group_rows: int = ROW_GROUP_ROWS) -> dict[str
 def matching_indexed(
     scan: DataFrame, others: DataFrame, column: str, max_pushed: int = PUSHED_IDS
 ) -> DataFrame:
-    """The rows of a Parquet ``scan`` whose text ``column`` occurs in ``others``; null never does.
+    """The rows of a Parquet ``scan`` whose id ``column`` occurs in ``others``; null never does.
 
-    The ids are counted. Up to ``max_pushed`` are pushed into the scan. More would leave few row
-    groups to skip, and are joined to it instead, with the same result.
+    The ids, text or whole numbers, are counted. Up to ``max_pushed`` are pushed into the scan. More
+    would leave few row groups to skip, and are joined to it instead, with the same result.
     """
     ids = checkpoint(others.select(column).dropna().distinct())
-    count, size = ids.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(column)))).first()
+    text, kind = F.col(column).cast("string"), scan.schema[column].dataType.simpleString()
+    count, size = ids.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(text)))).first()
     if count > max_pushed or size > max_pushed * _BYTES_PER_PUSHED_ID:
         return matching_few(scan, ids, [column])
     # Hexadecimal literals stand for any bytes, and one expression spares a call for each.
-    literals = [f"string(x'{digits}')" for (digits,) in ids.select(F.hex(column)).collect()]
+    literals = [f"x'{digits}'::string::{kind}" for (digits,) in ids.select(F.hex(text)).collect()]
     return scan.where(f"`{column}` IN ({', '.join(literals)})" if literals else "false")

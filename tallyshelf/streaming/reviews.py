@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyshelf.functions.times import period_start
 from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.grouping import first_per
-from tallyshelf.operators.joins import lookup, matching_few
+from tallyshelf.operators.joins import lookup
+from tallyshelf.operators.skipping import matching_indexed
 from tallyshelf.plans.catalog.products import listings
 from tallyshelf.plans.common import LISTING
 from tallyshelf.plans.reviews.reports import MAX_NEGATIVE_RATING
@@ -36,6 +37,7 @@ ALERT_OUTBOX = Table(
     "alert_outbox",
     """review_id bigint, marketplace string, sku bigint, parsed_at timestamp_ntz, rating int,
     text string, item_code string, manager string""",
+    indexed_by="review_id",
 )
 
 
@@ -79,7 +81,7 @@ def stream_review_alerts(
 
     def raise_alerts(warehouse: Warehouse, load: Load, sightings: DataFrame) -> None:
         earliest = first_per(sightings, ["review_id"], ["parsed_at"])
-        alerted = matching_few(warehouse.read(ALERT_OUTBOX), sightings, ["review_id"])
+        alerted = matching_indexed(warehouse.read(ALERT_OUTBOX), sightings, "review_id")
         new = earliest.join(alerted, "review_id", "left_anti")
         load.append(ALERT_OUTBOX, lookup(new, owners, LISTING))
 
