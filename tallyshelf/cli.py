@@ -16,6 +16,7 @@ from tallyshelf.sinks.reports import publish_table
 _BY_PRODUCT_ONLY = {
     "approx_campaign_devices",
     "approx_fraud_screen",
+    "fraud_purge_preview",
     "load_key_reconciliation",
     "mail_csv_rows",
     "mail_feed_arrivals",

@@ -33,8 +33,11 @@ WITH sent AS (
     FROM sent, json_tree(@json(text)) WHERE type != 'NULL'
     UNION ALL
     SELECT source, row_id, '$', 'invalid' FROM sent WHERE NOT json_valid(text)
+), placed AS MATERIALIZED (
+    SELECT *, regexp_replace(path[2:], '\[\d+\]', '#', 'g') AS place FROM held
+), places AS MATERIALIZED (
+    SELECT source, place, expected FROM (SELECT DISTINCT source, place FROM placed)
+    JOIN declared ON regexp_full_match(source, sources) AND regexp_full_match(place, paths)
 )
-SELECT source, row_id, path, expected, found
-FROM held JOIN declared ON regexp_full_match(source, sources)
-    AND regexp_full_match(regexp_replace(path[2:], '\[\d+\]', '#', 'g'), paths)
+SELECT source, row_id, path, expected, found FROM placed JOIN places USING (source, place)
 WHERE found != expected AND (found, expected) != ('integer', 'number')
