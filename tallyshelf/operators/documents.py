@@ -35,8 +35,9 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) ->
     value = f"""CASE
         WHEN {_SUSPECT} IS NULL AND {_is_whole("_parsed")} THEN map_values(_parsed.entries)[0]
         WHEN {_is_valid(_SUSPECT)} THEN {typed(_SUSPECT_TEXT, wanted)} END"""
-    read = with_costly_column(_parsed(rows, text, wanted), "_document", F.expr(value))
-    return read.withColumn(name, F.col("_document")).drop("_parsed", "_document")
+    # The test keeps Spark from pruning fields through the generator, which can break the plan.
+    document = F.when(F.isnotnull("_read"), F.col("_read"))
+    return _read(rows, text, wanted, value).withColumn(name, document).drop("_read")
 
 
 def json_misfits(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFrame:
@@ -51,14 +52,15 @@ def json_misfits(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFra
         WHEN {_SUSPECT} IS NULL AND {_is_whole("_parsed")} THEN array()
         WHEN {_is_valid(_SUSPECT)} THEN {misfits(_SUSPECT_TEXT, wanted)}
         ELSE array({invalid}) END"""
-    sent = _parsed(rows.where(as_column(text).isNotNull()), text, wanted)
-    return sent.select("*", F.inline(F.expr(found))).drop("_parsed")
+    sent = _read(rows.where(as_column(text).isNotNull()), text, wanted, found)
+    return sent.select("*", F.inline("_read")).drop("_read")
 
 
-def _parsed(rows: DataFrame, text: ColumnOrName, data_type: DataType) -> DataFrame:
+def _read(rows: DataFrame, text: ColumnOrName, data_type: DataType, result: str) -> DataFrame:
+    """Parse each text once as ``_parsed``, and add the expression ``result`` as ``_read``."""
     enclosed = rows.withColumn("_enclosed", F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)))
-    parsed = with_costly_column(enclosed, "_parsed", F.expr(_entries("_enclosed", data_type)))
-    return parsed.drop("_enclosed")
+    read = f"transform(array({_entries('_enclosed', data_type)}), _parsed -> {result})[0]"
+    return with_costly_column(enclosed, "_read", F.expr(read)).drop("_enclosed")
 
 
 def _entries(enclosed: str, data_type: DataType) -> str:
