@@ -51,8 +51,7 @@ def extract_main_text(html: str) -> str:
         roots = _under_headline(roots, opening, nodes)
     content = _whole_articles(roots, nodes)
     headed = set(path_to_body(opening.headline)) if opening else set()
-    tables = [node for node in nodes if node.tag == "table" and node.parent.parent]
-    tables = set(tables) - headed - with_ancestors(roots[:1])
+    tables = set(filter(_is_data_table, nodes)) - headed - with_ancestors(roots[:1])
     kept_whole = headed | subtrees(tables, nodes) | with_ancestors(tables)
     for node in nodes:
         if node.parent in content and (node in kept_whole or not _is_link_list(node)):
@@ -64,7 +63,7 @@ def _content_roots(nodes: list[Node], opening: Opening | None, texts: dict) -> l
     """The dense subtrees, the heart first, and any headline beside the path to it.
 
     Notices are as dense as prose. They are told by their form, and never by their length: a box
-    with one bare line where the story has paragraphs, or with nothing but a copyright line.
+    with a single line that is bare where the story has paragraphs, has a link, or is a copyright.
     """
     if not (dense := dense_subtrees(nodes)):
         return []
@@ -74,7 +73,8 @@ def _content_roots(nodes: list[Node], opening: Opening | None, texts: dict) -> l
             node = filled[0]
         if node.tag or node.parent in path:
             return False
-        return node.parent.tag not in usual_tags or texts[node].startswith(_COPYRIGHT)
+        is_bare = node.parent.tag not in usual_tags
+        return is_bare or node.links > 0 or texts[node].startswith(_COPYRIGHT)
 
     heart, *further = dense
     path, usual_tags = set(path_to_body(heart)), TEXT_PARTS | {"td", "th"}
@@ -129,10 +129,17 @@ def _whole_articles(roots: list[Node], nodes: list[Node]) -> set[Node]:
     around = {None: None}
     for node in nodes:
         around[node] = around[node.parent] or (node if node.tag == "article" else None)
-    widened = {around[root] or root for root in roots}
+    is_wrapped = roots and around[roots[0]]
+    within = (root for root in roots if around[root] or root.tag == "h1" or not is_wrapped)
+    widened = {around[root] or root for root in within}
     return widened & {around[node] for node in nodes if node.tag == "h1"} or widened
 
 
+def _is_data_table(node: Node) -> bool:
+    """Straight in the body, a table of nothing but links is a menu."""
+    return node.tag == "table" and bool(node.parent.parent or node.chars > node.link_chars)
+
+
 def _is_link_list(node: Node) -> bool:
     """A paragraph that is one link belongs to the text, but a box that is one link does not."""
     least_links = 1 if node.tag == "div" else MENU_LINKS

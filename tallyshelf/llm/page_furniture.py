@@ -76,9 +76,9 @@ def _texts(nodes: list[Node], page: Page) -> dict[Node, str]:
 
 
 def _marks(nodes: list[Node], page: Page) -> dict[Node, Mark]:
-    """The nodes that a tag or name marks. A section may be named after its own heading."""
+    """The nodes that a tag or name marks. A part of a text may be named after its own heading."""
     titles = ((leaf.parent, text) for leaf, text in page.runs[::-1] if leaf.parent.tag in HEADINGS)
-    slugs = {own.parent: words_in(text) for own, text in titles if own.parent.tag == "section"}
+    slugs = {heading.parent: words_in(text) for heading, text in titles}
     in_article = subtrees((node for node in nodes if node.tag in ("article", "main")), nodes)
     marks = {}
     for node in nodes:
@@ -87,33 +87,44 @@ def _marks(nodes: list[Node], page: Page) -> dict[Node, Mark]:
             marks[node] = Mark.FURNITURE
         elif node.names and (mark := mark_of(node.names)):
             is_slug = words_in(node.names) == slugs.get(node)
-            marks[node] = Mark.DOUBTFUL if is_slug and mark != Mark.THREAD else mark
+            if is_slug and node.tag == "section" and mark == Mark.FURNITURE:
+                marks[node] = Mark.DOUBTFUL
+            elif not (is_slug and mark == Mark.DOUBTFUL and node in in_article):
+                marks[node] = mark
     return marks
 
 
 def _content_among(marks: dict[Node, Mark], nodes: list[Node], page: Page) -> set[Node]:
-    """The path to the densest subtree, and the prose in its article that is doubtfully marked."""
+    """The path to the densest subtree, and the sections and prose there with a doubtful mark."""
     with_headline = with_ancestors(node for node in nodes if node.tag in ("h1", "main"))
     threads = (node for node in marks if marks[node] == Mark.THREAD and node not in with_headline)
-    plain = {node for node, mark in marks.items() if mark >= Mark.FURNITURE}
     path = _path_to_heart(_without(threads, nodes)) if marks else []
-    inside = subtrees(path[:1], nodes)
     if not marks.keys().isdisjoint(path):
-        unmarked = _texts(_without(marks, nodes), page)
-        is_titled = any(node.tag in HEADINGS for node in inside)
-        if path[0] in with_headline and path[0].tag != "header":
-            rival = None
-        elif plain.isdisjoint(path) or (is_titled and path[0] not in plain):
-            rival = _opening(unmarked, ["h1"])
-        else:
-            rival = _opening(unmarked, HEADINGS) or sum(map(_is_prose, unmarked)) > 1
-        if rival:
+        is_headed = path[0] in with_headline and path[0].tag != "header"
+        if not is_headed and _has_rival(path, marks, nodes, page):
             path = _path_to_heart(_without(marks, nodes))
 
-    article = next((node for node in reversed(path) if node.tag == "article"), None)
-    own = subtrees([article] if article else [node for node in path[:1] if node.parent], nodes)
+    around = [node for node in path if node.tag == "article"]
+    own = subtrees(around or [node for node in path[:-1] if node.tag != "section"][:1], nodes)
     with_prose = with_ancestors(leaf for leaf, _ in page.runs if leaf in own and _is_prose(leaf))
-    return {*path, *(own & with_prose) - plain}
+    doubted = (node for node in own & with_prose if marks.get(node) == Mark.DOUBTFUL)
+    return {*path, *(node for node in doubted if node.tag != "div")}
+
+
+def _has_rival(path: list[Node], marks: dict[Node, Mark], nodes: list[Node], page: Page) -> bool:
+    """Whether some unmarked text has a better claim to be the story than this marked path."""
+    unmarked = _texts(_without(marks, nodes), page)
+    is_plain = [marks.get(node, Mark.NONE) >= Mark.FURNITURE for node in path]
+    is_titled = any(node.tag in HEADINGS for node in subtrees(path[:1], nodes))
+    opening = _opening(unmarked, ["h1"]) or _opening(unmarked, HEADINGS)
+    if is_plain[0] or (any(is_plain) and not is_titled):
+        return bool(opening) or sum(map(_is_prose, unmarked)) > 1
+    if not opening or (opening.holder in path[:-1] and not any(is_plain)):
+        return False
+    ours, theirs = (
+        any(node.tag == "article" for node in own) for own in (path, path_to_body(opening.holder))
+    )
+    return theirs > ours or (theirs == ours and opening.headline.tag == "h1")
 
 
 def _path_to_heart(nodes: list[Node]) -> list[Node]:

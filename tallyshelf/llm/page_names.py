@@ -13,10 +13,10 @@ _FURNITURE_WORDS = _THREAD_WORDS | frozenset(
 )
 # Words for a part's form or place, which say nothing about its subject.
 _LAYOUT_WORDS = frozenset(
-    """app area articles bar block body bottom box btn button buttons col column container content
-    form global icons inline inner item items js left link links list main mobile outer page panel
-    post posts primary reader right secondary section site slot sticky text thread top unit user
-    wrap wrapper""".split()
+    """app area article articles bar block body bottom box btn button buttons col column container
+    content form global icons inline inner item items js left link links list main mobile outer page
+    panel post posts primary reader right secondary section site slot sticky text thread top unit
+    user wrap wrapper""".split()
 )
 # Names such as "has-sidebar" or "tag-social" describe the content, not furniture.
 _DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]")

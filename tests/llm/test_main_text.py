@@ -68,6 +68,10 @@ LAYOUTS = {
     "slash in a script": f"<div>{HEAD}<script src=/js/>var secret=1;</script>{STORY}</div>",
     "long marked sidebar": f'<div>{TITLE}{STORY}</div><div class="sidebar">{CHATTER}</div>',
     "oddly named comments": f'<div>{HEAD}{STORY}</div><div class="acme-comments">{CHATTER}</div>',
+    "oddly named boxes": f"""<div class="gdpr-cookie-notice">{STORY * 2}</div><article>{TITLE}
+        {STORY}<div class="newsletter-signup"><h3>Join us</h3><p>Sign up.</p></div></article>""",
+    "nameless imprint": f"""<div>{LINKS * 3}</div><div>{HEAD}{STORY}</div>
+        <div><p>Example Ltd, 12 High Street, Town. <a href="/terms">Terms</a></p></div>""",
     "deep": f"{'<div>' * 5000}{HEAD}{STORY}",
 }
 
@@ -113,6 +117,13 @@ def test_an_article_keeps_linked_tables_code_comments_and_titled_sections(tag):
     assert extract_main_text(f"<div>{LINKS}</div><{tag}>{parts}</{tag}>") == text
 
 
+def test_an_unmarked_site_name_does_not_displace_the_article():
+    """It looks like a headline with a standfirst, so it stays in front of the text."""
+    site = f"<div><h1>Site</h1><p>{prose(33, 20)}</p></div>"
+    page = f'{site}<div class="layout sidebar-right"><article>{TITLE}{STORY}</article></div>'
+    assert extract_main_text(page) == f"Site {prose(33, 20)} {TEXT}"
+
+
 def random_element(chance: random.Random, name: str) -> tuple:
     """A tag, a name, and either children or the lengths of a run's plain and linked text."""
     if len(name) > 1 and (len(name) > 4 or chance.random() < 0.4):
