@@ -31,9 +31,9 @@ from tallyshelf.llm.segments import (
     fold_segments,
     row_weight,
     split_by_weight,
+    with_place,
 )
 from tallyshelf.operators.joins import lookup
-from tallyshelf.operators.ordering import with_running_total
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 ASSISTANT = "assistant"
@@ -88,7 +88,8 @@ def message_events(conversations: DataFrame) -> DataFrame:
     alone, tied = split_by_weight(rows, turn, one, 1)
     rows = alone.withColumn("message_id", one)
     if tied is not None:
-        rows = rows.unionByName(with_running_total(tied, "message_id", one, turn, ["role", "text"]))
+        numbered = with_place(tied, one, turn, ["role", "text"])
+        rows = rows.unionByName(numbered.withColumnRenamed("place", "message_id"))
     return rows.withColumns({"seq": F.struct(*_PLACE), "kind": F.lit(MESSAGE)})
 
 
@@ -111,15 +112,17 @@ def _cut_between_messages(segment_bytes: int, log: DataFrame) -> DataFrame:
     """Each event with the ``segment`` of its message, and whether that ``begins`` the text.
 
     Only a regeneration reaches across a cut. It voids all earlier events of the later segments.
+    Repeats and text that is replaced later are dropped, so that they cannot swell a message.
     """
-    message = ["conv_id", *_PLACE]
-    rewind = F.when(F.col("kind") == REGENERATE, F.struct("seq"))
+    message, kind, moment = ["conv_id", *_PLACE], F.col("kind"), F.struct("seq")
     messages = log.groupBy(*message).agg(
-        F.sum(row_weight()).alias("weight"), F.max(rewind).alias("rewind")
+        F.sum(row_weight()).alias("weight"),
+        F.max(F.when(kind == REGENERATE, moment)).alias("rewind"),
+        F.max(F.when(kind.isin(MESSAGE, EDIT, REGENERATE, DELETE), moment)).alias("replaced"),
     )
-    messages = with_running_total(messages, "end", F.col("weight"), ["conv_id"], _PLACE)
-    messages = messages.selectExpr(*message, "rewind", f"end div {segment_bytes:d} AS segment")
-    messages = store(messages, "long_chats")
+    messages = with_place(messages, F.col("weight"), ["conv_id"], _PLACE)
+    messages = messages.withColumn("segment", F.expr(f"place div {segment_bytes:d}"))
+    messages = store(messages.drop("weight", "place"), "long_chats")
 
     in_order = Window.partitionBy("conv_id").orderBy("segment")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -131,8 +134,10 @@ def _cut_between_messages(segment_bytes: int, log: DataFrame) -> DataFrame:
     )
     log = lookup(log, messages.drop("rewind"), message, "inner", nulls_match=True)
     log = lookup(log, segments, SEGMENT_KEY, "inner", nulls_match=True)
-    kind = F.when(F.struct("seq") < F.col("rewound"), "").otherwise(F.col("kind"))
-    return log.withColumn("kind", kind).drop("rewound")
+    is_replaced = kind.isin(DELTA, EDIT) & (moment < F.col("replaced")).eqNullSafe(True)
+    unless_void = F.when(moment < F.col("rewound"), "").otherwise(kind)
+    log = log.where(~is_replaced).withColumn("kind", unless_void)
+    return log.drop("rewound", "replaced").distinct()
 
 
 def _render(template: ChatTemplate, loss_roles: frozenset, events: Iterator) -> Iterator[dict]:

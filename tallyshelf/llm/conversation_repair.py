@@ -31,9 +31,9 @@ from tallyshelf.llm.segments import (
     fold_groups,
     fold_segments,
     row_weight,
+    with_place,
 )
 from tallyshelf.operators.joins import lookup
-from tallyshelf.operators.ordering import with_running_total
 
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 
@@ -107,12 +107,12 @@ def repaired_turns(repaired: DataFrame) -> DataFrame:
 
 def _routed_segments(mender: "_Mender", segment_bytes: int, rows: DataFrame) -> DataFrame:
     """Each row with its ``segment``, the ``route`` through that, and if it was ``said_before``."""
-    placed = with_running_total(rows, "place", row_weight(), ["conv_id"], _ORDER)
+    placed = with_place(rows, row_weight(), ["conv_id"], _ORDER)
     placed = store(placed.withColumn("digest", F.unhex(F.sha2("text", 256))), "long_conversations")
     saying = ["conv_id", "role", "digest"]
     placed = placed.withColumn("segment", F.expr(f"place div {segment_bytes:d}")).drop("place")
-    firsts = placed.groupBy(*saying).agg(F.min("segment").alias("first"), F.max("segment"))
-    firsts = firsts.where("first < `max(segment)`").select(*saying, "first")
+    span = F.min("segment").alias("first"), F.max("segment").alias("last")
+    firsts = placed.groupBy(*saying).agg(*span).where("first < last").drop("last")
     marked = lookup(placed, firsts, saying, nulls_match=True)
     marked = marked.withColumn("said_before", F.expr("first < segment")).drop("digest", "first")
 

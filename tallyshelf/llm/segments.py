@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyshelf.llm.frames import bound_batches, join_keys
+from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.session import checkpoint
 
 SEGMENT_BYTES = 4 << 20
@@ -42,6 +43,15 @@ def split_by_weight(
     return join_keys(rows, heavy, keys, "left_anti"), join_keys(rows, heavy, keys, "left_semi")
 
 
+def with_place(
+    rows: DataFrame, weight: Column, keys: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Add ``place``, the weight of a group's rows up to and including this one."""
+    # The last key lets a sorted range end among the repeats of a single row.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    return with_running_total(rows, "place", weight, keys, [*order_by, "origin"]).drop("origin")
+
+
 def fold_segments(
     rows: DataFrame,
     limit: int,
