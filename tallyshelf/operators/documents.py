@@ -33,7 +33,7 @@ def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: str) ->
     """
     wanted = DataType.fromDDL(data_type)
     value = f"""CASE
-        WHEN {_SUSPECT} IS NULL AND {_is_whole("_parsed")} THEN map_values(_parsed.entries)[0]
+        WHEN {_is_sound("_parsed")} THEN map_values(_parsed.entries)[0]
         WHEN {_is_valid(_SUSPECT)} THEN {typed(_SUSPECT_TEXT, wanted)} END"""
     # The test keeps Spark from pruning fields through the generator, which can break the plan.
     document = F.when(F.isnotnull("_read"), F.col("_read"))
@@ -49,7 +49,7 @@ def json_misfits(rows: DataFrame, text: ColumnOrName, data_type: str) -> DataFra
     wanted = DataType.fromDDL(data_type)
     invalid = misfit("'$'", wanted, "'invalid'")
     found = f"""CASE
-        WHEN {_SUSPECT} IS NULL AND {_is_whole("_parsed")} THEN array()
+        WHEN {_is_sound("_parsed")} THEN array()
         WHEN {_is_valid(_SUSPECT)} THEN {misfits(_SUSPECT_TEXT, wanted)}
         ELSE array({invalid}) END"""
     sent = _read(rows.where(as_column(text).isNotNull()), text, wanted, found)
@@ -68,10 +68,11 @@ def _entries(enclosed: str, data_type: DataType) -> str:
     return strictly(enclosed, StructType().add("entries", entries).add(SUSPECT, StringType()))
 
 
-def _is_whole(parsed: str) -> str:
-    return f"map_keys({parsed}.entries) = array('<{_BOUNDARY}', '{_BOUNDARY}>')"
+def _is_sound(parsed: str) -> str:
+    keys = f"array('<{_BOUNDARY}', '{_BOUNDARY}>')"
+    return f"{parsed}.{SUSPECT} IS NULL AND map_keys({parsed}.entries) = {keys}"
 
 
 def _is_valid(enclosed: str) -> str:
-    """Any value can be read as text, so only bad syntax keeps this parse from its end."""
-    return _is_whole(_entries(enclosed, StringType()))
+    """Any value can be read as text, so only bad syntax makes this parse find fault."""
+    return f"exists(array({_entries(enclosed, StringType())}), _texts -> {_is_sound('_texts')})"

@@ -86,6 +86,23 @@ def test_validity_depends_on_neither_types_nor_repeated_keys(spark):
     assert [text for _, text in values(invalid, "n", "text")] == broken
 
 
+def test_garbled_documents_are_valid_just_when_the_standard_parser_says_so(spark):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    chance, data_type, texts = random.Random(3), DataType.fromDDL(NESTED), []
+    for _ in range(4000):
+        text = json.dumps(invented(chance, data_type))
+        at, stray = chance.randrange(len(text) + 1), chance.choice(["", *'{}[],:"\\ 0.-ex\n\'/'])
+        texts.append(text[:at] + stray + text[at + chance.randrange(2) :])
+    rows = with_json(frame(spark, "n int, text string", enumerate(texts)), "read", "text", NESTED)
+    outcomes = values(rows.selectExpr("n", "text", "read IS NOT NULL"))
+    assert [text for _, text, is_read in outcomes if is_read != is_object(text)] == []
+
+
 def test_a_stray_element_leaves_a_card_its_other_errors_and_commissions(spark, landing):
     status = '{"item_errors":[{"code":"x"},5,{"code":"y","attribute_id":"?"}],"is_failed":true}'
     card = {"card_id": 1, "product_id": 1, "status": status, "commissions": '["a",{"percent":2}]'}
