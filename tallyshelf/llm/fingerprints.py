@@ -9,6 +9,7 @@ positions at which two fingerprints agree estimates the Jaccard similarity of th
 rows and their other columns as they are.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable
 
 import numpy as np
@@ -25,18 +26,13 @@ SIGNATURE_LENGTH = 256
 
 def phrases(text: str) -> set[str]:
     """The LZ78 dictionary of a text. What is left over at the end is already in it."""
-    dictionary, phrase = set(), ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
+    _parse_on(dictionary := set(), "", text)
     return dictionary
 
 
 def fingerprints_of(texts: Iterable[str], length: int = SIGNATURE_LENGTH) -> list[str]:
     hasher = MinHasher(length)
-    return [hasher.sign(hash_each(map(str.encode, phrases(text)))).hex() for text in texts]
+    return [hasher.sign(_hashes(phrases(text))).hex() for text in texts]
 
 
 def fingerprint(text: ColumnOrName, length: int = SIGNATURE_LENGTH) -> Column:
@@ -53,6 +49,20 @@ def fingerprint(text: ColumnOrName, length: int = SIGNATURE_LENGTH) -> Column:
     return sign(text_of(text))
 
 
+def version_fingerprints(
+    first: ColumnOrName, second: ColumnOrName, length: int = SIGNATURE_LENGTH
+) -> Column:
+    """An array with the :func:`fingerprint` of two texts, whose common beginning is parsed once."""
+
+    @F.arrow_udf("array<string>")
+    def sign(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        hasher, pairs = MinHasher(length), zip(firsts, seconds)
+        signed = [_sign_versions(hasher, one.as_py(), other.as_py()) for one, other in pairs]
+        return pa.array(signed, pa.list_(pa.string()))
+
+    return sign(text_of(first), text_of(second))
+
+
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The share of positions at which two fingerprints of one length agree; null if one is null.
 
@@ -68,5 +78,31 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
     return agreement(first, second)
 
 
+def _parse_on(dictionary: set[str], phrase: str, text: str) -> str:
+    """Go on from an unfinished ``phrase``, and return the one that is unfinished at the end."""
+    for character in text:
+        phrase += character
+        if phrase not in dictionary:
+            dictionary.add(phrase)
+            phrase = ""
+    return phrase
+
+
+def _sign_versions(hasher: MinHasher, first: str, second: str) -> list[str]:
+    ends = range(1, min(len(first), len(second)) + 1)
+    shared = bisect_left(ends, True, key=lambda end: first[:end] != second[:end])
+    unfinished = _parse_on(common := set(), "", first[:shared])
+    least, signatures = hasher.minima(_hashes(common)), []
+    for text in (first, second):
+        _parse_on(dictionary := set(common), unfinished, text[shared:])
+        own = hasher.minima(_hashes(dictionary - common))
+        signatures.append(hasher.sign_minima(np.minimum(least, own)).hex())
+    return signatures
+
+
+def _hashes(dictionary: set[str]) -> np.ndarray:
+    return hash_each(map(str.encode, dictionary))
+
+
 def _symbols(digits: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(digits), SYMBOL)

@@ -53,9 +53,16 @@ class MinHasher:
 
     def sign(self, members: np.ndarray) -> bytes:
         """The signature of a set of 64-bit hashes."""
+        return self.sign_minima(self.minima(members))
+
+    def sign_minima(self, least: np.ndarray) -> bytes:
+        return mix(least.astype(np.uint64)).astype(SYMBOL).tobytes()
+
+    def minima(self, members: np.ndarray) -> np.ndarray:
+        """A set's least value under each hash function; a union has the least of its parts'."""
         short = (mix(members) >> 32).astype(np.uint32) | 1
         least = np.full(len(self._factors), 0xFFFFFFFF, np.uint32)
         for start in range(0, len(short), _MEMBERS_AT_ONCE):
             permuted = np.einsum("f,m->fm", self._factors, short[start : start + _MEMBERS_AT_ONCE])
             np.minimum(least, permuted.min(axis=1), out=least)
-        return mix(least.astype(np.uint64)).astype(SYMBOL).tobytes()
+        return least

@@ -1,8 +1,11 @@
 """Phrase fingerprints against the exact similarity of the dictionaries."""
 
+from itertools import product
+
 import pytest
+from pyspark.sql import functions as F
 
-from tallyshelf.llm.fingerprints import fingerprint, likeness, phrases
+from tallyshelf.llm.fingerprints import fingerprint, likeness, phrases, version_fingerprints
 from tests.helpers import frame, values
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
@@ -34,3 +37,12 @@ def test_equal_texts_and_only_those_of_the_odd_rows_have_equal_fingerprints(spar
 def test_likeness_to_a_missing_fingerprint_is_null(spark):
     pair = frame(spark, "a string, b string", [("00ff", None)])
     assert values(pair.select(likeness("a", "b"))) == [(None,)]
+
+
+def test_two_versions_get_the_fingerprints_that_each_gets_alone(spark):
+    text = prose(8, 300)
+    versions = [None, "", "😀", text, text[:900], f"{text[:901]}é {prose(9, 80)}", prose(9, 80)]
+    pairs = frame(spark, "old string, new string", product(versions, repeat=2))
+    together = pairs.select(version_fingerprints("old", "new").alias("both"))
+    alone = pairs.select(F.array(fingerprint("old"), fingerprint("new")).alias("both"))
+    assert values(together) == values(alone)
