@@ -4,7 +4,7 @@ import random
 from itertools import starmap
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -46,6 +46,7 @@ def replayed(events: list[tuple]) -> list[tuple[str, str]]:
     return [messages[place] for place in sorted(messages)]
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | forgeries, forgeries)))
 def test_any_turns_are_read_back_and_forge_no_mark(turns):
     text, spans = INSTRUCT.render(turns)

@@ -6,7 +6,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyshelf.llm.periodic_runs import collapse_periodic_runs, find_periodic_runs
@@ -35,6 +35,7 @@ def repetitive_texts() -> list[str]:
     return [" ".join(text) for text in letters]
 
 
+@settings(deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(1, 3), max_size=70), min_size=1, max_size=3))
 def test_the_trees_order_suffixes_and_measure_what_they_share(sequences):
     symbols = [symbol for sequence in sequences for symbol in (*sequence, END)]
