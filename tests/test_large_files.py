@@ -7,7 +7,7 @@ import random
 import tracemalloc
 
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -51,7 +51,9 @@ def write_file(path, rows: list[list], ending: str = "\n", encoding: str = "utf-
         csv.writer(file, lineterminator=ending).writerows(rows)
 
 
-@examples(max_examples=500, deadline=None, database=None)
+@examples(
+    max_examples=500, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
 @given(st.lists(json_values, max_size=20).map(json.dumps) | near_json, st.integers(1, 40))
 def test_an_array_is_split_alike_wherever_its_pieces_end(text, piece_bytes):
     with pytest.MonkeyPatch.context() as patch:
