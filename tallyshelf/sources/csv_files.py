@@ -21,8 +21,8 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
-# Splitting a file costs further scans, which pays only beyond a few blocks.
-_BLOCKS_WORTH_SPLITTING = 4
+# A split file costs about ten times the work per byte, so it needs more tasks than that to gain.
+_BLOCKS_WORTH_SPLITTING = 16
 
 # The endings of the compressed files that can be read only from their start.
 _PACKED = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)$"
@@ -44,7 +44,7 @@ def read_csv(
     session setting ``spark.sql.legacy.javaCharsets``.
 
     Spark's reader gives a file with quoted line breaks to a single task. Files beyond
-    ``split_bytes``, by default four of the session's blocks, are therefore read block by block with
+    ``split_bytes``, by default 16 of the session's blocks, are therefore read block by block with
     the same result. Their lines must end in LF or CRLF, and their quotes must close. Files that
     are compressed, in UTF-16 or UTF-32, or in ``name=value`` folders are never split.
     """
