@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallyshelf.operators.history import ADDED_BY, REMOVED_BY, replace_by_key
 from tallyshelf.operators.joins import lookup
 from tallyshelf.operators.ordering import with_running_total
 from tallyshelf.plans.ads.campaigns import METRICS, name_dictionary, report_records
+from tallyshelf.plans.keyed_loads import Target, load_targets
 from tallyshelf.session import checkpoint, concurrently
 from tallyshelf.sinks.tables import Table
 from tallyshelf.sinks.warehouse import Warehouse
@@ -73,27 +75,61 @@ def refresh_campaign_stats(
     metrics: Sequence[str] = METRICS,
 ) -> None:
     """Load the pulls among ``responses`` that the warehouse does not have yet."""
-    warehouse.hold_to(window_days=window_days, delete_key=delete_key, metrics=metrics)
-    pulls, responses = warehouse.pending(responses, "pulled_at", through)
-    if not pulls:
-        return
-    window = timedelta(days=window_days)
-    report_pages, name_pages = concurrently(
-        warehouse.spark,
-        [
-            lambda: PagedResponses(responses.where("endpoint = 'report'")),
-            lambda: PagedResponses(responses.where("endpoint = 'campaigns'"), counted=False),
-        ],
-    )
-    in_window = F.col("stat_day").cast("timestamp_ntz") >= F.col("pulled_at") - window
-    records = _numbered(report_records(report_pages, metrics).where(in_window))
-    names = name_dictionary(name_pages).drop("account")
+    targets = [Target(warehouse, delete_key)]
+    refresh_campaign_targets(targets, responses, through, window_days, metrics)
+
+
+def refresh_campaign_targets(
+    targets: Sequence[Target],
+    responses: DataFrame,
+    through: datetime | None = None,
+    window_days: int = WINDOW_DAYS,
+    metrics: Sequence[str] = METRICS,
+) -> None:
+    """Load each of the ``targets`` by its own delete key, reading the pulls only once."""
+    for warehouse, delete_key in targets:
+        warehouse.hold_to(window_days=window_days, delete_key=delete_key, metrics=metrics)
+    shape = {"window": timedelta(days=window_days), "metrics": metrics}
+    parse, store = partial(_parse_pulls, **shape), partial(_store_pulls, **shape)
+    load_targets(targets, responses, "pulled_at", parse, store, through=through)
+
+
+def _parse_pulls(
+    responses: DataFrame, *, window: timedelta, metrics: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The named records of each pull's window, and the accounts whose paging broke off."""
+
+    def read_reports() -> tuple[PagedResponses, DataFrame]:
+        pages = PagedResponses(responses.where("endpoint = 'report'"))
+        in_window = F.col("stat_day").cast("timestamp_ntz") >= F.col("pulled_at") - window
+        return pages, _numbered(report_records(pages, metrics).where(in_window))
+
+    def read_names() -> tuple[PagedResponses, DataFrame]:
+        pages = PagedResponses(responses.where("endpoint = 'campaigns'"), counted=False)
+        return pages, checkpoint(name_dictionary(pages).drop("account"))
+
+    paged, (records, names) = zip(*concurrently(responses.sparkSession, [read_reports, read_names]))
     records = lookup(records, names, ["pulled_at", "campaign_id"])
-    records = records.withColumn("source", F.lit(SOURCE))
+    broken_off = (
+        pages.broken_off().withColumn("endpoint", F.lit(endpoint))
+        for endpoint, pages in zip(ENDPOINTS, paged)
+    )
+    return records.withColumn("source", F.lit(SOURCE)), union_all(*broken_off)
 
+
+def _store_pulls(
+    target: Target,
+    pulls: Sequence[datetime],
+    records: DataFrame,
+    broken_off: DataFrame,
+    *,
+    window: timedelta,
+    metrics: Sequence[str],
+) -> None:
     def reaches(pull: Column) -> Column:
         return F.col("stat_day").between(F.to_date(pull - window), F.to_date(pull))
 
+    warehouse, delete_key = target
     table = campaign_stats_table(metrics)
     stored = warehouse.read(table)
     within_reach = F.col("stat_day") >= (pulls[0] - window).date()
@@ -101,11 +137,7 @@ def refresh_campaign_stats(
     highest_settled = stored.where(~within_reach).agg(F.max("id")).first()[0] or 0
     with warehouse.load(pulls) as load:
         load.apply(table, _with_free_ids(checkpoint(history), highest_settled))
-        broken_off = (
-            pages.broken_off().withColumn("endpoint", F.lit(endpoint))
-            for endpoint, pages in zip(ENDPOINTS, (report_pages, name_pages))
-        )
-        load.append(INCOMPLETE_PULLS, union_all(*broken_off), "pulled_at")
+        load.append(INCOMPLETE_PULLS, broken_off, "pulled_at")
 
 
 def _numbered(records: DataFrame) -> DataFrame:

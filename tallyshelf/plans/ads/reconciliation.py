@@ -1,21 +1,44 @@
 """What it costs that three loads delete by keys which hold a measure."""
 
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyshelf.operators.columns import union_all
-from tallyshelf.plans.ads.campaign_stats import campaign_stats_load
-from tallyshelf.plans.worksheets.loads import site_daily_load, social_ads_load
+from tallyshelf.plans.ads.campaign_stats import (
+    CAMPAIGN_STATS,
+    DELETE_KEY,
+    ENDPOINTS,
+    refresh_campaign_targets,
+)
+from tallyshelf.plans.keyed_loads import Target
+from tallyshelf.plans.worksheets.loads import SITE, SOCIAL
 from tallyshelf.session import concurrently, output_folder
+from tallyshelf.sinks.tables import Table
+from tallyshelf.sinks.warehouse import Warehouse
+from tallyshelf.sources.tables import read_responses, read_table
 
-# Each table's load, day and amount, and a delete key without any measure in it.
-_TARGETS = {
-    "site_daily": (site_daily_load, "site_date", "revenue", ["site_date"]),
-    "social_ads": (social_ads_load, "ad_date", "amount_spent", ["campaign_name", "ad_date"]),
-    "campaign_stats": (campaign_stats_load, "stat_day", "spend", ["campaign_id", "stat_day"]),
-}
+_SIDES = ("stored", "rekeyed")
+
+
+class _Compared(NamedTuple):
+    """A table's day and amount, its default delete key, and one without any measure in it."""
+
+    table: Table
+    day: str
+    amount: str
+    default_key: Sequence[str]
+    plain_key: Sequence[str]
+
+
+_SITE = _Compared(SITE.table, "site_date", "revenue", SITE.keys, ["site_date"])
+_SOCIAL = _Compared(
+    SOCIAL.table, "ad_date", "amount_spent", SOCIAL.keys, ["campaign_name", "ad_date"]
+)
+_CAMPAIGNS = _Compared(CAMPAIGN_STATS, "stat_day", "spend", DELETE_KEY, ["campaign_id", "stat_day"])
 
 
 def load_key_reconciliation(
@@ -24,24 +47,33 @@ def load_key_reconciliation(
     """Show by day how far the default delete keys overstate site revenue and ad spend.
 
     Under those keys a restated figure is stored beside the old one. This brings the three tables
-    up to date, loads each once more under ``rekeyed`` with a key that replaces it, and compares.
+    up to date, keeps a copy of each under ``rekeyed`` with a key that replaces it, and compares.
+    A table and its copy are loaded from one parse of their batches.
     """
-    rekeyed_dir = output_folder(spark, out_dir, "rekeyed")
-
-    def amounts(target: str, side: str) -> DataFrame:
-        load, day, amount, delete_key = _TARGETS[target]
-        if side == "stored":
-            rows = load(spark, data_dir, out_dir)
-        else:
-            rows = load(spark, data_dir, rekeyed_dir, delete_key=delete_key)
-        own = F.zeroifnull(amount).alias(side)
-        return rows.select(F.lit(target).alias("target"), F.col(day).alias("day"), own)
-
-    sides = ("stored", "rekeyed")
-    loads = (partial(amounts, target, side) for target in _TARGETS for side in sides)
+    folders = (out_dir, output_folder(spark, out_dir, "rekeyed"))
+
+    def amounts(
+        compared: _Compared, refresh: Callable[[list[Target], DataFrame], None], landed: DataFrame
+    ) -> DataFrame:
+        table, day, amount, *keys = compared
+        warehouses = [Warehouse(spark, folder, table.name) for folder in folders]
+        refresh(list(map(Target, warehouses, keys)), landed)
+        sides = (
+            warehouse.read(table).select(F.col(day).alias("day"), F.zeroifnull(amount).alias(side))
+            for side, warehouse in zip(_SIDES, warehouses)
+        )
+        return union_all(*sides).withColumn("target", F.lit(table.name))
+
+    sheet_rows = read_table(spark, data_dir, "sheet_rows")
+    responses = read_responses(spark, data_dir, *ENDPOINTS)
+    loads = [
+        partial(amounts, _SITE, SITE.refresh, sheet_rows),
+        partial(amounts, _SOCIAL, SOCIAL.refresh, sheet_rows),
+        partial(amounts, _CAMPAIGNS, refresh_campaign_targets, responses),
+    ]
     totals = [
         F.expr(total)
-        for side in sides
+        for side in _SIDES
         for total in (f"count({side}) AS {side}_rows", f"zeroifnull(sum({side})) AS {side}_amount")
     ]
     days = union_all(*concurrently(spark, loads)).groupBy("target", "day").agg(*totals)

@@ -13,6 +13,7 @@ from tallyshelf.operators.columns import union_all
 from tallyshelf.operators.history import is_placeholder, replace_by_key_sets
 from tallyshelf.operators.joins import merge_dictionaries
 from tallyshelf.operators.partitioning import repeat_rows
+from tallyshelf.plans.keyed_loads import Target, load_targets
 from tallyshelf.plans.worksheets.checks import header_drift
 from tallyshelf.plans.worksheets.layouts import LAYOUTS
 from tallyshelf.session import checkpoint, concurrently
@@ -59,21 +60,42 @@ class SheetLoad:
     ) -> Warehouse:
         """Load the runs that the table lacks, noting missing columns and unreadable cells."""
         warehouse = Warehouse(spark, out_dir, self.table.name)
-        warehouse.hold_to(delete_key=self.keys)
         sheet_rows = read_table(spark, data_dir, "sheet_rows")
-        is_own = F.col("sheet").isin(*self.sheets)
-        runs, sheet_rows = warehouse.pending(sheet_rows, "run_date", through, is_own)
-        if runs:
-            typed = checkpoint(read_sheets(sheet_rows, self.sheets, self.layout))
-            rows = self.reshape(typed).select(*self.table.schema.names)
-            history = checkpoint(self.history(rows, warehouse.read(self.table, parts_of=rows)))
-            incomplete = header_drift(sheet_rows, *self.sheets).where("NOT strict_ok")
-            with warehouse.load(runs) as load:
-                load.apply(self.table, history)
-                load.append(MISSING_COLUMNS, incomplete, "run_date")
-                load.append(CELL_REJECTS, unreadable_cells(typed, self.layout), "run_date")
+        self.refresh([Target(warehouse, self.keys)], sheet_rows, through)
         return warehouse
 
+    def refresh(
+        self, targets: Sequence[Target], sheet_rows: DataFrame, through: date | None = None
+    ) -> None:
+        """Load each of the ``targets`` by its own delete key, typing the sheets only once."""
+        for warehouse, delete_key in targets:
+            warehouse.hold_to(delete_key=delete_key)
+        is_own = F.col("sheet").isin(*self.sheets)
+        load_targets(
+            targets, sheet_rows, "run_date", self._parse, self._store, through=through, used=is_own
+        )
+
+    def _parse(self, sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        typed = checkpoint(read_sheets(sheet_rows, self.sheets, self.layout))
+        rows = self.reshape(typed).select(*self.table.schema.names)
+        incomplete = header_drift(sheet_rows, *self.sheets).where("NOT strict_ok")
+        return rows, incomplete, unreadable_cells(typed, self.layout)
+
+    def _store(
+        self,
+        target: Target,
+        runs: Sequence[date],
+        rows: DataFrame,
+        incomplete: DataFrame,
+        rejects: DataFrame,
+    ) -> None:
+        stored = target.warehouse.read(self.table, parts_of=rows)
+        history = checkpoint(replace(self, keys=target.delete_key).history(rows, stored))
+        with target.warehouse.load(runs) as load:
+            load.apply(self.table, history)
+            load.append(MISSING_COLUMNS, incomplete, "run_date")
+            load.append(CELL_REJECTS, rejects, "run_date")
+
 
 def _main_over_test(rows: DataFrame) -> DataFrame:
     main, test = (
