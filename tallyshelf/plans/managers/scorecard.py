@@ -11,7 +11,7 @@ from tallyshelf.plans.cards.documents import parse_documents
 from tallyshelf.plans.catalog.products import listings
 from tallyshelf.plans.common import LISTING, MARKETPLACES, OZON, REPORT_DAY, WB, on_marketplace
 from tallyshelf.plans.content.media import media_gap_report
-from tallyshelf.plans.content.ratings import condition_entries, parse_ratings
+from tallyshelf.plans.content.ratings import highest_ratings
 from tallyshelf.plans.reviews.reports import MAX_NEGATIVE_RATING, latest_versions
 from tallyshelf.plans.sales.prices import revenue_at_order_price
 from tallyshelf.plans.stock.cover import stock_cover
@@ -50,7 +50,7 @@ def listing_scorecard(
         wb_margins(spark, data_dir, as_of=as_of).select(offered),
         media_gap_report(spark, data_dir, as_of=as_of).select("sku", "has_photo", "has_video"),
     )
-    ratings = condition_entries(parse_ratings(read_responses(spark, data_dir, "rating")))
+    ratings = highest_ratings(read_responses(spark, data_dir, "rating"))
     cards = read_table(spark, data_dir, "ozon_cards").select("fbo_sku", "card_id", "status")
     errors = "bigint(zeroifnull(array_size(status.item_errors))) AS errors"
     on_ozon = union_all(
