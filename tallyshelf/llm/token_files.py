@@ -6,7 +6,8 @@ Documents are cut into ranges of ``doc_id``, and each range is written as one or
 
 Boundaries and doc ids together take about two bytes per document instead of sixteen. A trainer can
 map a file into memory and fetch any document with :class:`TokenFile`. ``_index.json`` is written
-last, and says at which token of the corpus each range starts.
+last, and says at which token of the corpus each range starts. Neighbouring ranges share a folder
+``shelf=N``, so that no folder has more than a few thousand entries however large the corpus is.
 
 Files go through Spark's own writer and reader, so any file system will do, and a retried task
 leaves nothing behind. Its text writer is the one that passes bytes on unchanged, hence the final
@@ -31,6 +32,7 @@ from tallyshelf.llm.tokenizer import Encoder, SharedTokenizer
 from tallyshelf.sinks.files import Folder
 
 FILE_BYTES = 8 << 20
+SHELF_RANGES = 256
 
 _MAGIC = b"TOKENS01"
 # The magic word, the range, the file's ids, the ids of its range before it, its first doc id,
@@ -74,6 +76,7 @@ def write_token_files(
     *,
     end_id: int,
     file_bytes: int = FILE_BYTES,
+    shelf_ranges: int = SHELF_RANGES,
 ) -> None:
     """Write the ids of all documents, each followed by ``end_id``, into the new folder ``path``.
 
@@ -94,7 +97,8 @@ def write_token_files(
         encoder, start = shared.encoder(), 0
         width, number = encoder.dtype.itemsize, TaskContext.get().partitionId()
         for doc_ids, ids in _filefuls(batches, encoder, end_id, file_bytes):
-            yield pa.record_batch({"content": [_render(number, start, doc_ids, ids, width)]})
+            content = _render(number, start, doc_ids, ids, width)
+            yield pa.record_batch({"shelf": [number // shelf_ranges], "content": [content]})
             start += sum(map(len, ids)) // width
             range_sizes.add({number: start})
 
@@ -103,8 +107,9 @@ def write_token_files(
     texts = documents.select(*document_key(), text_of().alias("text"))
     texts = texts.withColumn("origin", F.spark_partition_id())
     texts = texts.repartitionByRange(ranges, *order, "origin").sortWithinPartitions(*order)
-    files = texts.mapInArrow(render, "content binary").select(F.col("content").cast("string"))
-    files.write.options(maxRecordsPerFile=1, compression="none").text(path)
+    files = texts.mapInArrow(render, "shelf bigint, content binary")
+    files = files.select("shelf", F.col("content").cast("string"))
+    files.write.options(maxRecordsPerFile=1, compression="none").partitionBy("shelf").text(path)
 
     sizes = sorted(range_sizes.value.items())
     starts = accumulate((tokens for _, tokens in sizes), initial=0)

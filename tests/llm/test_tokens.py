@@ -160,7 +160,8 @@ def test_elias_fano_is_near_the_least_possible_size():
 
 def test_odd_rows_come_back_from_token_files_in_order(spark, out_dir):
     rows = [*odd_rows(), *((n, prose(n, 150)) for n in range(150))]
-    write_token_files(documents(spark, rows), out_dir, WORDS, end_id=2, file_bytes=4000)
+    small = {"file_bytes": 4000, "shelf_ranges": 3}
+    write_token_files(documents(spark, rows), out_dir, WORDS, end_id=2, **small)
     read = values(read_token_files(spark, out_dir), "start", "n_tokens", "doc_id", "ids")
     starts, sizes, doc_ids, ids = zip(*read)
     expected = [packed([*own, 2]) for own in file_ids(WORDS, rows)]
@@ -169,9 +170,10 @@ def test_odd_rows_come_back_from_token_files_in_order(spark, out_dir):
     assert list(doc_ids) == [*sorted(doc_ids[:-2]), None, None]
 
     mapped = []
-    for path in Path(out_dir).glob("part-*"):
+    for path in Path(out_dir).glob("shelf=*/part-*"):
         with path.open("rb") as stream:
             file = TokenFile(mmap.mmap(stream.fileno(), 0, access=mmap.ACCESS_READ))
+        assert path.parent.name == f"shelf={file.range // 3}"
         mapped += [packed(file[number]) for number in range(len(file))]
     assert sorted(mapped) == sorted(expected)
 
