@@ -1,6 +1,5 @@
 """Arrow and numpy helpers for the code that runs inside tasks."""
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -67,6 +66,31 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+class Tally:
+    """How often each 64-bit hash was seen, in twelve bytes for all but the ``recent`` ones."""
+
+    def __init__(self, recent: int = 1 << 16):
+        self._limit = recent
+        self._recent: dict[int, int] = {}
+        self._hashes, self._counts = np.empty(0, np.int64), np.empty(0, np.uint32)
+
+    def add(self, value: int) -> int:
+        """Count ``value``, and return how often it was seen before."""
+        place = self._hashes.searchsorted(value)
+        if place < len(self._hashes) and self._hashes[place] == value:
+            self._counts[place] += 1
+            return int(self._counts[place]) - 1
+        before = self._recent.get(value, 0)
+        self._recent[value] = before + 1
+        if len(self._recent) == self._limit:
+            hashes, counts = np.array(sorted(self._recent.items()), np.int64).T
+            places = self._hashes.searchsorted(hashes)
+            self._hashes = np.insert(self._hashes, places, hashes)
+            self._counts = np.insert(self._counts, places, counts)
+            self._recent = {}
+        return before
+
+
 class Dealer:
     """Deals the rows of one task to piles by their hash, and scatters repeats of a row.
 
@@ -75,10 +99,9 @@ class Dealer:
 
     def __init__(self, piles: int):
         self._piles = piles
-        self._seen: Counter[int] = Counter()
+        self._seen = Tally()
         self._task = TaskContext.get().partitionId()
 
     def pile(self, row_hash: int) -> int:
-        repeats = self._seen[row_hash]
-        self._seen[row_hash] += 1
+        repeats = self._seen.add(row_hash)
         return (hash((row_hash, repeats, self._task)) if repeats else row_hash) % self._piles

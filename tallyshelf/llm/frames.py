@@ -16,6 +16,8 @@ from tallyshelf.session import output_folder
 
 DOCUMENT_KEY = ("doc_id", "text_key")
 
+BROADCAST_BYTES = 32 << 20
+
 _SMALL_BYTES_PER_CORE = 8 << 20
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -80,13 +82,22 @@ def pile_count(rows: DataFrame, amount: int, per_pile: int) -> int:
     return max(-(-amount // per_pile), 2 * rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def join_keys(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join wide ``rows`` to a stored table of a few numbers per row; null keys match.
+def join_keys(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    max_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join wide ``rows`` to a stored table of a few numbers or names per row; null keys match.
 
-    The table is counted first. Up to ``BROADCAST_KEYS`` rows are broadcast, which spares the texts
-    a shuffle; beyond that the join is a shuffled one.
+    The table is measured first. Up to ``BROADCAST_KEYS`` rows of ``max_bytes`` in all are
+    broadcast, which spares the texts a shuffle; beyond either the join is a shuffled one.
     """
-    is_small = stored.count() <= BROADCAST_KEYS
+    varying = (name for name, kind in stored.dtypes if kind.startswith(("string", "binary")))
+    lengths = (F.zeroifnull(F.octet_length(name)) for name in varying)
+    size = F.zeroifnull(F.sum(sum(lengths, F.lit(8 * len(stored.columns)))))
+    is_small = stored.agg((F.count("*") <= BROADCAST_KEYS) & (size <= max_bytes)).first()[0]
     return lookup(rows, F.broadcast(stored) if is_small else stored, keys, how, nulls_match=True)
 
 

@@ -49,6 +49,7 @@ _PLACE = [*DOCUMENT_KEY, "start"]
 _PASSAGE = "doc_id bigint, text_key bigint, start bigint, data binary"
 _BUNDLE_BYTES = 8 << 20
 _ANCHORS_PER_BUNDLE = 250_000
+_REMEMBERED_ROWS = 100_000
 _PASSAGE_WINDOWS = 1 << 14
 _POSITION_BITS = 24
 
@@ -127,9 +128,15 @@ def remove_repeats(documents: DataFrame, **options) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Passages of bounded size that hold each window once. A task passes a repeated row on once."""
+    """Passages of bounded size that hold each window once.
+
+    A row that repeats a recent one is left out, so a flood of copies thins before the shuffle.
+    Copies that lie further apart meet in their bundle, which takes each place once.
+    """
     seen = set()
     for batch, texts in text_slices(batches):
+        if len(seen) > _REMEMBERED_ROWS:
+            seen.clear()
         passages = []
         for row, key in enumerate(zip(*batch.select(DOCUMENT_KEY).to_pydict().values())):
             if key not in seen:
